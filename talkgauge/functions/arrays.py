@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHORT_ARRAY = 8
-
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and pass it to ``body``.
@@ -19,58 +17,39 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indices_where(array: Column, condition: Callable[[Column], Column]) -> Column:
     """The 0-based indices of ``array`` for which ``condition(index)`` holds."""
-    size = F.array_size(array)
-    return F.filter(F.slice(F.sequence(F.lit(0), size), 1, size), lambda index: condition(index))
+    return F.filter(F.transform(array, lambda _, index: index), lambda index: condition(index))
 
 
 def between_indices(array: Column, first: Column, last: Column) -> Column:
-    """The elements from index ``first`` to index ``last``, 0-based and inclusive."""
-    return F.slice(array, first + 1, last - first + 1)
-
+    """The elements from index ``first`` up to index ``last``, 0-based and inclusive.
 
-def array_sum(numbers: Column) -> Column:
-    """The sum of an array of non-null integers, 0 if it is empty."""
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+    Inside a lambda, Spark's own ``slice`` copies the whole array however little it returns.
+    """
+    return F.transform(F.sequence(first, last), lambda index: array[index])
 
 
 def end_offsets(lengths: Column) -> Column:
     """The inclusive end offset of each piece when pieces of these positive lengths are joined."""
+    owners = F.flatten(F.transform(lengths, lambda length, no: F.array_repeat(no, length)))
+    return bind(owners, lambda at: indices_where(at, lambda i: ~at[i].eqNullSafe(F.get(at, i + 1))))
 
-    def by_summing(sizes: Column) -> Column:
-        return F.transform(sizes, lambda _, i: array_sum(F.slice(sizes, 1, i + 1)).cast("int") - 1)
-
-    def by_counting_down(sizes: Column) -> Column:
-        countdown = F.flatten(F.transform(sizes, lambda size: F.sequence(size, F.lit(1))))
-        return bind(countdown, lambda left: indices_where(left, lambda i: F.get(left, i) == 1))
 
-    return bind(
-        lengths,
-        lambda sizes: F.when(F.array_size(sizes) <= _SHORT_ARRAY, by_summing(sizes)).otherwise(
-            by_counting_down(sizes)
-        ),
-    )
+def map_groups(
+    array: Column, key: Callable[[Column], Column], body: Callable[[Column], Column]
+) -> Column:
+    """Sort an array, and apply ``body`` to each run of elements whose ``key`` is equal."""
 
+    def over(ordered: Column) -> Column:
+        def apply(lasts: Column, last: Column, no: Column) -> Column:
+            first = F.coalesce(F.get(lasts, no - 1) + 1, F.lit(0))
+            return bind(between_indices(ordered, first, last), body)
 
-def entry(key: Column, value: Column) -> Column:
-    """One element for :func:`group_values`."""
-    return F.struct(key.alias("key"), value.alias("value"))
+        def is_last(index: Column) -> Column:
+            return ~key(ordered[index]).eqNullSafe(key(F.get(ordered, index + 1)))
 
-
-def group_values(entries: Column) -> Column:
-    """Group an array of (key, value) entries: one array of values per key, in key order."""
-
-    def cut(ordered: Column) -> Column:
-        lasts = indices_where(
-            ordered, lambda i: ~F.get(ordered, i)["key"].eqNullSafe(F.get(ordered, i + 1)["key"])
+        return bind(
+            indices_where(ordered, is_last),
+            lambda lasts: F.transform(lasts, lambda last, no: apply(lasts, last, no)),
         )
-        return bind(lasts, lambda at: F.transform(cut_after(ordered, at), lambda run: run["value"]))
-
-    return bind(F.sort_array(entries), cut)
-
 
-def cut_after(array: Column, lasts: Column) -> Column:
-    """Cut ``array`` into consecutive slices that end at the ascending 0-based indices ``lasts``."""
-    return F.transform(
-        lasts,
-        lambda last, k: between_indices(array, F.coalesce(F.get(lasts, k - 1) + 1, F.lit(0)), last),
-    )
+    return bind(F.sort_array(array), over)

@@ -8,8 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from talkgauge.functions import text as T
-from talkgauge.functions.arrays import array_sum, bind, entry, group_values
-from talkgauge.functions.numbers import floor_div
+from talkgauge.functions.arrays import bind, map_groups
 
 MIN_SUMMARY_CHARS = 1500
 MAX_SUMMARY_CHARS = 1700
@@ -20,32 +19,45 @@ def content_terms(sentence: Column) -> Column:
     return T.lower_matches(sentence, r"\p{L}{4,}")
 
 
+def _pack(high: Column, low: Column) -> Column:
+    """Two integers as one that sorts like the pair. Spark sorts numbers far faster than structs."""
+    return F.shiftleft(high.cast("long"), 32) + low
+
+
+def _high(packed: Column) -> Column:
+    return F.shiftright(packed, 32)
+
+
+def _low(packed: Column) -> Column:
+    return packed.bitwiseAND(2**32 - 1)
+
+
 def sentence_scores(sentences: Column) -> Column:
     """Per sentence, 1000 times the mean frequency of its terms in all sentences, as an integer."""
-    occurrences = F.flatten(
-        F.transform(
-            sentences,
-            lambda sentence, no: F.transform(content_terms(sentence), lambda term: entry(term, no)),
-        )
-    )
-    frequencies = F.flatten(
-        F.transform(
-            group_values(occurrences),
-            lambda places: F.transform(places, lambda no: entry(no, F.array_size(places))),
-        )
-    )
+
+    def occurrences(sentence: Column, no: Column) -> Column:
+        return F.transform(content_terms(sentence), lambda term: F.concat_ws(" ", term, no))
+
+    def with_frequency(of_one_term: Column) -> Column:
+        frequency = F.array_size(of_one_term)
+        return F.transform(of_one_term, lambda use: _pack(F.substring_index(use, " ", -1), frequency))
+
+    def score(of_one_sentence: Column) -> Column:
+        total = F.aggregate(of_one_sentence, F.lit(0).cast("long"), lambda a, b: a + _low(b))
+        n_terms = F.greatest(F.array_size(of_one_sentence) - 1, F.lit(1))
+        return F.call_function("div", total * 1000, n_terms)
+
+    uses = F.flatten(F.transform(sentences, occurrences))
+    frequencies = map_groups(uses, lambda use: F.substring_index(use, " ", 1), with_frequency)
     # One extra zero per sentence keeps sentences without terms in their place.
-    zeros = F.transform(sentences, lambda _, no: entry(no, F.lit(0)))
-    return F.transform(
-        group_values(F.concat(zeros, frequencies)),
-        lambda own: floor_div(array_sum(own) * 1000, F.greatest(F.array_size(own) - 1, F.lit(1))),
-    )
+    zeros = F.transform(sentences, lambda _, no: _pack(no, F.lit(0)))
+    return map_groups(F.concat(zeros, F.flatten(frequencies)), _high, score)
 
 
 def _best_sentences(sentences: Column, max_chars: int) -> Column:
     """The longest start of the ranking by score that fits ``max_chars``, without repeats."""
-    order = F.sort_array(F.transform(sentence_scores(sentences), lambda score, no: entry(-score, no)))
-    ranking = F.array_distinct(F.transform(order, lambda place: F.get(sentences, place["value"])))
+    places = F.transform(sentence_scores(sentences), lambda score, no: F.struct(-score, no.alias("no")))
+    ranking = F.array_distinct(F.transform(F.sort_array(places), lambda place: sentences[place["no"]]))
 
     def tally(chars: Column, fitting: Column) -> Column:
         return F.struct(chars.alias("chars"), fitting.alias("fitting"))

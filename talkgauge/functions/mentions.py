@@ -1,5 +1,6 @@
 """Begin/inside/outside (BIO) tags, and the entity mentions that they mark.
 
+Tags may come in a short form, in which null stands for ``O`` and a run may start with ``I-``.
 A *mention* is ``STRUCT<entity_type, begin_at, end_at, text>``, spelled as in the source text.
 """
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from talkgauge.functions import text as T
-from talkgauge.functions.arrays import between_indices, bind, cut_after, end_offsets, indices_where
+from talkgauge.functions.arrays import between_indices, bind, indices_where
 
 OUTSIDE = "O"
 
@@ -21,54 +22,59 @@ ENTITY_TYPES = tuple(
 BIO_TAGS = (OUTSIDE, *(f"{prefix}-{name}" for name in ENTITY_TYPES for prefix in "BI"))
 
 
-def bio_tags(types: Column) -> Column:
-    """Turn one entity type or null per token into BIO tags. Equal neighbours form one run."""
-
-    def tag(all_types: Column, own: Column, index: Column) -> Column:
-        prefix = F.when(F.get(all_types, index - 1) == own, "I-").otherwise("B-")
-        return F.when(own.isNull(), OUTSIDE).otherwise(F.concat(prefix, own))
-
-    return bind(types, lambda bound: F.transform(bound, lambda own, i: tag(bound, own, i)))
+def inside_tag(entity_type: Column) -> Column:
+    """The short-form tag of a token with this type, or with none. Equal neighbours form one run."""
+    return F.concat(F.lit("I-"), entity_type)
 
 
 def tag_type(tag: Column) -> Column:
     """The entity type that a ``B-`` or ``I-`` tag names; null for any other tag."""
-    return F.when(tag.startswith("B-") | tag.startswith("I-"), F.substr(tag, F.lit(3)))
+    return F.when(tag.startswith("I-") | tag.startswith("B-"), F.substr(tag, F.lit(3)))
+
+
+def _follows(tags: Column, index: Column) -> Column:
+    return F.get(tags, index) == inside_tag(tag_type(F.get(tags, index - 1)))
+
+
+def full_tags(tags: Column) -> Column:
+    """Spell tags out: ``B-`` at the start of each run, ``I-`` within it and ``O`` elsewhere."""
+
+    def spell(bound: Column, tag: Column, index: Column) -> Column:
+        start = F.coalesce(F.concat(F.lit("B-"), tag_type(tag)), F.lit(OUTSIDE))
+        return F.when(tag.isNull(), OUTSIDE).when(_follows(bound, index), tag).otherwise(start)
+
+    return bind(tags, lambda bound: F.transform(bound, lambda tag, i: spell(bound, tag, i)))
 
 
 def tag_runs(tags: Column, may_extend: Callable[[Column], Column] | None = None) -> Column:
-    """The runs in an array of BIO tags, as ``STRUCT<entity_type, first, last>`` of token indices.
+    """The runs in an array of tags, as ``STRUCT<entity_type, first, last>`` of token indices.
 
     An ``I-`` tag extends the run of the token before it if that has the same type and
     ``may_extend(index)`` allows it. Any other ``I-`` tag and every ``B-`` tag starts a run.
     """
 
     def find(bound: Column) -> Column:
-        def type_at(index: Column) -> Column:
-            return tag_type(F.get(bound, index))
-
         def extends(index: Column) -> Column:
-            follows = F.get(bound, index) == F.concat(F.lit("I-"), type_at(index - 1))
-            return F.coalesce(follows & may_extend(index) if may_extend else follows, F.lit(False))
+            follows = _follows(bound, index)
+            return (follows & may_extend(index) if may_extend else follows).eqNullSafe(True)
+
+        def run(first: Column, last: Column) -> Column:
+            entity_type = tag_type(bound[first]).alias("entity_type")
+            return F.struct(entity_type, first.alias("first"), last.alias("last"))
 
         def pair_up(inside: Column) -> Column:
-            return F.zip_with(
-                F.filter(inside, lambda index: ~extends(index)),
-                F.filter(inside, lambda index: ~extends(index + 1)),
-                lambda first, last: F.struct(
-                    type_at(first).alias("entity_type"), first.alias("first"), last.alias("last")
-                ),
-            )
+            firsts = F.filter(inside, lambda index: ~extends(index))
+            return F.zip_with(firsts, F.filter(inside, lambda index: ~extends(index + 1)), run)
 
-        typed = indices_where(bound, lambda i: (F.get(bound, i) != OUTSIDE) & type_at(i).isNotNull())
-        return bind(typed, pair_up)
+        tagged = indices_where(bound, lambda index: bound[index] != OUTSIDE)
+        return bind(F.filter(tagged, lambda index: tag_type(bound[index]).isNotNull()), pair_up)
 
     return bind(tags, find)
 
 
-def _mention(entity_type: Column, place: Column) -> Column:
-    fields = (place[name].alias(name) for name in ("begin_at", "end_at", "text"))
-    return F.struct(entity_type.alias("entity_type"), *fields)
+def _mention(run: Column, begin_at: Column, end_at: Column, spelling: Column) -> Column:
+    place = begin_at.alias("begin_at"), end_at.alias("end_at"), spelling.alias("text")
+    return F.struct(run["entity_type"].alias("entity_type"), *place)
 
 
 def run_text(padded_tokens: Column, run: Column) -> Column:
@@ -77,23 +83,19 @@ def run_text(padded_tokens: Column, run: Column) -> Column:
 
 
 def tagged_mentions(text: Column, tags: Column) -> Column:
-    """The mentions of a text, given one BIO tag for each of its :func:`~text.tokens`."""
-
-    def place(runs: Column, padded: Column) -> Column:
-        stretches = bind(runs["last"], lambda lasts: cut_after(padded, lasts))
-        ends = end_offsets(F.transform(stretches, lambda part: F.length(F.array_join(part, ""))))
-        return F.zip_with(
-            runs,
-            ends,
-            lambda run, end_at: bind(
-                run_text(padded, run), lambda found: _mention(run["entity_type"], T.span(found, end_at))
-            ),
+    """The mentions of a chunk, given one tag for each of its :func:`~text.tokens`."""
+
+    def place(padded: Column, run: Column) -> Column:
+        reached = F.length(F.array_join(F.slice(padded, 1, run["last"] + 1), ""))
+        found = F.struct(run_text(padded, run).alias("text"), reached.alias("reached"))
+        return bind(
+            found, lambda at: _mention(run, at.reached - F.length(at.text), at.reached - 1, at.text)
         )
 
     def place_all(runs: Column) -> Column:
-        # Offsets cost a second scan of the text, which texts without mentions are spared.
+        # Placing them costs a second scan of the text, which texts without mentions are spared.
         padded = F.when(F.array_size(runs) > 0, T.padded_tokens(text))
-        return bind(padded, lambda bound: place(runs, bound))
+        return bind(padded, lambda bound: F.transform(runs, lambda run: place(bound, run)))
 
     return bind(tag_runs(tags), place_all)
 
@@ -119,9 +121,7 @@ def annotated_mentions(text: Column, tokens: Column) -> Column:
         return own["sentence_no"].eqNullSafe(before["sentence_no"])
 
     def place(run: Column) -> Column:
-        begin_at = F.get(tokens, run["first"])["begin_at"].alias("begin_at")
-        end_at = F.get(tokens, run["last"])["end_at"].alias("end_at")
-        spelling = T.text_at(text, begin_at, end_at).alias("text")
-        return _mention(run["entity_type"], F.struct(begin_at, end_at, spelling))
+        begin_at, end_at = tokens[run["first"]]["begin_at"], tokens[run["last"]]["end_at"]
+        return _mention(run, begin_at, end_at, T.text_at(text, begin_at, end_at))
 
     return F.transform(tag_runs(bind(F.length(text), usable_tags), same_sentence), place)

@@ -48,7 +48,8 @@ def json_at(value: Column, path: str) -> Column:
 
 def json_integer(value: Column, sql_type: str = "int") -> Column:
     """A VARIANT as an integer if it is a JSON integer that fits; ``"7"`` and ``7.0`` give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", sql_type))
+    number = F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return number.try_cast(sql_type)
 
 
 def json_string(value: Column) -> Column:

@@ -19,6 +19,7 @@ WHITE_SPACE = r" \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 WORD = rf"[^{WHITE_SPACE}]+"
 WORD_TOKEN = r"[\p{L}\p{N}]+(?:['’.,-][\p{L}\p{N}]+)*+"
 ANY_TOKEN = rf"{WORD_TOKEN}|[^{WHITE_SPACE}]"
+DIGITS = "[0-9]+"
 
 # Abbreviations whose full stop does not end a sentence. Case matters.
 ABBREVIATIONS = tuple(
@@ -36,6 +37,12 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def matches_whole(token: Column, pattern: str) -> Column:
+    """Whether all of the token matches. For digits, a comparison spares most tokens the pattern."""
+    whole = token.rlike(rf"\A(?:{pattern})\z")
+    return (token < ":") & whole if pattern == DIGITS else whole
+
+
 def lower_matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern made of letter and number classes, each lower-cased.
 
@@ -104,14 +111,13 @@ def sentences(spaced_text: Column) -> Column:
     return F.array_remove(F.split(spaced_text, _SENTENCE_BREAK), "")
 
 
-def sentence_spans(spaced_text: Column) -> Column:
-    """The sentences of single-spaced text, as spans."""
+def sentence_spans(chunk: Column) -> Column:
+    """The sentences of a chunk, as spans."""
 
-    def place(found: Column) -> Column:
-        space_after = end_offsets(F.transform(found, lambda sentence: F.length(sentence) + 1))
-        return F.zip_with(found, space_after, lambda sentence, at: span(sentence, at - 1))
+    def place(found: Column, sentence: Column, no: Column) -> Column:
+        return span(sentence, F.length(F.array_join(F.slice(found, 1, no + 1), " ")) - 1)
 
-    return bind(sentences(spaced_text), place)
+    return bind(sentences(chunk), lambda found: F.transform(found, lambda s, no: place(found, s, no)))
 
 
 def tokens(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Ready-made annotators: Spark ML models that apply to any table or stream with a ``text`` column.
 
 A sentiment annotator adds the struct ``sentiment`` with a ``label``. An entity annotator adds the
-arrays ``tokens``, ``bio_tags`` and ``mentions``. The jobs accept any model that does the same.
+arrays ``tokens``, ``tags`` and ``mentions``. The jobs accept any model that does the same.
 """
 
 from collections.abc import Callable, Sequence

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.arrays import bind, indices_where
-from talkgauge.functions.mentions import BIO_TAGS, OUTSIDE, bio_tags, lies_in, tag_type
+from talkgauge.functions.mentions import BIO_TAGS, OUTSIDE, full_tags, inside_tag, lies_in, tag_type
 from talkgauge.functions.text import text_at
 from talkgauge.models.stages import DocumentStage, MentionStage, TextStage, TokenStage
 from talkgauge.operators.dictionary import TermDictionary
@@ -62,21 +62,20 @@ def token_features(tokens: Column) -> Column:
 
 
 class LearnedTagger(TextStage):
-    """Gives each token a BIO tag by rules learned with :func:`fit_entity_annotator`."""
+    """Tags each token by rules learned with :func:`fit_entity_annotator`."""
 
-    INPUTS, OUTPUT = ["tokens"], "bio_tags"
-
-    def annotate(self, tokens: Column, labels: Column) -> Column:
-        def type_of(_: Column, index: Column) -> Column:
-            label = _first_known(F.slice(labels, index * _TOKEN_FEATURES + 1, _TOKEN_FEATURES))
-            return F.when(label != OUTSIDE, label)
-
-        return bio_tags(F.transform(tokens, type_of))
+    INPUTS, OUTPUT = ["tokens"], "tags"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         (tokens,), output = self._inputs(), self.getOutputCol()
+
+        def tag(labels: Column, index: Column) -> Column:
+            own = (labels[index * _TOKEN_FEATURES + no] for no in range(_TOKEN_FEATURES))
+            return inside_tag(F.nullif(F.coalesce(*own), F.lit(OUTSIDE)))
+
+        tags = bind(F.col(output), lambda labels: F.transform(tokens, lambda _, i: tag(labels, i)))
         labelled = self.dictionary.translate(dataset, F.flatten(token_features(tokens)), output)
-        return labelled.withColumn(output, bind(F.col(output), lambda labels: self.annotate(tokens, labels)))
+        return labelled.withColumn(output, tags)
 
 
 def gold_tokens(annotated_chunks: DataFrame) -> DataFrame:
@@ -115,8 +114,8 @@ def fit_entity_annotator(annotated_chunks: DataFrame) -> PipelineModel:
 
 def retag(annotated_chunks: DataFrame, annotator: PipelineModel) -> DataFrame:
     """Per annotated token, its ``gold_tag`` and the ``predicted_tag`` of the annotator's tagger."""
-    (tagger,) = (stage for stage in annotator.stages if stage.getOutputCol() == "bio_tags")
-    columns = F.arrays_zip("token_nos", "tokens", "gold_tags", "bio_tags")
+    (tagger,) = (stage for stage in annotator.stages if stage.getOutputCol() == "tags")
+    columns = F.arrays_zip("token_nos", "tokens", "gold_tags", full_tags(F.col("tags")))
     return tagger.transform(gold_tokens(annotated_chunks)).select(
         "chunk_id", F.inline(columns).alias("token_no", "token", "gold_tag", "predicted_tag")
     )

@@ -18,6 +18,11 @@ from talkgauge.workers import send_with_tasks
 Model = Callable[..., Mapping[str, Sequence]]
 
 
+def error_text(error: Exception) -> str:
+    """How a row's failure is reported."""
+    return f"{type(error).__name__}: {error}"
+
+
 def _as_rows(outputs: Mapping[str, Sequence], n_rows: int, row_type: pa.StructType) -> pa.Array:
     columns = [
         pa.array(outputs[field.name], field.type) if field.name in outputs else pa.nulls(n_rows, field.type)
@@ -36,7 +41,7 @@ def _predict(model: Model, rows: pa.StructArray, row_type: pa.StructType) -> lis
         if len(rows) > 1:
             half = len(rows) // 2
             return _predict(model, rows[:half], row_type) + _predict(model, rows[half:], row_type)
-        outputs = {"error_text": [f"{type(error).__name__}: {error}"]}
+        outputs = {"error_text": [error_text(error)]}
     return [_as_rows(outputs, len(rows), row_type)]
 
 

@@ -39,7 +39,7 @@ class NetworkClassifier(NetworkStage):
 class NetworkTagger(NetworkStage):
     """Gives each token a BIO tag with a token classifier. A row that fails gets no tags."""
 
-    INPUTS, OUTPUT = ["tokens"], "bio_tags"
+    INPUTS, OUTPUT = ["tokens"], "tags"
 
     def annotate(self, tokens: Column) -> Column:
         return self._hook("tag", "tags ARRAY<STRING>")(tokens)["tags"]

@@ -23,20 +23,24 @@ def transcribe(requests: DataFrame, load_recogniser: RecogniserFactory) -> DataF
     def load() -> Model:
         recognisers = {}
 
-        def recognise(size: str, audio: bytes | None) -> str | None:
+        def recognise(size: str, audio: bytes | None) -> tuple[str | None, str | None]:
             if audio is None:
-                return None
-            if size not in recognisers:
-                recognisers[size] = load_recogniser(size)
-            return recognisers[size](audio)
+                return None, None
+            try:
+                if size not in recognisers:
+                    recognisers[size] = load_recogniser(size)
+                return recognisers[size](audio), None
+            except Exception as error:
+                return None, error_text(error)
 
         def model(sizes: pa.Array, audios: pa.Array) -> dict:
-            return {"text": list(map(recognise, sizes.to_pylist(), audios.to_pylist()))}
+            heard = [recognise(size.as_py(), audio.as_py()) for size, audio in zip(sizes, audios, strict=True)]
+            return dict(zip(("text", "error_text"), zip(*heard, strict=True), strict=True))
 
         return model
 
     size, audio, refusal = F.col("model_size"), F.col("audio"), F.col("refusal")
-    heard = ModelHook(load, "text STRING", batch_rows=1)(size, F.when(refusal.isNull(), audio))
+    heard = ModelHook(load, "text STRING")(size, F.when(refusal.isNull(), audio))
     outcome = F.when(F.col("heard.text").isNull(), "failed").otherwise("done")
     return (
         requests.withColumn(

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions import text as T
-from talkgauge.functions.arrays import array_sum, bind
-from talkgauge.functions.mentions import bio_tags, tagged_mentions
+from talkgauge.functions.arrays import bind
+from talkgauge.functions.mentions import inside_tag, tagged_mentions
 from talkgauge.functions.results import label_of
 from talkgauge.operators.dictionary import TermDictionary
 from talkgauge.sources import files
 
-NUMBER_RULES = (("[0-9]+", "CARDINAL"),)
+NUMBER_RULES = ((T.DIGITS, "CARDINAL"),)
 
 _METADATA = "metadata/part-00000"
 
@@ -126,24 +126,26 @@ class LexiconClassifier(TextStage):
 
     INPUTS, OUTPUT = ["terms"], "sentiment"
 
-    def annotate(self, weights: Column) -> Column:
-        def judge(known: Column) -> Column:
-            score = array_sum(known)
-            n_matched = F.array_size(known).cast("long").alias("n_matched")
-            return F.struct(n_matched, score.alias("score"), label_of(score).alias("label"))
-
-        return bind(F.array_compact(weights), judge)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        (terms,), output = self._inputs(), self.getOutputCol()
-        weighted = self.dictionary.translate(dataset, terms, output)
-        return weighted.withColumn(output, self.annotate(F.col(output)))
+        (terms,), known, score = self._inputs(), F.col("_weights"), F.col("_score")
+        verdict = F.struct(
+            F.array_size(known).cast("long").alias("n_matched"),
+            score.alias("score"),
+            label_of(score).alias("label"),
+        )
+        return (
+            self.dictionary.translate(dataset, terms, "_weights")
+            .withColumn("_weights", F.array_compact(known))
+            .withColumn("_score", F.aggregate(known, F.lit(0).cast("long"), lambda a, b: a + b))
+            .withColumn(self.getOutputCol(), verdict)
+            .drop("_weights", "_score")
+        )
 
 
 class GazetteerTagger(TextStage):
-    """Gives each token a BIO tag, by the gazetteer or else by the first rule that it matches."""
+    """Tags each token with its type in the gazetteer, or else that of the first rule it matches."""
 
-    INPUTS, OUTPUT = ["tokens"], "bio_tags"
+    INPUTS, OUTPUT = ["tokens"], "tags"
 
     rules = Param(
         Params._dummy(),
@@ -155,26 +157,23 @@ class GazetteerTagger(TextStage):
     def __init__(self, dictionary: TermDictionary | None = None, **params):
         super().__init__(dictionary, **{"rules": NUMBER_RULES, **params})
 
-    def annotate(self, tokens: Column, listed: Column) -> Column:
-        def type_of(token: Column, index: Column) -> Column:
-            rules = self.getOrDefault(self.rules)
-            by_rule = (F.when(token.rlike(rf"\A(?:{pattern})\z"), name) for pattern, name in rules)
-            return F.coalesce(F.get(listed, index), *by_rule)
-
-        return bio_tags(F.transform(tokens, type_of))
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         (tokens,), output = self._inputs(), self.getOutputCol()
+
+        def tag(token: Column, listed: Column) -> Column:
+            rules = self.getOrDefault(self.rules)
+            by_rule = (F.when(T.matches_whole(token, pattern), name) for pattern, name in rules)
+            return inside_tag(F.coalesce(listed, *by_rule))
+
         if self.dictionary is None:
-            return dataset.withColumn(output, self.annotate(tokens, F.lit(None).cast("array<string>")))
-        listed = self.dictionary.translate(dataset, F.transform(tokens, lambda t: F.lower(t)), output)
-        return listed.withColumn(output, bind(F.col(output), lambda types: self.annotate(tokens, types)))
+            return dataset.withColumn(output, F.transform(tokens, lambda token: tag(token, F.lit(None))))
+        return self.dictionary.translate(dataset, tokens, output, F.lower, tag)
 
 
 class MentionStage(TextStage):
     """Merges a document's BIO tags into mentions with their type, offsets and spelling."""
 
-    INPUTS, OUTPUT = ["document", "bio_tags"], "mentions"
+    INPUTS, OUTPUT = ["document", "tags"], "mentions"
 
     def annotate(self, document: Column, tags: Column) -> Column:
         return tagged_mentions(document["text"], tags)

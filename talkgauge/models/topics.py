@@ -13,7 +13,7 @@ from talkgauge.sources.workspace import checkpoint
 TOPIC_MIX = "doc_id BIGINT, topic_no INT, share DOUBLE, leading_words ARRAY<STRING>"
 
 _SEED = 7
-_TEXTS_PER_STEP = 20_000
+_TEXTS_PER_STEP = 1000
 
 
 def _with_terms(transcripts: DataFrame) -> DataFrame:

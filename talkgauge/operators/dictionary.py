@@ -1,7 +1,7 @@
 """Look up the terms of each row in a term table, such as a lexicon or a gazetteer."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,11 +38,27 @@ class TermDictionary:
         """Whether lookups stay inside the row."""
         return self._slots is not None
 
-    def translate(self, rows: DataFrame, terms: Column, output: str) -> DataFrame:
-        """Add the array ``output``: for each element of ``terms`` its value, or null if unknown."""
+    def translate(
+        self,
+        rows: DataFrame,
+        items: Column,
+        output: str,
+        term_of: Callable[[Column], Column] = lambda item: item,
+        result: Callable[[Column, Column], Column] = lambda item, value: value,
+    ) -> DataFrame:
+        """Add the array ``output``: for each of the ``items`` its value, or null if it is unknown.
+
+        ``term_of`` derives the term to look up from an item, and ``result`` what to put out from
+        the item and its value. Both run in the same pass over the array as the lookup.
+        """
+
+        def translated(value_of: Callable[[Column], Column]) -> Column:
+            return F.transform(items, lambda item: result(item, value_of(term_of(item))))
+
         if self.is_inline:
-            return rows.withColumn(output, F.transform(terms, self._inline_value))
-        return self._translate_by_join(rows, terms, output)
+            return rows.withColumn(output, translated(self._inline_value))
+        joined = self._with_known_terms(rows, F.transform(items, lambda item: term_of(item)))
+        return joined.withColumn(output, translated(lambda term: F.col("_known")[term])).drop("_known")
 
     @cached_property
     def _slots(self) -> list[dict] | None:
@@ -64,15 +80,15 @@ class TermDictionary:
         )
         return F.get(slots, F.hash(term).bitwiseAND(len(self._slots) - 1))[term]
 
-    def _translate_by_join(self, rows: DataFrame, terms: Column, output: str) -> DataFrame:
+    def _with_known_terms(self, rows: DataFrame, terms: Column) -> DataFrame:
+        """Add ``_known``: a map of those of the row's terms that the table has."""
         # Rows are keyed by their content, which unlike a generated id survives a task retry.
-        keyed = rows.withColumn("_terms", terms).withColumn("_digest", F.sha2(F.to_json("_terms"), 256))
+        keyed = rows.withColumn("_terms", terms).withColumn("_key", F.sha2(F.to_json("_terms"), 256))
+        entry = F.struct("term", self._value.name)
         known = (
-            keyed.select("_digest", F.explode("_terms").alias("term"))
+            keyed.select("_key", F.explode("_terms").alias("term"))
             .join(self.entries, "term")
-            .groupBy("_digest")
-            .agg(F.map_from_entries(F.collect_set(F.struct("term", self._value.name))).alias("_known"))
+            .groupBy("_key")
+            .agg(F.map_from_entries(F.collect_set(entry)).alias("_known"))
         )
-        values = F.transform("_terms", lambda term: F.col("_known")[term])
-        translated = lookup(keyed, known, ["_digest"], "left").withColumn(output, values)
-        return translated.drop("_terms", "_digest", "_known")
+        return lookup(keyed.drop("_terms"), known, ["_key"], "left").drop("_key")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions import text as T
 from talkgauge.functions.arrays import bind
+from talkgauge.functions.mentions import full_tags, run_text, tag_runs
 
 
 def sentiment_result() -> Column:
@@ -48,9 +49,9 @@ def entity_rows(texts: DataFrame, annotator: Transformer) -> DataFrame:
 
 def tagged_tokens(texts: DataFrame, annotator: Transformer) -> DataFrame:
     """One row per token: ``token_no``, ``token`` and ``bio_tag``."""
-    pairs = F.posexplode(F.arrays_zip("tokens", "bio_tags")).alias("token_no", "pair")
-    rows = annotator.transform(texts).select(*texts.columns, pairs)
-    return rows.withColumns({"token": F.col("pair.tokens"), "bio_tag": F.col("pair.bio_tags")}).drop("pair")
+    pairs = F.arrays_zip(F.col("tokens").alias("token"), full_tags(F.col("tags")).alias("bio_tag"))
+    rows = annotator.transform(texts).select(*texts.columns, F.posexplode(pairs).alias("token_no", "pair"))
+    return rows.select(*texts.columns, "token_no", "pair.*")
 
 
 def cut_mentions(
@@ -58,21 +59,26 @@ def cut_mentions(
 ) -> DataFrame:
     """The mentions of whole transcripts that chunking would cut, with the chunks that they span."""
     texts = transcripts.select("doc_id", T.chunks(F.col("text"), max_words).alias("chunks"))
-    annotated = annotator.transform(texts.withColumn("text", F.array_join("chunks", " ")))
-    chunk_at_offset = F.flatten(
-        F.transform("chunks", lambda chunk, no: F.array_repeat(no, F.length(chunk) + 1))
-    )
+    tokens_by_chunk = F.transform("chunks", lambda chunk: T.padded_tokens(F.concat(F.lit(" "), chunk)))
+    chunk_nos = F.transform("pieces", lambda own, no: F.array_repeat(no, F.array_size(own)))
+    per_token = F.struct(F.flatten("pieces").alias("padded"), F.flatten(chunk_nos).alias("chunk_no"))
+
+    def crossing(tokens: Column) -> Column:
+        def first(run: Column) -> Column:
+            return tokens.chunk_no[run["first"]].alias("first_chunk")
+
+        def last(run: Column) -> Column:
+            return tokens.chunk_no[run["last"]].alias("last_chunk")
 
-    def placed(chunk_at: Column) -> Column:
-        return F.transform(
-            "mentions",
-            lambda mention: F.struct(
-                chunk_at[mention["begin_at"]].alias("first_chunk"),
-                chunk_at[mention["end_at"]].alias("last_chunk"),
-                mention["entity_type"].alias("entity_type"),
-                mention["text"].alias("tag"),
-            ),
-        )
-
-    mentions = annotated.select("doc_id", F.inline(bind(chunk_at_offset, placed)))
-    return mentions.where(F.col("first_chunk") != F.col("last_chunk"))
+        def describe(run: Column) -> Column:
+            spelling = run_text(tokens.padded, run).alias("tag")
+            return F.struct(first(run), last(run), run.entity_type.alias("entity_type"), spelling)
+
+        runs = F.filter(tag_runs(F.col("tags")), lambda run: first(run) != last(run))
+        return F.transform(runs, describe)
+
+    return (
+        annotator.transform(texts.withColumn("text", F.array_join("chunks", " ")))
+        .withColumn("pieces", tokens_by_chunk)
+        .select("doc_id", F.inline(bind(per_token, crossing)))
+    )

@@ -36,8 +36,16 @@ def chunk_events(transcripts: DataFrame, max_words: int = T.CHUNK_WORDS) -> Data
 
 
 def transcript_events(transcripts: DataFrame, max_words: int = T.CHUNK_WORDS) -> DataFrame:
-    """All events of each transcript: its full text and its chunks."""
-    return full_text_events(transcripts).unionByName(chunk_events(transcripts, max_words))
+    """Both kinds of event from one scan: each non-null transcript's full text, then its chunks."""
+    text, place = F.col("text"), F.col("place")
+    texts = transcripts.select("doc_id", text).where(text.isNotNull())
+    messages = numbered(texts, F.concat(F.array(text), T.chunks(text, max_words)), "place", "message")
+    return messages.select(
+        "doc_id",
+        F.when(place > 0, place - 1).alias("id"),
+        "message",
+        (place == 0).cast("int").alias("isFullText"),
+    )
 
 
 def event_body() -> Column:

@@ -5,15 +5,15 @@ aggregation combines before its shuffle and every join can be split by adaptive
 node that is linked to most others slows no single task.
 """
 
-from collections.abc import Iterator
+import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkgauge.operators.groups import lookup
-from talkgauge.sources.workspace import checkpoint
+from talkgauge.operators.groups import broadcast_if_few, lookup
+from talkgauge.sources.workspace import checkpoint_measuring
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 8
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -22,66 +22,46 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select("*", F.inline(F.array(*ends))).drop("a", "b")
 
 
-def _chebyshev_gains(damping: float) -> Iterator[float]:
-    """The weights of Golub and Varga's Chebyshev semi-iterative method (1961)."""
-    yield 1.0
-    gain = 2.0
-    while True:
-        gain = 1 / (1 - damping**2 * gain / 4)
-        yield gain
-
-
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Per ``node`` of links with a ``weight``: its ``n_links`` and its ``rank``. Ranks add up to 1.
 
     The iteration works on a node's *flow*, its rank per unit of link weight. One step sets each
     flow to a constant plus ``damping`` times the weighted mean of its neighbours' flows. That is a
     contraction, so the size of a step bounds the remaining error, and the loop ends once every
-    rank is proven to be within the relative ``tolerance``. Undirected links also allow Chebyshev
-    acceleration, which needs about a third of the steps.
+    rank is proven to be within the relative ``tolerance``. Undirected links also allow the
+    second-order Richardson method (Golub and Varga, 1961), which needs a third of the steps.
     """
     arcs = both_ways(links.select("a", "b", F.col("weight").cast("double")))
     totals = F.sum("weight").alias("strength"), F.count("*").alias("n_links")
     nodes = arcs.groupBy("node").agg(*totals)
     # A node reads its own state through a loop, so that a step uses the previous state only once.
     loops = nodes.withColumn("neighbour", F.col("node"))
-    graph = checkpoint(arcs.unionByName(loops, allowMissingColumns=True))
     is_loop, strength = F.col("weight").isNull(), F.col("strength")
-
-    def step(state: DataFrame, gain: float) -> DataFrame:
-        flows = state.select(F.col("node").alias("neighbour"), "flow", "previous")
-        plain = (1 - damping + damping * F.col("inflow")) / strength
-        return (
-            lookup(graph, flows, ["neighbour"])
-            .groupBy("node")
-            .agg(
-                F.sum(F.col("weight") * F.col("flow")).alias("inflow"),
-                F.max(F.when(is_loop, F.col("flow"))).alias("previous"),
-                F.max(F.when(is_loop, F.col("previous"))).alias("earlier"),
-                F.max(strength).alias("strength"),
-                F.max("n_links").alias("n_links"),
-            )
-            .withColumns({"plain": plain, "flow": gain * plain + (1 - gain) * F.col("earlier")})
-        )
+    graph, n_nodes = checkpoint_measuring(
+        arcs.unionByName(loops, allowMissingColumns=True), F.count_if(is_loop)
+    )
+    gain = 2 / (1 + math.sqrt(1 - damping**2))
+    gathered = [
+        F.sum(F.col("weight") * F.col("flow")).alias("inflow"),
+        F.max(F.when(is_loop, F.col("flow"))).alias("previous"),
+        F.max(F.when(is_loop, F.col("previous"))).alias("earlier"),
+        F.max(strength).alias("strength"),
+        F.max("n_links").alias("n_links"),
+    ]
+    plain = (1 - damping + damping * F.col("inflow")) / strength
+    accelerated = gain * plain + (1 - gain) * F.col("earlier")
+    error = F.max(F.abs(plain - F.col("previous"))) * damping / (1 - damping)
+    is_close = error <= tolerance * (F.min(plain) - error)
 
     state = graph.where(is_loop).withColumns({"flow": 1 / strength, "previous": 1 / strength})
-    gains = _chebyshev_gains(damping)
-    while True:
+    converged = False
+    while not converged:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = step(state, next(gains))
-        progress = Observation()
-        error = F.max(F.abs(F.col("plain") - F.col("previous"))) * damping / (1 - damping)
-        is_close = F.coalesce(error <= tolerance * (F.min("plain") - error), F.lit(True))
-        state = checkpoint(state.observe(progress, is_close.alias("is_close")))
-        if progress.get["is_close"]:
-            break
-    counted = lookup(state, state.agg(F.count("*").alias("n_nodes")), [])
-    return counted.select("node", "n_links", (F.col("plain") * strength / F.col("n_nodes")).alias("rank"))
-
-
-def _checkpoint_if_any(rows: DataFrame) -> DataFrame | None:
-    stored = checkpoint(rows)
-    return None if stored.isEmpty() else stored
+            flows = state.select(F.col("node").alias("neighbour"), "flow", "previous")
+            received = lookup(graph, broadcast_if_few(flows, n_nodes), ["neighbour"])
+            state = received.groupBy("node").agg(*gathered).withColumn("flow", accelerated)
+        state, converged = checkpoint_measuring(state, F.coalesce(is_close, F.lit(True)))
+    return state.select("node", "n_links", (plain * strength / n_nodes).alias("rank"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -91,27 +71,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges into whichever of itself and its neighbours has the lowest hash. That removes a fixed
     share of the nodes, so even a long chain takes a logarithmic number of ever smaller passes.
     """
-    merges: list[DataFrame] = []
-    remaining = _checkpoint_if_any(links.select("a", "b").where(F.col("a") != F.col("b")))
-    while remaining is not None:
-        salt = F.lit(len(merges))
-        own, other = (F.struct(F.xxhash64(salt, end), F.col(end).alias("id")) for end in ("node", "neighbour"))
-        lowest = F.min(F.least(own, other))["id"].alias("component")
-        merged = both_ways(remaining).groupBy("node").agg(lowest)
-        merges.append(merged)
+
+    def contracted(rows: DataFrame) -> tuple[DataFrame, int]:
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        between = rows.where(F.col("a") != F.col("b")).select(*ends).distinct()
+        return checkpoint_measuring(between, 2 * F.count("*"))
+
+    def hashed(end: str, salt: int) -> Column:
+        return F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("id"))
+
+    passes = []
+    remaining, most_nodes = contracted(links)
+    while most_nodes:
+        lowest = F.min(F.least(hashed("node", len(passes)), hashed("neighbour", len(passes))))
+        merged = both_ways(remaining).groupBy("node").agg(lowest["id"].alias("component"))
+        passes.append((merged, most_nodes))
         for end in "ab":
-            moved = lookup(remaining, merged.withColumnRenamed("node", end), [end])
-            remaining = moved.drop(end).withColumnRenamed("component", end)
-        between = remaining.where(F.col("a") != F.col("b"))
-        remaining = _checkpoint_if_any(
-            between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        )
-
-    if not merges:
-        return links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
+            moves = broadcast_if_few(merged.toDF(end, "moved"), most_nodes)
+            remaining = lookup(remaining, moves, [end]).drop(end).withColumnRenamed("moved", end)
+        remaining, most_nodes = contracted(remaining)
+
+    labels = remaining.toDF("node", "component").limit(0)
+    for merged, most_merged in reversed(passes):
+        later = broadcast_if_few(labels.toDF("component", "final"), most_nodes)
         followed = lookup(merged, later, ["component"], "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+        most_nodes = most_merged
     return labels

@@ -14,6 +14,7 @@ from talkgauge.functions.numbers import floor_div
 
 # With 32-bit positions, neither level ever has more than 2**16 positions or blocks per group.
 BLOCK_SIZE = 2**16
+MAX_BROADCAST_ROWS = 500_000
 
 
 def with_fence(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,6 +26,11 @@ def with_fence(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for a broadcast if their known ``count`` is small; else leave it to Spark."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the other columns of ``per_key``, which has one row per key, to ``rows``. Nulls match.
 
@@ -89,10 +95,10 @@ def position_statistics(
     Null positions count in ``n`` only. An even count takes the mean of the middle two.
     """
     place, weight = F.col(position), F.col("weight")
-    histogram = (
-        rows.groupBy(*keys, position)
-        .agg(F.count("*").alias("n"), F.count(position).alias("weight"))
-        .withColumn("block", F.coalesce(floor_div(place, block_size), F.lit(0)))
+    block = F.coalesce(floor_div(place, block_size), F.lit(0)).alias("block")
+    weighted = rows.select(*keys, place, block, place.isNotNull().cast("int").alias("weight"))
+    histogram = weighted.groupBy(*keys, "block", place).agg(
+        F.count("*").alias("n"), F.sum(weight).alias("weight")
     )
     in_block = Window.partitionBy(*keys, "block").orderBy(position)
     up_to = F.sum(weight).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
@@ -102,7 +108,7 @@ def position_statistics(
     below = F.coalesce("earlier", F.lit(0)) + up_to - weight
     above = F.coalesce("later", F.lit(0)) + in_all - up_to
     return (
-        histogram.join(block_offsets(histogram, keys, "weight"), [*keys, "block"], "left")
+        histogram.join(block_offsets(weighted, keys, "weight"), [*keys, "block"], "left")
         .withColumn("is_middle", F.abs(below - above) <= weight)
         .groupBy(*keys)
         .agg(

@@ -71,6 +71,12 @@ class ResultStore:
         layouts = zip(self._tables(MergeTable), self._tables(AppendTable), strict=True)
         return Results(*((whole if whole.exists() else grown).read() for whole, grown in layouts))
 
+    def stream(self, name: str) -> DataFrame:
+        """One table of a growing store as a stream, from its first row."""
+        if MergeTable(self.spark, self.path(name), RESULT_SCHEMAS[name]).exists():
+            raise ValueError(f"{self.folder} is rewritten as a whole and cannot be followed.")
+        return AppendTable(self.spark, self.path(name), RESULT_SCHEMAS[name]).stream()
+
     def register_views(self) -> None:
         """Expose the stored rows to SQL as the views ``sentiment``, ``entities`` and ``summary``."""
         for name, rows in self.read()._asdict().items():

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,3 +40,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """Checkpoint the rows, and return with them one aggregate over all of them."""
+    stored = checkpoint(rows)
+    return stored, stored.agg(aggregate).first()[0]
