@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.media import is_model_size
-from talkgauge.models.hooks import Model, ModelHook
+from talkgauge.models.hooks import Model, ModelHook, error_text
 
 # Takes a model size and returns a function from the bytes of an audio file to its text.
 RecogniserFactory = Callable[[str], Callable[[bytes], str]]

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions import text as T
-from talkgauge.functions.arrays import bind
 from talkgauge.functions.mentions import inside_tag, tagged_mentions
 from talkgauge.functions.results import label_of
 from talkgauge.operators.dictionary import TermDictionary

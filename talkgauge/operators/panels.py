@@ -62,7 +62,8 @@ def sentiment_distribution(sentiment: DataFrame, by: Sequence[str] = ()) -> Data
 
 
 def _fitting_width(span: Column) -> Column:
-    return F.filter(F.lit(_BUCKET_WIDTHS), lambda width: span <= width * MAX_TIMELINE_WIDTHS)[0]
+    widths = F.lit(_BUCKET_WIDTHS).cast("array<bigint>")
+    return F.array_min(F.filter(widths, lambda width: span <= width * MAX_TIMELINE_WIDTHS))
 
 
 def sentiment_timeline(

@@ -39,8 +39,7 @@ LABEL_WITH_SUPPLIED_MODEL = f"""{WITH_CHUNKS},
 logits AS (
     SELECT {CHUNK}, avg(embedding[1]::DOUBLE) AS a, avg(embedding[2]::DOUBLE) AS b,
         avg(embedding[3]::DOUBLE) AS c, greatest(a, b, c) AS best
-    FROM (SELECT {CHUNK}, lower(unnest(regexp_extract_all(text, '{S.WORD_TOKEN}')[:128])) AS term
-          FROM chunks)
+    FROM {S.terms_of("chunks", CHUNK, S.WORD_TOKENS + "[:128]")}
     JOIN word_vectors USING (term) GROUP BY {CHUNK})
 SELECT {CHUNK},
     CASE best WHEN a THEN 'negative' WHEN b THEN 'neutral' WHEN c THEN 'positive' END AS label,

@@ -137,7 +137,7 @@ GROUP BY field_name, doc_id HAVING n_hidden > 0"""
 
 SEARCH_CHUNKS = f"""
 WITH passages AS MATERIALIZED (
-    SELECT DISTINCT doc_id, chunk_no, text, len(regexp_extract_all(text, '{S.WORD_TOKEN}')) AS size
+    SELECT DISTINCT doc_id, chunk_no, text, len({S.WORD_TOKENS}) AS size
     FROM sentiment_index WHERE doc_id IS NOT NULL AND chunk_no IS NOT NULL AND text IS NOT NULL),
 found AS (
     SELECT *, count(*) OVER (PARTITION BY term) AS d

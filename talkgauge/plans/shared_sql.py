@@ -2,6 +2,7 @@
 
 WORD = r"[^\t-\r\x1c-\x20\x85\p{Z}]+"
 WORD_TOKEN = r"[\p{L}\p{N}]+(?:[''’.,-][\p{L}\p{N}]+)*"
+WORD_TOKENS = f"regexp_extract_all(text, '{WORD_TOKEN}')"
 LABELS = "(VALUES ('positive'), ('neutral'), ('negative')) AS labels(label)"
 DASHBOARD_START = "TIMESTAMPTZ '2024-06-15 13:25:43.231+00'"
 IN_TIME_RANGE = f"ts BETWEEN {DASHBOARD_START} AND now()"
@@ -10,8 +11,16 @@ LABEL_COUNTS = """
     count(*) FILTER (list_contains(result, 'positive')) AS n_positive,
     count(*) FILTER (list_contains(result, 'neutral')) AS n_neutral,
     count(*) FILTER (list_contains(result, 'negative')) AS n_negative"""
-GAZETTEER_TYPE = """coalesce(
-    (SELECT entity_type FROM entity_gazetteer WHERE term = lower(token)),
+
+
+def lowered(text: str) -> str:
+    """Unicode lower case. DuckDB's own ``lower`` lacks the rules for dotted I and final sigma."""
+    return rf"""lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)),
+        '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"""
+
+
+GAZETTEER_TYPE = f"""coalesce(
+    (SELECT entity_type FROM entity_gazetteer WHERE term = {lowered("token")}),
     CASE WHEN regexp_full_match(token, '[0-9]+') THEN 'CARDINAL' END)"""
 
 
@@ -69,11 +78,9 @@ def mentions_of(source: str, keys: str, token_type: str = GAZETTEER_TYPE) -> str
         JOIN {source} USING ({keys}))"""
 
 
-def terms_of(source: str, carried: str) -> str:
-    """One row per lower-cased word token, as ``term``."""
-    return f"""(
-        SELECT {carried}, lower(unnest(regexp_extract_all(text, '{WORD_TOKEN}'))) AS term
-        FROM {source})"""
+def terms_of(source: str, carried: str, pieces: str = WORD_TOKENS) -> str:
+    """One row per word token, or per other piece of the text, lower-cased as ``term``."""
+    return f"(SELECT {carried}, {lowered(f'unnest({pieces})')} AS term FROM {source})"
 
 
 def scores_of(source: str, keys: str, lexicon: str = "sentiment_lexicon") -> str:

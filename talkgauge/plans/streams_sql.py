@@ -17,6 +17,8 @@ EVENT_INGEST = f"""
 SELECT event_id, doc_id, coalesce(ts, {utc("received_at")}) AS ts, chunk_no, text AS message, flag
 FROM {CALLS}"""
 
+TOPIC_SOURCE = f"{_with_topic('entities')} SELECT * FROM records"
+
 STREAM_INGEST_AND_ROUTE = f"SELECT * RENAME (text AS message) FROM {ROUTED}"
 
 STREAM_SENTIMENT = f"""{_with_topic("sentiment")}

@@ -1,18 +1,18 @@
 """DuckDB statements of the queries in :mod:`talkgauge.plans.summaries`."""
 
-from talkgauge.plans.shared_sql import utc, video_top_tags
+from talkgauge.plans.shared_sql import lowered, terms_of, utc, video_top_tags
 from talkgauge.plans.text_sql import sentences_of
 
+_CONTENT_TERMS = r"regexp_extract_all(sentence, '\p{L}{4,}')"
+
 
 def summaries_of(source: str, key: str) -> str:
     """``summary`` and ``n_sentences`` of each text."""
-    return rf"""(
+    return f"""(
         WITH sentences AS MATERIALIZED {sentences_of(source, key)},
         frequencies AS (
             SELECT {key}, sentence_no, count(*) OVER (PARTITION BY {key}, term) AS frequency
-            FROM (SELECT {key}, sentence_no,
-                      lower(unnest(regexp_extract_all(sentence, '\p{{L}}{{4,}}'))) AS term
-                  FROM sentences)),
+            FROM {terms_of("sentences", f"{key}, sentence_no", _CONTENT_TERMS)}),
         scores AS (
             SELECT {key}, sentence_no, 1000 * sum(frequency) // count(*) AS score
             FROM frequencies GROUP BY ALL),
@@ -86,7 +86,7 @@ FROM (
 
 SUMMARY_TAG_COVERAGE = f"""
 SELECT doc_id, count(*)::INT AS n_tags,
-    (count(*) FILTER (contains(lower(summary), lower(tag))))::INT AS n_named,
+    (count(*) FILTER (contains({lowered("summary")}, {lowered("tag")})))::INT AS n_named,
     n_named / n_tags AS coverage
 FROM {video_top_tags(10)} JOIN ({LATEST_SUMMARIES}) USING (doc_id)
 GROUP BY doc_id"""

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`talkgauge.plans.tags`."""
 
-from talkgauge.plans.shared_sql import LABEL_COUNTS, TAGS, video_top_tags
+from talkgauge.plans.shared_sql import LABEL_COUNTS, TAGS, lowered, video_top_tags
 
 _PLACED = f"(SELECT * FROM {TAGS} WHERE doc_id IS NOT NULL AND chunk_no IS NOT NULL)"
 _CHUNK_TAGS = f"(SELECT DISTINCT doc_id, chunk_no, tag FROM {_PLACED})"
@@ -35,8 +35,10 @@ FROM {_CHUNK_TAGS} LEFT JOIN (
     FROM sentiment_index GROUP BY doc_id, chunk_no) USING (doc_id, chunk_no)
 GROUP BY tag"""
 
-TAG_SPELLING_VARIANTS = rf"""
-SELECT lower(regexp_extract(tag, '(?s)[\p{{L}}\p{{N}}](?:.*[\p{{L}}\p{{N}}])?')) AS plain_form,
+_INNER_PART = r"regexp_extract(tag, '(?s)[\p{L}\p{N}](?:.*[\p{L}\p{N}])?')"
+
+TAG_SPELLING_VARIANTS = f"""
+SELECT {lowered(_INNER_PART)} AS plain_form,
     first(tag ORDER BY n DESC, tag) AS main_tag, count(*) AS n_spellings,
     sum(n)::BIGINT AS n_mentions, max(n) AS n_main
 FROM (SELECT tag, count(*) AS n FROM {TAGS} GROUP BY ALL)

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in :mod:`talkgauge.plans.text`."""
 
 from talkgauge.functions.text import ABBREVIATIONS
-from talkgauge.plans.shared_sql import CHUNK, WITH_CHUNKS, WORD, listed, tokens_of
+from talkgauge.plans.shared_sql import CHUNK, WITH_CHUNKS, WORD, listed, lowered, tokens_of
 
 _WORDS = f"regexp_extract_all(text, '{WORD}')"
 _ABBREVIATED = ", ".join(f"'{word}.'" for word in ABBREVIATIONS)
@@ -42,4 +42,4 @@ TOKENIZE_CHUNKS = f"{WITH_CHUNKS} SELECT * FROM {tokens_of('chunks', CHUNK)}"
 
 EMBED_TOKENS = f"""{WITH_CHUNKS}
 SELECT doc_id, chunk_no, token_no, token, embedding
-FROM {tokens_of("chunks", CHUNK)} LEFT JOIN word_vectors ON term = lower(token)"""
+FROM {tokens_of("chunks", CHUNK)} LEFT JOIN word_vectors ON term = {lowered("token")}"""

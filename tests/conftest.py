@@ -5,6 +5,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from talkgauge.session import build_session
+from tests.odd_tables import odd_rows, write_tables
 
 settings.register_profile(
     "spark",
@@ -54,3 +55,28 @@ def medium_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for key, value in changes.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

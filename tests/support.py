@@ -79,7 +79,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _shape(fields: pa.Schema) -> list[tuple[str, str]]:
@@ -98,7 +98,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(found, wanted)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """A query's physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
