@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkgauge import schemas
 from talkgauge.jobs import analysis, submission, upkeep
-from talkgauge.models import annotators, backoff, pretrained, summarizers
+from talkgauge.models import annotators, entities, pretrained, summarizers
 from talkgauge.models.annotators import saved_annotator
 from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.operators import evaluation, events, panels, passages
@@ -29,7 +29,7 @@ _ANNOTATORS_FROM_TABLES = {
     "lexicon": annotators.sentiment_annotator,
     "gazetteer": annotators.entity_annotator,
     "sentiment-results": lambda rows: fit_sentiment_annotator(evaluation.clearly_labelled(rows)),
-    "annotated-chunks": backoff.fit_entity_annotator,
+    "annotated-chunks": entities.fit_entity_annotator,
 }
 _ANNOTATORS_FROM_NETWORKS = {
     "sentiment-network": pretrained.pretrained_sentiment_annotator,

@@ -1,164 +1,48 @@
-"""A trainable entity tagger and sentence detector, both back-off classifiers.
+"""Back-off classifiers, which the trainable entity tagger and sentence detector are built on.
 
 An item is described by features, from the most specific to the most general. Training counts the
 labels of each feature and keeps the features that point clearly to one. An item then takes the
 label of its first kept feature. Training is two aggregations, and the model is a term dictionary.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkgauge.functions.arrays import bind, indices_where
-from talkgauge.functions.mentions import BIO_TAGS, OUTSIDE, full_tags, inside_tag, lies_in, tag_type
-from talkgauge.functions.text import text_at
-from talkgauge.models.stages import DocumentStage, MentionStage, TextStage, TokenStage
+from talkgauge.functions.arrays import between_indices, bind
 from talkgauge.operators.dictionary import TermDictionary
 
 MIN_SUPPORT = 2
 MIN_AGREEMENT = 0.6
 
-_TOKEN_FEATURES = 5
-_LONGEST_ABBREVIATION = 12
 
-
-def _features(**described: Column) -> Column:
+def features(**described: Column) -> Column:
+    """One item's features, most specific first. A null feature does not apply."""
     return F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in described.items()))
 
 
-def _first_known(labels: Column) -> Column:
-    return F.get(F.array_compact(labels), 0)
-
-
 def fit_rules(items: DataFrame) -> TermDictionary:
     """From rows of ``features`` and ``label``: the features that point clearly to one label."""
-    counts = items.select(F.explode("features").alias("term"), "label").dropna().groupBy("term", "label").count()
+    uses = items.select(F.explode_outer("features").alias("term"), "label").dropna()
     support = F.col("best.count")
     return TermDictionary(
-        counts.groupBy("term")
+        uses.groupBy("term", "label")
+        .count()
+        .groupBy("term")
         .agg(F.max(F.struct("count", "label")).alias("best"), F.sum("count").alias("total"))
         .where((support >= MIN_SUPPORT) & (support >= MIN_AGREEMENT * F.col("total")))
         .select("term", "best.label")
     )
 
 
-def token_features(tokens: Column) -> Column:
-    """Per token its features. Numbers take their type from their neighbours, names from their end."""
-
-    def describe(forms: Column, form: Column, index: Column) -> Column:
-        number = F.when(form.contains("0"), F.lit("0 "))
-        is_capitalised = F.left(F.get(tokens, index), F.lit(1)) != F.left(form, F.lit(1))
-        case = F.when(is_capitalised, "A ").otherwise("a ")
-        return _features(
-            before=F.concat(number, F.get(forms, index + 1)),
-            after=F.concat(number, F.when(F.length(F.get(forms, index - 1)) == 1, F.get(forms, index - 1))),
-            form=form,
-            long_ending=F.concat(case, F.right(form, F.lit(4))),
-            ending=F.concat(case, F.right(form, F.lit(3))),
-        )
-
-    forms = F.transform(tokens, lambda token: F.regexp_replace(F.lower(token), "[1-9]", "0"))
-    return bind(forms, lambda bound: F.transform(bound, lambda form, i: describe(bound, form, i)))
-
-
-class LearnedTagger(TextStage):
-    """Tags each token by rules learned with :func:`fit_entity_annotator`."""
-
-    INPUTS, OUTPUT = ["tokens"], "tags"
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        (tokens,), output = self._inputs(), self.getOutputCol()
-
-        def tag(labels: Column, index: Column) -> Column:
-            own = (labels[index * _TOKEN_FEATURES + no] for no in range(_TOKEN_FEATURES))
-            return inside_tag(F.nullif(F.coalesce(*own), F.lit(OUTSIDE)))
-
-        tags = bind(F.col(output), lambda labels: F.transform(tokens, lambda _, i: tag(labels, i)))
-        labelled = self.dictionary.translate(dataset, F.flatten(token_features(tokens)), output)
-        return labelled.withColumn(output, tags)
-
-
-def gold_tokens(annotated_chunks: DataFrame) -> DataFrame:
-    """Per chunk, its tokens with usable offsets as ``tokens``, ``gold_tags`` and ``token_nos``."""
-    text, listed = F.col("text"), F.col("listed")
-
-    def usable(length: Column) -> Column:
-        return indices_where(listed, lambda index: lies_in(F.get(listed, index), length))
-
-    def spelling(index: Column) -> Column:
-        return text_at(text, listed[index]["begin_at"], listed[index]["end_at"])
-
-    def valid_tag(index: Column) -> Column:
-        return F.when(listed[index]["tag"].isin(*BIO_TAGS), listed[index]["tag"]).otherwise(OUTSIDE)
-
-    return (
-        annotated_chunks.withColumnRenamed("tokens", "listed")
-        .withColumn("token_nos", bind(F.length(text), usable))
-        .withColumn("tokens", F.transform("token_nos", spelling))
-        .withColumn("gold_tags", F.transform("token_nos", valid_tag))
-        .drop("listed", "text")
-    )
-
-
-def fit_entity_annotator(annotated_chunks: DataFrame) -> PipelineModel:
-    """Train an entity annotator that can take the place of the gazetteer's in every job."""
-
-    def item(features: Column, tag: Column) -> Column:
-        label = F.coalesce(tag_type(tag), F.lit(OUTSIDE))
-        return F.struct(features.alias("features"), label.alias("label"))
-
-    items = F.inline(F.zip_with(token_features(F.col("tokens")), "gold_tags", item))
-    tagger = LearnedTagger(fit_rules(gold_tokens(annotated_chunks).select(items)))
-    return PipelineModel([DocumentStage(), TokenStage(), tagger, MentionStage()])
+def classify(rows: DataFrame, items: Column, rules: TermDictionary, output: str) -> DataFrame:
+    """Add the array ``output``: for each item's features its label, or null if no rule applies."""
 
+    def first_known(votes: Column, item: Column, no: Column) -> Column:
+        size = F.array_size(item)
+        return F.get(F.array_compact(between_indices(votes, no * size, no * size + size - 1)), 0)
 
-def retag(annotated_chunks: DataFrame, annotator: PipelineModel) -> DataFrame:
-    """Per annotated token, its ``gold_tag`` and the ``predicted_tag`` of the annotator's tagger."""
-    (tagger,) = (stage for stage in annotator.stages if stage.getOutputCol() == "tags")
-    columns = F.arrays_zip("token_nos", "tokens", "gold_tags", full_tags(F.col("tags")))
-    return tagger.transform(gold_tokens(annotated_chunks)).select(
-        "chunk_id", F.inline(columns).alias("token_no", "token", "gold_tag", "predicted_tag")
+    voted = rules.translate(rows.withColumn("_items", items), F.flatten("_items"), output)
+    labels = bind(
+        F.col(output), lambda votes: F.transform("_items", lambda item, no: first_known(votes, item, no))
     )
-
-
-def sentence_candidates(annotated_chunks: DataFrame) -> DataFrame:
-    """One row per ``.``, ``!`` or ``?`` that has a token after it: does it end a sentence?"""
-    text, tokens, token_no = F.col("text"), F.col("tokens"), F.col("token_no")
-
-    def is_border(index: Column) -> Column:
-        return F.get(tokens, index)["sentence_no"] != F.get(tokens, index + 1)["sentence_no"]
-
-    def is_candidate(index: Column) -> Column:
-        begin_at, end_at = tokens[index]["begin_at"], tokens[index]["end_at"]
-        is_one_character = (begin_at == end_at) & lies_in(tokens[index], F.length(text))
-        is_mark = F.when(is_one_character, text_at(text, begin_at, end_at).isin(".", "!", "?"))
-        return is_mark & is_border(index).isNotNull()
-
-    rows = annotated_chunks.withColumn("token_no", F.explode(indices_where(tokens, is_candidate)))
-    described = {"mark_at": tokens[token_no]["begin_at"], "ends_sentence": is_border(token_no)}
-    return rows.withColumns(described).drop("tokens")
-
-
-def _mark_features() -> Column:
-    """The word before a mark, which may be an abbreviation, and the shape of what follows it."""
-    text, at = F.col("text"), F.col("mark_at")
-    lead = text_at(text, F.greatest(at - _LONGEST_ABBREVIATION, F.lit(0)), at - 1)
-    word = F.substring_index(lead, " ", -1)
-    shape = text_at(text, at, at + 2)
-    for kind, stand_in in ((r"\p{Lu}", "A"), (r"\p{Ll}", "a"), (r"\p{N}", "0")):
-        shape = F.regexp_replace(shape, kind, stand_in)
-    before_number = F.when(shape.endswith("0"), F.concat(word, text_at(text, at, at)))
-    return _features(
-        word_and_shape=F.concat(word, shape), word=before_number, shape=shape, mark=F.left(shape, F.lit(2))
-    )
-
-
-def fit_sentence_detector(candidates: DataFrame) -> TermDictionary:
-    """Learn from :func:`sentence_candidates` which marks end a sentence."""
-    return fit_rules(candidates.select(_mark_features().alias("features"), F.col("ends_sentence").alias("label")))
-
-
-def detect_sentence_ends(marks: DataFrame, detector: TermDictionary) -> DataFrame:
-    """Add ``predicted`` to rows of ``text`` and ``mark_at``. An unfamiliar mark ends a sentence."""
-    votes = detector.translate(marks, _mark_features(), "predicted")
-    return votes.withColumn("predicted", F.coalesce(_first_known(F.col("predicted")), F.lit(True)))
+    return voted.withColumn(output, labels).drop("_items")

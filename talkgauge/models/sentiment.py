@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions.results import LABELS, NEGATIVE, NEUTRAL, POSITIVE
 from talkgauge.functions.text import terms
-from talkgauge.models.annotators import sentiment_annotator
+from talkgauge.models.stages import DocumentStage, LexiconClassifier, LowerCaseStage, TermStage
+from talkgauge.operators.dictionary import TermDictionary
 from talkgauge.operators.groups import lookup
 
 _WEIGHT_SCALE = 100
@@ -49,5 +50,6 @@ def fit_sentiment_annotator(
     }
     polar_share = F.greatest(evidence[POSITIVE], evidence[NEGATIVE]) / sum(evidence.values())
     weight = F.round(_WEIGHT_SCALE * F.log(evidence[POSITIVE] / evidence[NEGATIVE])).cast("int")
-    counts = _term_counts(examples.select("text", "label").distinct())
-    return sentiment_annotator(counts.where(polar_share > min_share).select("term", weight.alias("weight")))
+    counts = _term_counts(examples.select(F.lower("text").alias("text"), "label").distinct())
+    lexicon = TermDictionary(counts.where(polar_share > min_share).select("term", weight.alias("weight")))
+    return PipelineModel([DocumentStage(), LowerCaseStage(), TermStage(), LexiconClassifier(lexicon)])

@@ -34,8 +34,9 @@ def transcribe(requests: DataFrame, load_recogniser: RecogniserFactory) -> DataF
                 return None, error_text(error)
 
         def model(sizes: pa.Array, audios: pa.Array) -> dict:
-            heard = [recognise(size.as_py(), audio.as_py()) for size, audio in zip(sizes, audios, strict=True)]
-            return dict(zip(("text", "error_text"), zip(*heard, strict=True), strict=True))
+            heard = map(recognise, sizes.to_pylist(), (audio.as_py() for audio in audios))
+            texts, errors = zip(*heard, strict=True)
+            return {"text": texts, "error_text": errors}
 
         return model
 

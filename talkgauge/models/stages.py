@@ -102,6 +102,24 @@ class DocumentStage(TextStage):
         return T.document_span(text)
 
 
+class LowerCaseStage(TextStage):
+    """Lower-cases a document, for models that must not depend on case at all."""
+
+    INPUTS, OUTPUT = ["document"], "document"
+
+    def annotate(self, document: Column) -> Column:
+        return T.document_span(F.lower(document["text"]))
+
+
+class SentenceStage(TextStage):
+    """Splits a single-spaced document into sentence spans. Known abbreviations end none."""
+
+    INPUTS, OUTPUT = ["document"], "sentences"
+
+    def annotate(self, document: Column) -> Column:
+        return T.sentence_spans(document["text"])
+
+
 class TokenStage(TextStage):
     """Splits a document into word and punctuation tokens, as they are spelled."""
 

@@ -13,7 +13,7 @@ from talkgauge.sources.workspace import checkpoint
 TOPIC_MIX = "doc_id BIGINT, topic_no INT, share DOUBLE, leading_words ARRAY<STRING>"
 
 _SEED = 7
-_TEXTS_PER_STEP = 1000
+_TEXTS_PER_STEP = 500
 
 
 def _with_terms(transcripts: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def topic_mixes(
     transcripts: DataFrame,
     n_topics: int = 12,
     n_words: int = 10,
-    vocabulary_size: int = 20_000,
+    vocabulary_size: int = 5000,
     min_texts: int = 3,
     max_share: float = 0.1,
     steps: int = 20,

@@ -40,16 +40,17 @@ def _neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
     later = [f"later_{distance}" for distance in range(window)]
     rows = texts.select(F.inline(bind(terms(F.col("text")), pairs)).alias("word", *later))
     word, other = F.col("word"), F.col("other")
+    greater = F.when(other.isNotNull(), F.greatest(word, other))
     return (
         rows.select(word, F.posexplode(F.array(F.lit(None), *later)).alias("distance", "other"))
         .where((F.col("distance") == 0) | (other != word))
-        .groupBy(F.least(word, other).alias("a"), F.when(other.isNotNull(), F.greatest(word, other)).alias("b"))
+        .groupBy(F.least(word, other).alias("a"), greater.alias("b"))
         .count()
     )
 
 
 def learn_word_vectors(
-    texts: DataFrame, dimensions: int = 32, min_count: int = 5, window: int = 2, passes: int = 3
+    texts: DataFrame, dimensions: int = 32, min_count: int = 5, window: int = 2, passes: int = 2
 ) -> DataFrame:
     """Per term with at least ``min_count`` occurrences ``n``, an ``embedding`` of unit length.
 
@@ -76,7 +77,7 @@ def learn_word_vectors(
         total = arcs.groupBy("node").agg(_vector_sum("vector", dimensions, "weight").alias("vector"))
         return total.select(F.col("node").alias("neighbour"), _unit_length(F.col("vector")).alias("vector"))
 
-    signs = ", ".join(f"sign(xxhash64({i}, neighbour))" for i in range(dimensions))
+    signs = ", ".join(f"getbit(xxhash64(neighbour, {i // 64}), {i % 64}) - 0.5D" for i in range(dimensions))
     vectors = gather(graph.withColumn("vector", F.expr(f"array({signs})")))
     for _ in range(passes - 1):
         vectors = gather(lookup(graph, vectors, ["neighbour"]))

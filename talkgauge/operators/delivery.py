@@ -7,6 +7,7 @@ from talkgauge.functions.numbers import floor_div
 from talkgauge.functions.payloads import json_integer, json_string
 from talkgauge.functions.text import chunk_count
 from talkgauge.functions.times import iso_timestamp, utc_day
+from talkgauge.operators.chunking import chunk_rows
 from talkgauge.operators.events import CHUNK_TOPICS, SUMMARY_TOPIC, with_payload
 from talkgauge.operators.groups import BLOCK_SIZE, lookup
 
@@ -54,6 +55,22 @@ def missing_stretches(records: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     )
 
 
+def chunks_to_resend(records: DataFrame) -> DataFrame:
+    """The chunks that a topic lacks, cut again from their video's first full text in the log.
+
+    Unlike :func:`missing_stretches`, this also finds the lost end of an aborted video.
+    """
+    full_texts = records.where((F.col("topic") == SUMMARY_TOPIC) & F.col("doc_id").isNotNull())
+    text = json_string(F.col("event.message"))
+    first = F.min_by(text, F.when(text.isNotNull(), F.col("log_offset"))).alias("text")
+    expected = chunk_rows(with_payload(full_texts, "message VARIANT").groupBy("doc_id").agg(first))
+    reached = _arrived_chunks(records).groupBy("doc_id", "chunk_no").agg(F.collect_set("topic").alias("in"))
+    lacking = F.array_except(F.lit(list(CHUNK_TOPICS)), F.coalesce("in", F.array()))
+    return expected.join(reached, ["doc_id", "chunk_no"], "left").select(
+        F.explode(lacking).alias("topic"), "doc_id", "chunk_no", F.col("text").alias("message")
+    )
+
+
 def topic_differences(records: DataFrame) -> DataFrame:
     """The chunks of which the two chunk topics hold different numbers of records."""
     counts = [F.count_if(F.col("topic") == topic).alias(f"n_{topic}") for topic in CHUNK_TOPICS]

@@ -5,15 +5,18 @@ aggregation combines before its shuffle and every join can be split by adaptive
 node that is linked to most others slows no single task.
 """
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.operators.groups import broadcast_if_few, lookup
-from talkgauge.sources.workspace import checkpoint_measuring
+from talkgauge.sources.workspace import checkpoint, checkpoint_measuring
+from talkgauge.workers import send_with_tasks
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 4
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -22,14 +25,23 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select("*", F.inline(F.array(*ends))).drop("a", "b")
 
 
+def _chebyshev_gains(damping: float) -> Iterator[float]:
+    """The step weights of the Chebyshev semi-iterative method (Golub and Varga, 1961)."""
+    yield 1.0
+    gain = 2.0
+    while True:
+        gain = round(1 / (1 - damping**2 * gain / 4), 2)
+        yield gain
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Per ``node`` of links with a ``weight``: its ``n_links`` and its ``rank``. Ranks add up to 1.
 
     The iteration works on a node's *flow*, its rank per unit of link weight. One step sets each
     flow to a constant plus ``damping`` times the weighted mean of its neighbours' flows. That is a
     contraction, so the size of a step bounds the remaining error, and the loop ends once every
-    rank is proven to be within the relative ``tolerance``. Undirected links also allow the
-    second-order Richardson method (Golub and Varga, 1961), which needs a third of the steps.
+    rank is proven to be within the relative ``tolerance``. Undirected links also allow Chebyshev
+    acceleration, which needs about a third of the steps.
     """
     arcs = both_ways(links.select("a", "b", F.col("weight").cast("double")))
     totals = F.sum("weight").alias("strength"), F.count("*").alias("n_links")
@@ -40,7 +52,6 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     graph, n_nodes = checkpoint_measuring(
         arcs.unionByName(loops, allowMissingColumns=True), F.count_if(is_loop)
     )
-    gain = 2 / (1 + math.sqrt(1 - damping**2))
     gathered = [
         F.sum(F.col("weight") * F.col("flow")).alias("inflow"),
         F.max(F.when(is_loop, F.col("flow"))).alias("previous"),
@@ -49,27 +60,54 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         F.max("n_links").alias("n_links"),
     ]
     plain = (1 - damping + damping * F.col("inflow")) / strength
-    accelerated = gain * plain + (1 - gain) * F.col("earlier")
     error = F.max(F.abs(plain - F.col("previous"))) * damping / (1 - damping)
     is_close = error <= tolerance * (F.min(plain) - error)
 
     state = graph.where(is_loop).withColumns({"flow": 1 / strength, "previous": 1 / strength})
-    converged = False
+    gains, converged = _chebyshev_gains(damping), False
     while not converged:
         for _ in range(_STEPS_PER_CHECKPOINT):
             flows = state.select(F.col("node").alias("neighbour"), "flow", "previous")
             received = lookup(graph, broadcast_if_few(flows, n_nodes), ["neighbour"])
+            accelerated = F.col("earlier") + next(gains) * (plain - F.col("earlier"))
             state = received.groupBy("node").agg(*gathered).withColumn("flow", accelerated)
         state, converged = checkpoint_measuring(state, F.coalesce(is_close, F.lit(True)))
     return state.select("node", "n_links", (plain * strength / n_nodes).alias("rank"))
 
 
+def _lowest_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a batch of links, the node with the lowest hash that these links lead to."""
+    for links in batches:
+        ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices] = np.concatenate([links["hash_a"], links["hash_b"]])
+        by_hash = hashes.argsort()
+        a, b = np.split(by_hash.argsort()[ends.indices], 2)
+        lowest = np.arange(len(hashes))
+        while (lowest[a] != lowest[b]).any():
+            np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+        nodes = ends.dictionary.take(by_hash)
+        yield pa.record_batch({"node": nodes, "hash": hashes[by_hash][lowest], "id": nodes.take(lowest)})
+
+
+def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
+    """Per ``node``, the ``component`` that it merges into in one pass."""
+    send_with_tasks(__name__)
+    node_type = links.schema["a"].dataType.simpleString()
+    hashed = links.withColumns({f"hash_{end}": F.xxhash64(F.lit(salt), end) for end in "ab"})
+    offers = hashed.mapInArrow(_lowest_reachable, f"node {node_type}, hash BIGINT, id {node_type}")
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "id"))["id"].alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Per linked ``node``, its ``component``: a label that all nodes connected to it share.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every node
-    merges into whichever of itself and its neighbours has the lowest hash. That removes a fixed
-    share of the nodes, so even a long chain takes a logarithmic number of ever smaller passes.
+    merges into the node with the lowest hash that it can reach within a batch of links, which at
+    the least are its neighbours. That removes a fixed share of the nodes, so even a long chain
+    takes a logarithmic number of ever smaller passes.
     """
 
     def contracted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -77,14 +115,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         between = rows.where(F.col("a") != F.col("b")).select(*ends).distinct()
         return checkpoint_measuring(between, 2 * F.count("*"))
 
-    def hashed(end: str, salt: int) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("id"))
-
     passes = []
     remaining, most_nodes = contracted(links)
     while most_nodes:
-        lowest = F.min(F.least(hashed("node", len(passes)), hashed("neighbour", len(passes))))
-        merged = both_ways(remaining).groupBy("node").agg(lowest["id"].alias("component"))
+        merged = checkpoint(_merge_targets(remaining, salt=len(passes)))
         passes.append((merged, most_nodes))
         for end in "ab":
             moves = broadcast_if_few(merged.toDF(end, "moved"), most_nodes)

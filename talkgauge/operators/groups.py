@@ -44,8 +44,10 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     if not keys:
         totals = rows.withColumn("_totals", per_key.select(F.struct(*values)).scalar())
         return totals.select(*rows.columns, "_totals.*")
-    packed = F.struct(*keys).alias("_keys")
-    return rows.select("*", packed).join(per_key.select(packed, *values), "_keys", how).drop("_keys")
+    # The hash comes first because a sort-merge join sorts much faster by a number.
+    packed = F.xxhash64(*keys).alias("_hash"), F.struct(*keys).alias("_keys")
+    joined = rows.select("*", *packed).join(per_key.select(*packed, *values), ["_hash", "_keys"], how)
+    return joined.drop("_hash", "_keys")
 
 
 def top_k(

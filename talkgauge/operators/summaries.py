@@ -8,6 +8,7 @@ from talkgauge.functions.extracts import MAX_SUMMARY_CHARS, MIN_SUMMARY_CHARS, s
 from talkgauge.functions.numbers import percent
 from talkgauge.functions.results import SUMMARY_CAP
 from talkgauge.functions.times import utc_day
+from talkgauge.operators.events import SUMMARY_TOPIC, decode_topic
 from talkgauge.operators.groups import greatest_row, with_fence
 from talkgauge.operators.panels import PER_VIDEO, top_tags
 
@@ -56,6 +57,19 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def retry_backlog(records: DataFrame, replies: DataFrame) -> DataFrame:
+    """The videos with a transcript in the summary topic, but no complete reply of the service."""
+    transcripts = decode_topic(records, SUMMARY_TOPIC).where(F.col("text") != "").dropna(subset="doc_id")
+    wanted = transcripts.groupBy("doc_id").agg(F.max("log_offset").alias("log_offset"))
+    calls = parse_replies(replies).groupBy("doc_id").agg(
+        F.count("*").alias("n_calls"),
+        F.max_by("outcome", F.struct("received_at", "reply_id")).alias("last_outcome"),
+        F.bool_or(F.col("outcome") == "ok").alias("answered"),
+    )
+    unanswered = wanted.join(calls, "doc_id", "left").where(~F.col("answered").eqNullSafe(True))
+    return unanswered.drop("answered").fillna({"n_calls": 0})
+
+
 def service_usage(replies: DataFrame) -> DataFrame:
     """Per day and model: calls, failures, videos and billed tokens."""
     reply = F.col("reply")

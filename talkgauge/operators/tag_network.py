@@ -1,5 +1,6 @@
 """How tags and videos relate through shared chunks and shared top tags."""
 
+import json
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -72,7 +73,7 @@ def _tag_lists(video_tags: DataFrame) -> DataFrame:
 
 def _with_subsets(lists: DataFrame, size: int, longest: int) -> DataFrame:
     """One row per ``subset`` of this size of each sorted list of at most ``longest`` ``tags``."""
-    choices = F.from_json(F.lit(str([list(c) for c in combinations(range(longest), size)])), "ARRAY<ARRAY<INT>>")
+    choices = F.from_json(F.lit(json.dumps(list(combinations(range(longest), size)))), "ARRAY<ARRAY<INT>>")
     choice, tags = F.col("choice"), F.col("tags")
     return (
         lists.where(F.array_size(tags) >= size)

@@ -99,6 +99,11 @@ def chunk_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.missing_stretches(_records(spark, data_dir))
 
 
+def resend_missing_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every chunk that a topic lacks, so that no video has to be transcribed again."""
+    return delivery.chunks_to_resend(_records(spark, data_dir))
+
+
 def reconcile_chunk_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks that the sentiment and the entities topic did not receive equally often."""
     return delivery.topic_differences(_records(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`talkgauge.plans.events`."""
 
-from talkgauge.plans.shared_sql import WITH_CHUNKS, utc
+from talkgauge.plans.shared_sql import WITH_CHUNKS, chunks_of, utc
 
 _CLOCK = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 
@@ -77,6 +77,16 @@ FROM (SELECT *, lag(chunk_no, 1, -1) OVER (PARTITION BY topic, doc_id ORDER BY c
       FROM {_ARRIVED} WHERE chunk_no >= 0)
 WHERE n_missing > 0"""
 
+RESEND_MISSING_CHUNKS = f"""
+WITH full_texts AS (
+    SELECT doc_id, arg_min(text, log_offset) AS text FROM {RECORDS}
+    WHERE topic = 'summary' AND doc_id IS NOT NULL AND json_type(event, '$.message') = 'VARCHAR'
+    GROUP BY doc_id)
+SELECT * FROM (
+    SELECT unnest(['sentiment', 'entities']) AS topic, doc_id, chunk_no, text AS message
+    FROM {chunks_of("full_texts")})
+ANTI JOIN {_ARRIVED} USING (topic, doc_id, chunk_no)"""
+
 RECONCILE_CHUNK_TOPICS = f"""
 SELECT doc_id, chunk_no, count(*) FILTER (topic = 'sentiment') AS n_sentiment,
     count(*) FILTER (topic = 'entities') AS n_entities,

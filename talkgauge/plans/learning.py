@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkgauge.models import backoff, sentiment, topics, vectors
+from talkgauge.models import entities, sentences, sentiment, topics, vectors
 from talkgauge.models.annotators import saved_annotator
 from talkgauge.operators import evaluation
 from talkgauge.operators.evaluation import is_held_out
@@ -49,9 +49,9 @@ def train_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_annotator(
         spark,
         work_folder(spark, "entity-model"),
-        lambda: backoff.fit_entity_annotator(chunks.where(~is_held_out())),
+        lambda: entities.fit_entity_annotator(chunks.where(~is_held_out())),
     )
-    return backoff.retag(chunks.where(is_held_out()), model)
+    return entities.retag(chunks.where(is_held_out()), model)
 
 
 def evaluate_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +61,9 @@ def evaluate_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_sentence_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which stops and marks really end a sentence, and judge those of unseen videos."""
-    marks = backoff.sentence_candidates(read_table(spark, data_dir, "annotated_chunks"))
-    detector = backoff.fit_sentence_detector(marks.where(~is_held_out()))
-    judged = backoff.detect_sentence_ends(marks.where(is_held_out()), detector)
+    marks = sentences.annotated_marks(read_table(spark, data_dir, "annotated_chunks"))
+    detector = sentences.fit_sentence_stage(marks.where(~is_held_out()))
+    judged = sentences.predict_marks(marks.where(is_held_out()), detector)
     return judged.select("chunk_id", "token_no", "ends_sentence", "predicted")
 
 

@@ -3,16 +3,14 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkgauge.models.annotators import saved_annotator
-from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.models.summarizers import ExtractiveSummarizer, RecordedSummarizer, Summarizer
-from talkgauge.operators import delivery, evaluation, events
+from talkgauge.operators import delivery, events
 from talkgauge.plans import inputs
 from talkgauge.sources.result_store import read_indexes
+from talkgauge.sources.stores import AppendTable
 from talkgauge.sources.tables import read_table, stream_table
 from talkgauge.sources.topics import FolderTopics
 from talkgauge.sources.workspace import work_folder
@@ -77,28 +75,22 @@ def stream_ingest_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _labelled(spark: SparkSession, data_dir: str, annotator: PipelineModel) -> DataFrame:
-    output, run = _new_run(spark, "sentiment-service")
-    records = _records(spark, data_dir)
-    services.start_sentiment_service(records, annotator, Sink(output), run).awaitTermination()
-    return spark.read.schema(services.SENTIMENT_ROWS).parquet(output).drop("load")
-
-
 def stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment service: label every chunk of the sentiment topic and append it."""
-    return _labelled(spark, data_dir, inputs.lexicon_annotator(spark, data_dir))
+    output, run = _new_run(spark, "sentiment-service")
+    records, annotator = _records(spark, data_dir), inputs.lexicon_annotator(spark, data_dir)
+    services.start_sentiment_service(records, annotator, Sink(output), run).awaitTermination()
+    return AppendTable(spark, output, services.SENTIMENT_ROWS).read()
 
 
 def stream_learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment service with a classifier trained on the stored labels."""
-
-    def train() -> PipelineModel:
-        stored = read_table(spark, data_dir, "sentiment_index")
-        return fit_sentiment_annotator(evaluation.clearly_labelled(stored))
-
-    model = saved_annotator(spark, work_folder(spark, "sentiment-model"), train)
-    predicted = F.get("result", 0).alias("predicted")
-    return _labelled(spark, data_dir, model).select("log_offset", "doc_id", "text", predicted)
+    output, run = _new_run(spark, "learned-sentiment-service")
+    records, stored = _records(spark, data_dir), read_table(spark, data_dir, "sentiment_index")
+    model = work_folder(spark, "sentiment-model")
+    services.start_learned_sentiment_service(records, stored, model, Sink(output), run).awaitTermination()
+    labelled = AppendTable(spark, output, services.SENTIMENT_ROWS).read()
+    return labelled.select("log_offset", "doc_id", "text", F.get("result", 0).alias("predicted"))
 
 
 def stream_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +99,14 @@ def stream_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     annotator = inputs.reloaded_gazetteer_annotator(spark, data_dir)
     records = _records(spark, data_dir)
     services.start_entity_service(records, annotator, Sink(output), run).awaitTermination()
-    return spark.read.schema(services.ENTITY_ROWS).parquet(output).drop("load")
+    return AppendTable(spark, output, services.ENTITY_ROWS).read()
 
 
 def _summarised(spark: SparkSession, data_dir: str, summarizer: Summarizer) -> DataFrame:
     output, run = _new_run(spark, "summary-service")
     records = _records(spark, data_dir)
     services.start_summary_service(records, summarizer, Sink(output), run).awaitTermination()
-    stored = spark.read.schema(services.SUMMARY_ROWS).parquet(output)
-    return stored.select("log_offset", "doc_id", "ts", "summary")
+    return AppendTable(spark, output, services.SUMMARY_ROWS).read().drop("transcript_chars")
 
 
 def stream_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

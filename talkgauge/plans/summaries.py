@@ -11,6 +11,10 @@ from talkgauge.plans.inputs import read_texts, read_transcripts
 from talkgauge.sources.tables import read_table
 
 
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "summary_replies", spread_by="reply_id")
+
+
 def summarize_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript in at most 1,700 characters: the sentences richest in its frequent words."""
     return summaries.extract_summaries(read_texts(spark, data_dir))
@@ -35,19 +39,24 @@ def build_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first choice's message in each reply of the hosted model, whatever the call's status."""
     content = chat.reply_content(chat.parsed_reply(F.col("body"))).alias("content")
-    return read_table(spark, data_dir, "summary_replies").select("reply_id", content)
+    return _replies(spark, data_dir).select("reply_id", content)
 
 
 def parse_summary_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary in each reply of the hosted model, or the reason why it has none."""
-    parsed = summaries.parse_replies(read_table(spark, data_dir, "summary_replies"))
+    parsed = summaries.parse_replies(_replies(spark, data_dir))
     n_chars = F.length("summary").alias("n_chars")
     return parsed.select("reply_id", "doc_id", "outcome", "summary", n_chars)
 
 
+def summaries_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos that still lack a complete summary, with the record to send and the calls so far."""
+    return summaries.retry_backlog(read_table(spark, data_dir, "topic_records"), _replies(spark, data_dir))
+
+
 def summary_service_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily calls, failures and billed tokens of the hosted summary service."""
-    return summaries.service_usage(read_table(spark, data_dir, "summary_replies"))
+    return summaries.service_usage(_replies(spark, data_dir))
 
 
 def summary_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:

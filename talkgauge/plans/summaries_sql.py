@@ -1,5 +1,6 @@
 """DuckDB statements of the queries in :mod:`talkgauge.plans.summaries`."""
 
+from talkgauge.plans.events_sql import RECORDS
 from talkgauge.plans.shared_sql import lowered, terms_of, utc, video_top_tags
 from talkgauge.plans.text_sql import sentences_of
 
@@ -59,6 +60,15 @@ SELECT reply_id, doc_id,
     CASE WHEN http_status = 200 THEN content END AS summary, length(summary)::INT AS n_chars
 FROM {REPLIES}"""
 
+SUMMARIES_TO_RETRY = f"""
+SELECT doc_id, log_offset, count(reply_id) AS n_calls,
+    last(outcome ORDER BY received_at, reply_id) AS last_outcome
+FROM (SELECT doc_id, max(log_offset) AS log_offset FROM {RECORDS}
+      WHERE topic = 'summary' AND doc_id IS NOT NULL AND text <> '' GROUP BY doc_id)
+LEFT JOIN (SELECT * FROM ({PARSE_SUMMARY_REPLIES}) JOIN summary_replies USING (reply_id, doc_id))
+    USING (doc_id)
+GROUP BY doc_id, log_offset HAVING count(*) FILTER (outcome = 'ok') = 0"""
+
 
 def _billed(kind: str) -> str:
     return f"""coalesce(sum(CASE WHEN json_type(reply, '$.usage.{kind}') IN ('BIGINT', 'UBIGINT')

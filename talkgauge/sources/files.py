@@ -21,7 +21,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def task_uri(spark: SparkSession, path: str) -> str:
     """The path in the form that Arrow's file systems take, for use inside Python tasks."""
-    return qualified(spark, path).removeprefix("file:")
+    return qualified(spark, path).removeprefix("file:").replace("s3a://", "s3://", 1)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

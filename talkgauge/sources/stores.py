@@ -22,12 +22,13 @@ from pyspark.sql.types import StructType
 
 from talkgauge.functions.numbers import floor_div
 from talkgauge.functions.times import period_no
-from talkgauge.operators.groups import lookup
+from talkgauge.operators.groups import broadcast_if_few
 from talkgauge.sources import files
 from talkgauge.sources.tables import stream_parquet
+from talkgauge.sources.workspace import checkpoint_measuring
 
 MAX_BUCKETS = 4096
-IDS_PER_RANGE = 2**20
+IDS_PER_RANGE = 2**16
 TIME_PER_RANGE = timedelta(days=7)
 
 
@@ -42,7 +43,7 @@ def time_range(name: str, length: timedelta = TIME_PER_RANGE) -> Column:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk while several actions read them."""
     rows.persist()
     try:
@@ -123,10 +124,11 @@ class AppendTable(_Table):
 
     def read_related(self, load_id: str, keys: Sequence[str]) -> DataFrame:
         """All rows that share their non-null ``keys``, and so their bucket, with a row of a load."""
-        load = self.read_load(load_id)
         if len(self.loads()) == 1:
-            return load
-        return lookup(self.read(self.buckets_in(load_id)), load.select(*keys).distinct(), keys)
+            return self.read_load(load_id)
+        wanted = self.read_load(load_id).select(*keys).distinct()
+        wanted = broadcast_if_few(*checkpoint_measuring(wanted, F.count("*")))
+        return self.read(self.buckets_in(load_id)).join(wanted, list(keys), "left_semi")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All rows so far and all later ones, as a stream."""
@@ -154,7 +156,7 @@ class MergeTable(_Table):
 
     def has_load(self, load_id: str) -> bool:
         """Whether this load has been merged."""
-        return quote(load_id, safe="") in (name.partition("-")[2] for name in self._versions())
+        return self._version_of(load_id) is not None
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of all buckets, or of the given ones."""
@@ -165,25 +167,26 @@ class MergeTable(_Table):
         ]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._no_rows()
 
-    def read_last_changed(self) -> DataFrame:
-        """The current rows of the buckets that the latest load wrote."""
-        latest = self._versions()[-1:]
-        return self.read({bucket for bucket, version in self._index().items() if version in latest})
+    def buckets_in(self, load_id: str) -> list[int]:
+        """The buckets that a load wrote."""
+        return self._buckets_in(f"{self.path}/{self._version_of(load_id)}")
+
+    def rewrite(self, buckets: Collection[int], rows: DataFrame, load_id: str) -> None:
+        """Make ``rows`` the new content of these buckets, unless this load has been merged."""
+        if not self.has_load(load_id):
+            index = self._index()
+            self._commit(rows, {bucket: index[bucket] for bucket in index.keys() - buckets}, load_id)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str
     ) -> None:
         """Replace the buckets that ``rows`` touch by ``combine(their stored rows, rows)``."""
-        if self.has_load(load_id):
-            return
-        index = self._index()
-        if not index:
-            self._commit(combine(self._no_rows(), rows), {}, load_id)
-            return
-        with cached(rows):
-            touched = set(self.buckets_of(rows))
-            untouched = {bucket: index[bucket] for bucket in index.keys() - touched}
-            self._commit(combine(self.read(touched), rows), untouched, load_id)
+        if not self.exists():
+            self.rewrite([], combine(self._no_rows(), rows), load_id)
+        elif not self.has_load(load_id):
+            with _cached(rows):
+                touched = self.buckets_of(rows)
+                self.rewrite(touched, combine(self.read(set(touched)), rows), load_id)
 
     def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load_id: str) -> None:
         """Merge by reducing the stored and the new rows together, such as to the latest per key."""
@@ -212,6 +215,10 @@ class MergeTable(_Table):
     def _versions(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name.startswith("v")]
 
+    def _version_of(self, load_id: str) -> str | None:
+        by_load = {name.partition("-")[2]: name for name in self._versions()}
+        return by_load.get(quote(load_id, safe=""))
+
     def _index(self) -> dict[int, str]:
         versions = self._versions()
         if not versions:

@@ -107,5 +107,5 @@ class VideoCompletion(LiveTable):
 
     def update(self, batch: DataFrame, load_id: str) -> None:
         self.marks.fold(batch, delivery.unite_marks, load_id)
-        status = delivery.completion_status(self.marks.read_last_changed())
-        self.table.merge(status, lambda _, whole_buckets: whole_buckets, load_id)
+        touched = self.marks.buckets_in(load_id)
+        self.table.rewrite(touched, delivery.completion_status(self.marks.read(touched)), load_id)

@@ -14,7 +14,7 @@ from talkgauge.operators.panels import PER_VIDEO
 from talkgauge.operators.reports import stacked
 from talkgauge.operators.summaries import latest_summaries
 from talkgauge.sources.result_store import Results
-from talkgauge.sources.stores import AppendTable, MergeTable, cached, id_range, time_range
+from talkgauge.sources.stores import AppendTable, MergeTable, id_range, time_range
 from talkgauge.streaming.live import LiveTable
 
 
@@ -153,7 +153,9 @@ class VideoPanels(LiveTable):
 
     def update(self, batch: DataFrame, load_id: str) -> None:
         self.results.append(batch, load_id)
-        with cached(self.results.read_related(load_id, PER_VIDEO)) as known:
-            tables = (known.where(F.col("kind") == kind) for kind in Results._fields)
-            fresh = panels.dashboard(*tables, start=self.since, by=PER_VIDEO)
-            self.table.upsert(fresh, list(PER_VIDEO), load_id)
+        known, touched = self.results.read_related(load_id, PER_VIDEO), self.results.buckets_in(load_id)
+        tables = (known.where(F.col("kind") == kind) for kind in Results._fields)
+        fresh = panels.dashboard(*tables, start=self.since, by=PER_VIDEO)
+        refreshed = self.results.read_load(load_id).select("doc_id").distinct()
+        others = self.table.read(touched).join(refreshed, "doc_id", "left_anti")
+        self.table.rewrite(touched, fresh.unionByName(others), load_id)

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from talkgauge.sources import files
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+_FILE_SINK_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Sink:
         self, stream: DataFrame, enrich: Callable[[DataFrame], DataFrame], run: Run, row_wise: bool
     ) -> StreamingQuery:
         """Append ``enrich(stream)``. Unless that is ``row_wise``, it is applied batch by batch."""
-        if row_wise:
+        if self._uses_stream_writer(stream.sparkSession, row_wise):
             writer = enrich(stream).writeStream.format(self.format)
             return run.start(writer.options(path=self.target, **self.options))
 
@@ -70,3 +71,10 @@ class Sink:
                 writer.save(self.target)
 
         return run.start_batches(stream, store)
+
+    def _uses_stream_writer(self, spark: SparkSession, row_wise: bool) -> bool:
+        """A folder keeps the layout it began with, since readers would see only one of the two."""
+        names = files.list_names(spark, self.target) if self.format == "parquet" else []
+        if _FILE_SINK_LOG in names and not row_wise:
+            raise ValueError(f"{self.target} was begun by a row-wise model. Choose a new target.")
+        return row_wise and not any(name.startswith("load=") for name in names)

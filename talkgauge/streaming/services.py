@@ -4,15 +4,19 @@ Each service takes a stream of topic records, keeps those of its topic and appen
 Malformed, redelivered and late records are treated like any other.
 """
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from talkgauge import schemas
-from talkgauge.models.annotators import is_row_wise
+from talkgauge.models.annotators import is_row_wise, saved_annotator
+from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.models.summarizers import Summarizer
 from talkgauge.operators import enrichment, events
+from talkgauge.operators.evaluation import clearly_labelled
 from talkgauge.sources.topics import Topics
 from talkgauge.streaming.runs import Run, Sink
 
@@ -30,22 +34,30 @@ def start_sentiment_service(
     records: DataFrame, annotator: PipelineModel, sink: Sink, run: Run
 ) -> StreamingQuery:
     """Append one labelled row per record of the sentiment topic."""
+    chunks = events.decode_topic(records, events.SENTIMENT_TOPIC)
+    label = partial(enrichment.sentiment_rows, annotator=annotator)
+    return sink.append(chunks, label, run, is_row_wise(annotator))
 
-    def enrich(rows: DataFrame) -> DataFrame:
-        return enrichment.sentiment_rows(events.decode_topic(rows, events.SENTIMENT_TOPIC), annotator)
 
-    return sink.append(records, enrich, run, is_row_wise(annotator))
+def start_learned_sentiment_service(
+    records: DataFrame, stored_labels: DataFrame, model_folder: str, sink: Sink, run: Run
+) -> StreamingQuery:
+    """The sentiment service with a classifier that its first start trains and a restart loads."""
+    annotator = saved_annotator(
+        records.sparkSession,
+        model_folder,
+        lambda: fit_sentiment_annotator(clearly_labelled(stored_labels)),
+    )
+    return start_sentiment_service(records, annotator, sink, run)
 
 
 def start_entity_service(
     records: DataFrame, annotator: PipelineModel, sink: Sink, run: Run
 ) -> StreamingQuery:
     """Append one row per mention in the records of the entities topic."""
-
-    def enrich(rows: DataFrame) -> DataFrame:
-        return enrichment.entity_rows(events.decode_topic(rows, events.ENTITIES_TOPIC), annotator)
-
-    return sink.append(records, enrich, run, is_row_wise(annotator))
+    chunks = events.decode_topic(records, events.ENTITIES_TOPIC)
+    find_mentions = partial(enrichment.entity_rows, annotator=annotator)
+    return sink.append(chunks, find_mentions, run, is_row_wise(annotator))
 
 
 def start_summary_service(
@@ -54,10 +66,6 @@ def start_summary_service(
     """Append one summary per record of the summary topic. Of the transcript, only its length stays."""
     if summarizer is None:
         raise ValueError("The summary service needs a summarizer: hosted, recorded or extractive.")
-
-    def enrich(rows: DataFrame) -> DataFrame:
-        transcripts = events.decode_topic(rows, events.SUMMARY_TOPIC).drop("chunk_no")
-        return summarizer.summarize(transcripts.withColumn("transcript_chars", F.length("text")))
-
-    own_records = records.where(F.col("topic") == events.SUMMARY_TOPIC)
-    return sink.append(own_records, enrich, run, summarizer.is_row_wise)
+    transcripts = events.decode_topic(records, events.SUMMARY_TOPIC).drop("chunk_no")
+    measured = transcripts.withColumn("transcript_chars", F.length("text"))
+    return sink.append(measured, summarizer.summarize, run, summarizer.is_row_wise)

@@ -18,10 +18,10 @@ GAZETTEER = {"ada": "PERSON", "lovelace": "PERSON", "rome": "GPE", "2001": "DATE
 
 WORDS = (
     "good Bad meh don't ÉTÉ ete ΟΔΟΣ İyi Ada ADA Lovelace Lovelace, Rome Rome. (Rome) Москва 2001 42 "
-    "3.14 ٣ Dr. e.g. No. no. stop! why? ... 🙂 𝒜da é snake_case great camera price and to "
+    "3.14 ٣ Dr. e.g. No. no. stop! why? ... 🙂 𝒜da e\u0301 snake_case great camera price and to "
     "window window. garden zero\u200bwidth"
 ).split()
-SPACES = [" "] * 12 + ["  ", "\t", "\n\n", "\r\n", " ", " ", "\x1f", "\x85", "\u3000"]
+SPACES = [" "] * 12 + ["  ", "\t", "\n\n", "\r\n", "\xa0", "\u2028", "\x1f", "\x85", "\u3000"]
 TAGS = ["Rome", "Rome", "Rome", "rome", "Rome.", " Rome", "Ada", "ADA", "Oslo", "two", "🙂", "￥", ""]
 TAGS += ["Ünï", "ünï", "x" * 256, "x" * 257, "🙂" * 256, "a", "b", None]
 RESULTS = [["positive"]] * 4 + [["negative"]] * 4 + [["neutral"], [], None, ["Positive"], ["mixed"]]
@@ -67,10 +67,11 @@ def _event(random: Random, n_words: int) -> str | None:
 def _reply(random: Random) -> str | None:
     content = random.choice(["A video.", 'Quoted "🙂"\n', "Another video.", "", None, 42])
     choice = {"finish_reason": random.choice(["stop", "length", None]), "message": {"content": content}}
+    usages = [{"prompt_tokens": 2**33, "completion_tokens": "5"}, {"completion_tokens": 9}, 3]
     body = {
         "model": random.choice(["writer-a", "writer-b", 7, None]),
         "choices": random.choice([[choice]] * 4 + [[], [{}, choice], "none", {"0": choice}]),
-        "usage": random.choice([{"prompt_tokens": 2**33, "completion_tokens": "5"}, {"completion_tokens": 9}, 3]),
+        "usage": random.choice(usages),
     }
     return random.choice([json.dumps(body)] * 40 + BROKEN_JSON)
 
@@ -96,6 +97,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
     links += ["/twelve_chars/elevenchars", "v=short", " v=ABCdef123_-\n", "abcDEF123_-"]
     sizes = ["tiny", "tiny", "base", "medium", "Tiny", " small", "", None]
     paths = ["a/Talk.mp4", "a/b.c/Vol. 2.mp3", "a/.hidden", "a/..x.y", "🙂", "a/", "x.", "X.MP3", None]
+    audio = [None, b"", b"ID3"]
     chunk_texts = [None, "", "?!", *(_prose(random, 8) for _ in range(25))]
     summaries = [None, "", "About Rome and ADA.", "About Rome and ADA.", "b", "🙂", "￥"]
     summaries += ["s" * length for length in (1499, 1500, 1700, 1701, 5000, 5001)]
@@ -118,10 +120,12 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "transcripts": [(no, at(minutes=no), text) for no, text in enumerate(texts)],
         "documents": list(enumerate(texts)),
         "video_requests": [
-            (no, at(days=pick([-9, 0, 0, 1])), pick(links), pick(sizes), pick(paths), pick([None, b"", b"ID3"]))
+            (no, at(days=pick([-9, 0, 0, 1])), pick(links), pick(sizes), pick(paths), pick(audio))
             for no in range(60)
         ],
-        "ingest_events": [(no, pick(VIDEOS), at(seconds=pick(pauses)), _event(random, 15)) for no in range(200)],
+        "ingest_events": [
+            (no, pick(VIDEOS), at(seconds=pick(pauses)), _event(random, 15)) for no in range(200)
+        ],
         "topic_records": [(3 * no, *record) for no, record in enumerate(records)],
         "summary_replies": [
             (no, pick(VIDEOS), at(hours=pick([0, 12])), pick([200] * 6 + [429, None]), _reply(random))
@@ -129,7 +133,9 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         ],
         "sentiment_index": with_replays([(*c, pick(chunk_texts), pick(RESULTS)) for c in chunks] + run),
         "entity_index": with_replays([(*pick(chunks[:150]), "text", pick(TAGS)) for _ in range(400)]),
-        "summary_index": with_replays([(pick([*VIDEOS, 99]), pick(TIMES), pick(summaries)) for _ in range(40)]),
+        "summary_index": with_replays(
+            [(pick([*VIDEOS, 99]), pick(TIMES), pick(summaries)) for _ in range(40)]
+        ),
         "annotated_chunks": [_annotated(random, no) for no in range(60)],
         "sentiment_lexicon": list(LEXICON.items()),
         "entity_gazetteer": list(GAZETTEER.items()),

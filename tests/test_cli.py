@@ -47,7 +47,8 @@ def test_from_audio_files_to_the_dashboard(spark, command, odd_dir, tmp_path):
     command("--output @alerts follow negative-mentions --source @results --target @live/n --progress @p/n")
     command("--output @panels dashboard --results @results")
     command("export --results @results --target @reports")
-    command("--output @purged purge --results @results --requests @requests --target @kept --before 2025-01-01")
+    expired = "--requests @requests --before 2025-01-01"
+    command(f"--output @purged purge --results @results {expired} --target @kept")
 
     def output(name: str):
         return spark.read.parquet(f"{tmp_path}/{name}")

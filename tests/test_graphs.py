@@ -49,7 +49,9 @@ def test_no_links_give_no_ranks(spark, empty_dir):
     assert tags.tag_centrality(spark, empty_dir).count() == 0
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("links_per_batch", ["3", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, links_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     links = [(no, no + 1) for no in range(400)] + [(1000, leaf) for leaf in range(1001, 1050)]
     links += [(2000, 2001), (2001, 2000), (2000, 2000)]
     members = defaultdict(list)

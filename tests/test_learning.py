@@ -6,11 +6,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from talkgauge import schemas
 from talkgauge.functions.mentions import BIO_TAGS
 from talkgauge.functions.results import LABELS
-from talkgauge.models import backoff, topics, vectors
+from talkgauge.models import entities, sentences, stages, topics, vectors
+from talkgauge.models.annotators import saved_annotator
 from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.operators.enrichment import typed_mentions
 from talkgauge.plans import learning, streams, streams_sql
@@ -77,7 +79,7 @@ def test_the_tagger_returns_every_usable_held_out_token(spark, odd_dir):
 
 
 def test_a_trained_annotator_finds_unseen_names_in_plain_text(spark, medium_dir):
-    annotator = backoff.fit_entity_annotator(read_table(spark, medium_dir, "annotated_chunks"))
+    annotator = entities.fit_entity_annotator(read_table(spark, medium_dir, "annotated_chunks"))
     texts = table(spark, "text STRING", [("so Zzzovik Qqqovik paid 731 dollars",), (None,)])
     found = typed_mentions(texts, annotator).select("entity_type", "tag")
     assert_same_rows(found, [("PERSON", "Zzzovik Qqqovik"), ("MONEY", "731 dollars")])
@@ -88,6 +90,16 @@ def test_the_sentence_detector_is_accurate(spark, medium_dir):
     assert np.mean([row.predicted == row.ends_sentence for row in rows]) >= 0.97
 
 
+def test_a_trained_detector_splits_better_than_the_rule(spark, medium_dir, tmp_path):
+    marks = sentences.annotated_marks(read_table(spark, medium_dir, "annotated_chunks"))
+    both = [stages.SentenceStage(outputCol="by_rule"), sentences.fit_sentence_stage(marks)]
+    model = saved_annotator(spark, f"{tmp_path}/m", lambda: PipelineModel([stages.DocumentStage(), *both]))
+    texts = table(spark, "id INT, text STRING", enumerate(["It is approx. ten... or so. Why? So", "", None]))
+    spoken, empty, null = sorted(model.transform(texts).collect())
+    assert spoken.sentences == [(0, 26, "It is approx. ten... or so."), (28, 31, "Why?"), (33, 34, "So")]
+    assert (len(spoken.by_rule), empty.sentences, null.sentences) == (5, [], None)
+
+
 def test_the_detector_judges_every_held_out_mark(spark, odd_dir):
     expected = [
         (chunk.chunk_id, no, a.sentence_no != b.sentence_no)

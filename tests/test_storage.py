@@ -40,7 +40,7 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     for value in ("new", "ignored"):
         stored.upsert(table(spark, PAIRS, [(1, value), (21, value)]), ["id"], "second")
     assert_same_rows(stored.read(), [(1, "new"), (2, "old"), (11, "old"), (21, "new")])
-    assert_same_rows(stored.read_last_changed(), [(1, "new"), (2, "old"), (21, "new")])
+    assert_same_rows(stored.read(stored.buckets_in("second")), [(1, "new"), (2, "old"), (21, "new")])
     assert_same_rows(spark.read.parquet(*stored.superseded()), [(1, "old"), (2, "old")])
 
 
@@ -134,7 +134,8 @@ def test_a_submission_reports_failures_and_lands_its_events_once(spark, tmp_path
     audio = table(spark, "doc_id BIGINT, audio BINARY", [(1, b"hello  there"), (2, b"\xff"), (3, b"x")])
     for _ in range(2):
         answers = submission.submit(requests, audio, lambda size: bytes.decode, str(tmp_path), "one")
-    failures = [(no, status, None, None, None) for no, status in enumerate(["failed", "no_audio", "bad_size"], 2)]
+    statuses = {2: "failed", 3: "no_audio", 4: "bad_size"}
+    failures = [(no, status, None, None, None) for no, status in statuses.items()]
     assert_same_rows(answers, [(1, "done", "Talk.mp3", 12, 2), *failures])
     lines = [line for path in tmp_path.glob("landing/*/*.json") for line in path.read_text().splitlines()]
     assert list(map(json.loads, lines)) == [

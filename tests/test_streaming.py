@@ -60,7 +60,8 @@ def test_live_tables_survive_crashes(spark, odd_dir, tmp_path, kind, sources, st
 
 
 def test_redeliveries_are_recognised_after_a_restart(spark, odd_dir, tmp_path):
-    live, records = log_tables.FirstDeliveries(spark, f"{tmp_path}/log"), read_table(spark, odd_dir, "topic_records")
+    live = log_tables.FirstDeliveries(spark, f"{tmp_path}/log")
+    records = read_table(spark, odd_dir, "topic_records")
     replay_with_crashes([records], tmp_path, live.start)
     events = run_sql(odd_dir, sql.STREAM_DROP_REDELIVERIES).select(list(live.EVENT))
     assert_same_rows(live.read().select(*live.EVENT), events)
@@ -110,9 +111,26 @@ def test_services_survive_crashes(spark, odd_dir, tmp_path, service, model, stat
     assert_same_rows(spark.read.parquet(sink.target).select(expected.column_names), expected)
 
 
+def test_a_restart_loads_the_learned_model_instead_of_training_again(spark, odd_dir, tmp_path):
+    records, sink = stream_table(spark, odd_dir, "topic_records"), Sink(f"{tmp_path}/rows")
+    labels = read_table(spark, odd_dir, "sentiment_index")
+    for stored in (labels, labels.where("raise_error('trained again') IS NULL")):
+        job = records, stored, f"{tmp_path}/model", sink, Run(f"{tmp_path}/progress")
+        services.start_learned_sentiment_service(*job).awaitTermination()
+    assert spark.read.parquet(sink.target).count() == len(run_sql(odd_dir, sql.STREAM_SENTIMENT))
+
+
+def test_a_target_never_mixes_two_layouts(spark, odd_dir, tmp_path):
+    records, sink = stream_table(spark, odd_dir, "topic_records"), Sink(f"{tmp_path}/rows")
+    start = partial(services.start_sentiment_service, records, sink=sink, run=Run(f"{tmp_path}/progress"))
+    start(inputs.lexicon_annotator(spark, odd_dir)).awaitTermination()
+    with pytest.raises(ValueError, match="new target"):
+        start(joined_lexicon(spark, odd_dir))
+
+
 def test_the_archive_holds_each_record_once_and_unchanged(spark, odd_dir, tmp_path):
     archive, records = FolderTopics(f"{tmp_path}/archive"), read_table(spark, odd_dir, "topic_records")
-    replay_with_crashes([records], tmp_path, lambda run, stream: log_tables.start_archive(stream, archive, run))
+    replay_with_crashes([records], tmp_path, lambda run, log: log_tables.start_archive(log, archive, run))
     assert_same_rows(archive.read(spark), records)
 
 
@@ -147,7 +165,8 @@ def test_a_running_service_picks_up_a_topic_that_was_empty_at_its_start(spark, o
     run = Run(f"{tmp_path}/progress", every="100 milliseconds")
     feed = AppendTable(spark, f"{tmp_path}/calls", schemas.INGEST_EVENTS)
     annotator = inputs.lexicon_annotator(spark, odd_dir)
-    service = services.start_sentiment_service(topics.stream(spark, "sentiment"), annotator, sink, run.part("s"))
+    records = topics.stream(spark, "sentiment")
+    service = services.start_sentiment_service(records, annotator, sink, run.part("sentiment"))
     intake = services.start_intake(feed.stream(), topics, run.part("intake"))
     try:
         for no, message in enumerate(["good", "bad"]):

@@ -29,7 +29,8 @@ def test_a_row_that_raises_does_not_harm_its_batch(spark):
     hook = ModelHook(lambda: model, "inverse DOUBLE", batch_rows=16)
     rows = spark.range(-20, 20, numPartitions=1).select("id", hook(F.col("id")).alias("out"))
     expected = [(n, 1 / n, None) for n in range(-20, 20) if n]
-    assert_same_rows(rows.select("id", "out.*"), [*expected, (0, None, "ZeroDivisionError: division by zero")])
+    expected.append((0, None, "ZeroDivisionError: division by zero"))
+    assert_same_rows(rows.select("id", "out.*"), expected)
 
 
 def test_a_model_is_loaded_once_per_task_and_sees_each_row_once(spark):

@@ -32,7 +32,7 @@ def test_only_the_last_chunk_is_short(spark):
 
 
 def test_chunks_are_single_spaced(spark):
-    assert evaluate(spark, T.chunks, [" a\tb\n\nc d. ", " \n", None]) == [["a b c d."], [], None]
+    assert evaluate(spark, T.chunks, [" a\tb\n\nc\xa0d. ", " \n", None]) == [["a b c d."], [], None]
 
 
 def test_a_chunk_needs_a_word(spark):
