@@ -15,9 +15,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def indices(array: Column) -> Column:
+    """The 0-based indices of an array."""
+    return F.transform(array, lambda _, index: index)
+
+
 def indices_where(array: Column, condition: Callable[[Column], Column]) -> Column:
     """The 0-based indices of ``array`` for which ``condition(index)`` holds."""
-    return F.filter(F.transform(array, lambda _, index: index), lambda index: condition(index))
+    return F.filter(indices(array), lambda index: condition(index))
 
 
 def between_indices(array: Column, first: Column, last: Column) -> Column:
@@ -28,12 +33,6 @@ def between_indices(array: Column, first: Column, last: Column) -> Column:
     return F.transform(F.sequence(first, last), lambda index: array[index])
 
 
-def end_offsets(lengths: Column) -> Column:
-    """The inclusive end offset of each piece when pieces of these positive lengths are joined."""
-    owners = F.flatten(F.transform(lengths, lambda length, no: F.array_repeat(no, length)))
-    return bind(owners, lambda at: indices_where(at, lambda i: ~at[i].eqNullSafe(F.get(at, i + 1))))
-
-
 def map_groups(
     array: Column, key: Callable[[Column], Column], body: Callable[[Column], Column]
 ) -> Column:

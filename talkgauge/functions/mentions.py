@@ -83,19 +83,20 @@ def run_text(padded_tokens: Column, run: Column) -> Column:
 
 
 def tagged_mentions(text: Column, tags: Column) -> Column:
-    """The mentions of a chunk, given one tag for each of its :func:`~text.tokens`."""
+    """The mentions of a text, given one tag for each of its :func:`~text.tokens`."""
 
-    def place(padded: Column, run: Column) -> Column:
-        reached = F.length(F.array_join(F.slice(padded, 1, run["last"] + 1), ""))
-        found = F.struct(run_text(padded, run).alias("text"), reached.alias("reached"))
-        return bind(
-            found, lambda at: _mention(run, at.reached - F.length(at.text), at.reached - 1, at.text)
-        )
+    def place(runs: Column, padded: Column) -> Column:
+        def mention(run: Column, end_at: Column) -> Column:
+            return bind(
+                run_text(padded, run), lambda own: _mention(run, end_at - F.length(own) + 1, end_at, own)
+            )
+
+        return F.zip_with(runs, T.end_offsets(padded, runs["last"]), mention)
 
     def place_all(runs: Column) -> Column:
         # Placing them costs a second scan of the text, which texts without mentions are spared.
         padded = F.when(F.array_size(runs) > 0, T.padded_tokens(text))
-        return bind(padded, lambda bound: F.transform(runs, lambda run: place(bound, run)))
+        return bind(padded, lambda bound: place(runs, bound))
 
     return bind(tag_runs(tags), place_all)
 

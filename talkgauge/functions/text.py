@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from talkgauge.functions.arrays import bind, end_offsets
+from talkgauge.functions.arrays import bind, indices, indices_where
 
 CHUNK_WORDS = 15
 
@@ -27,6 +27,7 @@ ABBREVIATIONS = tuple(
     "corp inc Jan Feb Mar Apr Jul Aug Sep Sept Oct Nov Dec St st e.g f.e i.e AM PM am pm".split()
 )
 
+_FEW_OFFSETS = 8
 _UNUSUAL_SPACING = rf"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))"
 _ABBREVIATION = "|".join(re.escape(abbreviation) for abbreviation in ABBREVIATIONS)
 _SENTENCE_BREAK = rf" (?<=[.!?] )(?<!(?<![^ ])(?:{_ABBREVIATION})\. )"
@@ -88,6 +89,21 @@ def count_spaces(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
 
+def _all_end_offsets(pieces: Column) -> Column:
+    owners = F.flatten(F.transform(pieces, lambda piece, no: F.array_repeat(no, F.length(piece))))
+    return bind(owners, lambda at: indices_where(at, lambda i: ~at[i].eqNullSafe(F.get(at, i + 1))))
+
+
+def end_offsets(pieces: Column, wanted: Column) -> Column:
+    """Where the non-empty pieces with the ``wanted`` indices end, when all pieces are joined.
+
+    Measuring each prefix is fastest for a few offsets. For many, one pass keeps the work linear.
+    """
+    by_prefix = F.transform(wanted, lambda no: F.length(F.array_join(F.slice(pieces, 1, no + 1), "")) - 1)
+    in_one_pass = bind(_all_end_offsets(pieces), lambda ends: F.transform(wanted, lambda no: ends[no]))
+    return F.when(F.array_size(wanted) <= _FEW_OFFSETS, by_prefix).otherwise(in_one_pass)
+
+
 def span(piece: Column, end_at: Column) -> Column:
     """The span of a piece of text that ends at offset ``end_at``."""
     return F.struct(
@@ -111,13 +127,14 @@ def sentences(spaced_text: Column) -> Column:
     return F.array_remove(F.split(spaced_text, _SENTENCE_BREAK), "")
 
 
-def sentence_spans(chunk: Column) -> Column:
-    """The sentences of a chunk, as spans."""
+def sentence_spans(spaced_text: Column) -> Column:
+    """The sentences of single-spaced text, as spans."""
 
-    def place(found: Column, sentence: Column, no: Column) -> Column:
-        return span(sentence, F.length(F.array_join(F.slice(found, 1, no + 1), " ")) - 1)
+    def place(padded: Column) -> Column:
+        spaces = end_offsets(padded, indices(padded))
+        return F.zip_with(padded, spaces, lambda sentence, space_at: span(F.rtrim(sentence), space_at - 1))
 
-    return bind(sentences(chunk), lambda found: F.transform(found, lambda s, no: place(found, s, no)))
+    return bind(F.transform(sentences(spaced_text), lambda found: F.concat(found, F.lit(" "))), place)
 
 
 def tokens(text: Column) -> Column:
@@ -144,7 +161,7 @@ def token_spans(spaced_text: Column) -> Column:
     """The tokens of text whose only white space is the plain space, as spans."""
 
     def place(padded: Column) -> Column:
-        ends = end_offsets(F.transform(padded, lambda token: F.length(token)))
+        ends = _all_end_offsets(padded)
         return F.zip_with(padded, ends, lambda token, end_at: span(F.ltrim(token), end_at))
 
     return bind(padded_tokens(spaced_text), place)

@@ -98,6 +98,13 @@ def test_mentions_agree_with_plain_python(spark, texts):
     assert_same_rows(found.drop("text"), expected)
 
 
+def test_a_long_text_without_spaces_keeps_all_its_mentions(spark):
+    text = "Rome;🙂;" * 50_000
+    annotator = entity_annotator(TermDictionary.of(spark, GAZETTEER, "entity_type STRING"))
+    found = typed_mentions(table(spark, "text STRING", [(text,)]), annotator)
+    assert_same_rows(found.drop("text", "mention_no"), plain.mentions(text, GAZETTEER))
+
+
 @pytest.mark.parametrize(
     "text, tags, expected",
     [
