@@ -12,6 +12,7 @@ from talkgauge import schemas
 from talkgauge.jobs import analysis, submission, upkeep
 from talkgauge.models import annotators, entities, pretrained, summarizers
 from talkgauge.models.annotators import saved_annotator
+from talkgauge.models.chat_services import ChatEndpoint, LiveService
 from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.operators import evaluation, events, panels, passages
 from talkgauge.plans.catalog import named_queries
@@ -58,8 +59,8 @@ def _summarizer(args: Arguments) -> summarizers.Summarizer:
         return summarizers.ExtractiveSummarizer()
     if not (args.summary_model and args.key_variable):
         raise SystemExit("A hosted summarizer needs --summary-model and --key-variable.")
-    endpoint = summarizers.ChatEndpoint(args.summarizer, args.summary_model, args.key_variable)
-    return summarizers.HostedSummarizer(endpoint)
+    endpoint = ChatEndpoint(args.summarizer, args.summary_model, args.key_variable)
+    return summarizers.HostedSummarizer(LiveService(endpoint))
 
 
 def _annotators(spark: SparkSession, args: Arguments) -> list[PipelineModel]:

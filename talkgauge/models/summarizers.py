@@ -1,30 +1,15 @@
-"""The ways to get a summary: extract it, ask a hosted language model, or replay logged replies."""
+"""The two ways to get a summary: extract it, or ask a hosted language model."""
 
-import json
-import os
-import time
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from http import HTTPStatus
-from http.client import HTTPException
 from typing import Protocol
-from urllib.error import HTTPError
-from urllib.request import Request, urlopen
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.chat import SUMMARY_INSTRUCTION, summary_request
 from talkgauge.functions.extracts import MAX_SUMMARY_CHARS, extractive_summary
-from talkgauge.models.hooks import ModelHook
-from talkgauge.operators.groups import lookup
+from talkgauge.models.chat_services import ChatService
 from talkgauge.operators.summaries import parse_replies
-from talkgauge.workers import send_with_tasks
-
-# The HTTP status of an answer, or None if there was none, and its body.
-Reply = tuple[int | None, str | None]
 
 
 class Summarizer(Protocol):
@@ -48,115 +33,25 @@ class ExtractiveSummarizer:
         return transcripts.withColumn("summary", summary).drop("text")
 
 
-def _as_requests(transcripts: DataFrame, instruction: str) -> DataFrame:
-    """Replace ``text`` by ``request_json``, which is null if there is nothing to summarise."""
-    request = F.when(F.col("text") != "", summary_request(F.col("text"), instruction))
-    return transcripts.withColumn("request_json", request).drop("text")
-
-
-@dataclass(frozen=True)
-class ChatEndpoint:
-    """Posts requests to a chat-completions URL, and tries again if it is busy or unreachable.
-
-    The key is read on each executor from the environment variable ``key_variable``, so it never
-    appears in a plan, a log or a stored row.
-    """
-
-    url: str
-    model: str
-    key_variable: str
-    timeout_seconds: float = 120
-    retry_pauses: tuple[float, ...] = (1, 4, 16)
-
-    def __post_init__(self):
-        self._key()
-
-    def __call__(self) -> Callable[[str], Reply]:
-        """A function that posts one request. Fails at once if this process has no key."""
-        self._key()
-        return self._post
-
-    def _key(self) -> str:
-        key = os.environ.get(self.key_variable, "").strip()
-        if not key:
-            raise ValueError(f"Set {self.key_variable} to the key of the summary service.")
-        return key
-
-    def _post(self, request_json: str) -> Reply:
-        body = json.dumps({"model": self.model, **json.loads(request_json)}).encode()
-        request = Request(self.url, body, {"Content-Type": "application/json"})
-        request.add_unredirected_header("Authorization", f"Bearer {self._key()}")
-        for pause in self.retry_pauses:
-            status, text = self._post_once(request)
-            if status is not None and status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
-                return status, text
-            time.sleep(pause)
-        return self._post_once(request)
-
-    def _post_once(self, request: Request) -> Reply:
-        try:
-            with urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.status, response.read().decode(errors="replace")
-        except HTTPError as error:
-            return error.code, None
-        except (OSError, HTTPException):
-            return None, None
-
-
 @dataclass(frozen=True)
 class HostedSummarizer:
-    """Makes one call per transcript, and adds its ``outcome`` beside the summary.
+    """Sends a service the instruction and each transcript, and adds the call's ``outcome``.
 
-    ``connect`` runs once per task and returns a function from a JSON request to a :data:`Reply`;
-    a :class:`ChatEndpoint` is one. Store the result before using it twice: each action calls again.
+    A failed call gives a null summary and stops nothing. A null or empty text is not sent.
     """
 
-    connect: Callable[[], Callable[[str], Reply]]
+    service: ChatService
     instruction: str = SUMMARY_INSTRUCTION
-    calls_per_task: int = 8
-    is_row_wise = True
-
-    def summarize(self, transcripts: DataFrame) -> DataFrame:
-        send_with_tasks(__name__)
-        connect, calls_per_task = self.connect, self.calls_per_task
-
-        def load():
-            post = connect()
-
-            def call(request: str | None) -> Reply:
-                # Raising would make the hook repeat the paid calls of the other rows in the batch.
-                try:
-                    return (None, None) if request is None else post(request)
-                except Exception:
-                    return None, None
-
-            def model(requests: pa.Array) -> dict:
-                with ThreadPoolExecutor(calls_per_task) as pool:
-                    statuses, bodies = zip(*pool.map(call, requests.to_pylist()), strict=True)
-                return {"http_status": statuses, "body": bodies}
-
-            return model
-
-        hook = ModelHook(load, "http_status INT, body STRING", 16 * calls_per_task)
-        request = F.col("request_json")
-        answered = _as_requests(transcripts, self.instruction).withColumn("answer", hook(request))
-        replies = answered.select("*", "answer.http_status", "answer.body").drop("answer")
-        outcome = F.when(request.isNull(), "no_text").otherwise(F.col("outcome"))
-        return parse_replies(replies).withColumn("outcome", outcome).drop("request_json")
-
-
-@dataclass(frozen=True, eq=False)
-class RecordedSummarizer:
-    """Answers a video's requests with its earliest usable logged reply, so a rerun costs no calls."""
 
-    replies: DataFrame
-    is_row_wise = False
+    @property
+    def is_row_wise(self) -> bool:
+        return self.service.is_row_wise
 
     def summarize(self, transcripts: DataFrame) -> DataFrame:
-        usable = parse_replies(self.replies).dropna(subset=["doc_id", "summary"])
-        earliest = F.min(F.struct("received_at", "reply_id", "summary"))["summary"]
-        answers = usable.groupBy("doc_id").agg(earliest.alias("summary"))
-        requests = _as_requests(transcripts, SUMMARY_INSTRUCTION)
-        sent = requests.withColumn("was_sent", F.col("request_json").isNotNull()).drop("request_json")
-        answered = lookup(sent, answers, ["doc_id"], "left")
-        return answered.withColumn("summary", F.when(F.col("was_sent"), F.col("summary"))).drop("was_sent")
+        text, has_text = F.col("text"), F.col("has_text")
+        requests = transcripts.withColumn("has_text", text != "").withColumn(
+            "request_json", F.when(has_text, summary_request(text, self.instruction))
+        )
+        replies = self.service.answer(requests.drop("text")).drop("request_json")
+        outcome = F.when(has_text, F.col("outcome")).otherwise("no_text")
+        return parse_replies(replies).withColumn("outcome", outcome).drop("has_text")

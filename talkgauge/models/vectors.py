@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions.arrays import bind
 from talkgauge.functions.text import terms
+from talkgauge.operators.dictionary import with_embedding
 from talkgauge.operators.graphs import both_ways
 from talkgauge.operators.groups import lookup
 from talkgauge.sources.workspace import checkpoint
@@ -89,9 +90,9 @@ def video_vectors(transcripts: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """Per transcript with a known term: how many it has, ``n_known``, and their mean ``vector``."""
     any_entry = word_vectors.first()
     dimensions = len(any_entry.embedding) if any_entry else 1
+    uses = transcripts.select("doc_id", F.explode(terms(F.col("text"))).alias("term"))
     return (
-        transcripts.select("doc_id", F.explode(terms(F.col("text"))).alias("term"))
-        .join(word_vectors, "term", "left")
+        with_embedding(uses, word_vectors)
         .groupBy("doc_id")
         .agg(F.count("embedding").alias("n_known"), _vector_sum("embedding", dimensions).alias("vector"))
         .where(F.col("n_known") > 0)

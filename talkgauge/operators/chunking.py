@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions import text as T
+from talkgauge.operators.dictionary import with_embedding
 
 
 def numbered(rows: DataFrame, pieces: Column, number: str, name: str) -> DataFrame:
@@ -36,11 +37,6 @@ def token_rows(chunks: DataFrame) -> DataFrame:
 
 
 def embedded_tokens(chunks: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """One row per token, with the ``embedding`` of its lower-cased form or null.
-
-    Spark broadcasts the vectors if they are below its size threshold. Above it they are joined by
-    a shuffle, in which adaptive execution splits the partitions of very common words.
-    """
+    """One row per token: ``token_no``, ``token`` and the ``embedding`` of its lower-cased form."""
     tokens = numbered(chunks, T.tokens(F.col("text")), "token_no", "token")
-    joined = tokens.withColumn("term", F.lower("token")).join(word_vectors, "term", "left")
-    return joined.select(*tokens.columns, "embedding")
+    return with_embedding(tokens.withColumn("term", F.lower("token")), word_vectors).drop("term")

@@ -1,4 +1,4 @@
-"""Look up the terms of each row in a term table, such as a lexicon or a gazetteer."""
+"""Look up the terms of each row in a term table, such as a lexicon, a gazetteer or word vectors."""
 
 import json
 from collections.abc import Callable, Mapping
@@ -10,7 +10,24 @@ from pyspark.sql import functions as F
 from talkgauge.operators.groups import lookup
 
 MAX_INLINE_TERMS = 100_000
+MAX_BROADCAST_BYTES = 256 * 2**20
+
 _TERMS_PER_SLOT = 4
+_ROW_OVERHEAD_BYTES = 64
+
+
+def with_embedding(
+    rows: DataFrame, word_vectors: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add the ``embedding`` of each row's ``term``, or null.
+
+    The vectors are measured first and broadcast if they are small enough. Otherwise both sides
+    are shuffled, and adaptive execution splits the partitions of very common words.
+    """
+    row_bytes = F.octet_length("term") + 4 * F.array_size("embedding") + _ROW_OVERHEAD_BYTES
+    size = word_vectors.agg(F.sum(row_bytes)).first()[0] or 0
+    strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
+    return rows.join(word_vectors.select("term", "embedding").hint(strategy), "term", "left")
 
 
 class TermDictionary:

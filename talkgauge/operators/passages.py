@@ -22,28 +22,35 @@ def _may_contain(text: Column, wanted: Sequence[str]) -> Column:
     return reduce(or_, (folded.contains(term.replace("ς", "σ")) for term in wanted))
 
 
+def _with_term_counts(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Add the ``length`` of the text in tokens, and ``uses_<n>`` for the n-th wanted term."""
+    length = F.array_size("terms")
+    uses = {f"uses_{no}": length - F.array_size(F.array_remove("terms", t)) for no, t in enumerate(wanted)}
+    tokenised = with_fence(rows, "terms", terms(F.col("text")))
+    return tokenised.withColumns({"length": length, **uses}).drop("terms")
+
+
 def search(sentiment: DataFrame, words: Sequence[str], k: int = 100) -> DataFrame:
     """The ``k`` distinct passages that best match any of the words, by BM25."""
     wanted = list(dict.fromkeys(word.lower() for word in words))
     if not wanted:
         raise ValueError("Give at least one word to search for.")
     rows = placed(sentiment).where(F.col("text").isNotNull()).select(*CHUNK, "text")
-    length = F.array_size("terms")
-    frequencies = [length - F.array_size(F.array_remove("terms", term)) for term in wanted]
-
-    def tokenised(some_rows: DataFrame) -> DataFrame:
-        return with_fence(some_rows.distinct(), "terms", terms(F.col("text")))
+    length, frequencies = F.col("length"), [F.col(f"uses_{no}") for no in range(len(wanted))]
 
     def rarity(frequency: Column) -> Column:
         having = F.count_if(frequency > 0)
         return F.log(1 + (F.count("*") - having + 0.5) / (having + 0.5))
 
-    corpus = tokenised(rows).agg(
+    # For the statistics a digest tells a chunk's texts apart, so only hits are shuffled whole.
+    everything = _with_term_counts(rows, wanted).withColumn("text", F.xxhash64("text")).distinct()
+    corpus = everything.agg(
         F.avg(length).alias("mean_length"), F.array(*map(rarity, frequencies)).alias("rarity")
     )
-    hits = tokenised(rows.where(_may_contain(F.col("text"), wanted))).where(sum(frequencies) > 0)
+    candidates = rows.where(_may_contain(F.col("text"), wanted))
+    hits = _with_term_counts(candidates, wanted).where(sum(frequencies) > 0).distinct()
     damping = _K1 * (1 - _B + _B * length / F.col("mean_length"))
-    score = sum(F.col("rarity")[i] * f / (f + damping) for i, f in enumerate(frequencies))
+    score = sum(F.col("rarity")[no] * uses / (uses + damping) for no, uses in enumerate(frequencies))
     scored = lookup(hits, corpus, []).select(*rows.columns, score.alias("score"))
     order = [-F.round("score", 9), *map(F.col, rows.columns)]
     return top_k(scored, [], order, k, "hit_rank").select("hit_rank", *scored.columns)

@@ -124,15 +124,17 @@ def related_videos(mentions: DataFrame, min_shared: int = 3, k: int = 5) -> Data
     leading = top_tags(mentions, PER_VIDEO, TOP_TAGS).select("doc_id", "tag")
     shareable = leading.groupBy("tag").count().where(F.col("count") > 1)
     lists = checkpoint(_tag_lists(lookup(leading, shareable, ["tag"])))
-    members = _with_subsets(lists, min_shared, TOP_TAGS).select("subset", "doc_id")
+    # A subset is named by a 128-bit hash, which is far cheaper to sort and shuffle than its tags.
+    subset = {name: F.xxhash64(F.lit(name), "subset") for name in ("high_bits", "low_bits")}
+    members = _with_subsets(lists, min_shared, TOP_TAGS).withColumns(subset).select(*subset, "doc_id")
     offers = (
-        top_k(members, ["subset"], [F.col("doc_id")], k + 1, "place")
-        .groupBy("subset")
+        top_k(members, list(subset), [F.col("doc_id")], k + 1, "place")
+        .groupBy(*subset)
         .agg(F.collect_list("doc_id").alias("offered"))
         .where(F.array_size("offered") > 1)
     )
     candidates = (
-        lookup(members, offers, ["subset"])
+        lookup(members, offers, list(subset))
         .select("doc_id", F.explode("offered").alias("related_doc_id"))
         .where(F.col("doc_id") != F.col("related_doc_id"))
         .distinct()

@@ -109,4 +109,4 @@ def keyword_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 stored passages that best match the search words."""
-    return passages.search(read_table(spark, data_dir, "sentiment_index"), SEARCH_WORDS)
+    return passages.search(read_table(spark, data_dir, "sentiment_index", spread_by="text"), SEARCH_WORDS)

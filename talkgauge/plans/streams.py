@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkgauge.models.summarizers import ExtractiveSummarizer, RecordedSummarizer, Summarizer
+from talkgauge.models.chat_services import RecordedService
+from talkgauge.models.summarizers import ExtractiveSummarizer, HostedSummarizer, Summarizer
 from talkgauge.operators import delivery, events
 from talkgauge.plans import inputs
 from talkgauge.sources.result_store import read_indexes
@@ -112,7 +113,7 @@ def _summarised(spark: SparkSession, data_dir: str, summarizer: Summarizer) -> D
 def stream_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary service, with the logged replies answering in place of the hosted model."""
     replies = read_table(spark, data_dir, "summary_replies")
-    return _summarised(spark, data_dir, RecordedSummarizer(replies))
+    return _summarised(spark, data_dir, HostedSummarizer(RecordedService(replies)))
 
 
 def stream_extractive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ the buckets that it touches.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -31,6 +30,8 @@ MAX_BUCKETS = 4096
 IDS_PER_RANGE = 2**16
 TIME_PER_RANGE = timedelta(days=7)
 
+_FEW_BUCKETS = 8
+
 
 def id_range(name: str, width: int = IDS_PER_RANGE) -> Column:
     """Bucket by ranges of a number that grows with time, so that new rows share few buckets."""
@@ -42,16 +43,6 @@ def time_range(name: str, length: timedelta = TIME_PER_RANGE) -> Column:
     return period_no(F.col(name), length)
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on disk while several actions read them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True, eq=False)
 class _Table:
     spark: SparkSession
@@ -68,13 +59,14 @@ class _Table:
         """Create the empty table if it is absent."""
         files.make_folder(self.spark, self.path)
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
+    def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that these rows belong to: at most :data:`MAX_BUCKETS` numbers."""
-        return [row.bucket for row in rows.select(self._bucket()).distinct().collect()]
+        if not self.bucket_by:
+            return {0}
+        return {row.bucket for row in rows.select(self._bucket()).distinct().collect()}
 
     def _bucket(self) -> Column:
-        spread = F.pmod(F.xxhash64(*self.bucket_by), MAX_BUCKETS) if self.bucket_by else F.lit(0)
-        return spread.cast("int").alias("bucket")
+        return F.pmod(F.xxhash64(*self.bucket_by), MAX_BUCKETS).cast("int").alias("bucket")
 
     def _buckets_in(self, folder: str) -> list[int]:
         names = files.list_names(self.spark, folder)
@@ -83,15 +75,17 @@ class _Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, most_buckets: int = MAX_BUCKETS) -> None:
         fields = StructType.fromDDL(self.schema)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        if self.bucket_by:
-            # Rebalancing merges small buckets into few files and splits a hot one over many tasks.
-            bucketed = typed.select("*", self._bucket()).hint("rebalance", "bucket")
-            bucketed.write.partitionBy("bucket").parquet(folder)
-        else:
+        if not self.bucket_by:
             typed.write.parquet(f"{folder}/bucket=0")
+            return
+        bucketed = typed.select("*", self._bucket())
+        if most_buckets > _FEW_BUCKETS:
+            # Otherwise each task would write a file per bucket. A hot bucket is still split.
+            bucketed = bucketed.hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(folder)
 
 
 class AppendTable(_Table):
@@ -175,28 +169,16 @@ class MergeTable(_Table):
         """Make ``rows`` the new content of these buckets, unless this load has been merged."""
         if not self.has_load(load_id):
             index = self._index()
-            self._commit(rows, {bucket: index[bucket] for bucket in index.keys() - buckets}, load_id)
+            untouched = {bucket: index[bucket] for bucket in index.keys() - buckets}
+            self._commit(rows, untouched, load_id, len(buckets))
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str
-    ) -> None:
-        """Replace the buckets that ``rows`` touch by ``combine(their stored rows, rows)``."""
+    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load_id: str) -> None:
+        """Merge rows by reducing them together with their buckets, such as to the latest per key."""
         if not self.exists():
-            self.rewrite([], combine(self._no_rows(), rows), load_id)
+            self._commit(reduce(rows), {}, load_id)
         elif not self.has_load(load_id):
-            with _cached(rows):
-                touched = self.buckets_of(rows)
-                self.rewrite(touched, combine(self.read(set(touched)), rows), load_id)
-
-    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load_id: str) -> None:
-        """Merge by reducing the stored and the new rows together, such as to the latest per key."""
-        self.merge(rows, lambda stored, new: reduce(new.unionByName(stored)), load_id)
-
-    def upsert(self, rows: DataFrame, keys: list[str], load_id: str) -> None:
-        """Merge by replacing all stored rows that have the non-null ``keys`` of a new row."""
-        self.merge(
-            rows, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")), load_id
-        )
+            touched = self.buckets_of(rows)
+            self.rewrite(touched, reduce(rows.unionByName(self.read(touched))), load_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -226,12 +208,14 @@ class MergeTable(_Table):
         listed = files.read_text(self.spark, f"{self.path}/{versions[-1]}/{self._INDEX}")
         return {int(bucket): version for bucket, version in json.loads(listed).items()}
 
-    def _commit(self, rows: DataFrame, untouched: dict[int, str], load_id: str) -> None:
+    def _commit(
+        self, rows: DataFrame, untouched: dict[int, str], load_id: str, most_buckets: int = MAX_BUCKETS
+    ) -> None:
         numbers = (int(name[1:].partition("-")[0]) for name in self._versions())
         version = f"v{max(numbers, default=0) + 1:010d}-{quote(load_id, safe='')}"
 
         def write(staging: str) -> None:
-            self._write(rows, staging)
+            self._write(rows, staging, most_buckets)
             written = dict.fromkeys(self._buckets_in(staging), version)
             files.write_text(self.spark, f"{staging}/{self._INDEX}", json.dumps(untouched | written))
 

@@ -11,11 +11,11 @@ MAX_BATCH_BYTES = 256 * 2**30
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def spread(rows: DataFrame, path: str, key: str | None) -> DataFrame:
-    """Shuffle a table over all cores by a unique ``key`` if it has too few row groups for them.
+    """Shuffle a table over all cores by a varied ``key`` if it has too few row groups for them.
 
     This pays before heavy per-row work. A large table has enough row groups and is left alone.
     """

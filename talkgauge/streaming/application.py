@@ -18,6 +18,12 @@ from talkgauge.streaming.runs import Run, Sink
 _POLL_SECONDS = 1
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended, but raise as soon as any of them fails."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+
+
 @dataclass(frozen=True)
 class Application:
     """Keeps its ``topics``, its ``results`` and each service's ``progress`` under one folder."""
@@ -53,8 +59,7 @@ class Application:
             for topic, (start, model) in enrichers.items():
                 records, sink = topics.stream(self.spark, topic), Sink(self.store.path(topic))
                 queries.append(start(records, model, sink, run.part(topic)))
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-                continue
+            _await_all(queries)
         finally:
             for query in queries:
                 query.stop()

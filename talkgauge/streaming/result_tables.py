@@ -1,6 +1,7 @@
 """Live tables that follow the sentiment, entity and summary results."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from talkgauge import schemas
 from talkgauge.functions import results as R
 from talkgauge.functions.times import period_start
 from talkgauge.operators import panels
-from talkgauge.operators.groups import top_k
+from talkgauge.operators.groups import greatest_row, top_k
 from talkgauge.operators.panels import PER_VIDEO
 from talkgauge.operators.reports import stacked
 from talkgauge.operators.summaries import latest_summaries
@@ -39,7 +40,9 @@ class HourlySentiment(LiveTable):
             # The state of a replayed batch is saved only if the batch is computed again.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(batch, ["hour_start"], load_id)
+            # Counts only grow, so an hour's greatest row is its newest.
+            newest = partial(greatest_row, keys=["hour_start"], order=["n_rows", *R.LABEL_COUNTS])
+            self.table.fold(batch, newest, load_id)
 
 
 class TrendingTags(LiveTable):

@@ -6,11 +6,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from talkgauge.jobs.analysis import analyze_texts
 from talkgauge.models import annotators, stages
 from talkgauge.operators import enrichment
-from talkgauge.operators.dictionary import TermDictionary
+from talkgauge.operators.dictionary import TermDictionary, with_embedding
 from talkgauge.plans import annotation_sql
 from talkgauge.plans.inputs import read_chunks
 from talkgauge.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, table
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, table
 
 
 def test_a_lexicon_too_large_to_inline_is_joined(spark, odd_dir):
@@ -30,6 +30,14 @@ def test_a_gazetteer_too_large_to_inline_is_joined_after_loading(spark, odd_dir,
     assert_matches_sql(mentions, odd_dir, annotation_sql.EXTRACT_MENTIONS)
 
 
+def test_vectors_too_large_to_broadcast_are_shuffled(spark, odd_dir):
+    rows = table(spark, "term STRING", [("good",), ("good",), ("unknown",), (None,)])
+    vectors = read_table(spark, odd_dir, "word_vectors")
+    small, large = with_embedding(rows, vectors), with_embedding(rows, vectors, max_broadcast_bytes=100)
+    assert "Broadcast" in physical_plan(small) and "Broadcast" not in physical_plan(large)
+    assert_same_rows(large, small)
+
+
 def test_a_saved_annotator_keeps_its_rules_and_is_not_built_again(spark, tmp_path):
     rules = [(r"\p{Lu}{2,}", "ORG"), (r"\p{L}+", "WORD")]
     annotators.saved_annotator(spark, f"{tmp_path}/m", lambda: annotators.entity_annotator(None, rules))

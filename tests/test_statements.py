@@ -26,14 +26,11 @@ WITH_FIXED_ROWS_OR_STORAGE = (
 )
 
 
+@pytest.mark.parametrize("data", ["odd_dir", "medium_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_test_data(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), medium_dir, STATEMENTS[name])
+def test_on_odd_rows_and_on_the_test_data(spark, request, name, data):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", WITH_FIXED_ROWS_OR_STORAGE)

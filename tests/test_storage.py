@@ -5,6 +5,7 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -36,9 +37,13 @@ def test_a_load_is_appended_once_and_whole(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     stored = MergeTable(spark, str(tmp_path), PAIRS, (id_range("id", 10),))
-    stored.upsert(table(spark, PAIRS, [(1, "old"), (2, "old"), (11, "old")]), ["id"], "first")
+
+    def least(rows):
+        return rows.groupBy("id").agg(F.min("value").alias("value"))
+
+    stored.fold(table(spark, PAIRS, [(1, "old"), (2, "old"), (11, "old")]), least, "first")
     for value in ("new", "ignored"):
-        stored.upsert(table(spark, PAIRS, [(1, value), (21, value)]), ["id"], "second")
+        stored.fold(table(spark, PAIRS, [(1, value), (21, value)]), least, "second")
     assert_same_rows(stored.read(), [(1, "new"), (2, "old"), (11, "old"), (21, "new")])
     assert_same_rows(stored.read(stored.buckets_in("second")), [(1, "new"), (2, "old"), (21, "new")])
     assert_same_rows(spark.read.parquet(*stored.superseded()), [(1, "old"), (2, "old")])
@@ -48,9 +53,9 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     stored, rows = MergeTable(spark, str(tmp_path), PAIRS), table(spark, PAIRS, [(1, "a")])
     stored.replace(rows)
     with pytest.raises(PySparkException):
-        stored.merge(rows, lambda old, new: failing(new), "load")
+        stored.fold(rows, failing, "load")
     assert_same_rows(stored.read(), rows)
-    stored.merge(rows, lambda old, new: old.limit(0), "load")
+    stored.fold(rows, lambda both: both.limit(0), "load")
     assert stored.read().count() == 0
 
 
@@ -128,6 +133,22 @@ def test_a_media_folder_gives_back_its_ready_files(spark, tmp_path):
     )
 
 
+def test_retried_tasks_leave_each_row_and_file_once(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    rows = spark.range(20, numPartitions=4).selectExpr("id", "string(id) AS value")
+    flaky = rows.mapInArrow(fail_first_attempt, PAIRS)
+    stored = AppendTable(spark, f"{tmp_path}/table", PAIRS)
+    stored.append(flaky, "load")
+    assert_same_rows(stored.read(), rows)
+    audio = flaky.selectExpr("value || '.mp3' AS file_name", "binary(value) AS audio")
+    media.write_audio(audio, f"{tmp_path}/media")
+    assert_same_rows(media.scan_audio(spark, f"{tmp_path}/media").selectExpr("doc_id", "string(audio)"), rows)
+
+
 def test_a_submission_reports_failures_and_lands_its_events_once(spark, tmp_path):
     rows = [(1, "tiny", "a/Talk.mp4"), (2, "tiny", "a/Noise.mp4"), (3, "tiny", None), (4, "big", "a/b")]
     requests = table(spark, "doc_id BIGINT, model_size STRING, audio_path STRING", rows)

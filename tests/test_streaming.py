@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from talkgauge import schemas
 from talkgauge.models import annotators, summarizers
+from talkgauge.models.chat_services import RecordedService
 from talkgauge.operators.dictionary import TermDictionary
 from talkgauge.plans import inputs
 from talkgauge.plans import streams_sql as sql
@@ -90,7 +91,7 @@ def joined_lexicon(spark, data_dir):
 
 
 def recorded_replies(spark, data_dir):
-    return summarizers.RecordedSummarizer(read_table(spark, data_dir, "summary_replies"))
+    return summarizers.HostedSummarizer(RecordedService(read_table(spark, data_dir, "summary_replies")))
 
 
 @pytest.mark.parametrize(

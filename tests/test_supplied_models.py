@@ -12,10 +12,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from talkgauge.functions.chat import SUMMARY_INSTRUCTION
-from talkgauge.models import summarizers
+from talkgauge.models import chat_services
 from talkgauge.models.hooks import ModelHook
 from talkgauge.models.mean_vectors import MeanVectorModel
 from talkgauge.models.speech import transcribe
+from talkgauge.models.summarizers import HostedSummarizer
 from talkgauge.sources.tables import read_table
 from tests.support import assert_same_rows, table
 
@@ -90,17 +91,18 @@ def test_each_transcript_costs_one_call_and_failures_are_reported(spark):
 
     texts = ["fine", "busy", "html", "raises", "", None]
     transcripts = table(spark, "doc_id BIGINT, text STRING", enumerate(texts))
-    summaries = summarizers.HostedSummarizer(lambda: post).summarize(transcripts)
+    rows = sorted(HostedSummarizer(chat_services.LiveService(lambda: post)).summarize(transcripts).collect())
     outcomes = ["ok", "failed", "malformed", "failed", "no_text", "no_text"]
     expected = [(no, None if no else "FINE True", outcome) for no, outcome in enumerate(outcomes)]
-    assert_same_rows(summaries.collect(), expected)
+    assert [(row.doc_id, row.summary, row.outcome) for row in rows] == expected
+    assert rows[3].error_text == "KeyError: 'raises'"
     assert calls.value == 4
 
 
 def test_an_endpoint_needs_its_key(monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=KEY_VARIABLE):
-        summarizers.ChatEndpoint("https://writer.example/chat", "writer", KEY_VARIABLE)
+        chat_services.ChatEndpoint("https://writer.example/chat", "writer", KEY_VARIABLE)
 
 
 @pytest.mark.parametrize(
@@ -120,8 +122,8 @@ def test_an_endpoint_retries_only_what_may_pass_later(monkeypatch, answers, expe
         return response
 
     monkeypatch.setenv(KEY_VARIABLE, "made-up-key")
-    monkeypatch.setattr(summarizers, "urlopen", urlopen)
-    endpoint = summarizers.ChatEndpoint("https://writer.example/chat", "writer", KEY_VARIABLE, 1, (0, 0))
+    monkeypatch.setattr(chat_services, "urlopen", urlopen)
+    endpoint = chat_services.ChatEndpoint("https://writer.example/chat", "writer", KEY_VARIABLE, 1, (0, 0))
     assert endpoint()('{"messages": []}') == expected
     assert len(sent) == len(answers)
     assert json.loads(sent[0].data) == {"model": "writer", "messages": []}
