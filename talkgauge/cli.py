@@ -15,6 +15,7 @@ from talkgauge.models.annotators import saved_annotator
 from talkgauge.models.chat_services import ChatEndpoint, LiveService
 from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.operators import evaluation, events, panels, passages
+from talkgauge.operators.frames import PER_VIDEO
 from talkgauge.plans.catalog import named_queries
 from talkgauge.session import build_session
 from talkgauge.sources import files, landing, media
@@ -160,7 +161,7 @@ def follow(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute the eight panels of a result store."""
-    by = panels.PER_VIDEO if args.per_video else ()
+    by = PER_VIDEO if args.per_video else ()
     return panels.dashboard(*ResultStore(spark, args.results).read(), args.start, args.end, by)
 
 

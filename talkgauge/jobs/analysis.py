@@ -13,6 +13,7 @@ from talkgauge.models.summarizers import ExtractiveSummarizer, Summarizer
 from talkgauge.operators import enrichment, panels, reports
 from talkgauge.operators.chunking import chunk_rows
 from talkgauge.operators.dictionary import TermDictionary
+from talkgauge.operators.frames import PER_VIDEO
 from talkgauge.sources.result_store import Results, ResultStore
 from talkgauge.sources.stores import MergeTable
 
@@ -51,7 +52,7 @@ def analyze_corpus(
     summarizer = summarizer or ExtractiveSummarizer()
     store.replace(enrich_transcripts(transcripts, sentiment_annotator, entity_annotator, summarizer))
     stored = store.read()
-    top_tags = panels.tag_positions(stored.entities, panels.PER_VIDEO, k=1)
+    top_tags = panels.tag_positions(stored.entities, PER_VIDEO, k=1)
     return reports.side_by_side(
         reports.sentiment_counts(stored.sentiment),
         reports.mention_counts(stored.entities),

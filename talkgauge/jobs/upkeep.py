@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from talkgauge.functions.times import utc_day
 from talkgauge.operators import reports, sketches
 from talkgauge.operators.events import DROPPED_OUTCOMES, intake_outcomes
+from talkgauge.operators.frames import CHUNK, placed, stacked
 from talkgauge.operators.groups import greatest_row, lookup
-from talkgauge.operators.mood import CHUNK, placed
 from talkgauge.sources.result_store import INDEX_TABLES, Results, ResultStore
 from talkgauge.sources.stores import AppendTable, MergeTable, id_range
 from talkgauge.sources.workspace import checkpoint
@@ -62,7 +62,7 @@ def purge_videos(
 
     def tally(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
         n_kept, is_video = F.col("n_kept"), F.col("doc_id").isNotNull()
-        rows = reports.stacked(before.select("doc_id"), after.select("doc_id", F.lit(1).alias("kept")))
+        rows = stacked(before.select("doc_id"), after.select("doc_id", F.lit(1).alias("kept")))
         return (
             rows.groupBy("doc_id")
             .agg(F.count("kept").alias("n_kept"), F.count_if(F.col("kept").isNull()).alias("n_before"))
@@ -75,7 +75,7 @@ def purge_videos(
             )
         )
 
-    return reports.stacked(*map(tally, INDEX_TABLES, results, store.read())).fillna(0)
+    return stacked(*map(tally, INDEX_TABLES, results, store.read())).fillna(0)
 
 
 def export_reports(results: Results, output_folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from talkgauge.functions import text as T
 from talkgauge.functions.arrays import bind
 from talkgauge.functions.mentions import full_tags, run_text, tag_runs
+from talkgauge.operators.frames import unnest
 
 
 def sentiment_result() -> Column:
@@ -20,15 +21,6 @@ def sentiment_rows(texts: DataFrame, annotator: Transformer) -> DataFrame:
     return annotator.transform(texts).select(*texts.columns, sentiment_result())
 
 
-def unnest(rows: DataFrame, array: str, number: str, name: str) -> DataFrame:
-    """Add one row per element of an array column, numbered from 0.
-
-    For a plain explode Spark first filters on the array's size, which would compute it twice.
-    """
-    exploded = rows.select("*", F.posexplode_outer(array).alias(number, name))
-    return exploded.where(F.col(number).isNotNull())
-
-
 def typed_mentions(texts: DataFrame, annotator: Transformer) -> DataFrame:
     """One row per mention: ``mention_no``, ``entity_type``, ``begin_at``, ``end_at``, ``tag``."""
     return unnest(annotator.transform(texts), "mentions", "mention_no", "mention").select(

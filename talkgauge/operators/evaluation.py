@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from talkgauge.functions.mentions import annotated_mentions
 from talkgauge.functions.numbers import percent
 from talkgauge.functions.results import LABELS
-from talkgauge.operators.mood import CHUNK, placed
+from talkgauge.operators.frames import CHUNK, placed
 
 
 def is_held_out(one_in: int = 5) -> Column:

@@ -7,7 +7,7 @@ from talkgauge.functions import text as T
 from talkgauge.functions.payloads import json_integer, json_object, json_text, utf8_text
 from talkgauge.functions.times import iso_timestamp
 from talkgauge.operators.chunking import numbered
-from talkgauge.operators.groups import with_fence
+from talkgauge.operators.frames import with_fence
 
 SENTIMENT_TOPIC, ENTITIES_TOPIC = CHUNK_TOPICS = ("sentiment", "entities")
 SUMMARY_TOPIC = "summary"

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkgauge.operators.frames import stacked
 from talkgauge.operators.groups import broadcast_if_few, lookup
 from talkgauge.sources.workspace import checkpoint, checkpoint_measuring
 from talkgauge.workers import send_with_tasks
@@ -49,9 +50,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     # A node reads its own state through a loop, so that a step uses the previous state only once.
     loops = nodes.withColumn("neighbour", F.col("node"))
     is_loop, strength = F.col("weight").isNull(), F.col("strength")
-    graph, n_nodes = checkpoint_measuring(
-        arcs.unionByName(loops, allowMissingColumns=True), F.count_if(is_loop)
-    )
+    size = F.struct(F.count_if(is_loop), F.coalesce(F.avg(strength), F.lit(1.0)))
+    graph, (n_nodes, mean_strength) = checkpoint_measuring(stacked(arcs, loops), size)
     gathered = [
         F.sum(F.col("weight") * F.col("flow")).alias("inflow"),
         F.max(F.when(is_loop, F.col("flow"))).alias("previous"),
@@ -63,7 +63,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     error = F.max(F.abs(plain - F.col("previous"))) * damping / (1 - damping)
     is_close = error <= tolerance * (F.min(plain) - error)
 
-    state = graph.where(is_loop).withColumns({"flow": 1 / strength, "previous": 1 / strength})
+    guess = (1 - damping) / strength + damping / mean_strength
+    state = graph.where(is_loop).withColumns({"flow": guess, "previous": guess})
     gains, converged = _chebyshev_gains(damping), False
     while not converged:
         for _ in range(_STEPS_PER_CHECKPOINT):

@@ -17,15 +17,6 @@ BLOCK_SIZE = 2**16
 MAX_BROADCAST_ROWS = 500_000
 
 
-def with_fence(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    Spark pushes a filter on a derived column below the projection and then evaluates the
-    expression again for each use. It never pushes a filter through the generator used here.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for a broadcast if their known ``count`` is small; else leave it to Spark."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from talkgauge.functions import text as T
 from talkgauge.functions.extracts import content_terms
 from talkgauge.operators.chunking import numbered
-from talkgauge.operators.groups import with_fence
+from talkgauge.operators.frames import with_fence
 from talkgauge.workers import send_with_tasks
 
 DAMPING = 0.85

@@ -7,15 +7,9 @@ from talkgauge.functions import results as R
 from talkgauge.functions.media import is_model_size
 from talkgauge.functions.numbers import floor_div, percent
 from talkgauge.functions.times import utc_day
+from talkgauge.operators.frames import CHUNK, placed
 from talkgauge.operators.groups import BLOCK_SIZE, block_offsets, lookup, merge_spans
 
-CHUNK = ["doc_id", "chunk_no"]
-
-
-def placed(results: DataFrame) -> DataFrame:
-    """The rows that belong to a chunk of a video."""
-    return results.where(F.col("doc_id").isNotNull() & F.col("chunk_no").isNotNull())
-
 
 def _polarity(positive: Column, negative: Column) -> Column:
     return positive.cast("int") - negative.cast("int")

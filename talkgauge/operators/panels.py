@@ -6,17 +6,15 @@ alone. Rows with a null in ``by`` are left out. A count of 0 is shown as null, l
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions import results as R
 from talkgauge.functions.numbers import floor_to, null_if_zero, percent
+from talkgauge.operators.frames import stacked, tagged, without_nulls
 from talkgauge.operators.groups import lookup, position_statistics, top_k
 
-PER_VIDEO = ("doc_id",)
-
 # The dashboard's settings: the start of its time range, its list lengths and its timeline's bars.
 DASHBOARD_START = datetime(2024, 6, 15, 13, 25, 43, 231000, tzinfo=UTC)
 TOP_TAGS = 10
@@ -26,15 +24,6 @@ MAX_TIMELINE_WIDTHS = 833
 _BUCKET_WIDTHS = [digit * 10**power for power in range(10) for digit in (1, 2, 5)]
 
 
-def _keyed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    return reduce(lambda kept, name: kept.where(F.col(name).isNotNull()), by, rows)
-
-
-def tagged(mentions: DataFrame, *required: str) -> DataFrame:
-    """The entity rows that have a ``tag`` and no null in the ``required`` columns."""
-    return _keyed(mentions.select("*", R.tag()), ["tag", *required])
-
-
 def in_time_range(
     results: DataFrame, start: datetime = DASHBOARD_START, end: datetime | None = None
 ) -> DataFrame:
@@ -47,18 +36,18 @@ def with_label(sentiment: DataFrame, label: str) -> DataFrame:
     return sentiment.where(F.array_contains("result", label))
 
 
-def _shares(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    total = sum(F.col(name) for name in R.LABEL_COUNTS)
+def _label_count(label: str) -> Column:
+    return null_if_zero(F.col(f"n_{label}"))
 
-    def count(label: str) -> Column:
-        return null_if_zero(F.col(f"n_{label}"))
 
-    return counts.select(*by, R.per_label(n=count, pct=lambda label: percent(count(label), total)))
+def _label_share(label: str) -> Column:
+    return percent(_label_count(label), sum(F.col(name) for name in R.LABEL_COUNTS))
 
 
 def sentiment_distribution(sentiment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per label, its rows ``n`` and their share ``pct`` of the three labels' counts."""
-    return _shares(_keyed(sentiment, by).groupBy(*by).agg(*R.label_counts()), by)
+    counts = without_nulls(sentiment, *by).groupBy(*by).agg(*R.label_counts())
+    return counts.select(*by, R.per_label(n=_label_count, pct=_label_share))
 
 
 def _fitting_width(span: Column) -> Column:
@@ -75,12 +64,12 @@ def sentiment_timeline(
     the positions span at most :data:`MAX_TIMELINE_WIDTHS` widths.
     """
     width, first, last = F.col("bucket_width"), F.col("first"), F.col("last")
-    placed = _keyed(sentiment, [*by, "chunk_no"]).select(
+    rows = without_nulls(sentiment, *by, "chunk_no").select(
         *by, "chunk_no", *(R.holds(label).cast("int").alias(f"n_{label}") for label in R.LABELS)
     )
     chosen = F.lit(bucket_width) if bucket_width else _fitting_width(last.cast("long") - first)
     extents = (
-        placed.groupBy(*by)
+        rows.groupBy(*by)
         .agg(F.min("chunk_no").alias("first"), F.max("chunk_no").alias("last"))
         .withColumn("bucket_width", chosen.cast("long"))
     )
@@ -89,7 +78,7 @@ def sentiment_timeline(
     # Nearly all videos have width 1, so only the widths of the few long ones are looked up.
     wide = extents.where(width > 1).select(*by, width)
     filled = (
-        lookup(placed, wide, by, "left")
+        lookup(rows, wide, by, "left")
         .withColumn("bucket_width", F.coalesce(width, F.lit(1)))
         .withColumn("bucket_start", floor_to(F.col("chunk_no"), width))
     )
@@ -97,7 +86,7 @@ def sentiment_timeline(
         filled.unionByName(empty, allowMissingColumns=True)
         .groupBy(*by, "bucket_start", width)
         .agg(*(F.sum(name).alias(name) for name in R.LABEL_COUNTS))
-        .select("*", R.per_label(n=lambda label: null_if_zero(F.col(f"n_{label}"))))
+        .select("*", R.per_label(n=_label_count))
         .select(*by, "bucket_start", "label", width, "n")
     )
 
@@ -143,13 +132,13 @@ def tag_counts(mentions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The dashboard's "unique count" is ``n_positions``, the chunk positions that have a mention.
     """
     counters = [*mention_counters(), F.count_distinct(R.tag()).alias("n_tags")]
-    counted = _keyed(mentions, by).groupBy(*by).agg(*counters)
+    counted = without_nulls(mentions, *by).groupBy(*by).agg(*counters)
     return counted.withColumns({name: null_if_zero(F.col(name)) for name in counted.columns[-3:]})
 
 
 def leading_summary(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The most frequent visible ``summary``, its rows ``n`` and the other rows ``n_other``."""
-    visible = _keyed(summaries, by).where(F.length("summary") <= R.SUMMARY_CAP)
+    visible = without_nulls(summaries, *by).where(F.length("summary") <= R.SUMMARY_CAP)
     best = F.min(F.struct((-F.col("count")).alias("minus_n"), "summary"))
     return (
         visible.groupBy(*by, "summary")
@@ -194,20 +183,15 @@ def _counter_panels(
     sentiment: DataFrame, mentions: DataFrame, summaries: DataFrame, by: Sequence[str]
 ) -> DataFrame:
     """The pie and the two counters, which every video has even if it appears in one table only."""
-    rows = sentiment.select(*by, "result").unionByName(
-        mentions.select(*by, "chunk_no"), allowMissingColumns=True
-    )
-    if by:
-        rows = rows.unionByName(summaries.select(*by), allowMissingColumns=True)
-    counts = _keyed(rows, by).groupBy(*by).agg(*R.label_counts(), *mention_counters())
-    total = sum(F.col(name) for name in R.LABEL_COUNTS)
-    shown = {name: null_if_zero(F.col(name)) for name in counts.columns[len(by) :]}
+    rows = stacked(sentiment.select(*by, "result"), mentions.select(*by, "chunk_no"), summaries.select(*by))
+    counts = without_nulls(rows, *by).groupBy(*by).agg(*R.label_counts(), *mention_counters())
     pie = [
-        _panel_row("sentiment_distribution", F.lit(label), shown[name], percent(shown[name], total))
-        for label, name in zip(R.LABELS, R.LABEL_COUNTS, strict=True)
+        _panel_row("sentiment_distribution", F.lit(label), _label_count(label), _label_share(label))
+        for label in R.LABELS
     ]
     counters = [
-        _panel_row("tag_counts", F.lit(name), shown[name]) for name in ("n_mentions", "n_positions")
+        _panel_row("tag_counts", F.lit(name), null_if_zero(F.col(name)))
+        for name in ("n_mentions", "n_positions")
     ]
     return counts.select(*by, F.explode(F.array(*pie, *counters)).alias("row"))
 
@@ -250,4 +234,4 @@ def dashboard(
         _tag_panels(mentions, by),
         top_summary(summaries, by).select(*by, extract.alias("row")),
     ]
-    return reduce(DataFrame.unionByName, panels).select(*by, "row.*")
+    return stacked(*panels).select(*by, "row.*")

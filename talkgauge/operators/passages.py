@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions.numbers import floor_div
 from talkgauge.functions.text import terms
-from talkgauge.operators.groups import greatest_row, lookup, top_k, with_fence
-from talkgauge.operators.mood import CHUNK, placed
+from talkgauge.operators.frames import CHUNK, placed, with_fence
+from talkgauge.operators.groups import greatest_row, lookup, top_k
 
 # The usual BM25 constants: term frequency saturation and length normalisation.
 _K1, _B = 1.2, 0.75

@@ -1,14 +1,12 @@
 """Per-video reports and audits that span the three result tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions import results as R
 from talkgauge.functions.times import utc_day
 from talkgauge.operators import panels
-from talkgauge.operators.panels import PER_VIDEO
+from talkgauge.operators.frames import PER_VIDEO, stacked
 
 VIDEO_REPORTS = (
     "doc_id BIGINT, n_positive BIGINT, n_neutral BIGINT, n_negative BIGINT, n_mentions BIGINT, "
@@ -16,11 +14,6 @@ VIDEO_REPORTS = (
 )
 
 
-def stacked(*parts: DataFrame) -> DataFrame:
-    """The rows of all parts, with null in the columns that a part lacks."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def side_by_side(*parts: DataFrame) -> DataFrame:
     """One row per ``doc_id`` in any of the parts, each of which has at most one row for it.
 

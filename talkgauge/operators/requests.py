@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.media import is_model_size, video_key
-from talkgauge.operators.groups import lookup, with_fence
+from talkgauge.operators.frames import with_fence
+from talkgauge.operators.groups import lookup
 
 def _with_video_key(requests: DataFrame) -> DataFrame:
     return with_fence(requests, "video_key", video_key(F.col("user_input")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions.results import tag
 from talkgauge.functions.times import utc_day
-from talkgauge.operators.panels import tagged
+from talkgauge.operators.frames import tagged
 
 DAILY_SKETCHES = "day DATE, n_rows BIGINT, positions BINARY, videos BINARY, tags BINARY"
 

@@ -9,8 +9,9 @@ from talkgauge.functions.numbers import percent
 from talkgauge.functions.results import SUMMARY_CAP
 from talkgauge.functions.times import utc_day
 from talkgauge.operators.events import SUMMARY_TOPIC, decode_topic
-from talkgauge.operators.groups import greatest_row, with_fence
-from talkgauge.operators.panels import PER_VIDEO, top_tags
+from talkgauge.operators.frames import PER_VIDEO, with_fence
+from talkgauge.operators.groups import greatest_row
+from talkgauge.operators.panels import top_tags
 
 
 def extract_summaries(texts: DataFrame, max_chars: int = MAX_SUMMARY_CHARS) -> DataFrame:

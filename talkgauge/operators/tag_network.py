@@ -6,10 +6,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkgauge.operators.frames import CHUNK, PER_VIDEO
 from talkgauge.operators.graphs import connected_components, page_rank
 from talkgauge.operators.groups import lookup, top_k
-from talkgauge.operators.mood import CHUNK
-from talkgauge.operators.panels import PER_VIDEO, POSITION_TAGS, TOP_TAGS, top_tags
+from talkgauge.operators.panels import POSITION_TAGS, TOP_TAGS, top_tags
 from talkgauge.operators.tags import chunk_tags
 from talkgauge.sources.workspace import checkpoint
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions import results as R
+from talkgauge.operators.frames import CHUNK, tagged
 from talkgauge.operators.groups import BLOCK_SIZE, lookup, merge_spans, top_k
-from talkgauge.operators.mood import CHUNK, chunk_labels
-from talkgauge.operators.panels import TOP_TAGS, tagged
+from talkgauge.operators.mood import chunk_labels
+from talkgauge.operators.panels import TOP_TAGS
 
 _EDGE_NOISE = r"\A[^\p{L}\p{N}]+|[^\p{L}\p{N}]+\z"
 

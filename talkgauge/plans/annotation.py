@@ -7,6 +7,7 @@ from talkgauge.models import annotators
 from talkgauge.models.mean_vectors import MeanVectorModel
 from talkgauge.operators import enrichment, evaluation, panels, tags
 from talkgauge.operators.chunking import chunk_rows
+from talkgauge.operators.frames import PER_VIDEO
 from talkgauge.plans.inputs import (
     gazetteer_annotator,
     lexicon_annotator,
@@ -46,7 +47,7 @@ def sentiment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each transcript is positive, neutral or negative, straight from its text."""
-    return panels.sentiment_distribution(sentiment_rows(spark, data_dir), panels.PER_VIDEO)
+    return panels.sentiment_distribution(sentiment_rows(spark, data_dir), PER_VIDEO)
 
 
 def label_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:

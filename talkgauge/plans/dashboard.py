@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkgauge.functions.results import NEGATIVE, tag
 from talkgauge.operators import panels, passages, reports
-from talkgauge.operators.panels import PER_VIDEO
+from talkgauge.operators.frames import PER_VIDEO
 from talkgauge.sources.result_store import read_indexes
 from talkgauge.sources.tables import read_table
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.jobs import upkeep
 from talkgauge.operators import reports
+from talkgauge.operators.frames import stacked
 from talkgauge.operators.panels import DASHBOARD_START
 from talkgauge.operators.passages import transcript_pages
 from talkgauge.sources.result_store import ResultStore, read_indexes
@@ -25,7 +26,7 @@ def load_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
         reports.daily_inventory(spark.table(view), content).select(F.lit(view).alias("view_name"), "*")
         for view, content in _VIEW_CONTENT.items()
     )
-    return reports.stacked(*inventories)
+    return stacked(*inventories)
 
 
 def upsert_sentiment_results(spark: SparkSession, data_dir: str) -> DataFrame:

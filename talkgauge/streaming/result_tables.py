@@ -10,9 +10,8 @@ from talkgauge import schemas
 from talkgauge.functions import results as R
 from talkgauge.functions.times import period_start
 from talkgauge.operators import panels
+from talkgauge.operators.frames import PER_VIDEO, stacked, tagged
 from talkgauge.operators.groups import greatest_row, top_k
-from talkgauge.operators.panels import PER_VIDEO
-from talkgauge.operators.reports import stacked
 from talkgauge.operators.summaries import latest_summaries
 from talkgauge.sources.result_store import Results
 from talkgauge.sources.stores import AppendTable, MergeTable, id_range, time_range
@@ -62,7 +61,7 @@ class TrendingTags(LiveTable):
 
     def prepare(self, mentions: DataFrame) -> DataFrame:
         step_start = period_start(F.col("ts"), self.step).alias("step_start")
-        return panels.tagged(mentions, "ts").select(step_start, "tag", F.lit(1).alias("n"))
+        return tagged(mentions, "ts").select(step_start, "tag", F.lit(1).alias("n"))
 
     def update(self, batch: DataFrame, load_id: str) -> None:
         self.table.fold(
@@ -119,7 +118,7 @@ class NegativeMentions(LiveTable):
     def prepare(self, mentions: DataFrame, sentiment: DataFrame) -> DataFrame:
         """Mentions with their tag, and negative chunks with a null tag."""
         negatives = panels.with_label(sentiment, R.NEGATIVE).select(*self.EVENT).dropna()
-        return stacked(panels.tagged(mentions, *self.EVENT).select(*self.EVENT, "tag"), negatives)
+        return stacked(tagged(mentions, *self.EVENT).select(*self.EVENT, "tag"), negatives)
 
     def update(self, batch: DataFrame, load_id: str) -> None:
         self.seen.append(batch, load_id)
