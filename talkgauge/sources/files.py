@@ -47,7 +47,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # Joining the paths in the JVM takes one call from Python, however many there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in joined.splitlines())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from talkgauge import schemas
-from talkgauge.sources.stores import AppendTable, MergeTable
+from talkgauge.sources.stores import AppendTable, MergeTable, has_loads
 from talkgauge.sources.tables import read_table
 from talkgauge.workers import concurrently
 
@@ -61,7 +61,7 @@ class ResultStore:
 
     def replace(self, results: Results) -> None:
         """Make these rows the store's whole content."""
-        if any(table.loads() for table in self._tables(AppendTable)):
+        if any(has_loads(self.spark, self.path(name)) for name in RESULT_SCHEMAS):
             raise ValueError(f"{self.folder} holds appended loads, which are never replaced.")
         pairs = zip(self._tables(MergeTable), results, strict=True)
         concurrently(self.spark, *(partial(table.replace, rows) for table, rows in pairs))

@@ -3,16 +3,13 @@
 Every load has an id and becomes one new folder through :func:`~files.publish`. A load whose id is
 already there is skipped, so repeating a job or replaying a streaming batch doubles nothing.
 Nothing is ever overwritten or deleted. A table has one writer at a time.
-
-Rows can be spread over at most :data:`MAX_BUCKETS` buckets, so that a load reads and rewrites only
-the buckets that it touches.
 """
 
 import json
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +21,18 @@ from talkgauge.functions.times import period_no
 from talkgauge.operators.groups import broadcast_if_few
 from talkgauge.sources import files
 from talkgauge.sources.tables import stream_parquet
-from talkgauge.sources.workspace import checkpoint_measuring
 
 MAX_BUCKETS = 4096
+MAX_PARTS_PER_BUCKET = 64
 IDS_PER_RANGE = 2**16
 TIME_PER_RANGE = timedelta(days=7)
 
 _FEW_BUCKETS = 8
+_INDEX_FILE = "_buckets.json"
+_VERSION = re.compile(r"v(?P<number>\d{10})-(?P<load>.*)")
+
+# For each bucket, the version folders that hold its rows.
+Index = dict[int, list[str]]
 
 
 def id_range(name: str, width: int = IDS_PER_RANGE) -> Column:
@@ -43,134 +45,120 @@ def time_range(name: str, length: timedelta = TIME_PER_RANGE) -> Column:
     return period_no(F.col(name), length)
 
 
+def load_folder(path: str, load_id: str) -> str:
+    """Where a load of an append-only table lies."""
+    return f"{path}/load={quote(load_id, safe='')}"
+
+
+def has_loads(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds any load of an append-only table."""
+    return any(name.startswith("load=") for name in files.list_names(spark, path))
+
+
 @dataclass(frozen=True, eq=False)
 class _Table:
     spark: SparkSession
     path: str
     schema: str
-    bucket_by: tuple[Column, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         """The names of the table's columns."""
         return StructType.fromDDL(self.schema).names
 
-    def create(self) -> None:
-        """Create the empty table if it is absent."""
-        files.make_folder(self.spark, self.path)
-
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets that these rows belong to: at most :data:`MAX_BUCKETS` numbers."""
-        if not self.bucket_by:
-            return {0}
-        return {row.bucket for row in rows.select(self._bucket()).distinct().collect()}
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), MAX_BUCKETS).cast("int").alias("bucket")
-
-    def _buckets_in(self, folder: str) -> list[int]:
-        names = files.list_names(self.spark, folder)
-        return [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def _write(self, rows: DataFrame, folder: str, most_buckets: int = MAX_BUCKETS) -> None:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        if not self.bucket_by:
-            typed.write.parquet(f"{folder}/bucket=0")
-            return
-        bucketed = typed.select("*", self._bucket())
-        if most_buckets > _FEW_BUCKETS:
-            # Otherwise each task would write a file per bucket. A hot bucket is still split.
-            bucketed = bucketed.hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(folder)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+    def _read(self, *folders: str) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders).select(self.columns)
 
 
 class AppendTable(_Table):
     """A table that only grows. Any Parquet reader can read its folder."""
 
-    def loads(self) -> list[str]:
-        """The folder names of the loads so far."""
-        return [name for name in files.list_names(self.spark, self.path) if name.startswith("load=")]
+    def create(self) -> None:
+        """Create the empty table if it is absent."""
+        files.make_folder(self.spark, self.path)
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add the rows unless this load is already there. Returns whether they were added."""
-        return files.publish(self.spark, self._folder(load_id), partial(self._write, rows))
-
-    def buckets_in(self, load_id: str) -> list[int]:
-        """The buckets to which a load added rows."""
-        return self._buckets_in(self._folder(load_id))
+        return files.publish(self.spark, load_folder(self.path, load_id), self._conformed(rows).write.parquet)
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of all buckets, or of the given ones."""
-        if not files.list_names(self.spark, self.path):
-            return self._no_rows()
-        stored = self.spark.read.schema(f"{self.schema}, bucket INT").parquet(self.path)
-        if buckets is not None:
-            stored = stored.where(F.col("bucket").isin(list(buckets)))
-        return stored.select(self.columns)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read(self.path) if files.exists(self.spark, self.path) else self._read()
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load added."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(load_id)).drop("bucket")
+        return self._read(load_folder(self.path, load_id))
 
-    def read_related(self, load_id: str, keys: Sequence[str]) -> DataFrame:
-        """All rows that share their non-null ``keys``, and so their bucket, with a row of a load."""
-        if len(self.loads()) == 1:
-            return self.read_load(load_id)
-        wanted = self.read_load(load_id).select(*keys).distinct()
-        wanted = broadcast_if_few(*checkpoint_measuring(wanted, F.count("*")))
-        return self.read(self.buckets_in(load_id)).join(wanted, list(keys), "left_semi")
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """All rows so far and all later ones, as a stream."""
         self.create()
-        return stream_parquet(
-            self.spark, self.path, self.schema, files_per_batch, recursiveFileLookup="true"
-        )
-
-    def _folder(self, load_id: str) -> str:
-        return f"{self.path}/load={quote(load_id, safe='')}"
+        return stream_parquet(self.spark, self.path, self.schema, recursiveFileLookup="true")
 
 
+@dataclass(frozen=True, eq=False)
 class MergeTable(_Table):
-    """A table whose rows change.
+    """A table whose rows change, hashed by ``bucket_by`` into at most :data:`MAX_BUCKETS` buckets.
 
-    A load writes new copies of the buckets that it touches, together with a small index of where
-    the current copy of every bucket lies.
+    A load reads and writes only the buckets that it touches. It becomes a new version folder, with
+    a small index of where the current rows of every bucket lie.
     """
 
-    _INDEX = "_buckets.json"
+    bucket_by: tuple[Column, ...] = ()
 
     def exists(self) -> bool:
-        """Whether anything has been merged into the table."""
+        """Whether the table has had a load."""
         return bool(self._versions())
 
     def has_load(self, load_id: str) -> bool:
-        """Whether this load has been merged."""
+        """Whether the table has had this load."""
         return self._version_of(load_id) is not None
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows of all buckets, or of the given ones."""
-        folders = [
-            f"{self.path}/{version}/bucket={bucket}"
-            for bucket, version in self._index().items()
-            if buckets is None or bucket in buckets
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._no_rows()
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that some rows belong to."""
+        if not self.bucket_by:
+            return {0}
+        return {row.bucket for row in rows.select(self._bucket()).distinct().collect()}
 
-    def buckets_in(self, load_id: str) -> list[int]:
+    def buckets_in(self, load_id: str) -> set[int]:
         """The buckets that a load wrote."""
         return self._buckets_in(f"{self.path}/{self._version_of(load_id)}")
 
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all buckets, or of the given ones."""
+        return self._read(*self._folders(buckets))
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one load wrote."""
+        return self._read(f"{self.path}/{self._version_of(load_id)}")
+
+    def read_related(self, load_id: str, keys: Sequence[str]) -> DataFrame:
+        """All rows that share their non-null ``keys``, and so their bucket, with the latest load."""
+        buckets = self.buckets_in(load_id)
+        if len(self._folders(buckets)) == len(buckets):
+            return self.read_load(load_id)
+        wanted = self.read_load(load_id).select(*keys).distinct()
+        return self.read(buckets).join(broadcast_if_few(wanted, wanted.count()), list(keys), "left_semi")
+
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add rows. Buckets that have come to lie in many folders are first gathered into one."""
+        if self.has_load(load_id):
+            return
+        scattered = {bucket for bucket, parts in self._index().items() if len(parts) >= MAX_PARTS_PER_BUCKET}
+        if scattered:
+            self.rewrite(scattered, self.read(scattered), f"before-{load_id}")
+        self._commit(rows, self._index(), load_id)
+
     def rewrite(self, buckets: Collection[int], rows: DataFrame, load_id: str) -> None:
-        """Make ``rows`` the new content of these buckets, unless this load has been merged."""
+        """Make ``rows`` the new content of these buckets."""
         if not self.has_load(load_id):
-            index = self._index()
-            untouched = {bucket: index[bucket] for bucket in index.keys() - buckets}
-            self._commit(rows, untouched, load_id, len(buckets))
+            others = {bucket: parts for bucket, parts in self._index().items() if bucket not in buckets}
+            self._commit(rows, others, load_id, rebalance=len(buckets) > _FEW_BUCKETS)
 
     def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load_id: str) -> None:
         """Merge rows by reducing them together with their buckets, such as to the latest per key."""
@@ -185,38 +173,55 @@ class MergeTable(_Table):
         self._commit(rows, {}, "")
 
     def superseded(self) -> list[str]:
-        """The bucket copies that no longer belong to the table, for a retention job to remove."""
-        index = self._index()
+        """The folders whose rows no longer belong to the table, for a retention job to remove."""
+        versions = [f"{self.path}/{version[0]}" for version in self._versions()]
+        written = {f"{folder}/bucket={no}" for folder in versions for no in self._buckets_in(folder)}
+        return sorted(written.difference(self._folders()))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), MAX_BUCKETS).alias("bucket")
+
+    def _buckets_in(self, folder: str) -> set[int]:
+        names = files.list_names(self.spark, folder)
+        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
+
+    def _folders(self, buckets: Collection[int] | None = None) -> list[str]:
         return [
             f"{self.path}/{version}/bucket={bucket}"
-            for version in self._versions()
-            for bucket in self._buckets_in(f"{self.path}/{version}")
-            if index.get(bucket) != version
+            for bucket, versions in self._index().items()
+            if buckets is None or bucket in buckets
+            for version in versions
         ]
 
-    def _versions(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name.startswith("v")]
+    def _versions(self) -> list[re.Match]:
+        return list(filter(None, map(_VERSION.fullmatch, files.list_names(self.spark, self.path))))
 
     def _version_of(self, load_id: str) -> str | None:
-        by_load = {name.partition("-")[2]: name for name in self._versions()}
-        return by_load.get(quote(load_id, safe=""))
+        return {version["load"]: version[0] for version in self._versions()}.get(quote(load_id, safe=""))
 
-    def _index(self) -> dict[int, str]:
+    def _index(self) -> Index:
         versions = self._versions()
         if not versions:
             return {}
-        listed = files.read_text(self.spark, f"{self.path}/{versions[-1]}/{self._INDEX}")
-        return {int(bucket): version for bucket, version in json.loads(listed).items()}
+        listed = json.loads(files.read_text(self.spark, f"{self.path}/{versions[-1][0]}/{_INDEX_FILE}"))
+        return {int(bucket): parts for bucket, parts in listed.items()}
 
-    def _commit(
-        self, rows: DataFrame, untouched: dict[int, str], load_id: str, most_buckets: int = MAX_BUCKETS
-    ) -> None:
-        numbers = (int(name[1:].partition("-")[0]) for name in self._versions())
-        version = f"v{max(numbers, default=0) + 1:010d}-{quote(load_id, safe='')}"
+    def _commit(self, rows: DataFrame, kept: Index, load_id: str, rebalance: bool = True) -> None:
+        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
+        version = f"v{number:010d}-{quote(load_id, safe='')}"
 
         def write(staging: str) -> None:
-            self._write(rows, staging, most_buckets)
-            written = dict.fromkeys(self._buckets_in(staging), version)
-            files.write_text(self.spark, f"{staging}/{self._INDEX}", json.dumps(untouched | written))
+            self._write_buckets(self._conformed(rows), staging, rebalance)
+            written = {bucket: [*kept.get(bucket, []), version] for bucket in self._buckets_in(staging)}
+            files.write_text(self.spark, f"{staging}/{_INDEX_FILE}", json.dumps(kept | written))
 
         files.publish(self.spark, f"{self.path}/{version}", write)
+
+    def _write_buckets(self, rows: DataFrame, folder: str, rebalance: bool) -> None:
+        """Rebalancing keeps each task from writing a file per bucket, and still splits a hot bucket."""
+        if self.bucket_by:
+            bucketed = rows.select("*", self._bucket())
+            arranged = bucketed.hint("rebalance", "bucket") if rebalance else bucketed
+            arranged.write.partitionBy("bucket").parquet(folder)
+        else:
+            rows.write.parquet(f"{folder}/bucket=0")

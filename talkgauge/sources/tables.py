@@ -33,15 +33,9 @@ def read_table(
     return spread(spark.read.schema(schemas.TABLES[name]).parquet(path), path, spread_by)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: str
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving them, as a stream from its start."""
-    reader = spark.readStream.schema(schema).options(**options)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=MAX_BATCH_BYTES, **options)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         folder, _, name = files.qualified(spark, path).rpartition("/")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from talkgauge.functions.times import micros, period_no
 from talkgauge.operators import delivery
 from talkgauge.operators.groups import BLOCK_SIZE, merge_spans, split_at_blocks
+from talkgauge.schemas import TOPIC_RECORDS
 from talkgauge.sources.stores import AppendTable, MergeTable, id_range
 from talkgauge.sources.topics import FolderTopics
 from talkgauge.streaming.live import LiveTable
@@ -23,31 +24,35 @@ def start_archive(records: DataFrame, archive: FolderTopics, run: Run) -> Stream
 class FirstDeliveries(LiveTable):
     """A log with one record per event, however long after it a redelivery arrives.
 
-    Copies agree in video and payload, and so in the month that the payload names. The log is
-    bucketed by both, and a batch is checked against the checksums of its own buckets only.
+    Copies agree in video and payload, and so in the month that the payload names. The checksums of
+    passed events are bucketed by both, and a batch is checked against its own buckets only. The
+    log has all the columns of a topic, so the services can read its stream in a topic's place.
     """
 
-    SCHEMA = "topic STRING, doc_id BIGINT, payload_sha256 STRING, log_offset BIGINT, payload BINARY"
     EVENT = ("topic", "doc_id", "payload_sha256")
+    PASSED = "topic STRING, doc_id BIGINT, payload_sha256 STRING, month STRING"
 
     def __init__(self, spark: SparkSession, folder: str):
-        month = F.regexp_extract(F.col("payload").cast("string"), r'"@timestamp": ?"(\d{4}-\d\d)', 1)
-        self.table = AppendTable(spark, folder, self.SCHEMA, (id_range("doc_id"), month))
+        schema = f"{TOPIC_RECORDS}, payload_sha256 STRING, month STRING"
+        self.table = AppendTable(spark, f"{folder}/log", schema)
+        self.passed = MergeTable(spark, f"{folder}/passed", self.PASSED, (id_range("doc_id"), F.col("month")))
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return records.where(F.col("payload").isNotNull()).drop("appended_at")
+        month = F.regexp_extract(F.col("payload").cast("string"), r'"@timestamp": ?"(\d{4}-\d\d)', 1)
+        return records.where(F.col("payload").isNotNull()).withColumn("month", month)
 
     def update(self, batch: DataFrame, load_id: str) -> None:
         events = (
-            batch.groupBy("topic", "doc_id", "payload")
-            .agg(F.min("log_offset").alias("log_offset"))
+            batch.groupBy("topic", "doc_id", "payload", "month")
+            .agg(F.min("log_offset").alias("log_offset"), F.min("appended_at").alias("appended_at"))
             .withColumn("payload_sha256", F.sha2("payload", 256))
         )
-        if self.table.loads():
-            passed = self.table.read(self.table.buckets_of(batch))
-            known = passed.select(F.struct(*self.EVENT).alias("known"))
-            events = events.join(known, F.struct(*self.EVENT) == F.col("known"), "left_anti")
+        if self.passed.exists():
+            event = F.struct(*self.EVENT)
+            known = self.passed.read(self.passed.buckets_of(batch)).select(event.alias("known"))
+            events = events.join(known, event == F.col("known"), "left_anti")
         self.table.append(events, load_id)
+        self.passed.append(self.table.read_load(load_id), load_id)
 
 
 class IngestSessions(LiveTable):

@@ -112,8 +112,8 @@ class NegativeMentions(LiveTable):
     EVENT = ("doc_id", "chunk_no", "ts")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = AppendTable(spark, f"{folder}/alerts", self.SCHEMA, (time_range("ts"),))
-        self.seen = AppendTable(spark, f"{folder}/seen", self.SCHEMA, (time_range("ts"),))
+        self.table = AppendTable(spark, f"{folder}/alerts", self.SCHEMA)
+        self.seen = MergeTable(spark, f"{folder}/seen", f"{self.SCHEMA}, load STRING", (time_range("ts"),))
 
     def prepare(self, mentions: DataFrame, sentiment: DataFrame) -> DataFrame:
         """Mentions with their tag, and negative chunks with a null tag."""
@@ -121,13 +121,13 @@ class NegativeMentions(LiveTable):
         return stacked(tagged(mentions, *self.EVENT).select(*self.EVENT, "tag"), negatives)
 
     def update(self, batch: DataFrame, load_id: str) -> None:
-        self.seen.append(batch, load_id)
-        known = self.seen.read_related(load_id, self.EVENT)
-        mentions = known.where(F.col("tag").isNotNull()).distinct()
-        negatives = known.where(F.col("tag").isNull()).select(*self.EVENT).distinct()
-        raised = self.table.read(self.seen.buckets_in(load_id))
-        alerts = mentions.join(negatives, list(self.EVENT)).join(raised, raised.columns, "left_anti")
-        self.table.append(alerts, load_id)
+        self.seen.append(batch.withColumn("load", F.lit(load_id)), load_id)
+        known, tag = self.seen.read_related(load_id, self.EVENT), F.col("tag")
+        is_new = F.bool_and(F.col("load") == load_id)
+        mentions = known.where(tag.isNotNull()).groupBy(*self.EVENT, tag).agg(is_new.alias("new_mention"))
+        negatives = known.where(tag.isNull()).groupBy(*self.EVENT).agg(is_new.alias("new_label"))
+        matches = mentions.join(negatives, list(self.EVENT))
+        self.table.append(matches.where(F.col("new_mention") | F.col("new_label")), load_id)
 
 
 class VideoPanels(LiveTable):
@@ -145,7 +145,7 @@ class VideoPanels(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, since: datetime = panels.DASHBOARD_START):
         self.table = MergeTable(spark, f"{folder}/panels", self.SCHEMA, (id_range("doc_id"),))
-        self.results = AppendTable(spark, f"{folder}/results", self.RESULTS, (id_range("doc_id"),))
+        self.results = MergeTable(spark, f"{folder}/results", self.RESULTS, (id_range("doc_id"),))
         self.since = since
 
     def prepare(self, sentiment: DataFrame, mentions: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from talkgauge.sources import files
+from talkgauge.sources.stores import has_loads, load_folder
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _FILE_SINK_LOG = "_spark_metadata"
@@ -66,7 +67,7 @@ class Sink:
         def store(batch: DataFrame, load_id: str) -> None:
             writer = enrich(batch).write.format(self.format).options(**self.options).mode("append")
             if self.format == "parquet":
-                files.publish(batch.sparkSession, f"{self.target}/load={load_id}", writer.save)
+                files.publish(batch.sparkSession, load_folder(self.target, load_id), writer.save)
             else:
                 writer.save(self.target)
 
@@ -74,7 +75,8 @@ class Sink:
 
     def _uses_stream_writer(self, spark: SparkSession, row_wise: bool) -> bool:
         """A folder keeps the layout it began with, since readers would see only one of the two."""
-        names = files.list_names(spark, self.target) if self.format == "parquet" else []
-        if _FILE_SINK_LOG in names and not row_wise:
+        if self.format != "parquet":
+            return row_wise
+        if not row_wise and files.exists(spark, f"{self.target}/{_FILE_SINK_LOG}"):
             raise ValueError(f"{self.target} was begun by a row-wise model. Choose a new target.")
-        return row_wise and not any(name.startswith("load=") for name in names)
+        return row_wise and not has_loads(spark, self.target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from talkgauge.jobs import analysis, submission, upkeep
 from talkgauge.plans import inputs, store_sql
 from talkgauge.plans.events_sql import CALLS
-from talkgauge.sources import media, workspace
+from talkgauge.sources import files, media, stores, workspace
 from talkgauge.sources.result_store import ResultStore, read_indexes
 from talkgauge.sources.stores import AppendTable, MergeTable, id_range
 from talkgauge.sources.tables import read_table
@@ -26,6 +26,14 @@ def failing(rows):
     return rows.withColumn(rows.columns[0], F.raise_error("interrupted").cast("long"))
 
 
+def test_a_folder_lists_its_names(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, f"{tmp_path}/absent") == []
+    names = ["[x]", "a, b", "load=1%2F"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.list_names(spark, str(tmp_path)) == names
+
+
 def test_a_load_is_appended_once_and_whole(spark, tmp_path):
     stored, rows = AppendTable(spark, str(tmp_path), PAIRS), table(spark, PAIRS, [(1, "a"), (1, "a")])
     with pytest.raises(PySparkException):
@@ -49,6 +57,17 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     assert_same_rows(spark.read.parquet(*stored.superseded()), [(1, "old"), (2, "old")])
 
 
+def test_a_bucket_that_many_loads_added_to_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS_PER_BUCKET", 2)
+    stored = MergeTable(spark, str(tmp_path), PAIRS, (id_range("id", 10),))
+    stored.append(table(spark, PAIRS, [(2, "near"), (11, "far")]), "others")
+    for value in "abbcd":
+        stored.append(table(spark, PAIRS, [(1, value)]), value)
+    assert_same_rows(stored.read_related("d", ["id"]), [(1, value) for value in "abcd"])
+    assert stored.read().count() == 6
+    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 3
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     stored, rows = MergeTable(spark, str(tmp_path), PAIRS), table(spark, PAIRS, [(1, "a")])
     stored.replace(rows)
