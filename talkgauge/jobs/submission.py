@@ -7,12 +7,25 @@ from talkgauge.functions.media import report_title
 from talkgauge.functions.text import chunk_count
 from talkgauge.models.speech import RecogniserFactory, transcribe
 from talkgauge.operators.events import transcript_events
+from talkgauge.operators.frames import stacked
+from talkgauge.operators.groups import broadcast_if_few
 from talkgauge.sources.landing import land_events
 from talkgauge.sources.stores import AppendTable
 
 SUBMISSIONS = "doc_id BIGINT, audio_path STRING, status STRING, text STRING, error_text STRING"
 
 
+def _with_audio(requests: DataFrame, audio: DataFrame) -> DataFrame:
+    """Each request with its audio or null. Unless they are very many, the requests go to the audio.
+
+    A plain left join could only broadcast the audio, and so would shuffle all of it instead.
+    """
+    wanted = requests.select("doc_id", "model_size", "audio_path")
+    found = audio.select("doc_id", "audio").join(broadcast_if_few(wanted, wanted.count()), "doc_id")
+    downloaded = found.withColumn("audio", F.when(F.col("audio_path").isNotNull(), F.col("audio")))
+    return stacked(downloaded, wanted.join(audio.select("doc_id"), "doc_id", "left_anti"))
+
+
 def submit(
     requests: DataFrame,
     audio: DataFrame,
@@ -27,12 +40,8 @@ def submit(
     again. The answer has each request's ``status`` and, if that is 'done', its ``title``, the
     ``n_chars`` of its transcript and its ``n_events``.
     """
-    wanted = requests.select("doc_id", "model_size", "audio_path")
-    supplied = wanted.join(audio.select("doc_id", "audio"), "doc_id", "left").withColumn(
-        "audio", F.when(F.col("audio_path").isNotNull(), F.col("audio"))
-    )
     table = AppendTable(requests.sparkSession, f"{output_folder}/transcripts", SUBMISSIONS)
-    table.append(transcribe(supplied, load_recogniser), submission_id)
+    table.append(transcribe(_with_audio(requests, audio), load_recogniser), submission_id)
     stored = table.read_load(submission_id)
     land_events(transcript_events(stored), f"{output_folder}/landing", submission_id)
     return stored.select(

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit the library. Results do not depend on them."""
+"""A Spark session with settings that suit the library. Any other session works too."""
 
 from collections.abc import Mapping
 
@@ -13,7 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A dashboard refresh compiles more classes than Spark's default of 100 keeps between batches.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The JVM's own Unicode case mappings are faster than ICU's and need no start-up time.
+    # The JVM's own Unicode case mappings are faster than ICU's and need no start-up time. They follow
+    # the JVM's locale, so turn ICU back on where that is Turkish, Azeri or Lithuanian.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression doubles the time to build a text plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from talkgauge.functions.numbers import floor_div
 from talkgauge.functions.times import period_no
-from talkgauge.operators.groups import broadcast_if_few
+from talkgauge.operators.groups import broadcast_if_few, lookup
 from talkgauge.sources import files
 from talkgauge.sources.tables import stream_parquet
 
@@ -143,7 +143,7 @@ class MergeTable(_Table):
         if len(self._folders(buckets)) == len(buckets):
             return self.read_load(load_id)
         wanted = self.read_load(load_id).select(*keys).distinct()
-        return self.read(buckets).join(broadcast_if_few(wanted, wanted.count()), list(keys), "left_semi")
+        return lookup(self.read(buckets), broadcast_if_few(wanted, wanted.count()), keys, "left_semi")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add rows. Buckets that have come to lie in many folders are first gathered into one."""
