@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from talkgauge.functions.mentions import inside_tag
 from talkgauge.models import stages as S
 from talkgauge.operators.dictionary import TermDictionary
 from talkgauge.sources import files
@@ -17,7 +18,7 @@ Terms = DataFrame | TermDictionary
 TagRules = Sequence[tuple[str, str]]
 
 
-def _dictionary(terms: Terms | None) -> TermDictionary | None:
+def _dictionary(terms: Terms) -> TermDictionary:
     return TermDictionary(terms) if isinstance(terms, DataFrame) else terms
 
 
@@ -34,7 +35,8 @@ def sentiment_annotator(lexicon: Terms) -> PipelineModel:
 
 def entity_annotator(gazetteer: Terms | None, rules: TagRules = S.NUMBER_RULES) -> PipelineModel:
     """Finds mentions with a gazetteer of ``term`` and ``entity_type``, and with pattern rules."""
-    tagger = S.GazetteerTagger(_dictionary(gazetteer), rules=rules)
+    tags = None if gazetteer is None else _dictionary(gazetteer).map_values(inside_tag, "tag")
+    tagger = S.GazetteerTagger(tags, rules=rules)
     return PipelineModel([S.DocumentStage(), S.TokenStage(), tagger, S.MentionStage()])
 
 

@@ -160,7 +160,7 @@ class LexiconClassifier(TextStage):
 
 
 class GazetteerTagger(TextStage):
-    """Tags each token with its type in the gazetteer, or else that of the first rule it matches."""
+    """Gives each token its tag in the dictionary, or else that of the first rule that it matches."""
 
     INPUTS, OUTPUT = ["tokens"], "tags"
 
@@ -178,9 +178,11 @@ class GazetteerTagger(TextStage):
         (tokens,), output = self._inputs(), self.getOutputCol()
 
         def tag(token: Column, listed: Column) -> Column:
-            rules = self.getOrDefault(self.rules)
-            by_rule = (F.when(T.matches_whole(token, pattern), name) for pattern, name in rules)
-            return inside_tag(F.coalesce(listed, *by_rule))
+            by_rule = (
+                F.when(T.matches_whole(token, pattern), inside_tag(F.lit(entity_type)))
+                for pattern, entity_type in self.getOrDefault(self.rules)
+            )
+            return F.coalesce(listed, *by_rule)
 
         if self.dictionary is None:
             return dataset.withColumn(output, F.transform(tokens, lambda token: tag(token, F.lit(None))))

@@ -50,6 +50,11 @@ class TermDictionary:
         mapping = F.from_json(F.lit(json.dumps(dict(entries))), f"MAP<STRING, {sql_type}>")
         return cls(spark.range(1, numPartitions=1).select(F.explode(mapping).alias("term", name)))
 
+    def map_values(self, change: Callable[[Column], Column], name: str) -> "TermDictionary":
+        """A dictionary of changed values, which is cheaper than changing each value looked up."""
+        changed = self.entries.select("term", change(F.col(self._value.name)).alias(name))
+        return TermDictionary(changed, self.max_inline_terms)
+
     @property
     def is_inline(self) -> bool:
         """Whether lookups stay inside the row."""

@@ -1,6 +1,6 @@
 """PageRank and connected components over undirected graphs, given as links between ``a`` and ``b``.
 
-Both iterate with joins and aggregations, and cut their lineage with reliable checkpoints. Every
+Both iterate with joins and aggregations, and cut their lineage in the shared folder. Every
 aggregation combines before its shuffle and every join can be split by adaptive execution, so a
 node that is linked to most others slows no single task.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.operators.frames import stacked
 from talkgauge.operators.groups import broadcast_if_few, lookup
-from talkgauge.sources.workspace import checkpoint, checkpoint_measuring
+from talkgauge.sources.workspace import checkpoint, written
 from talkgauge.workers import send_with_tasks
 
 _STEPS_PER_CHECKPOINT = 4
@@ -50,8 +50,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     # A node reads its own state through a loop, so that a step uses the previous state only once.
     loops = nodes.withColumn("neighbour", F.col("node"))
     is_loop, strength = F.col("weight").isNull(), F.col("strength")
-    size = F.struct(F.count_if(is_loop), F.coalesce(F.avg(strength), F.lit(1.0)))
-    graph, (n_nodes, mean_strength) = checkpoint_measuring(stacked(arcs, loops), size)
+    graph = checkpoint(stacked(arcs, loops))
+    n_nodes, mean_strength = graph.agg(F.count(strength), F.coalesce(F.avg(strength), F.lit(1.0))).first()
     gathered = [
         F.sum(F.col("weight") * F.col("flow")).alias("inflow"),
         F.max(F.when(is_loop, F.col("flow"))).alias("previous"),
@@ -72,7 +72,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
             received = lookup(graph, broadcast_if_few(flows, n_nodes), ["neighbour"])
             accelerated = F.col("earlier") + next(gains) * (plain - F.col("earlier"))
             state = received.groupBy("node").agg(*gathered).withColumn("flow", accelerated)
-        state, converged = checkpoint_measuring(state, F.coalesce(is_close, F.lit(True)))
+        state = checkpoint(state)
+        (converged,) = state.agg(F.coalesce(is_close, F.lit(True))).first()
     return state.select("node", "n_links", (plain * strength / n_nodes).alias("rank"))
 
 
@@ -111,25 +112,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes a logarithmic number of ever smaller passes.
     """
 
-    def contracted(rows: DataFrame) -> tuple[DataFrame, int]:
+    def contracted(rows: DataFrame) -> DataFrame:
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        between = rows.where(F.col("a") != F.col("b")).select(*ends).distinct()
-        return checkpoint_measuring(between, 2 * F.count("*"))
-
-    passes = []
-    remaining, most_nodes = contracted(links)
-    while most_nodes:
-        merged = checkpoint(_merge_targets(remaining, salt=len(passes)))
-        passes.append((merged, most_nodes))
+        return written(rows.where(F.col("a") != F.col("b")).select(*ends).distinct(), "links")
+
+    passes, remaining = [], contracted(links)
+    while not remaining.isEmpty():
+        merged = written(_merge_targets(remaining, salt=len(passes)), "merges")
+        passes.append(merged)
         for end in "ab":
-            moves = broadcast_if_few(merged.toDF(end, "moved"), most_nodes)
-            remaining = lookup(remaining, moves, [end]).drop(end).withColumnRenamed("moved", end)
-        remaining, most_nodes = contracted(remaining)
+            moved = lookup(remaining, merged.toDF(end, "moved"), [end])
+            remaining = moved.drop(end).withColumnRenamed("moved", end)
+        remaining = contracted(remaining)
 
     labels = remaining.toDF("node", "component").limit(0)
-    for merged, most_merged in reversed(passes):
-        later = broadcast_if_few(labels.toDF("component", "final"), most_nodes)
-        followed = lookup(merged, later, ["component"], "left")
+    for merged in reversed(passes):
+        followed = lookup(merged, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-        most_nodes = most_merged
     return labels

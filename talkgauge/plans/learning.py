@@ -9,7 +9,7 @@ from talkgauge.operators import evaluation
 from talkgauge.operators.evaluation import is_held_out
 from talkgauge.plans.inputs import gazetteer_annotator, lexicon_annotator, read_texts
 from talkgauge.sources.tables import read_table
-from talkgauge.sources.workspace import work_folder
+from talkgauge.sources.workspace import work_folder, written
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,7 @@ def train_sentence_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn word vectors from the transcripts themselves, and save them as a table."""
-    learned, folder = vectors.learn_word_vectors(read_texts(spark, data_dir)), work_folder(spark, "vectors")
-    learned.write.parquet(folder)
-    return spark.read.schema(learned.schema).parquet(folder)
+    return written(vectors.learn_word_vectors(read_texts(spark, data_dir)), "word-vectors")
 
 
 def cluster_videos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +42,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
-    """Checkpoint the rows, and return with them one aggregate over all of them."""
-    stored = checkpoint(rows)
-    return stored, stored.agg(aggregate).first()[0]
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows as a table in the shared folder, and read them back.
+
+    Unlike a checkpoint, this also resets Spark's size estimate. In a loop that joins rows with
+    themselves the estimate gains digits exponentially, until planning takes longer than the work.
+    """
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -96,6 +96,13 @@ def test_work_folders_lie_in_the_folder_that_the_cluster_names(spark):
     assert workspace.work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_written_table_forgets_the_size_estimate_of_its_joins(spark):
+    rows = spark.range(1000)
+    for _ in range(3):
+        rows = workspace.written(rows.join(rows, "id").join(rows, "id"), "joined")
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
