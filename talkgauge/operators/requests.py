@@ -1,12 +1,16 @@
-"""Requests for videos: which are valid, which repeat an earlier one, and each video's history."""
+"""Requests for videos: which are valid, which repeat an earlier one, and what became of them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.media import is_model_size, video_key
-from talkgauge.operators.frames import with_fence
+from talkgauge.functions.times import utc_day
+from talkgauge.operators.frames import CHUNK, stacked, with_fence, without_nulls
 from talkgauge.operators.groups import lookup
 
+
 def _with_video_key(requests: DataFrame) -> DataFrame:
     return with_fence(requests, "video_key", video_key(F.col("user_input")))
 
@@ -51,3 +55,35 @@ def history(requests: DataFrame, sentiment: DataFrame) -> DataFrame:
             F.max(analysis)["n_chunks"].alias("n_chunks"),
         )
     )
+
+
+def funnel(requests: DataFrame, stages: Mapping[str, DataFrame]) -> DataFrame:
+    """Per request day, how many requests got no further than each ``stage``.
+
+    ``stages`` are tables with a ``doc_id``, by name and in order. A request in none is 'requested'.
+    """
+    sightings = (rows.select("doc_id", F.lit(no).alias("no")) for no, rows in enumerate(stages.values()))
+    furthest = stacked(*sightings).groupBy("doc_id").agg(F.max("no").alias("no"))
+    stage = F.coalesce(F.get(F.lit(list(stages)), "no"), F.lit("requested"))
+    return (
+        requests.join(furthest, "doc_id", "left")
+        .groupBy(utc_day(F.col("requested_at")).alias("request_day"), stage.alias("stage"))
+        .agg(F.count("*").alias("n_requests"))
+    )
+
+
+def turnaround(requests: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per analysed request, the seconds until its first and its last chunk were taken in.
+
+    A chunk counts with its earliest time, so replays and later analyses do not lengthen the wait.
+    """
+
+    def seconds_to(name: str) -> Column:
+        return ((F.unix_micros(name) - F.unix_micros("requested_at")) / 1e6).alias(f"seconds_to_{name}")
+
+    arrivals = without_nulls(sentiment, *CHUNK, "ts").groupBy(*CHUNK).agg(F.min("ts").alias("ts"))
+    videos = arrivals.groupBy("doc_id").agg(
+        F.count("*").alias("n_chunks"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    timed = requests.join(videos, "doc_id")
+    return timed.select("doc_id", "model_size", "n_chunks", seconds_to("first"), seconds_to("last"))

@@ -7,6 +7,13 @@ from talkgauge.functions.media import report_title
 from talkgauge.operators import requests
 from talkgauge.sources.tables import read_table
 
+_STAGE_TABLES = {
+    "transcribed": "transcripts",
+    "ingested": "ingest_events",
+    "published": "topic_records",
+    "labelled": "sentiment_index",
+}
+
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each request's link and model size, and point repeats to the first request."""
@@ -19,6 +26,18 @@ def video_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.history(read_table(spark, data_dir, "video_requests"), sentiment)
 
 
+def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the furthest stage that requests reached, which shows where videos get stuck."""
+    stages = {stage: read_table(spark, data_dir, name) for stage, name in _STAGE_TABLES.items()}
+    return requests.funnel(read_table(spark, data_dir, "video_requests"), stages)
+
+
+def request_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each user waited for the first and the last chunk of their video."""
+    sentiment = read_table(spark, data_dir, "sentiment_index")
+    return requests.turnaround(read_table(spark, data_dir, "video_requests"), sentiment)
+
+
 def media_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report title that each request's download gives it."""
     title = report_title(F.col("audio_path")).alias("title")

@@ -29,4 +29,23 @@ FROM {_KEYED} LEFT JOIN (
     SELECT doc_id, count(DISTINCT chunk_no) AS stored FROM sentiment_index GROUP BY ALL) USING (doc_id)
 WHERE video_key IS NOT NULL GROUP BY ALL"""
 
+REQUEST_FUNNEL = f"""
+SELECT {utc("requested_at")}::DATE AS request_day,
+    CASE WHEN doc_id IN (SELECT doc_id FROM sentiment_index) THEN 'labelled'
+         WHEN doc_id IN (SELECT doc_id FROM topic_records) THEN 'published'
+         WHEN doc_id IN (SELECT doc_id FROM ingest_events) THEN 'ingested'
+         WHEN doc_id IN (SELECT doc_id FROM transcripts) THEN 'transcribed'
+         ELSE 'requested' END AS stage,
+    count(*) AS n_requests
+FROM video_requests GROUP BY ALL"""
+
+REQUEST_TURNAROUND = """
+SELECT doc_id, model_size, count(*) AS n_chunks,
+    min(taken_in - epoch_us(requested_at)) / 1e6 AS seconds_to_first,
+    max(taken_in - epoch_us(requested_at)) / 1e6 AS seconds_to_last
+FROM video_requests JOIN (
+    SELECT doc_id, min(epoch_us(ts)) AS taken_in FROM sentiment_index
+    WHERE chunk_no IS NOT NULL AND ts IS NOT NULL GROUP BY doc_id, chunk_no) USING (doc_id)
+GROUP BY ALL"""
+
 MEDIA_NAME = f"SELECT doc_id, {TITLE} AS title FROM video_requests"
