@@ -108,5 +108,6 @@ def cluster_videos(
     points = vectors.withColumn("features", array_to_vector("vector"))
     if points.isEmpty():
         return points.select("doc_id", "n_known", F.lit(0).alias("cluster_no"))
-    k_means = KMeans(k=k, maxIter=max_iterations, seed=_SEED, predictionCol="cluster_no")
+    # Spark's block solver fails if its start yields fewer than k distinct centres.
+    k_means = KMeans(k=k, maxIter=max_iterations, seed=_SEED, solver="row", predictionCol="cluster_no")
     return k_means.fit(points).transform(points).select("doc_id", "n_known", "cluster_no")

@@ -169,6 +169,15 @@ def test_video_clusters_are_stable_and_tight(spark, medium_dir):
     assert distances[np.arange(len(rows)), clusters].sum() <= 1.6 * best
 
 
+@pytest.mark.parametrize("texts", [["good"], ["good", "GOOD good", "bad", "meh ada"] * 10])
+def test_fewer_distinct_videos_than_clusters(spark, odd_dir, texts):
+    transcripts = table(spark, schemas.DOCUMENTS, enumerate([*texts, "unknown", None]))
+    rows = vectors.cluster_videos(transcripts, read_table(spark, odd_dir, "word_vectors")).collect()
+    groups = {(frozenset(plain.terms(texts[row.doc_id])), row.cluster_no) for row in rows}
+    assert len(rows) == len(texts)
+    assert len(groups) == len({terms for terms, _ in groups}) == len({no for _, no in groups})
+
+
 def test_topics_separate_subjects(subject_texts):
     mixes = defaultdict(list)
     for row in topics.topic_mixes(subject_texts, n_topics=6, n_words=3, max_share=0.5).collect():
