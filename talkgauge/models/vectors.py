@@ -1,5 +1,7 @@
 """Word vectors learned from transcripts, and groups of videos with similar vectors."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from talkgauge.operators.dictionary import with_embedding
 from talkgauge.operators.graphs import both_ways
 from talkgauge.operators.groups import lookup
 from talkgauge.sources.workspace import checkpoint
+from talkgauge.workers import concurrently
 
 _SEED = 7
 # A term's faint link to itself gives a vector even to one that has no neighbours.
@@ -101,13 +104,18 @@ def video_vectors(transcripts: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
 
 def cluster_videos(
-    transcripts: DataFrame, word_vectors: DataFrame, k: int = 12, max_iterations: int = 30
+    transcripts: DataFrame, word_vectors: DataFrame, k: int = 12, max_iterations: int = 30, starts: int = 2
 ) -> DataFrame:
-    """Per transcript with a known term, its k-means ``cluster_no`` among the mean vectors."""
+    """Per transcript with a known term, its k-means ``cluster_no`` among the mean vectors.
+
+    One unlucky start can leave two subjects in one cluster, so the best of several is kept.
+    """
     vectors = checkpoint(video_vectors(transcripts, word_vectors))
     points = vectors.withColumn("features", array_to_vector("vector"))
     if points.isEmpty():
         return points.select("doc_id", "n_known", F.lit(0).alias("cluster_no"))
     # Spark's block solver fails if its start yields fewer than k distinct centres.
-    k_means = KMeans(k=k, maxIter=max_iterations, seed=_SEED, solver="row", predictionCol="cluster_no")
-    return k_means.fit(points).transform(points).select("doc_id", "n_known", "cluster_no")
+    k_means = partial(KMeans, k=k, maxIter=max_iterations, solver="row", predictionCol="cluster_no")
+    fits = (partial(k_means(seed=_SEED + no).fit, points) for no in range(starts))
+    best = min(concurrently(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("doc_id", "n_known", "cluster_no")

@@ -14,9 +14,8 @@ def send_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submit independent Spark actions together, so that none waits for another's last task."""
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions together, so that none waits for another's last task."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
