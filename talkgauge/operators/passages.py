@@ -1,12 +1,11 @@
 """Work on the chunk texts kept with the sentiment results: search them and put them together."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talkgauge.functions.arrays import bind
 from talkgauge.functions.numbers import floor_div
 from talkgauge.functions.text import terms
 from talkgauge.operators.frames import CHUNK, placed, with_fence
@@ -19,7 +18,8 @@ _K1, _B = 1.2, 0.75
 def _may_contain(text: Column, wanted: Sequence[str]) -> Column:
     """A cheap test that spares most passages their tokenising. Both forms of sigma count as one."""
     folded = F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
-    return reduce(or_, (folded.contains(term.replace("ς", "σ")) for term in wanted))
+    sought = F.lit([term.replace("ς", "σ") for term in wanted])
+    return bind(folded, lambda bound: F.exists(sought, lambda term: bound.contains(term)))
 
 
 def _with_term_counts(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
