@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkgauge.llm.pii import pattern_spans
 from talkgauge.llm.spans import SPANS
 
 N_EXAMPLES = 1500
@@ -73,14 +74,25 @@ def _harmless(random: Random, words: list[str]) -> list[Phrase]:
     return [[(figure, None)], *([(text, None)] for text in (address, word.capitalize()) if random.random() < 0.4)]
 
 
+def _echoes(random: Random, words: list[str]) -> list[Phrase]:
+    """A stutter, a chant or a much-mentioned brand. Being repeated does not make a word a name."""
+    first, times = random.randrange(len(words)), random.randint(4, 14)
+    stutter = [[(" ".join([words[first].capitalize()] * times), None)]]
+    chant = [[(random.choice((" ", "! ", "!! ")).join(words[first : first + 3] * times).upper(), None)]]
+    brand = [[(" ".join(_name(random) for _ in range(random.randint(1, 3))), None)]] * times
+    return random.choice((stutter, chant, brand)) if random.random() < 0.2 else []
+
+
 def _example(random: Random, passage: str) -> dict:
     words = passage.split(" ")
-    planted = _harmless(random, words)
+    planted = _harmless(random, words) + _echoes(random, words)
     for invent in (_person, _identifier):
         planted += invent(random, is_real=random.random() < 0.5)
     phrases = [[(word, None)] for word in words]
     for phrase in planted:
-        phrases.insert(random.randint(0, len(phrases)), [*phrase, (random.choice(("", "", ",", ".")), None)])
+        # A plain word follows, or else it would be a matter of luck where a planted name or number ends.
+        sequel = f"{random.choice(('', '', ',', '.'))} {random.choice(words).lower() or 'and'}"
+        phrases.insert(random.randint(0, len(phrases)), [*phrase, (sequel, None)])
     text, spans = "", []
     for phrase in phrases:
         for part, kind in (*phrase, (" ", None)):
@@ -93,6 +105,7 @@ def _example(random: Random, passage: str) -> dict:
 def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int = 0) -> DataFrame:
     """``n_examples`` rows of ``text`` and ``spans``, on as many passages drawn from the corpus by hash.
 
+    Passages in which the patterns find personal data are left out, as they would teach it as harmless.
     A small corpus lends its passages several times; an empty one gives examples without a passage.
     """
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -100,7 +113,9 @@ def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int =
     passages = docs.where(F.col("text") != "").select(
         ticket.alias("ticket"), F.substring("text", start, PASSAGE_CHARACTERS).alias("passage")
     )
-    sample = [row.passage for row in passages.orderBy("ticket", "passage").limit(n_examples).collect()] or [""]
+    drawn = passages.orderBy("ticket", "passage").limit(n_examples)
+    clean = drawn.where(F.size(pattern_spans(F.col("passage"))) == 0)
+    sample = [row.passage for row in sorted(clean.collect())] or [""]
     random = Random(seed)
     examples = pa.Table.from_pylist([_example(random, sample[no % len(sample)]) for no in range(n_examples)])
     return docs.sparkSession.createDataFrame(examples, f"text string, spans {SPANS}")

@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 
 from talkgauge.llm import batches
 
-SWEEPS = 8
+SWEEPS = 10
 
 _LOWER, _CAPITAL, _DIGIT = 1, 2, 3
 _STEM_LETTERS, _LAST_DIGITS = 6, 4
 # Chain edges: between words, a word and a number, or numbers, each close or loose. Then two skip types.
 _WORD_SKIP, _N_EDGE_TYPES = 6, 8
-_MIN_FEATURE_COUNT = 3
+_MIN_FEATURE_COUNT = 10
+_FALSE_ALARM_COST = 0.5
 
 
 class Alphabet(NamedTuple):
@@ -93,6 +94,7 @@ def token_graph(texts: pa.Array, known: pa.Array, known_kinds: tuple[str, ...],
     gap_first = np.where(previous_end > 0, points[previous_end], ord("\n"))
     gap_last = points[starts[token] - 1]
     observations = (
+        (),
         (classes[starts[token] + 1], np.minimum(lengths[token], np.where(is_number, 12, 3))),
         (gap_first, gap_last),
         (earlier(stems, 1), gap_first, gap_last),
@@ -108,7 +110,7 @@ def token_graph(texts: pa.Array, known: pa.Array, known_kinds: tuple[str, ...],
     chain_types = 2 * (is_number[chained - 1].astype(int) + is_number[chained]) + (gap_length[chained] > 1)
     telling = np.flatnonzero(lengths[token] >= np.where(is_number, _LAST_DIGITS, 2))
     telling = telling[np.argsort(in_text[token[telling]], kind="stable")]
-    repeats = np.flatnonzero(np.diff(in_text[token[telling]]) == 0)
+    repeats = np.flatnonzero((np.diff(in_text[token[telling]]) == 0) & (np.diff(token[telling]) > 1))
     edges = np.hstack([[chained - 1, chained], [telling[repeats], telling[repeats + 1]]])
     edge_types = np.append(chain_types, _WORD_SKIP + is_number[telling[repeats]])
     return TokenGraph(text_starts, starts[token], ends[token], inside[token] > 0, is_chained, features, edges, edge_types)
@@ -157,9 +159,9 @@ class SkipChainModel:
         places = np.searchsorted(self.feature_hashes, graph.features)
         return np.where(np.append(self.feature_hashes, np.uint64(0))[places] == graph.features, places, len(self.feature_hashes))
 
-    def marginals(self, graph: TokenGraph, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """See :func:`propagate`."""
-        unary = self.feature_weights.take(slots, axis=1).sum(axis=1)
+    def marginals(self, graph: TokenGraph, slots: np.ndarray, handicap=0.0) -> tuple[np.ndarray, np.ndarray]:
+        """See :func:`propagate`. The ``handicap`` is added to the scores of labels and nodes."""
+        unary = self.feature_weights.take(slots, axis=1).sum(axis=1) + handicap
         return propagate(unary, graph.edges, np.exp(self.edge_weights).take(graph.edge_types, axis=2))
 
     def spans(self, graph: TokenGraph) -> pa.Array:
@@ -175,8 +177,13 @@ class SkipChainModel:
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([kind, start, end], ["kind", "start", "end"]))
 
 
-def fit_skip_chain(graph: TokenGraph, gold: pa.Array, steps: int = 150, penalty: float = 0.02) -> SkipChainModel:
-    """Fit the ``gold`` spans of each text by penalised likelihood, with Adam on the propagated marginals."""
+def fit_skip_chain(graph: TokenGraph, gold: pa.Array, steps: int = 150, penalty: float = 0.3) -> SkipChainModel:
+    """Fit the ``gold`` spans of each text by likelihood, with Adam on the propagated marginals.
+
+    A ``penalty`` on absolute weights silences the words that stood before an entity only by chance.
+    Every harmless token must win by a margin (Gimpel and Smith, 2010). Without that, the agreement
+    among many repeats of a word could outweigh the lack of any evidence.
+    """
     kinds = tuple(sorted(gold.flatten().field("kind").drop_null().unique().to_pylist()))
     n_labels = len(kinds) + 1
     hashes, counts = batches.tally(graph.features)
@@ -185,15 +192,16 @@ def fit_skip_chain(graph: TokenGraph, gold: pa.Array, steps: int = 150, penalty:
     slots, edge_types = model.slots(graph), np.eye(_N_EDGE_TYPES)[graph.edge_types]
     nodes = np.eye(n_labels)[:, _kinds_at(graph.starts, gold, graph.text_starts, kinds)]
     pairs = nodes[:, None, graph.edges[0]] * nodes[None, :, graph.edges[1]]
+    handicap = _FALSE_ALARM_COST * np.outer(np.arange(n_labels) > 0, nodes[0])
 
     parameters = model.feature_weights, model.edge_weights
     moments = [np.zeros((2, *weights.shape)) for weights in parameters]
-    for step in range(1, steps + 1):
-        expected_nodes, expected_pairs = model.marginals(graph, slots)
+    for step in range(steps):
+        expected_nodes, expected_pairs = model.marginals(graph, slots, handicap)
         by_slot = [np.bincount(slots.ravel(), np.tile(row, len(slots)), len(hashes) + 1) for row in nodes - expected_nodes]
         for weights, surplus, (mean, square) in zip(parameters, (by_slot, (pairs - expected_pairs) @ edge_types), moments):
-            gradient = surplus - penalty * weights
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weights += 0.3 * (1 - step / (steps + 1)) * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            gradient = surplus - penalty * np.sign(weights)
+            mean += 0.2 * (gradient - mean)
+            square += 0.1 * (gradient**2 - square)
+            weights += 0.4 * (1 - step / steps) ** 2 * mean / (np.sqrt(square) + 1e-8)
     return model
