@@ -63,7 +63,9 @@ def _level(keys: DataFrame, n_keys: int, depth: int, n_probes: int) -> BloomLeve
 
     @F.arrow_udf("array<long>")
     def places(high: pa.Array, low: pa.Array) -> pa.Array:
-        probes = [_places(high.to_numpy(), low.to_numpy(), depth, probe, n_words) for probe in range(n_probes)]
+        probes = [
+            _places(high.to_numpy(), low.to_numpy(), depth, probe, n_words) for probe in range(n_probes)
+        ]
         return pa.ListArray.from_arrays(np.arange(len(high) + 1) * n_probes, np.column_stack(probes).ravel())
 
     bits = keys.select(F.explode(places(*KEY)).alias("place"))

@@ -25,7 +25,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._added = [token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = [
+            token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()
+        ]
         self._capacity = remembered_words
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
@@ -34,7 +36,9 @@ class Encoder:
         self.ends_word = np.ones(max(vocabulary.values()) + 1, bool)
         self.ends_word[[no for token, no in vocabulary.items() if not token.endswith(suffix)]] = False
         probe = pa.array([_PROBE])
-        self._by_word = bool(suffix) and np.array_equal(self._encode_by_word(probe)[0], self._ask(probe).flatten())
+        self._by_word = bool(suffix) and np.array_equal(
+            self._encode_by_word(probe)[0], self._ask(probe).flatten()
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their count per text. Null is empty."""

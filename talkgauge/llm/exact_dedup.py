@@ -35,7 +35,9 @@ def _split_groups(active: DataFrame, width: int) -> DataFrame:
     cut = active.select("row", "node", digit.alias("digit"), rest.alias("rest"))
     shared = cut.groupBy("node", "digit").count().where(F.col("count") > 1)
     # The numbers are arbitrary, but once they are written a repeated task cannot change them.
-    children = settled(shared.select("node", "digit", F.monotonically_increasing_id().alias("child")), "digits")
+    children = settled(
+        shared.select("node", "digit", F.monotonically_increasing_id().alias("child")), "digits"
+    )
     goes_on = F.col("child").isNotNull() & (F.length("digit") == width)
     placed = cut.join(children, ["node", "digit"], "left").select(
         "row",
@@ -54,7 +56,9 @@ def _leaves(docs: DataFrame, carry: Sequence[str], first_width: int, growth: int
     ended = []
     for depth in count():
         placed = _split_groups(active, min(first_width * growth**depth, _MAX_DIGIT_BYTES))
-        ended.append(placed.where(~F.col("goes_on")).select("row", "row_no", "node", F.lit(depth).alias("depth")))
+        ended.append(
+            placed.where(~F.col("goes_on")).select("row", "row_no", "node", F.lit(depth).alias("depth"))
+        )
         active = placed.where("goes_on")
         if active.isEmpty():
             return stacked(*ended)

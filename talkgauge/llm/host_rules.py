@@ -48,7 +48,9 @@ def _covered_words(tokens: Column, firsts: Column) -> Column:
         return F.sort_array(F.transform(indices_where(ordered, has_twin), lambda no: ordered[no]["first"]))
 
     def union_size(starts: Column) -> Column:
-        own = F.transform(starts, lambda start, no: F.least(F.get(starts, no + 1) - start, F.lit(REPEAT_WINDOW)))
+        own = F.transform(
+            starts, lambda start, no: F.least(F.get(starts, no + 1) - start, F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(own, F.lit(0), lambda total, n: total + n)
 
     return bind(bind(F.sort_array(F.transform(firsts, described)), repeated_starts), union_size)
@@ -62,7 +64,9 @@ def _repeat_words(tokens: Column) -> Column:
     firsts = F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW)
 
     def window_hashes(hashes: Column) -> Column:
-        return F.transform(firsts, lambda no: F.xxhash64(*(hashes[no + shift] for shift in range(REPEAT_WINDOW))))
+        return F.transform(
+            firsts, lambda no: F.xxhash64(*(hashes[no + shift] for shift in range(REPEAT_WINDOW)))
+        )
 
     distinct = F.array_distinct(bind(F.transform(tokens, lambda token: F.xxhash64(token)), window_hashes))
     n_windows = F.size(tokens) - REPEAT_WINDOW + 1
@@ -137,7 +141,9 @@ def _judged(docs: DataFrame, host: Column | str, rules: Rules, carry: str) -> Da
     """The ``carry`` columns as a struct ``row``, beside its measures, failures and host verdict."""
     host = F.col(host) if isinstance(host, str) else host
     rows = docs.select(F.struct(carry).alias("row"), host.alias("host"), "text")
-    measured = with_fence(rows, "measures", text_measures(text_or_empty())).select("row", "host", "measures.*")
+    measured = with_fence(rows, "measures", text_measures(text_or_empty())).select(
+        "row", "host", "measures.*"
+    )
     judged = written(measured, "measures").withColumns(_failures(rules))
     joined = lookup(judged, host_verdicts(judged, rules), ["host"], "left").fillna({"host_blocked": False})
     return joined.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_blocked"))

@@ -77,7 +77,9 @@ def _connect(tile: pa.Table, threshold: Fraction) -> pa.Table:
         if len(others):
             joined = label[np.append(verified(member, others), member)]
             label[np.isin(label, joined)] = joined.min()
-    return tile.select(["site", "set_id", "anchor", "weight"]).append_column("label", labels.dictionary.take(label))
+    return tile.select(["site", "set_id", "anchor", "weight"]).append_column(
+        "label", labels.dictionary.take(label)
+    )
 
 
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -89,7 +91,9 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     private_share = F.floor(255 * (1 - F.col("n_shared") / F.col("size")))
     centrality = F.shiftleft(private_share, 54) + F.shiftrightunsigned(F.xxhash64("group_id"), 10)
     buckets = postings.groupBy("shingle").agg(
-        F.sum("n_members").alias("n_holders"), F.min("size").alias("smallest"), F.min(centrality).alias("site")
+        F.sum("n_members").alias("n_holders"), F.min("size").alias("smallest"), F.min(centrality).alias(
+            "site"
+        )
     )
     matched = lookup(postings, buckets.where(F.col("n_holders") > 1), ["shingle"])
     has_room = _suffices(F.col("n_shared") - F.col("position"), F.col("size") + F.col("smallest"), threshold)
@@ -125,7 +129,9 @@ def _links(members: DataFrame, threshold: Fraction, slice_members: int) -> DataF
 
     visits = _visits(members, threshold)
     anchor = F.min(F.struct("centrality", "set_id"))["set_id"].alias("anchor")
-    sites = visits.groupBy("site").agg(anchor, slices_for("weight").alias("n_slices"), F.count("*").alias("n"))
+    sites = visits.groupBy("site").agg(
+        anchor, slices_for("weight").alias("n_slices"), F.count("*").alias("n")
+    )
     sites = settled(sites.where(F.col("n") > 1).drop("n"), "sites")
     own_slices = F.when(is_anchor, _every_slice("n_slices")).otherwise(F.array(_slice_no("n_slices")))
     seats = visits.join(sites, "site").withColumn("slice", F.explode(own_slices))
@@ -185,7 +191,9 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row of each component of :func:`find_near_duplicates`: the one with the smallest id.
 
     It keeps all its columns. Rows without words all stay, but rows equal in every column only once.

@@ -26,9 +26,13 @@ def _windows(text: Column, width: int) -> Column:
         def window(no: Column) -> Column:
             content = [lines[filled[no + shift]] for shift in range(width)]
             halves = (F.xxhash64(F.lit(half), *content).alias(half) for half in _HASH)
-            return F.struct(filled[no].alias("first_line"), filled[no + width - 1].alias("last_line"), *halves)
+            return F.struct(
+                filled[no].alias("first_line"), filled[no + width - 1].alias("last_line"), *halves
+            )
 
-        return F.when(F.size(filled) >= width, F.transform(F.sequence(F.lit(0), F.size(filled) - width), window))
+        return F.when(
+            F.size(filled) >= width, F.transform(F.sequence(F.lit(0), F.size(filled) - width), window)
+        )
 
     def of(lines: Column) -> Column:
         return bind(indices_where(lines, lambda no: lines[no] != ""), lambda filled: over(lines, filled))

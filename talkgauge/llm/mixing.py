@@ -38,10 +38,14 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     offsets = placed.groupBy("part").count().select("part", before.alias("before"))
     rank = F.col("before") + F.col("place") % 2**_ROW_NUMBER_BITS
-    return placed.join(offsets, "part").select("source", F.lit(list(cycle))[rank % len(cycle)].alias("weight"))
+    return placed.join(offsets, "part").select(
+        "source", F.lit(list(cycle))[rank % len(cycle)].alias("weight")
+    )
 
 
-def source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float, max_repeats: float) -> DataFrame:
+def source_targets(
+    sizes: DataFrame, weights: DataFrame, budget_share: float, max_repeats: float
+) -> DataFrame:
     """Per ``source``: its ``n_docs``, its ``source_size`` and the ``target`` number of words to take.
 
     The sources share ``budget_share`` times all sizes by ``weight``. A target stops at
@@ -49,7 +53,9 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float, ma
     target is the lesser of its cap and a common level times its weight, and only that level is sought.
     """
     totals = sizes.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
-    given = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    given = weights.where(F.col("weight") > 0).groupBy("source").agg(
+        F.sum("weight").cast("double").alias("weight")
+    )
     sources = written(lookup(totals, given, ["source"], "left").fillna({"weight": 0.0}), "source-sizes")
     weight, cap = F.col("weight"), float(max_repeats) * F.col("source_size")
     level, n_capped = 0.0, None
@@ -137,7 +143,9 @@ def plan_mix(
     size = F.size(words(text_or_empty())).cast("long")
     sizes = written(keyed(docs).select("doc_id", "row_key", "row.source", size.alias("size")), "sizes")
     # Numbering the repeats of a row lets them spread over blocks like any other rows.
-    numbered = sizes.groupBy(*sizes.columns).count().withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    numbered = sizes.groupBy(*sizes.columns).count().withColumn(
+        "repeat", F.explode(F.sequence(F.lit(1), "count"))
+    )
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     undecided = lookup(numbered, source_targets(sizes, weights, budget_share, max_repeats), ["source"])
     undecided = undecided.withColumns({"copies": rate, "n_blocks": F.ceil(F.col("n_docs") / block_docs)})
@@ -149,12 +157,16 @@ def plan_mix(
         drawn = blocks.groupBy("source", "block").applyInArrow(_draw_block, blocks.schema.toNullable())
         drawn = written(drawn, "flight")
         decided.append(drawn.where(is_whole))
-        undecided = drawn.where(~is_whole).withColumn("n_blocks", F.ceil(F.col("n_blocks") * LANDING_DOCS / block_docs))
+        undecided = drawn.where(~is_whole).withColumn(
+            "n_blocks", F.ceil(F.col("n_blocks") * LANDING_DOCS / block_docs)
+        )
         if undecided.isEmpty():
             break
     copies = F.col("copies").cast("int")
     described = *sizes.columns, "source_size", "target"
-    return stacked(*decided).select(*described, copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return stacked(*decided).select(
+        *described, copies.alias("copies"), (copies * F.col("size")).alias("taken")
+    )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:

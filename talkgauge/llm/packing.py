@@ -131,7 +131,9 @@ def _inverse_frequencies(encoded: DataFrame, vocabulary: _Vocabulary, n_docs: in
         holders = np.zeros(_N_TERM_BUCKETS, np.int64)
         for batch in rows:
             for part in batches.slices(batch["ids"]):
-                terms, n_terms = vocabulary.terms(*batches.from_binary(batch["ids"][part], vocabulary.id_type))
+                terms, n_terms = vocabulary.terms(
+                    *batches.from_binary(batch["ids"][part], vocabulary.id_type)
+                )
                 held, _ = batches.tally(batches.owners(n_terms) * _N_TERM_BUCKETS + terms % _N_TERM_BUCKETS)
                 holders += np.bincount(held % _N_TERM_BUCKETS, minlength=_N_TERM_BUCKETS)
         yield pa.record_batch({"bucket": np.flatnonzero(holders), "holders": holders[holders > 0]})
@@ -144,7 +146,9 @@ def _inverse_frequencies(encoded: DataFrame, vocabulary: _Vocabulary, n_docs: in
 
 def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """Add the ``shard``: a document's ticket gives it a place within its cell's stretch of all tokens."""
-    cells = encoded.groupBy("cell").agg(F.sum(F.col("n_ids") + _DOC_WEIGHT).alias("weight")).toArrow().sort_by("cell")
+    cells = encoded.groupBy("cell").agg(
+        F.sum(F.col("n_ids") + _DOC_WEIGHT).alias("weight")
+    ).toArrow().sort_by("cell")
     cells = cells.append_column("before", pa.array(batches.offsets_of(cells["weight"].to_numpy())[:-1]))
     placed = encoded.join(F.broadcast(encoded.sparkSession.createDataFrame(cells)), "cell")
     shard = F.floor((F.col("before") + F.pmod("ticket", "weight")) / shard_tokens)
@@ -209,5 +213,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return pieces.groupBy("sequence_id").agg(ordered).select(
-        "sequence_id", joined.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id", joined.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col(
+            "pieces.offset"
+        ).alias("offsets")
     )

@@ -37,7 +37,9 @@ def _is_card_number(match: Column) -> Column:
         return F.when(value > 9, value - 9).otherwise(value)
 
     def passes(digits: Column) -> Column:
-        total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), contribution), F.lit(0), lambda a, b: a + b)
+        total = F.aggregate(
+            F.transform(F.split(F.reverse(digits), ""), contribution), F.lit(0), lambda a, b: a + b
+        )
         return F.when(F.length(digits).between(14, 19), total % 10 == 0)
 
     return bind(_digits(match), passes)
@@ -50,7 +52,9 @@ DETECTORS = (
     Detector("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", clues="@"),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip_address),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(10, 15), "+"),
+    Detector(
+        "phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(10, 15), "+"
+    ),
 )
 PATTERN_KINDS = tuple(detector.kind for detector in DETECTORS)
 
@@ -89,10 +93,14 @@ def find_pii(docs: DataFrame, tagger: SkipChainModel) -> DataFrame:
     @F.arrow_udf(SPANS)
     def tagged(texts: pa.Array, known: pa.Array) -> pa.Array:
         model, alphabet = SkipChainModel(**shared.value[0]), Alphabet(*shared.value[1])
-        graphs = (token_graph(texts[part], known[part], PATTERN_KINDS, alphabet) for part in batches.slices(texts))
+        graphs = (
+            token_graph(texts[part], known[part], PATTERN_KINDS, alphabet) for part in batches.slices(texts)
+        )
         return pa.concat_arrays([model.spans(graph) for graph in graphs])
 
-    rows = with_fence(docs.select(F.struct("*").alias("row"), "text"), "known", pattern_spans(text_or_empty()))
+    rows = with_fence(
+        docs.select(F.struct("*").alias("row"), "text"), "known", pattern_spans(text_or_empty())
+    )
     rows = rows.withColumn("added", tagged("text", "known"))
     row = F.col("row").withField("spans", in_text_order(F.col("known"), F.col("added")))
     return rows.select(row.alias("row")).select("row.*")

@@ -24,8 +24,8 @@ NAME_CUES = (
     "Regards,", "patient", "Monsieur", "Madame", "Herr", "Frau", "Señor", "Señora",
 )
 NUMBER_CUES = (
-    "phone", "Phone:", "Tel.", "tel:", "mobile:", "fax:", "call me at", "SSN", "SSN:", "social security number",
-    "passport number", "account number", "téléphone", "Telefon", "teléfono",
+    "phone", "Phone:", "Tel.", "tel:", "mobile:", "fax:", "call me at", "SSN", "SSN:",
+    "social security number", "passport number", "account number", "téléphone", "Telefon", "teléfono",
 )
 
 # A phrase is a list of texts, each with the kind of personal data that it is, if any.
@@ -33,7 +33,9 @@ Phrase = list[tuple[str, str | None]]
 
 
 def _name(random: Random) -> str:
-    syllables = (random.choice("bcdfghklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(2, 4)))
+    syllables = (
+        random.choice("bcdfghklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(2, 4))
+    )
     return "".join(syllables).capitalize()
 
 
@@ -44,7 +46,10 @@ def _number(random: Random, layout: str) -> str:
 def _person(random: Random, is_real: bool) -> list[Phrase]:
     given, family, kind = _name(random), _name(random), "name" if is_real else None
     full = f"{given} {family}"
-    bare = [[(random.choice((full, full, family, given, family.upper())), kind)] for _ in range(random.randint(0, 4))]
+    bare = [
+        [(random.choice((full, full, family, given, family.upper())), kind)]
+        for _ in range(random.randint(0, 4))
+    ]
     if not is_real:
         return [[(random.choice((full, family)), None)], *bare]
     if random.random() < 0.25:
@@ -58,7 +63,9 @@ def _person(random: Random, is_real: bool) -> list[Phrase]:
 
 def _identifier(random: Random, is_real: bool) -> list[Phrase]:
     kind = "identifier" if is_real else None
-    number = _number(random, random.choice(("###-##-####", "###-###-####", "### ### ####", "#########", "####-####")))
+    number = _number(
+        random, random.choice(("###-##-####", "###-###-####", "### ### ####", "#########", "####-####"))
+    )
     first = [(f"{random.choice(NUMBER_CUES)} ", None), (number, kind)] if is_real else [(number, None)]
     if is_real and random.random() < 0.3:
         number = _number(random, "###-####")
@@ -68,10 +75,16 @@ def _identifier(random: Random, is_real: bool) -> list[Phrase]:
 
 def _harmless(random: Random, words: list[str]) -> list[Phrase]:
     """An everyday number, and an address made of an everyday word that also starts a sentence."""
-    figure = _number(random, random.choice(("#", "##", "#.#", "20##", "20##-##-##", "###.##.###.#", "#" * 16)))
-    word = random.choice([word for word in words if word.isascii() and word.isalpha() and word.islower()] or ["info"])
+    figure = _number(
+        random, random.choice(("#", "##", "#.#", "20##", "20##-##-##", "###.##.###.#", "#" * 16))
+    )
+    word = random.choice(
+        [word for word in words if word.isascii() and word.isalpha() and word.islower()] or ["info"]
+    )
     address = f"{word}{_number(random, random.choice(('', '.##')))}@{_name(random).lower()}.example"
-    return [[(figure, None)], *([(text, None)] for text in (address, word.capitalize()) if random.random() < 0.4)]
+    return [
+        [(figure, None)], *([(text, None)] for text in (address, word.capitalize()) if random.random() < 0.4)
+    ]
 
 
 def _echoes(random: Random, words: list[str]) -> list[Phrase]:

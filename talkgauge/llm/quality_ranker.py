@@ -104,7 +104,9 @@ def _agreed_labels(labels: DataFrame) -> DataFrame:
     return valid.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
 
 
-def preferences_from_labels(labels: DataFrame, max_docs: int = MAX_LABELLED_DOCS, n_pairs: int = MAX_PAIRS) -> DataFrame:
+def preferences_from_labels(
+    labels: DataFrame, max_docs: int = MAX_LABELLED_DOCS, n_pairs: int = MAX_PAIRS
+) -> DataFrame:
     """Random pairs of a ``better`` document with ``quality`` 1 and a ``worse`` one with 0.
 
     They are drawn among at most ``max_docs`` documents, half of either label, chosen by a hash of the id.
@@ -138,7 +140,9 @@ def _newton_fit(features: np.ndarray, better: np.ndarray, worse: np.ndarray, pen
     return weights
 
 
-def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS, penalty: float = PENALTY) -> QualityRanker:
+def fit_ranker(
+    docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS, penalty: float = PENALTY
+) -> QualityRanker:
     """Learn scores from ``preferences``: the ids of a ``better`` and a ``worse`` document.
 
     At most ``max_pairs`` pairs are used, chosen by hash, which bounds what is broadcast and collected.
@@ -147,8 +151,16 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     """
     chosen = preferences.select("better", "worse").dropna().orderBy(F.xxhash64("better", "worse"))
     pairs = chosen.limit(max_pairs).toArrow()
-    named = pa.table({"doc_id": pa.chunked_array(pairs["better"].chunks + pairs["worse"].chunks, pairs["better"].type).unique()})
-    sample = docs.select("doc_id", "text").join(F.broadcast(docs.sparkSession.createDataFrame(named)), "doc_id")
+    named = pa.table(
+        {
+            "doc_id": pa.chunked_array(
+                pairs["better"].chunks + pairs["worse"].chunks, pairs["better"].type
+            ).unique()
+        }
+    )
+    sample = docs.select("doc_id", "text").join(
+        F.broadcast(docs.sparkSession.createDataFrame(named)), "doc_id"
+    )
     described = sample.select("doc_id", F.arrow_udf(_feature_arrays, "binary")("text").alias("features"))
     table = described.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow()
 

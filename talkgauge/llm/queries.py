@@ -60,7 +60,7 @@ def production_mix(docs: DataFrame) -> DataFrame:
 
 
 def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents packed with the production vocabulary from ``tokenizer_dir``, or else ``$TOKENIZER_DIR``."""
+    """The documents packed with the production vocabulary in ``tokenizer_dir`` or ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return pack_documents(docs, tokenizer_file, END_OF_DOCUMENT_ID)
 
@@ -105,7 +105,9 @@ def host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures and whether it is kept. Its source stands for its host."""
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     reasons = F.array_join("failed_rules", ",").alias("failed_rules"), "host", "host_rate", "host_blocked"
-    return judge_by_host(read_documents(spark, data_dir)).select("doc_id", *measures, "base_failed", "kept", *reasons)
+    return judge_by_host(read_documents(spark, data_dir)).select(
+        "doc_id", *measures, "base_failed", "kept", *reasons
+    )
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:

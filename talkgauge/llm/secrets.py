@@ -21,7 +21,9 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 
 # Known shapes: a value assigned to a telling name, a cloud access key, and a long hexadecimal number.
 DETECTORS = (
-    Detector("assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= 8, ":="),
+    Detector(
+        "assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= 8, ":="
+    ),
     Detector("access", "AKIA[A-Z0-9]{12,}", clues=["AKIA"]),
     Detector("hex", "[0-9a-f]{32,}"),
 )
@@ -107,7 +109,9 @@ def _entropy_kind(candidate: Column, classes: Sequence[CharacterClass], allow_li
     for pattern in allow_list:
         is_allowed |= candidate.rlike(pattern)
     narrowest = F.coalesce(*map(if_fitting, classes))
-    return F.when(~is_allowed, bind(narrowest, lambda c: F.when(peak_entropy(candidate) >= c["min_bits"], c["kind"])))
+    return F.when(
+        ~is_allowed, bind(narrowest, lambda c: F.when(peak_entropy(candidate) >= c["min_bits"], c["kind"]))
+    )
 
 
 def _beyond(known: Column, random: Column) -> Column:
@@ -115,12 +119,18 @@ def _beyond(known: Column, random: Column) -> Column:
 
     def tagged(spans: Column, is_random: bool) -> Column:
         flag = F.lit(is_random).alias("is_random")
-        return F.transform(spans, lambda s: F.struct(s["end"].alias("end"), s["start"].alias("start"), flag, s.alias("span")))
+        return F.transform(
+            spans, lambda s: F.struct(s["end"].alias("end"), s["start"].alias("start"), flag, s.alias("span"))
+        )
 
     def widest_of_their_end(ordered: Column) -> Column:
-        return F.filter(ordered, lambda s, no: s["is_random"] & ~s["end"].eqNullSafe(F.get(ordered, no - 1)["end"]))
+        return F.filter(
+            ordered, lambda s, no: s["is_random"] & ~s["end"].eqNullSafe(F.get(ordered, no - 1)["end"])
+        )
 
-    return bind(F.sort_array(F.concat(tagged(known, False), tagged(random, True))), widest_of_their_end)["span"]
+    return bind(
+        F.sort_array(F.concat(tagged(known, False), tagged(random, True))), widest_of_their_end
+    )["span"]
 
 
 def scan_secrets(

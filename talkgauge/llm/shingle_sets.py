@@ -105,7 +105,9 @@ def _described(docs: pa.Table, answers: pa.Table, width: int, threshold: Fractio
     )
 
 
-def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def ordered_sets(
+    docs: DataFrame, width: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Per input row: ``doc_id``, ``row_key``, the ``size`` of its set, and what a prefix join needs.
 
     ``shared`` packs the ``n_shared`` hashes that other rows hold too, rarest first; the private ones

@@ -37,7 +37,9 @@ class Alphabet(NamedTuple):
     def basic(cls) -> "Alphabet":
         """The tables as Python's Unicode database gives them."""
         characters = list(map(chr, range(2**16)))
-        classes = [_DIGIT if c.isdecimal() else _CAPITAL if c.isupper() else _LOWER * c.isalpha() for c in characters]
+        classes = [
+            _DIGIT if c.isdecimal() else _CAPITAL if c.isupper() else _LOWER * c.isalpha() for c in characters
+        ]
         return cls(np.array(classes, np.uint8), np.array([ord(c.lower()[0]) for c in characters], np.uint16))
 
 
@@ -54,18 +56,24 @@ class TokenGraph(NamedTuple):
     edge_types: np.ndarray
 
 
-def _kinds_at(places: np.ndarray, spans: pa.Array, text_starts: np.ndarray, kinds: tuple[str, ...]) -> np.ndarray:
+def _kinds_at(
+    places: np.ndarray, spans: pa.Array, text_starts: np.ndarray, kinds: tuple[str, ...]
+) -> np.ndarray:
     """For sorted places in the joined texts, the 1-based number of the kind of span there, or 0."""
     flat = spans.flatten()
     shift = np.repeat(text_starts[:-1], spans.value_lengths().fill_null(0).to_numpy())
     first, end = (np.searchsorted(places, shift + flat.field(edge).to_numpy()) for edge in ("start", "end"))
-    numbers = pc.index_in(flat.field("kind"), value_set=pa.array(kinds, pa.string())).fill_null(-1).to_numpy() + 1
+    numbers = pc.index_in(
+        flat.field("kind"), value_set=pa.array(kinds, pa.string())
+    ).fill_null(-1).to_numpy() + 1
     found = np.zeros(len(places), np.int64)
     found[batches.ranges(first, end - first)] = np.repeat(numbers, end - first)
     return found
 
 
-def token_graph(texts: pa.Array, known: pa.Array, known_kinds: tuple[str, ...], alphabet: Alphabet) -> TokenGraph:
+def token_graph(
+    texts: pa.Array, known: pa.Array, known_kinds: tuple[str, ...], alphabet: Alphabet
+) -> TokenGraph:
     """The graph of these texts, given the ``known`` spans that patterns found in each."""
     strings = texts.fill_null("").to_pylist()
     n_points = np.array([len(string) + 1 for string in strings], np.int64)
@@ -73,7 +81,9 @@ def token_graph(texts: pa.Array, known: pa.Array, known_kinds: tuple[str, ...],
     points = np.frombuffer(("\n".join(strings) + "\n").encode("utf-32-le"), np.uint32)
     classes, folded = alphabet.classes.take(points, mode="clip"), alphabet.folded.take(points, mode="clip")
     starts, lengths = batches.runs(classes > 0)
-    ends, doc, opening = starts + lengths, batches.owners(batches.counts_within(starts, n_points)), classes[starts]
+    ends, doc, opening = starts + lengths, batches.owners(
+        batches.counts_within(starts, n_points)
+    ), classes[starts]
     inside = _kinds_at(starts, known, text_starts, known_kinds)
 
     stem_lengths = np.minimum(lengths, np.where(opening == _DIGIT, _LAST_DIGITS, _STEM_LETTERS))
@@ -113,7 +123,9 @@ def token_graph(texts: pa.Array, known: pa.Array, known_kinds: tuple[str, ...],
     repeats = np.flatnonzero((np.diff(in_text[token[telling]]) == 0) & (np.diff(token[telling]) > 1))
     edges = np.hstack([[chained - 1, chained], [telling[repeats], telling[repeats + 1]]])
     edge_types = np.append(chain_types, _WORD_SKIP + is_number[telling[repeats]])
-    return TokenGraph(text_starts, starts[token], ends[token], inside[token] > 0, is_chained, features, edges, edge_types)
+    return TokenGraph(
+        text_starts, starts[token], ends[token], inside[token] > 0, is_chained, features, edges, edge_types
+    )
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -121,7 +133,9 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def propagate(unary: np.ndarray, edges: np.ndarray, potentials: np.ndarray, sweeps: int = SWEEPS) -> tuple[np.ndarray, np.ndarray]:
+def propagate(
+    unary: np.ndarray, edges: np.ndarray, potentials: np.ndarray, sweeps: int = SWEEPS
+) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product marginals of the nodes (label, node) and of the edges (label, label, edge).
 
     ``unary`` holds log scores and ``potentials`` plain ones. The number of sweeps is fixed, so that
@@ -157,7 +171,11 @@ class SkipChainModel:
     def slots(self, graph: TokenGraph) -> np.ndarray:
         """Where the weights of each feature stand. Unknown features share the last slot."""
         places = np.searchsorted(self.feature_hashes, graph.features)
-        return np.where(np.append(self.feature_hashes, np.uint64(0))[places] == graph.features, places, len(self.feature_hashes))
+        return np.where(
+            np.append(self.feature_hashes, np.uint64(0))[places] == graph.features,
+            places,
+            len(self.feature_hashes),
+        )
 
     def marginals(self, graph: TokenGraph, slots: np.ndarray, handicap=0.0) -> tuple[np.ndarray, np.ndarray]:
         """See :func:`propagate`. The ``handicap`` is added to the scores of labels and nodes."""
@@ -172,12 +190,18 @@ class SkipChainModel:
         last = np.flatnonzero((labels > 0) & ~np.roll(continues, -1))
         offsets = np.searchsorted(graph.starts[first], graph.text_starts)
         shift = np.repeat(graph.text_starts[:-1], np.diff(offsets))
-        start, end = (pa.array(places - shift, pa.int32()) for places in (graph.starts[first], graph.ends[last]))
+        start, end = (
+            pa.array(places - shift, pa.int32()) for places in (graph.starts[first], graph.ends[last])
+        )
         kind = pa.array(self.kinds, pa.string()).take(labels[first] - 1)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([kind, start, end], ["kind", "start", "end"]))
+        return pa.ListArray.from_arrays(
+            offsets, pa.StructArray.from_arrays([kind, start, end], ["kind", "start", "end"])
+        )
 
 
-def fit_skip_chain(graph: TokenGraph, gold: pa.Array, steps: int = 150, penalty: float = 0.3) -> SkipChainModel:
+def fit_skip_chain(
+    graph: TokenGraph, gold: pa.Array, steps: int = 150, penalty: float = 0.3
+) -> SkipChainModel:
     """Fit the ``gold`` spans of each text by likelihood, with Adam on the propagated marginals.
 
     A ``penalty`` on absolute weights silences the words that stood before an entity only by chance.
@@ -188,7 +212,9 @@ def fit_skip_chain(graph: TokenGraph, gold: pa.Array, steps: int = 150, penalty:
     n_labels = len(kinds) + 1
     hashes, counts = batches.tally(graph.features)
     hashes = hashes[counts >= _MIN_FEATURE_COUNT]
-    model = SkipChainModel(kinds, hashes, np.zeros((n_labels, len(hashes) + 1)), np.zeros((n_labels, n_labels, _N_EDGE_TYPES)))
+    model = SkipChainModel(
+        kinds, hashes, np.zeros((n_labels, len(hashes) + 1)), np.zeros((n_labels, n_labels, _N_EDGE_TYPES))
+    )
     slots, edge_types = model.slots(graph), np.eye(_N_EDGE_TYPES)[graph.edge_types]
     nodes = np.eye(n_labels)[:, _kinds_at(graph.starts, gold, graph.text_starts, kinds)]
     pairs = nodes[:, None, graph.edges[0]] * nodes[None, :, graph.edges[1]]
@@ -198,8 +224,13 @@ def fit_skip_chain(graph: TokenGraph, gold: pa.Array, steps: int = 150, penalty:
     moments = [np.zeros((2, *weights.shape)) for weights in parameters]
     for step in range(steps):
         expected_nodes, expected_pairs = model.marginals(graph, slots, handicap)
-        by_slot = [np.bincount(slots.ravel(), np.tile(row, len(slots)), len(hashes) + 1) for row in nodes - expected_nodes]
-        for weights, surplus, (mean, square) in zip(parameters, (by_slot, (pairs - expected_pairs) @ edge_types), moments):
+        by_slot = [
+            np.bincount(slots.ravel(), np.tile(row, len(slots)), len(hashes) + 1)
+            for row in nodes - expected_nodes
+        ]
+        for weights, surplus, (mean, square) in zip(
+            parameters, (by_slot, (pairs - expected_pairs) @ edge_types), moments
+        ):
             gradient = surplus - penalty * np.sign(weights)
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)

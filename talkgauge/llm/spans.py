@@ -26,9 +26,14 @@ def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Colum
 
     def widened(totals: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(totals, lambda total, no: merge(total, F.coalesce(F.get(totals, no - reach), F.lit(0))))
+        return F.transform(
+            totals, lambda total, no: merge(total, F.coalesce(F.get(totals, no - reach), F.lit(0)))
+        )
 
-    return bind(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound)))), bound, widened))
+    return bind(
+        values,
+        lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound)))), bound, widened),
+    )
 
 
 def find_spans(text: Column, pattern: str, kind_of: Callable[[Column], Column]) -> Column:
@@ -39,10 +44,14 @@ def find_spans(text: Column, pattern: str, kind_of: Callable[[Column], Column])
     """
 
     def located(found: Column, kinds: Column) -> Column:
-        strides = F.zip_with(F.split(text, pattern), found, lambda gap, match: F.length(gap) + F.length(match))
+        strides = F.zip_with(
+            F.split(text, pattern), found, lambda gap, match: F.length(gap) + F.length(match)
+        )
 
         def spans(ends: Column) -> Column:
-            return F.transform(found, lambda match, no: F.struct(kinds[no], ends[no] - F.length(match), ends[no]))
+            return F.transform(
+                found, lambda match, no: F.struct(kinds[no], ends[no] - F.length(match), ends[no])
+            )
 
         every = bind(_running(strides, add), spans).cast(SPANS)
         any_stays = F.exists(kinds, lambda kind: kind.isNotNull())
@@ -104,5 +113,7 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(spans, up_to), between(F.array_max(reached), F.size(characters)))
 
     reach = _running(spans["end"], F.greatest)
-    replaced = bind(F.split(text, ""), lambda characters: bind(reach, lambda reached: rebuilt(characters, reached)))
+    replaced = bind(
+        F.split(text, ""), lambda characters: bind(reach, lambda reached: rebuilt(characters, reached))
+    )
     return F.when(F.size(spans) > 0, replaced).otherwise(text)

@@ -30,7 +30,9 @@ def repeat_words(text: str | None) -> int:
     tokens = words(text)
     windows = [tuple(tokens[first : first + 8]) for first in range(len(tokens) - 7)]
     counts = Counter(windows)
-    return len({first + shift for first, window in enumerate(windows) if counts[window] > 1 for shift in range(8)})
+    return len(
+        {first + shift for first, window in enumerate(windows) if counts[window] > 1 for shift in range(8)}
+    )
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -41,7 +43,9 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 def components(texts: list[str | None], width: int, threshold: Fraction) -> list[int]:
     sets, labels = [shingles(text, width) for text in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if labels[a] != labels[b] and sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
+        if labels[a] != labels[b] and sets[a] and len(sets[a] & sets[b]) >= threshold * len(
+            sets[a] | sets[b]
+        ):
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
     return labels
@@ -53,7 +57,11 @@ def targets(sizes: dict, weights: dict, budget_share: float, max_repeats: float)
         left = budget_share * sum(sizes.values()) - sum(capped.values())
         sharing = {source: weights[source] for source in sizes if source not in capped}
         shares = {source: left * weight / sum(sharing.values()) for source, weight in sharing.items()}
-        above = {source: max_repeats * sizes[source] for source in shares if shares[source] > max_repeats * sizes[source]}
+        above = {
+            source: max_repeats * sizes[source]
+            for source in shares
+            if shares[source] > max_repeats * sizes[source]
+        }
         if not above:
             return capped | shares
         capped |= above
@@ -82,7 +90,9 @@ def _digits(match: re.Match) -> list[int]:
 
 def _is_card(match: re.Match) -> bool:
     digits = _digits(match)[::-1]
-    return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    return 14 <= len(digits) <= 19 and (
+        sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
+    ) % 10 == 0
 
 
 SECRETS = {

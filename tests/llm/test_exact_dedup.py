@@ -10,13 +10,18 @@ from tests.support import assert_same_rows
 
 def expected_verdicts(texts):
     sizes, last = Counter(text or "" for text in texts), {text or "": no for no, text in enumerate(texts)}
-    return [(no, last[text or ""], sizes[text or ""], last[text or ""] == no) for no, text in enumerate(texts)]
+    return [
+        (no, last[text or ""], sizes[text or ""], last[text or ""] == no) for no, text in enumerate(texts)
+    ]
 
 
 def test_texts_that_end_or_differ_at_any_byte_match_brute_force(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     random = Random(2)
-    texts = ["é" * random.randrange(9) + "".join(random.choices("aA \0", k=random.randrange(3))) for _ in range(400)]
+    texts = [
+        "é" * random.randrange(9) + "".join(random.choices("aA \0", k=random.randrange(3)))
+        for _ in range(400)
+    ]
     texts += [None, *["the same"] * 200]
     found = find_exact_duplicates(documents(spark, texts), first_digit_bytes=3, digit_growth=2)
     assert_same_rows(map(tuple, found.collect()), expected_verdicts(texts))
@@ -24,7 +29,9 @@ def test_texts_that_end_or_differ_at_any_byte_match_brute_force(spark, configure
 
 def test_long_texts_that_differ_in_their_last_byte_stay_apart(spark):
     texts = ["x" * 200_000 + tail for tail in ("a", "b", "a", "")]
-    assert_same_rows(map(tuple, find_exact_duplicates(documents(spark, texts)).collect()), expected_verdicts(texts))
+    assert_same_rows(
+        map(tuple, find_exact_duplicates(documents(spark, texts)).collect()), expected_verdicts(texts)
+    )
 
 
 def test_odd_rows_keep_exactly_one_row_per_text(spark):
@@ -38,8 +45,12 @@ def test_odd_rows_keep_exactly_one_row_per_text(spark):
 
 
 def test_repeated_rows_all_count(spark):
-    rows = find_exact_duplicates(odd_documents(spark), carry=["size"]).where("keep_id = 4 AND group_size > 1").collect()
-    assert_same_rows(map(tuple, rows), [(4, 4, 3, True, "size"), (4, 4, 3, False, "size"), (None, 4, 3, False, "size")])
+    rows = find_exact_duplicates(odd_documents(spark), carry=["size"]).where(
+        "keep_id = 4 AND group_size > 1"
+    ).collect()
+    assert_same_rows(
+        map(tuple, rows), [(4, 4, 3, True, "size"), (4, 4, 3, False, "size"), (None, 4, 3, False, "size")]
+    )
 
 
 def test_an_empty_table(spark):

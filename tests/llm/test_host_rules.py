@@ -28,7 +28,14 @@ def measures(spark, texts):
 
 def test_measures_by_hand(spark):
     (row,) = measures(spark, ["é🙂 <b>\n\n \né🙂 <b>\né🙂 <b> \n\n"]).collect()
-    expected = {"n_words": 6, "word_chars": 15, "n_symbols": 6, "n_lines": 3, "n_dup_lines": 1, "n_repeat_words": 0}
+    expected = {
+        "n_words": 6,
+        "word_chars": 15,
+        "n_symbols": 6,
+        "n_lines": 3,
+        "n_dup_lines": 1,
+        "n_repeat_words": 0,
+    }
     assert row.m.asDict() == expected
 
 
@@ -36,7 +43,9 @@ def test_repeated_windows_match_brute_force(spark):
     random = Random(3)
     texts = [" ".join(random.choices("ab", k=random.randrange(60))) for _ in range(300)]
     texts += ["a " * n for n in (7, 8, 9)] + [f"{prose(1, 40_000)} {prose(1, 20_000)}"]
-    assert [row.m.n_repeat_words for row in measures(spark, texts).collect()] == list(map(plain.repeat_words, texts))
+    assert [
+        row.m.n_repeat_words for row in measures(spark, texts).collect()
+    ] == list(map(plain.repeat_words, texts))
 
 
 def test_measuring_needs_no_python(spark):
@@ -44,7 +53,10 @@ def test_measuring_needs_no_python(spark):
 
 
 def test_a_large_bad_host_is_blocked_but_a_small_one_is_given_the_benefit_of_the_doubt(spark):
-    counts = {f"good{no}.example": (20, no % 4) for no in range(30)} | {"spam.example": (60, 50), "new.example": (3, 2)}
+    counts = {f"good{no}.example": (20, no % 4) for no in range(30)} | {
+        "spam.example": (60, 50),
+        "new.example": (3, 2),
+    }
     rows = [
         (f"https://{host}/{no}", "too short" if no < n_bad else prose(no, 40))
         for host, (n_docs, n_bad) in counts.items()

@@ -9,7 +9,14 @@ from talkgauge.llm import jaccard_join
 from talkgauge.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
 from talkgauge.llm.shingle_sets import ordered_sets
 from tests.llm import plain
-from tests.llm.corpora import assert_extras_pass_through, documents, no_documents, odd_documents, odd_rows, prose
+from tests.llm.corpora import (
+    assert_extras_pass_through,
+    documents,
+    no_documents,
+    odd_documents,
+    odd_rows,
+    prose,
+)
 from tests.support import assert_same_rows
 
 
@@ -34,7 +41,9 @@ def families(seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize(("width", "threshold", "slice_members"), [(4, "0.85", 4), (5, "0.8", 96), (2, "0.5", 7)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "slice_members"), [(4, "0.85", 4), (5, "0.8", 96), (2, "0.5", 7)]
+)
 def test_components_match_brute_force(spark, width, threshold, slice_members):
     texts = families(width)
     found = find_near_duplicates(documents(spark, texts), width, float(threshold), 40_000, slice_members)
@@ -58,7 +67,9 @@ def test_a_large_family_collapses_into_few_groups_with_a_few_links_per_set(spark
 
     n_links, find_components = [], jaccard_join.connected_components
     monkeypatch.setattr(
-        jaccard_join, "connected_components", lambda links: n_links.append(links.count()) or find_components(links)
+        jaccard_join, "connected_components", lambda links: n_links.append(
+            links.count()
+        ) or find_components(links)
     )
     assert {row.component_id for row in find_near_duplicates(docs).collect()} == {0}
     assert n_links[0] < 3 * len({row.set_id for row in sets})
@@ -68,13 +79,19 @@ def test_odd_rows(spark):
     found = find_near_duplicates(odd_documents(spark)).collect()
     passage, smallest = odd_rows()[3][1], -(2**63)
     expected = [
-        (doc_id, len(plain.shingles(text, 5)), *{passage: (4, 3), "one": (smallest, 2)}.get(text, (doc_id, 1)))
+        (
+            doc_id,
+            len(plain.shingles(text, 5)),
+            *{passage: (4, 3), "one": (smallest, 2)}.get(text, (doc_id, 1)),
+        )
         for doc_id, text, _ in odd_rows()
     ]
     assert_same_rows([row[:4] for row in found], expected)
 
     kept = drop_near_duplicates(odd_documents(spark)).collect()
-    assert_same_rows([row[:3] for row in kept], set(odd_rows()) - {(None, passage, "b"), (2**63 - 1, "one", "a")})
+    assert_same_rows(
+        [row[:3] for row in kept], set(odd_rows()) - {(None, passage, "b"), (2**63 - 1, "one", "a")}
+    )
     assert_extras_pass_through(kept)
 
 

@@ -26,7 +26,9 @@ def test_overlapping_windows_merge_and_the_first_occurrence_stays(spark):
 def test_random_texts_match_brute_force_when_shuffled(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     random = Random(1)
-    texts = ["\n".join(random.choices([*"abcdefghijkl", "", " "], k=random.randrange(25))) for _ in range(300)]
+    texts = [
+        "\n".join(random.choices([*"abcdefghijkl", "", " "], k=random.randrange(25))) for _ in range(300)
+    ]
     for width in (2, 3):
         found = [row.text for row in cleaned(spark, texts, window_lines=width)]
         assert found == plain.without_repeated_lines(texts, width)

@@ -61,7 +61,9 @@ def test_a_hot_source_balances_over_several_levels_whatever_the_partitions(spark
 
 def test_a_budget_beyond_all_caps_and_a_source_without_weight(spark):
     docs = frame(spark, [(1, "a b", "x"), (2, "a b c", "y"), (3, "a", "z")], SCHEMA)
-    weights = frame(spark, [("x", 1.0), ("y", 5.0), ("z", None), ("absent", 9.0)], "source string, weight double")
+    weights = frame(
+        spark, [("x", 1.0), ("y", 5.0), ("z", None), ("absent", 9.0)], "source string, weight double"
+    )
     assert {row.doc_id: row.taken for row in plan_mix(docs, weights, 10, 3).collect()} == {1: 6, 2: 9, 3: 0}
 
 

@@ -23,7 +23,9 @@ def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
 
 def token_ids(texts, name: str = "word_bpe_49k.json") -> list[list[int]]:
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
-    return [each.ids for each in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [
+        each.ids for each in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    ]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -43,10 +45,18 @@ def sequence_lengths(pieces, window: int) -> list[int]:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_tokenizer(name):
     random = Random(11)
-    parts = [*"aAIJsStT.,'!1 \n\t\x0b\x1c\x85\u00a0\u2003\u030c\u0307\u0301éÉΣ»🙂\0", "'re", "The ", "word", "..."]
+    parts = [
+        *"aAIJsStT.,'!1 \n\t\x0b\x1c\x85\u00a0\u2003\u030c\u0307\u0301éÉΣ»🙂\0",
+        "'re",
+        "The ",
+        "word",
+        "...",
+    ]
     encoder = Encoder(Path(vocabulary_file(name)).read_text(), remembered_words=500)
     for extra in ([], [], ["<|endoftext|>"], ["<|ENDOFTEXT|>"]):
-        texts = [None, "", *("".join(random.choices(parts + extra, k=random.randrange(30))) for _ in range(1500))]
+        texts = [
+            None, "", *("".join(random.choices(parts + extra, k=random.randrange(30))) for _ in range(1500))
+        ]
         ids, counts = encoder.encode(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == token_ids(texts, name)
 
@@ -57,7 +67,10 @@ def test_index_scores_match_the_bm25_formula():
     index = Bm25Index(np.concatenate(docs).astype(np.uint32), np.array(list(map(len, docs))), idf, 20.0)
 
     def score(query, doc):
-        return sum(idf[t] * doc.count(t) * 2.2 / (doc.count(t) + 1.2 * (0.25 + 0.75 * len(doc) / 20)) for t in set(query))
+        return sum(
+            idf[t] * doc.count(t) * 2.2 / (doc.count(t) + 1.2 * (0.25 + 0.75 * len(doc) / 20))
+            for t in set(query)
+        )
 
     for seed, query in enumerate(docs):
         assert index.scores(seed) == pytest.approx([score(query, doc) for doc in docs])
@@ -91,11 +104,15 @@ def test_sequences_keep_to_a_topic_and_give_every_document_back(spark):
     assert sum(len(seen) == 1 for seen in topics_seen.values()) > 0.7 * len(topics_seen)
 
     assert sorted(len(row.ids) // 4 for row in assemble_sequences(packed).collect()) == sorted(lengths)
-    assert sorted(pack_documents(docs.repartition(5), vocabulary_file(), END, 256, 25_000).collect()) == sorted(pieces)
+    assert sorted(
+        pack_documents(docs.repartition(5), vocabulary_file(), END, 256, 25_000).collect()
+    ) == sorted(pieces)
 
 
 def test_a_large_group_of_copies_is_split_into_bounded_shards(spark):
-    pieces = pack_documents(documents(spark, [prose(1, 50)] * 2000), vocabulary_file(), END, 256, 20_000).collect()
+    pieces = pack_documents(
+        documents(spark, [prose(1, 50)] * 2000), vocabulary_file(), END, 256, 20_000
+    ).collect()
     tokens = Counter()
     for piece in pieces:
         tokens[piece.sequence_id >> 32] += piece.length
@@ -106,8 +123,12 @@ def test_odd_rows(spark):
     pieces = pack_documents(odd_documents(spark), vocabulary_file(), END).collect()
     sequence_lengths(pieces, 4096)
     encoded = zip(odd_rows(), token_ids(text for _, text, _ in odd_rows()))
-    expected = Counter((row[0], place, token) for row, ids in encoded for place, token in enumerate([*ids, END]))
-    assert Counter((p.doc_id, place, token) for p in pieces for place, token in enumerate(unpacked(p.ids), p.start)) == expected
+    expected = Counter(
+        (row[0], place, token) for row, ids in encoded for place, token in enumerate([*ids, END])
+    )
+    assert Counter(
+        (p.doc_id, place, token) for p in pieces for place, token in enumerate(unpacked(p.ids), p.start)
+    ) == expected
 
 
 def test_an_empty_table(spark):

@@ -36,17 +36,39 @@ def spellings(spark, tagger, text):
 
 def test_patterns_match_brute_force(spark, tagger):
     random = Random(8)
-    parts = ["a", "_", "@", "b.c", ".", "-", " ", "+1", "(", "25", "256", "0", "1.2.3", "4111111111111111", "555 0100", "🙂", "٣"]
+    parts = [
+        "a",
+        "_",
+        "@",
+        "b.c",
+        ".",
+        "-",
+        " ",
+        "+1",
+        "(",
+        "25",
+        "256",
+        "0",
+        "1.2.3",
+        "4111111111111111",
+        "555 0100",
+        "🙂",
+        "٣",
+    ]
     texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 30 + "1.2.3.4", "9" * 30 + ".2.3.4"]
-    spans = [[span for span in each if span[0] in plain.PERSONAL_DATA] for each in found(spark, tagger, texts)]
+    spans = [
+        [span for span in each if span[0] in plain.PERSONAL_DATA] for each in found(spark, tagger, texts)
+    ]
     assert spans == [plain.pattern_spans(text, plain.PERSONAL_DATA) for text in texts]
     assert {span[0] for each in spans for span in each} == set(plain.PERSONAL_DATA)
 
 
 def test_endless_runs_are_scanned_in_linear_time(spark, tagger):
     texts = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 100_000, "a@b" + ".c" * 100_000]
-    spans = [[span for span in each if span[0] in plain.PERSONAL_DATA] for each in found(spark, tagger, texts)]
+    spans = [
+        [span for span in each if span[0] in plain.PERSONAL_DATA] for each in found(spark, tagger, texts)
+    ]
     assert spans == [[], [], [], [("email", 0, 200_003)]]
 
 

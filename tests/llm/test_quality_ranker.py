@@ -2,8 +2,21 @@
 
 import pytest
 
-from talkgauge.llm.quality_ranker import cut_at_quantile, fit_ranker, preferences_from_labels, train_quality_ranker
-from tests.llm.corpora import assert_extras_pass_through, documents, frame, no_documents, odd_documents, odd_rows, prose
+from talkgauge.llm.quality_ranker import (
+    cut_at_quantile,
+    fit_ranker,
+    preferences_from_labels,
+    train_quality_ranker,
+)
+from tests.llm.corpora import (
+    assert_extras_pass_through,
+    documents,
+    frame,
+    no_documents,
+    odd_documents,
+    odd_rows,
+    prose,
+)
 
 LABELS = "doc_id long, quality int"
 
@@ -29,12 +42,16 @@ def test_the_sample_of_labels_is_bounded_and_skips_unusable_ones(spark):
     pairs = preferences_from_labels(labels).collect()
     assert {pair.better for pair in pairs} == set(range(1, 100, 2))
     assert {pair.worse for pair in pairs} == set(range(0, 100, 2))
-    assert len({doc_id for pair in preferences_from_labels(labels, max_docs=10).collect() for doc_id in pair}) == 10
+    assert len(
+        {doc_id for pair in preferences_from_labels(labels, max_docs=10).collect() for doc_id in pair}
+    ) == 10
 
 
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumnRenamed("source", "score")
-    ranker = train_quality_ranker(docs, frame(spark, [(1, 0), (3, 0), (4, 1), (5, 1), (6, 0), (None, 1)], LABELS))
+    ranker = train_quality_ranker(
+        docs, frame(spark, [(1, 0), (3, 0), (4, 1), (5, 1), (6, 0), (None, 1)], LABELS)
+    )
     rows = ranker.scored(docs).collect()
     assert len(rows) == len(odd_rows()) and all(0 <= row.score <= 1 for row in rows)
     assert len({(row.text or "", row.score) for row in rows}) == len({row.text or "" for row in rows})

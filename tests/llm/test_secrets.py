@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from talkgauge.llm.secrets import ALLOW_LIST, peak_entropy, scan_secrets
 from talkgauge.llm.spans import redacted
 from tests.llm import plain
-from tests.llm.corpora import assert_extras_pass_through, documents, no_documents, odd_documents, physical_plan
+from tests.llm.corpora import (
+    assert_extras_pass_through,
+    documents,
+    no_documents,
+    odd_documents,
+    physical_plan,
+)
 
 RANDOM_KEY = "q7Zp2LxV9mKd4TnB8wRc5YhJ"
 
@@ -21,7 +27,24 @@ def scanned(spark, texts, **options):
 
 def test_known_shapes_match_brute_force(spark):
     random = Random(5)
-    parts = ["token", "PassWord", "api_key", "APIKEY", "ſecret", "=", ":", " ", '"', "'", "AKIA", "ABCD12", "0a1b2c3d4e5f6071", "🙂", "\n", "x.y"]
+    parts = [
+        "token",
+        "PassWord",
+        "api_key",
+        "APIKEY",
+        "ſecret",
+        "=",
+        ":",
+        " ",
+        '"',
+        "'",
+        "AKIA",
+        "ABCD12",
+        "0a1b2c3d4e5f6071",
+        "🙂",
+        "\n",
+        "x.y",
+    ]
     texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(1500)]
     texts += ["token: secret: abcdefghij", "AKIA" + "A" * 11, "AKIA" + "A" * 12, "f" * 31, "f" * 32]
     found = [[span for span in spans if span[0] in plain.SECRETS] for spans in scanned(spark, texts)]
@@ -31,13 +54,24 @@ def test_known_shapes_match_brute_force(spark):
 
 def test_incremental_entropy_matches_counting_each_window_anew(spark):
     random = Random(6)
-    texts = ["".join(random.choices(ascii_letters[: random.randint(1, 52)], k=random.randint(20, 90))) for _ in range(200)]
+    texts = [
+        "".join(random.choices(ascii_letters[: random.randint(1, 52)], k=random.randint(20, 90)))
+        for _ in range(200)
+    ]
     found = documents(spark, texts).orderBy("doc_id").select(peak_entropy(F.col("text"), 20)).collect()
-    assert [row[0] for row in found] == pytest.approx([plain.peak_entropy(text, 20) for text in texts], abs=1e-9)
+    assert [row[0] for row in found] == pytest.approx(
+        [plain.peak_entropy(text, 20) for text in texts], abs=1e-9
+    )
 
 
 def test_each_class_has_its_own_threshold_and_padding_hides_nothing(spark):
-    texts = [f"🙂 {RANDOM_KEY}.", "9F86D081884C7D659A2FEAA0", "JBSWY3DPEHPK3PXP7QZM4N2A", "A" * 300 + RANDOM_KEY, "a1B" * 20]
+    texts = [
+        f"🙂 {RANDOM_KEY}.",
+        "9F86D081884C7D659A2FEAA0",
+        "JBSWY3DPEHPK3PXP7QZM4N2A",
+        "A" * 300 + RANDOM_KEY,
+        "a1B" * 20,
+    ]
     assert scanned(spark, texts) == [
         [("entropy_base64", 2, 26)],
         [("entropy_hex", 0, 24)],
@@ -74,9 +108,16 @@ def test_a_very_long_text_with_very_many_secrets(spark):
 
 def test_redaction_merges_overlapping_spans(spark):
     texts = [f"🙂 token={'0a' * 16} and {RANDOM_KEY}!", RANDOM_KEY, "clean", None]
-    rows = scan_secrets(documents(spark, texts)).orderBy("doc_id").select(redacted(F.col("text"), F.col("spans")))
+    rows = scan_secrets(documents(spark, texts)).orderBy("doc_id").select(
+        redacted(F.col("text"), F.col("spans"))
+    )
     assert "Python" not in physical_plan(rows)
-    assert [row[0] for row in rows.collect()] == ["🙂 [assign] and [entropy_base64]!", "[entropy_base64]", "clean", None]
+    assert [row[0] for row in rows.collect()] == [
+        "🙂 [assign] and [entropy_base64]!",
+        "[entropy_base64]",
+        "clean",
+        None,
+    ]
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -17,7 +17,9 @@ RULES = [(rule["verdict"], rule["host"], rule["path"]) for rule in URL_RULES]
 def judged(spark, urls, rules, **options):
     pages = frame(spark, [(url,) for url in urls], "url string")
     extras = (F.lit(name).alias(name) for name in (*CLASHING_NAMES, "host", "verdict"))
-    return judge_urls(pages.select("*", *extras), frame(spark, rules, "verdict string, host string, path string"), **options)
+    return judge_urls(
+        pages.select("*", *extras), frame(spark, rules, "verdict string, host string, path string"), **options
+    )
 
 
 def assert_matches_brute_force(rows, urls, rules):
@@ -66,9 +68,17 @@ def test_a_long_list_with_ties_is_applied_in_parts(spark):
 
 
 def test_unusable_rules_are_ignored_and_a_null_path_fits_all(spark):
-    rules = [("block", None, "/"), ("block", "", ""), ("ban", "a.org", "/"), (None, "a.org", "/"), ("block", "B.org", None)]
+    rules = [
+        ("block", None, "/"),
+        ("block", "", ""),
+        ("ban", "a.org", "/"),
+        (None, "a.org", "/"),
+        ("block", "B.org", None),
+    ]
     rows = judged(spark, ["http://a.org/", "http://b.org", None], rules).collect()
-    assert_same_rows([(row.rule, row.verdict) for row in rows], [(None, "allow"), ("b.org", "block"), (None, "allow")])
+    assert_same_rows(
+        [(row.rule, row.verdict) for row in rows], [(None, "allow"), ("b.org", "block"), (None, "allow")]
+    )
 
 
 def test_empty_tables(spark):
