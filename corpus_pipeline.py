@@ -31,7 +31,9 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``n_chars`` follows the new text. A row that loses no line is unchanged, also if its text is null
     or empty. Rows equal in every column count as one document, and missing ids come last.
     """
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    cleaned = remove_repeated_lines(
+        docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    )
     is_cut = F.size("removed_lines") > 0
     columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
@@ -75,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and reread."""
+    """Apply the stages to the folder's ``documents``. Each result is stored and read again."""
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir), name)
