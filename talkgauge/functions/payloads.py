@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from talkgauge.functions.arrays import bind
 
@@ -10,7 +11,14 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_UTC_MICROSECONDS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+UTC_MICROSECONDS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+# A JSON number with more digits, or a larger exponent, than a double is sure to hold.
+_LONG_NUMBER = (
+    r"(?<=[\s:,\[])(?=-?(?:[\d.]{17}|[\d.]++[eE][+-]?\d{3}))"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+)
+_UP_TO_LONG_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+)({_LONG_NUMBER})'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -18,29 +26,80 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def json_object(text: Column, fields: str) -> Column:
-    """The top-level ``fields`` of a JSON object; null unless the text is exactly one valid object.
+def _seal(text: Column) -> Column:
+    """A mark that the text cannot hold itself, because it is made from the text."""
+    return F.hex(F.xxhash64(text))
 
-    Declare each field as STRING, which takes other values as their JSON text, or as VARIANT, and
-    narrow it with :func:`json_integer` or :func:`json_string`. Both accept any JSON value, so one
-    mistyped field never spoils the others.
 
-    ``from_json`` alone ignores whatever follows the first value. Parsing the text inside an
-    envelope makes it read to the end.
+def _parsed(text: Column, fields: str) -> Column:
+    """The fields of a text that is exactly one valid object, and ``_seal``.
+
+    ``from_json`` alone ignores whatever follows the first value. Parsing the text between two
+    sealed objects makes it read to the end, and shows up a text that closes the envelope itself.
     """
+    sealed = F.concat(F.lit('{"_seal":"'), _seal(text), F.lit('"}'))
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"read_to_end":true}')),
-        f"values ARRAY<STRUCT<{fields}>>, read_to_end BOOLEAN, unreadable STRING",
+        F.concat(F.lit('{"values":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}")),
+        f"values ARRAY<STRUCT<{fields}, _seal STRING>>, unreadable STRING",
         _STRICT,
     )
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed["unreadable"].isNull() & parsed["read_to_end"]
-        return F.when(whole & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+        before, value, after = (F.get(parsed["values"], no) for no in range(3))
+        is_sealed = (before["_seal"] == after["_seal"]) & (after["_seal"] == _seal(text))
+        return F.when(parsed["unreadable"].isNull() & is_sealed, value)
 
     return bind(envelope, only_value)
 
 
+def _parsed_with_care(text: Column, declared: StructType) -> Column:
+    """Like :func:`_parsed`, but each VARIANT by itself, and long numbers spelled as they were sent."""
+    opening, closing = F.concat(F.lit("<"), _seal(text)), F.concat(_seal(text), F.lit(">"))
+    quoted = F.regexp_replace(
+        text, _UP_TO_LONG_NUMBER, F.concat(F.lit('$1"'), opening, F.lit("<$2>"), closing, F.lit('"'))
+    )
+    marks = F.concat(F.lit('"?'), opening, F.lit("<|>"), closing, F.lit('"?'))
+
+    def rebuilt(strings: Column) -> Column:
+        values = (
+            F.regexp_replace(strings[field.name], marks, "")
+            if field.dataType == StringType()
+            else _parsed(text, f"`{field.name}` VARIANT")[field.name]
+            for field in declared
+        )
+        named = (value.alias(name) for value, name in zip(values, declared.names, strict=True))
+        return F.when(strings.isNotNull(), F.struct(*named, strings["_seal"].alias("_seal")))
+
+    as_strings = ", ".join(f"`{name}` STRING" for name in declared.names)
+    return bind(bind(quoted, lambda bound: _parsed(bound, as_strings)), rebuilt)
+
+
+def json_object(text: Column, fields: str) -> Column:
+    """The top-level ``fields`` of a JSON object; null unless the text is exactly one valid object.
+
+    Declare each field as STRING, which takes other values as their JSON text, or as VARIANT, and
+    narrow it with :func:`json_integer` or :func:`json_string`. Both accept any JSON value, so one
+    mistyped field never spoils the others.
+
+    Nearly every text is parsed once. Spark refuses a VARIANT with a repeated key and rounds long
+    numbers, so a text that fails, or may have such a number in a STRING field, gets a second look.
+    """
+    declared = StructType.fromDDL(fields)
+
+    def of(bound: Column) -> Column:
+        def checked(value: Column) -> Column:
+            strings = F.array(*(value[field.name] for field in declared if field.dataType == StringType()))
+            may_hold_number = F.exists(
+                strings, lambda string: F.lit('-0123456789[{"').contains(F.left(string, F.lit(1)))
+            )
+            needs_care = value.isNull() | (may_hold_number & bound.rlike(_LONG_NUMBER))
+            return F.when(needs_care, _parsed_with_care(bound, declared)).otherwise(value)
+
+        return bind(bind(_parsed(bound, fields), checked), lambda value: value.dropFields("_seal"))
+
+    return bind(text, of)
+
+
 def json_at(value: Column, path: str) -> Column:
     """The VARIANT at a JSON path inside a VARIANT; null if the path leads nowhere."""
     return F.try_variant_get(value, path, "variant")
@@ -59,4 +118,4 @@ def json_string(value: Column) -> Column:
 
 def json_text(*fields: Column | str) -> Column:
     """A JSON object of the named columns. Nulls are left out, and times are ISO 8601 in UTC."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true", **_UTC_MICROSECONDS})
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true", **UTC_MICROSECONDS})

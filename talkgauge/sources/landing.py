@@ -1,7 +1,11 @@
 """The landing folder: JSON events, one per line, that wait for the intake."""
 
+from collections import Counter
+from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from talkgauge import schemas
 from talkgauge.functions.payloads import json_integer, json_object
 from talkgauge.sources import files
 from talkgauge.sources.tables import MAX_BATCH_BYTES
+from talkgauge.workers import send_with_tasks
 
 
 def land_events(events: DataFrame, folder: str, delivery_id: str) -> None:
@@ -23,17 +28,37 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, schemas.LANDED_EVENTS, recursiveFileLookup=True)
 
 
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count ``event_id`` up within each split of a file. A task reads the lines of a split in order."""
+    lines_seen = Counter()
+    for batch in batches:
+        splits = batch["event_id"].to_numpy()
+        ids = splits.copy()
+        for split, first, count in zip(
+            *np.unique(splits, return_index=True, return_counts=True), strict=True
+        ):
+            ids[first : first + count] += lines_seen[split] + np.arange(count)
+            lines_seen[split] += count
+        yield batch.set_column(0, "event_id", pa.array(ids))
+
+
 def stream_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The landed lines as a stream of calls to the intake.
 
-    A line is received when its file was written, and its ``event_id`` is a hash of file and line,
-    so both stay the same when a batch is replayed.
+    A line is received when its file was written. Its ``event_id`` is a hash of the file's name plus
+    its place in the file, so equal lines differ, ids rise within a file, and a replay repeats them.
     """
+    send_with_tasks(__name__)
     files.make_folder(spark, folder)
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.text(folder, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path", "value").alias("event_id"),
+    # A split has fewer lines than twice its bytes, so the ids of two splits cannot meet.
+    first_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + 2 * F.col(
+        "_metadata.file_block_start"
+    )
+    lines = reader.text(folder, recursiveFileLookup=True).select(
+        first_id.alias("event_id"),
         json_integer(json_object(F.col("value"), "doc_id VARIANT")["doc_id"], "bigint").alias("doc_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("body"),
     )
+    return lines.mapInArrow(_number_lines, schemas.INGEST_EVENTS)

@@ -10,8 +10,9 @@ from talkgauge.functions.times import iso_timestamp, utc_day
 from talkgauge.operators import events
 from talkgauge.plans import events as event_queries
 from talkgauge.plans import summaries as summary_queries
-from talkgauge.sources import topics
+from talkgauge.sources import landing, topics
 from talkgauge.sources.tables import read_table
+from talkgauge.streaming.runs import Run, Sink
 from tests import plain
 from tests.support import assert_same_rows, at, evaluate, table
 
@@ -128,3 +129,49 @@ def test_records_survive_the_kafka_columns(spark):
 def test_topic_locations():
     assert topics.open_topics("kafka://a:9092,b:9092") == topics.KafkaTopics("a:9092,b:9092")
     assert topics.open_topics("hdfs:///topics") == topics.FolderTopics("hdfs:///topics")
+
+
+def test_rare_payloads_are_judged_by_their_raw_text(spark):
+    # Deliberately odd and corrupted payloads, each with its chunk number, text and whether it is malformed.
+    long_number = "12345678901234567890.123456789"
+    cases = {
+        '{"message":"a"}],"x":[': (None, None, True),
+        '{"message":"a"}],"values":[{},{"message":"b"}': (None, None, True),
+        '{"message":"a"},{"message":"b"}': (None, None, True),
+        '{"message":"a","id":{"k":1,"k":2}}': (None, "a", False),
+        '{"message":{"k":1,"k":2},"id":3,"_seal":[]}': (3, '{"k":1,"k":2}', False),
+        f'{{"id":4,"message":{long_number}}}': (4, long_number, False),
+        '{"message": -1e999 }': (None, "-1e999", False),
+        '{"message":[1e999,"\\" 1e999,",{"a":1E-999}]}': (None, '[1e999,"\\" 1e999,",{"a":1E-999}]', False),
+        '{"message":"1: 1e999, he said"}': (None, "1: 1e999, he said", False),
+        '{"message":1.2.3.4.5.6.7.8.9.0}': (None, None, True),
+    }
+    records = table(spark, "place INT, payload BINARY", enumerate(payload.encode() for payload in cases))
+    decoded = events.decode_records(records).select("place", "chunk_no", "text", "malformed")
+    assert_same_rows(decoded, [(no, *expected) for no, expected in enumerate(cases.values())])
+
+
+def test_a_time_is_either_in_the_basic_or_in_the_extended_form(spark):
+    mixed = [
+        "2024-0615T13:2543Z",
+        "2024-06-15T132543Z",
+        "20240615T13:25:43Z",
+        "2024-06-15T13:2543Z",
+        "20240615T1325:43",
+    ]
+    assert evaluate(spark, iso_timestamp, mixed) == [None] * len(mixed)
+    assert evaluate(spark, iso_timestamp, ["20240620T120000Z", "2024-06-20T14:00+02:00"]) == [at(), at()]
+
+
+def test_equal_lines_of_a_landed_file_get_rising_ids(spark, tmp_path, configure):
+    configure(
+        {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    )
+    lines = [f'{{"message": "{no // 2}"}}' for no in range(400)]
+    (tmp_path / "landing").mkdir()
+    for name in "ab":
+        (tmp_path / "landing" / f"{name}.json").write_text("\n".join(lines))
+    calls = landing.stream_calls(spark, f"{tmp_path}/landing")
+    Sink(f"{tmp_path}/calls").append(calls, lambda rows: rows, Run(f"{tmp_path}/progress")).awaitTermination()
+    rows = spark.read.parquet(f"{tmp_path}/calls").orderBy("event_id").collect()
+    assert [row.body for row in rows] == lines * 2 and len({row.event_id for row in rows}) == len(rows)
