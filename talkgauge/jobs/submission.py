@@ -1,29 +1,38 @@
 """The front door: from requests and their audio to events in the landing folder."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkgauge.functions.media import report_title
+from talkgauge.functions.media import is_model_size, report_title
 from talkgauge.functions.text import chunk_count
 from talkgauge.models.speech import RecogniserFactory, transcribe
 from talkgauge.operators.events import transcript_events
 from talkgauge.operators.frames import stacked
-from talkgauge.operators.groups import broadcast_if_few
 from talkgauge.sources.landing import land_events
 from talkgauge.sources.stores import AppendTable
 
-SUBMISSIONS = "doc_id BIGINT, audio_path STRING, status STRING, text STRING, error_text STRING"
+SUBMISSIONS = "doc_id BIGINT, status STRING, text STRING, error_text STRING"
+
+# A request is broadcast as its id and a model size of at most six letters: some 100 MB in all.
+MAX_BROADCAST_REQUESTS = 2_000_000
 
 
-def _with_audio(requests: DataFrame, audio: DataFrame) -> DataFrame:
-    """Each request with its audio or null. Unless they are very many, the requests go to the audio.
+def with_audio(requests: DataFrame, audio: DataFrame, at_a_time: int = MAX_BROADCAST_REQUESTS) -> DataFrame:
+    """Each request's ``doc_id`` and valid ``model_size``, with its ``audio`` or null.
 
-    A plain left join could only broadcast the audio, and so would shuffle all of it instead.
+    The requests go to the audio, which is never shuffled. Very many go in several bounded parts.
     """
-    wanted = requests.select("doc_id", "model_size", "audio_path")
-    found = audio.select("doc_id", "audio").join(broadcast_if_few(wanted, wanted.count()), "doc_id")
-    downloaded = found.withColumn("audio", F.when(F.col("audio_path").isNotNull(), F.col("audio")))
-    return stacked(downloaded, wanted.join(audio.select("doc_id"), "doc_id", "left_anti"))
+    size, is_downloaded = F.col("model_size"), F.col("audio_path").isNotNull().alias("is_downloaded")
+    wanted = requests.select("doc_id", F.when(is_model_size(size), size).alias("model_size"), is_downloaded)
+    n_parts = max(1, ceil(wanted.count() / at_a_time))
+    parts = (wanted.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)) == no) for no in range(n_parts))
+    found = stacked(*(audio.select("doc_id", "audio").join(F.broadcast(part), "doc_id") for part in parts))
+    downloaded = found.withColumn("audio", F.when(F.col("is_downloaded"), F.col("audio")))
+    return stacked(
+        downloaded, wanted.join(audio.select("doc_id"), "doc_id", "left_anti")
+    ).drop("is_downloaded")
 
 
 def submit(
@@ -37,14 +46,15 @@ def submit(
 
     Transcripts and failures are stored in ``transcripts`` under the output folder, and the events
     in ``landing``. Repeating a submission under its id neither transcribes nor emits anything
-    again. The answer has each request's ``status`` and, if that is 'done', its ``title``, the
-    ``n_chars`` of its transcript and its ``n_events``.
+    again; one whose recogniser could not be loaded stores nothing and can be repeated. The answer
+    has each request's ``status`` and, if that is 'done', its ``title``, the ``n_chars`` of its
+    transcript and its ``n_events``.
     """
     table = AppendTable(requests.sparkSession, f"{output_folder}/transcripts", SUBMISSIONS)
-    table.append(transcribe(_with_audio(requests, audio), load_recogniser), submission_id)
+    table.append(transcribe(with_audio(requests, audio), load_recogniser), submission_id)
     stored = table.read_load(submission_id)
     land_events(transcript_events(stored), f"{output_folder}/landing", submission_id)
-    return stored.select(
+    return stored.join(requests.select("doc_id", "audio_path"), "doc_id", "left").select(
         "doc_id",
         "status",
         F.when(F.col("status") == "done", report_title(F.col("audio_path"))).alias("title"),

@@ -18,6 +18,16 @@ from talkgauge.workers import send_with_tasks
 Model = Callable[..., Mapping[str, Sequence]]
 
 
+class ModelUnavailableError(RuntimeError):
+    """Raised by a model that cannot work at all. Unlike other errors, it fails the job and not a row."""
+
+
+def required(outputs: Column) -> Column:
+    """A hook's outputs, for a table that has no place for an error: a failed row fails the job."""
+    failure = F.raise_error(F.concat(F.lit("The model failed on a row. "), outputs["error_text"]))
+    return F.when(outputs["error_text"].isNull(), outputs).otherwise(failure)
+
+
 def error_text(error: Exception) -> str:
     """How a row's failure is reported."""
     return f"{type(error).__name__}: {error}"
@@ -37,6 +47,8 @@ def _predict(model: Model, rows: pa.StructArray, row_type: pa.StructType) -> lis
     """Predict a batch. If the model raises, halve the batch until the rows at fault are alone."""
     try:
         outputs = model(*rows.flatten())
+    except ModelUnavailableError:
+        raise
     except Exception as error:
         if len(rows) > 1:
             half = len(rows) // 2

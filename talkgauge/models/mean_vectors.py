@@ -1,28 +1,25 @@
 """A small sentiment model for the model hook, which reads its logits off word vectors."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Transformer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.text import terms
 from talkgauge.models.hooks import ModelHook
+from talkgauge.operators.dictionary import MAX_INLINE_TERMS, TermDictionary
 from talkgauge.workers import send_with_tasks
 
 LOGIT_LABELS = ("negative", "neutral", "positive")
 MODEL_WINDOW = 128
-MAX_MODEL_TERMS = 2_000_000
 
 
-def _classify(vocabulary: pa.Array, logits: np.ndarray, term_lists: pa.Array) -> dict:
-    n_rows = len(term_lists)
-    row_of = np.repeat(np.arange(n_rows), pc.list_value_length(term_lists).fill_null(0).to_numpy())
-    entry_of = pc.index_in(term_lists.flatten(), vocabulary).fill_null(-1).to_numpy()
-    row_of, known = row_of[entry_of >= 0], logits[entry_of[entry_of >= 0]]
-    n_known = np.bincount(row_of, minlength=n_rows)
+def _classify(logit_lists: pa.Array) -> dict:
+    n_rows, n_known = len(logit_lists), pc.list_value_length(logit_lists).fill_null(0).to_numpy()
+    row_of = np.repeat(np.arange(n_rows), n_known)
+    known = logit_lists.flatten().flatten().to_numpy().reshape(-1, len(LOGIT_LABELS))
     means = np.stack([np.bincount(row_of, column, n_rows) for column in known.T]) / np.maximum(n_known, 1)
     failed = n_known == 0
     return {
@@ -32,24 +29,22 @@ def _classify(vocabulary: pa.Array, logits: np.ndarray, term_lists: pa.Array) ->
     }
 
 
-class MeanVectorModel:
+class MeanVectorModel(Transformer):
     """Averages the vectors of a text's known terms. The first three values are the logits.
 
-    Called with a text column, it gives a struct of ``label``, ``confidence`` and ``error_text``.
-    Like a neural model it sees :data:`MODEL_WINDOW` tokens and must fit into every worker.
+    It adds ``prediction``, a struct of ``label``, ``confidence`` and ``error_text``. Like a neural
+    model it sees :data:`MODEL_WINDOW` tokens. A table of over ``max_inline_terms`` vectors is joined.
     """
 
-    def __init__(self, word_vectors: DataFrame, max_terms: int = MAX_MODEL_TERMS):
-        send_with_tasks(__name__)
+    def __init__(self, word_vectors: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
+        super().__init__()
         logits = F.slice("embedding", 1, len(LOGIT_LABELS)).alias("logits")
-        table = word_vectors.select("term", logits).limit(max_terms + 1).toArrow()
-        if len(table) > max_terms:
-            raise ValueError(f"A model of more than {max_terms} terms is too large to broadcast.")
-        matrix = pc.list_flatten(table["logits"]).to_numpy().astype(float).reshape(-1, len(LOGIT_LABELS))
-        weights = word_vectors.sparkSession.sparkContext.broadcast((table["term"].combine_chunks(), matrix))
-        self._hook = ModelHook(
-            lambda: partial(_classify, *weights.value), "label STRING, confidence DOUBLE", 10_000
-        )
+        self._logits = TermDictionary(word_vectors.select("term", logits), max_inline_terms)
 
-    def __call__(self, text: Column) -> Column:
-        return self._hook(F.slice(terms(text), 1, MODEL_WINDOW))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        send_with_tasks(__name__)
+        hook = ModelHook(lambda: _classify, "label STRING, confidence DOUBLE", 10_000)
+        looked_up = self._logits.translate(
+            dataset, F.slice(terms(F.col("text")), 1, MODEL_WINDOW), "prediction"
+        )
+        return looked_up.withColumn("prediction", hook(F.array_compact("prediction")))

@@ -2,9 +2,10 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from talkgauge.models.hooks import ModelHook
+from talkgauge.models.hooks import ModelHook, required
 from talkgauge.models.networks import Network
 from talkgauge.models.stages import DocumentStage, MentionStage, TextStage, TokenStage
 from talkgauge.sources import files
@@ -12,7 +13,13 @@ from talkgauge.workers import send_with_tasks
 
 
 class NetworkStage(TextStage):
-    """A stage that runs a network, which each task loads once from shared storage."""
+    """A stage that runs a network, which each task loads once from shared storage.
+
+    A row on which the network fails stops the job, so a stream never commits a missing result.
+    """
+
+    # The one output of the network that is the annotation, unless it is all of them.
+    FIELD: str | None = None
 
     modelFolder = Param(Params._dummy(), "modelFolder", "the exported model", TypeConverters.toString)
     window = Param(Params._dummy(), "window", "word pieces read at a time", TypeConverters.toInt)
@@ -26,6 +33,11 @@ class NetworkStage(TextStage):
         window = self.getOrDefault(self.window)
         return ModelHook(lambda: getattr(Network(folder, window), method), outputs)
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        output = self.getOutputCol()
+        checked = required(F.col(output))
+        return super()._transform(dataset).withColumn(output, checked[self.FIELD] if self.FIELD else checked)
+
 
 class NetworkClassifier(NetworkStage):
     """Labels a document with a sequence classifier: ``STRUCT<label, confidence, error_text>``."""
@@ -37,21 +49,21 @@ class NetworkClassifier(NetworkStage):
 
 
 class NetworkTagger(NetworkStage):
-    """Gives each token a BIO tag with a token classifier. A row that fails gets no tags."""
+    """Gives each token a BIO tag with a token classifier."""
 
-    INPUTS, OUTPUT = ["tokens"], "tags"
+    INPUTS, OUTPUT, FIELD = ["tokens"], "tags", "tags"
 
     def annotate(self, tokens: Column) -> Column:
-        return self._hook("tag", "tags ARRAY<STRING>")(tokens)["tags"]
+        return self._hook("tag", "tags ARRAY<STRING>")(tokens)
 
 
 class NetworkEmbedder(NetworkStage):
     """Gives each token a contextual vector: the network's last hidden state."""
 
-    INPUTS, OUTPUT = ["tokens"], "embeddings"
+    INPUTS, OUTPUT, FIELD = ["tokens"], "embeddings", "vectors"
 
     def annotate(self, tokens: Column) -> Column:
-        return self._hook("embed", "vectors ARRAY<ARRAY<FLOAT>>")(tokens)["vectors"]
+        return self._hook("embed", "vectors ARRAY<ARRAY<FLOAT>>")(tokens)
 
 
 def pretrained_sentiment_annotator(model_folder: str) -> PipelineModel:

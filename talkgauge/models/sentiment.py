@@ -1,15 +1,20 @@
-"""Learn sentiment from labelled texts by counting, in one pass over the examples."""
+"""Learn sentiment from labelled texts by counting."""
+
+from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkgauge.functions.results import LABELS, NEGATIVE, NEUTRAL, POSITIVE
+from talkgauge.functions.results import LABELS, NEGATIVE, NEUTRAL, POSITIVE, label_of
 from talkgauge.functions.text import terms
 from talkgauge.models.stages import DocumentStage, LexiconClassifier, LowerCaseStage, TermStage
 from talkgauge.operators.dictionary import TermDictionary
 from talkgauge.operators.groups import lookup
 
+# Pairs of prior examples and least polar share among which training chooses.
+SMOOTHINGS = tuple(product((3.0, 10.0, 30.0, 100.0), (0.45, 0.5, 0.55, 0.6, 0.7)))
+
 _WEIGHT_SCALE = 100
 
 
@@ -34,22 +39,52 @@ def log_odds_lexicon(examples: DataFrame, min_examples: int = 5) -> DataFrame:
     )
 
 
-def fit_sentiment_annotator(
-    examples: DataFrame, prior_examples: float = 10, min_share: float = 0.55
-) -> PipelineModel:
-    """Train a sentiment annotator on rows of ``text`` and ``label``.
-
-    A term's examples are reweighted as if the three labels were equally common, and shrunk towards
-    an even split by ``prior_examples``. The terms for which one polar label then has more than
-    ``min_share`` form a lexicon, weighted by their log odds. A text without any is neutral.
-    """
+def _weight(prior_examples: Column | float, min_share: Column | float) -> Column:
+    """A term's weight from its counts, or null if it speaks for neither polar label."""
     all_examples = sum(F.col(f"all_{label}") for label in LABELS)
     evidence = {
         label: F.col(f"n_{label}") / F.greatest(f"all_{label}", F.lit(1)) * all_examples + prior_examples
         for label in LABELS
     }
     polar_share = F.greatest(evidence[POSITIVE], evidence[NEGATIVE]) / sum(evidence.values())
-    weight = F.round(_WEIGHT_SCALE * F.log(evidence[POSITIVE] / evidence[NEGATIVE])).cast("int")
-    counts = _term_counts(examples.select(F.lower("text").alias("text"), "label").distinct())
-    lexicon = TermDictionary(counts.where(polar_share > min_share).select("term", weight.alias("weight")))
+    log_odds = F.round(_WEIGHT_SCALE * F.log(evidence[POSITIVE] / evidence[NEGATIVE]))
+    return F.when(polar_share > min_share, log_odds.cast("int"))
+
+
+def _distinct_texts(examples: DataFrame) -> DataFrame:
+    return examples.select(F.lower("text").alias("text"), "label").distinct()
+
+
+def choose_smoothing(examples: DataFrame) -> tuple[float, float]:
+    """The smoothing that is most accurate on a quarter of the videos after learning from the others."""
+    is_trial = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    weights = F.transform(F.lit(list(map(list, SMOOTHINGS))), lambda each: _weight(each[0], each[1]))
+    lexicons = _term_counts(_distinct_texts(examples.where(~is_trial))).select(
+        "term", weights.alias("weights")
+    )
+    trials = _distinct_texts(examples.where(is_trial))
+    uses = trials.select(
+        F.xxhash64("text").alias("example"), "label", F.explode(terms(F.col("text"))).alias("term")
+    )
+    numbers = range(len(SMOOTHINGS))
+    scores = F.array(*(F.sum(F.col("weights")[no]) for no in numbers)).alias("scores")
+    scored = lookup(uses, lexicons, ["term"]).groupBy("example", "label").agg(scores)
+    n_right = scored.agg(
+        *(F.count_if(label_of(F.col("scores")[no]) == F.col("label")) for no in numbers)
+    ).first()
+    return SMOOTHINGS[max(numbers, key=n_right.__getitem__)]
+
+
+def fit_sentiment_annotator(
+    examples: DataFrame, smoothing: tuple[float, float] | None = None
+) -> PipelineModel:
+    """Train a sentiment annotator on rows of ``doc_id``, ``text`` and ``label``.
+
+    A term's examples are reweighted as if the three labels were equally common, and shrunk towards
+    an even split by some prior examples. The terms for which one polar label then has more than a
+    least share form a lexicon, weighted by their log odds. A text without any is neutral. Unless
+    ``smoothing`` gives those two numbers, they are chosen on a split of these same examples.
+    """
+    weight = _weight(*(smoothing or choose_smoothing(examples))).alias("weight")
+    lexicon = TermDictionary(_term_counts(_distinct_texts(examples)).select("term", weight).dropna())
     return PipelineModel([DocumentStage(), LowerCaseStage(), TermStage(), LexiconClassifier(lexicon)])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.media import is_model_size
-from talkgauge.models.hooks import Model, ModelHook, error_text
+from talkgauge.models.hooks import Model, ModelHook, ModelUnavailableError, error_text
 
 # Takes a model size and returns a function from the bytes of an audio file to its text.
 RecogniserFactory = Callable[[str], Callable[[bytes], str]]
@@ -16,20 +16,31 @@ RecogniserFactory = Callable[[str], Callable[[bytes], str]]
 def transcribe(requests: DataFrame, load_recogniser: RecogniserFactory) -> DataFrame:
     """Replace ``audio`` by ``status``, ``text`` and ``error_text``, using each row's ``model_size``.
 
-    ``status`` is 'bad_size', 'no_audio', 'failed' or 'done'. A task loads each size at most once,
-    and only if it needs it.
+    ``status`` is 'bad_size', 'no_audio', 'failed' or 'done'. A task works through one size after
+    the other, so it loads each at most once and holds one at a time. A recogniser that cannot be
+    loaded fails the job, because that is no fault of any request.
     """
 
     def load() -> Model:
         recognisers = {}
 
+        def recogniser_for(size: str) -> Callable[[bytes], str]:
+            if size not in recognisers:
+                recognisers.clear()
+                try:
+                    recognisers[size] = load_recogniser(size)
+                except Exception as error:
+                    raise ModelUnavailableError(
+                        f"Cannot load the {size} recogniser. {error_text(error)}"
+                    ) from error
+            return recognisers[size]
+
         def recognise(size: str, audio: bytes | None) -> tuple[str | None, str | None]:
             if audio is None:
                 return None, None
+            recogniser = recogniser_for(size)
             try:
-                if size not in recognisers:
-                    recognisers[size] = load_recogniser(size)
-                return recognisers[size](audio), None
+                return recogniser(audio), None
             except Exception as error:
                 return None, error_text(error)
 
@@ -44,9 +55,8 @@ def transcribe(requests: DataFrame, load_recogniser: RecogniserFactory) -> DataF
     heard = ModelHook(load, "text STRING")(size, F.when(refusal.isNull(), audio))
     outcome = F.when(F.col("heard.text").isNull(), "failed").otherwise("done")
     return (
-        requests.withColumn(
-            "refusal", F.when(~is_model_size(size), "bad_size").when(audio.isNull(), "no_audio")
-        )
+        requests.sortWithinPartitions(size)
+        .withColumn("refusal", F.when(~is_model_size(size), "bad_size").when(audio.isNull(), "no_audio"))
         .withColumn("heard", heard)
         .select("*", F.coalesce(refusal, outcome).alias("status"), "heard.*")
         .drop("audio", "refusal", "heard")

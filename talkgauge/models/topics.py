@@ -1,67 +1,118 @@
-"""Topics across transcripts, by latent Dirichlet allocation."""
+"""Topics across transcripts: latent Dirichlet allocation, fitted by expectation maximisation.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+The model is a table with one row per term, so no vocabulary is too large for it. Transcripts are
+dealt into blocks of bounded size. In each step a block is joined with the rows of its own terms,
+works out its transcripts' mixes, and hands back how often it expects each term in each topic
+(Asuncion et al., 2009). Only one total per topic is collected.
+"""
+
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.extracts import content_terms
-from talkgauge.operators.groups import lookup
-from talkgauge.sources.workspace import checkpoint
+from talkgauge.operators.groups import lookup, top_k
+from talkgauge.sources.workspace import checkpoint, written
+from talkgauge.workers import send_with_tasks
+
+USES_PER_BLOCK = 2**18
+
+_MIX_PRIOR, _TERM_PRIOR = 0.05, 0.01
+_MIX_STEPS = 15
 
-TOPIC_MIX = "doc_id BIGINT, topic_no INT, share DOUBLE, leading_words ARRAY<STRING>"
 
-_SEED = 7
-_TEXTS_PER_STEP = 500
+def _telling_uses(texts: DataFrame, min_texts: int, max_share: float) -> DataFrame:
+    """Each text's ``count`` of every ``term`` that is neither too rare nor too common to mark a topic."""
+    terms = texts.select("doc_id", F.explode(content_terms(F.col("text"))).alias("term"))
+    uses = checkpoint(terms.groupBy("doc_id", "term").count())
+    most = F.greatest(max_share * F.col("all_texts"), F.lit(min_texts))
+    spread = lookup(uses.groupBy("term").count(), texts.agg(F.count("*").alias("all_texts")), [])
+    telling = spread.where(F.col("count").between(min_texts, most)).select("term")
+    return written(lookup(uses, telling, ["term"]), "term-uses")
+
+
+def _fit_block(uses: pa.Table, model: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The ``amounts`` per topic of each transcript and of each term of a block, under the model."""
+    uses = uses.sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    doc_ids, firsts, doc = np.unique(uses["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    term = pc.index_in(uses["term"], value_set=model["term"]).to_numpy()
+    likelihood = pc.list_flatten(model["chances"]).to_numpy().reshape(len(model), -1)[term]
+    mixes = np.ones((len(doc_ids), likelihood.shape[1]))
+    for _ in range(_MIX_STEPS):
+        expected = likelihood * mixes[doc]
+        expected *= (uses["count"].to_numpy() / expected.sum(axis=1))[:, None]
+        mixes = np.add.reduceat(expected, firsts) + _MIX_PRIOR
+    by_term = np.column_stack([np.bincount(term, topic, len(model)) for topic in expected.T])
+    return (
+        pa.table({"doc_id": doc_ids, "amounts": list(mixes / mixes.sum(axis=1, keepdims=True))}),
+        pa.table({"term": model["term"], "amounts": list(by_term)}),
+    )
 
 
-def _with_terms(transcripts: DataFrame) -> DataFrame:
-    has_term = F.col("text").rlike(r"\p{L}{4}")
-    return transcripts.where(has_term).select("doc_id", content_terms(F.col("text")).alias("terms"))
+def _model_from(amounts: DataFrame, n_topics: int) -> DataFrame:
+    """Per ``term``, its ``chances`` in each topic, from rows of its expected ``amounts``."""
+    sums = F.array(*(F.sum(F.col("amounts")[no]) for no in range(n_topics)))
+    terms = written(amounts.groupBy("term").agg(sums.alias("amounts")), "topic-terms")
+    totals, n_terms = terms.agg(sums, F.count("*")).first()
+    scales = F.lit([(total or 0) + _TERM_PRIOR * n_terms for total in totals])
+    return terms.select(
+        "term", F.zip_with("amounts", scales, lambda n, scale: (n + _TERM_PRIOR) / scale).alias("chances")
+    )
 
 
-def _vocabulary(texts: DataFrame, size: int, min_texts: int, max_share: float) -> list[str]:
-    """The ``size`` most widespread terms, leaving out those too rare or too common to mark a topic."""
-    spread = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    n_texts = F.col("count")
-    is_telling = n_texts.between(min_texts, F.greatest(max_share * F.col("all_texts"), F.lit(min_texts)))
-    telling = lookup(spread, texts.agg(F.count("*").alias("all_texts")), []).where(is_telling)
-    return [row.term for row in telling.orderBy(n_texts.desc(), "term").limit(size).collect()]
+def _leading_words(model: DataFrame, n_words: int) -> DataFrame:
+    chances = model.select("term", F.posexplode("chances").alias("topic_no", "chance"))
+    ranked = top_k(chances, ["topic_no"], [-F.col("chance"), F.col("term")], n_words, "place")
+    words = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return ranked.groupBy("topic_no").agg(words.alias("leading_words"))
 
 
 def topic_mixes(
     transcripts: DataFrame,
     n_topics: int = 12,
     n_words: int = 10,
-    vocabulary_size: int = 5000,
     min_texts: int = 3,
     max_share: float = 0.1,
-    steps: int = 20,
+    steps: int = 10,
 ) -> DataFrame:
     """Per video with content terms and per topic: its ``share`` and the topic's ``leading_words``.
 
-    The model's size is set by ``vocabulary_size`` and ``n_topics`` alone. It is fitted by online
-    variational Bayes (Hoffman, Blei and Bach, 2010), and then applied to every transcript.
+    Every term that is in ``min_texts`` to ``max_share`` of the transcripts takes part, in all of
+    them and in every step. A video's shares add up to 1, or are null if it has no such term.
     """
-    spark, texts = transcripts.sparkSession, _with_terms(transcripts)
-    vocabulary = _vocabulary(texts, vocabulary_size, min_texts, max_share)
-    if not vocabulary:
-        return spark.createDataFrame([], TOPIC_MIX)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counted = checkpoint(counter.transform(texts).drop("terms"))
-    lda = LDA(
-        k=n_topics,
-        maxIter=steps,
-        seed=_SEED,
-        subsamplingRate=min(1.0, max(1 / steps, _TEXTS_PER_STEP / counted.count())),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        topicDistributionCol="mix",
-    )
-    model = lda.fit(counted)
-    weights = model.topicsMatrix().toArray()
-    leading = [[vocabulary[i] for i in (-topic).argsort()[:n_words]] for topic in weights.T]
-    shares = F.posexplode(vector_to_array("mix")).alias("topic_no", "share")
-    mixes = model.transform(counted).select("doc_id", shares)
-    return mixes.withColumn("leading_words", F.lit(leading)[F.col("topic_no")])
+    send_with_tasks(__name__)
+    texts = transcripts.where(F.col("text").rlike(r"\p{L}{4}"))
+    uses = _telling_uses(texts, min_texts, max_share)
+    n_blocks = max(ceil(uses.count() / USES_PER_BLOCK), texts.sparkSession.sparkContext.defaultParallelism)
+    uses = uses.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    needs = written(uses.select("block", "term").distinct(), "block-terms")
+
+    def with_model(model: DataFrame):
+        return uses.groupBy("block").cogroup(needs.join(model, "term").groupBy("block"))
+
+    def mixes_of(block: pa.Table, model: pa.Table) -> pa.Table:
+        return _fit_block(block, model)[0]
+
+    def amounts_of(block: pa.Table, model: pa.Table) -> pa.Table:
+        return _fit_block(block, model)[1]
+
+    # To begin with, each transcript leans towards one topic that its id picks.
+    leaning = F.pmod(F.hash("doc_id"), F.lit(n_topics))
+    start = F.array(*(F.col("count") * F.when(leaning == no, 1.0).otherwise(0.3) for no in range(n_topics)))
+    model = _model_from(uses.withColumn("amounts", start), n_topics)
+    for _ in range(steps):
+        model = _model_from(
+            with_model(model).applyInArrow(amounts_of, "term STRING, amounts ARRAY<DOUBLE>"), n_topics
+        )
+
+    mixes = with_model(model).applyInArrow(mixes_of, "doc_id BIGINT, amounts ARRAY<DOUBLE>")
+    shares = F.coalesce("amounts", F.array_repeat(F.lit(None).cast("double"), n_topics))
+    rows = texts.select("doc_id").join(mixes, "doc_id", "left")
+    rows = rows.select("doc_id", F.posexplode(shares).alias("topic_no", "share"))
+    return rows.join(
+        F.broadcast(_leading_words(model, n_words)), "topic_no", "left"
+    ).select(*rows.columns, "leading_words")

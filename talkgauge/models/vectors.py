@@ -103,19 +103,49 @@ def video_vectors(transcripts: DataFrame, word_vectors: DataFrame) -> DataFrame:
     )
 
 
+def _settled_share(clustered: DataFrame) -> float:
+    """The share of rows whose ``vector`` is no nearer to the mean of another cluster than of their own."""
+    totals = _vector_sum("vector", len(clustered.first().vector)), F.count("*")
+    means = {
+        no: [x / n for x in total] for no, total, n in clustered.groupBy("cluster_no").agg(*totals).collect()
+    }
+
+    def distance(_: Column, mean: Column) -> Column:
+        return F.aggregate(
+            F.zip_with("vector", mean, lambda x, y: (x - y) ** 2), F.lit(0.0), lambda a, b: a + b
+        )
+
+    distances = F.transform_values(
+        F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values()))), distance
+    )
+    is_settled = bind(distances, lambda own: own[F.col("cluster_no")] <= F.array_min(F.map_values(own)))
+    return clustered.agg(F.avg(is_settled.cast("int"))).first()[0]
+
+
 def cluster_videos(
-    transcripts: DataFrame, word_vectors: DataFrame, k: int = 12, max_iterations: int = 30, starts: int = 2
+    transcripts: DataFrame,
+    word_vectors: DataFrame,
+    k: int = 12,
+    iterations: int = 30,
+    starts: int = 2,
+    min_settled_share: float = 0.97,
 ) -> DataFrame:
     """Per transcript with a known term, its k-means ``cluster_no`` among the mean vectors.
 
-    One unlucky start can leave two subjects in one cluster, so the best of several is kept.
+    One unlucky start can leave two subjects in one cluster, so the best of several is kept. The
+    ``iterations`` are doubled until k-means has converged, or at least ``min_settled_share`` of the
+    videos are nearest to the mean of their own cluster.
     """
     vectors = checkpoint(video_vectors(transcripts, word_vectors))
     points = vectors.withColumn("features", array_to_vector("vector"))
     if points.isEmpty():
         return points.select("doc_id", "n_known", F.lit(0).alias("cluster_no"))
-    # Spark's block solver fails if its start yields fewer than k distinct centres.
-    k_means = partial(KMeans, k=k, maxIter=max_iterations, solver="row", predictionCol="cluster_no")
-    fits = (partial(k_means(seed=_SEED + no).fit, points) for no in range(starts))
-    best = min(concurrently(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("doc_id", "n_known", "cluster_no")
+    while True:
+        # Spark's block solver fails if its start yields fewer than k distinct centres.
+        k_means = partial(KMeans, k=k, maxIter=iterations, solver="row", predictionCol="cluster_no")
+        fits = (partial(k_means(seed=_SEED + no).fit, points) for no in range(starts))
+        best = min(concurrently(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+        clustered = best.transform(points)
+        if best.summary.numIter < iterations or _settled_share(clustered) >= min_settled_share:
+            return clustered.select("doc_id", "n_known", "cluster_no")
+        iterations *= 2

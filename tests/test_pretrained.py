@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from talkgauge.models import pretrained
 from talkgauge.models.annotators import saved_annotator
@@ -85,3 +86,20 @@ def test_a_network_embeds_each_token(spark, tmp_path):
     rows = table(spark, "tokens ARRAY<STRING>", [(["Lovelace", "good"],)])
     embedded = pretrained.NetworkEmbedder(modelFolder=folder).transform(rows)
     assert embedded.first().embeddings == [[3, 4], [1, 2]]
+
+
+@pytest.mark.parametrize(
+    ("annotator", "rows"),
+    [
+        (pretrained.pretrained_sentiment_annotator, enrichment.sentiment_rows),
+        (pretrained.pretrained_entity_annotator, enrichment.entity_rows),
+    ],
+)
+def test_a_network_that_raises_fails_the_job_instead_of_finding_nothing(spark, tmp_path, annotator, rows):
+    folder = export(tmp_path, ["O", "B-ORG"], {}, pooled=rows is enrichment.sentiment_rows)
+    # The vocabulary is deliberately corrupted, so that one word's id lies outside the network's table.
+    vocabulary = tmp_path / "tokenizer.json"
+    vocabulary.write_text(vocabulary.read_text().replace('"rome": 6', '"rome": 99'))
+    rows(table(spark, "text STRING", [("good",)]), annotator(folder)).collect()
+    with pytest.raises(PySparkException, match="The model failed on a row"):
+        rows(table(spark, "text STRING", [("good",), ("Rome",)]), annotator(folder)).collect()

@@ -17,8 +17,9 @@ from talkgauge.models.hooks import ModelHook
 from talkgauge.models.mean_vectors import MeanVectorModel
 from talkgauge.models.speech import transcribe
 from talkgauge.models.summarizers import HostedSummarizer
+from talkgauge.plans.inputs import read_chunks
 from talkgauge.sources.tables import read_table
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, physical_plan, table
 
 KEY_VARIABLE = "MADE_UP_SUMMARY_KEY"
 
@@ -58,9 +59,11 @@ def test_a_model_that_cannot_load_fails_the_job(spark):
         spark.range(1, numPartitions=1).select(ModelHook(load, "x INT")(F.col("id"))).collect()
 
 
-def test_an_oversized_vector_model_is_not_broadcast(spark, odd_dir):
-    with pytest.raises(ValueError, match="too large"):
-        MeanVectorModel(read_table(spark, odd_dir, "word_vectors"), max_terms=2)
+def test_an_oversized_vector_table_is_joined_and_gives_the_same_labels(spark, odd_dir):
+    chunks, vectors = read_chunks(spark, odd_dir), read_table(spark, odd_dir, "word_vectors")
+    joined, inline = (MeanVectorModel(vectors, limit).transform(chunks) for limit in (2, 1000))
+    assert "Join" in physical_plan(joined) and "Join" not in physical_plan(inline)
+    assert_same_rows(*(rows.select("doc_id", "chunk_no", "prediction.*") for rows in (joined, inline)))
 
 
 def test_each_request_is_transcribed_with_its_own_size(spark):
