@@ -20,8 +20,9 @@ from talkgauge.plans.catalog import named_queries
 from talkgauge.session import build_session
 from talkgauge.sources import files, landing, media
 from talkgauge.sources.result_store import ResultStore
+from talkgauge.sources.stores import Storage
 from talkgauge.sources.topics import FolderTopics, open_topics
-from talkgauge.streaming import log_tables, result_tables, services
+from talkgauge.streaming import live_panels, log_tables, result_tables, services
 from talkgauge.streaming.application import Application
 from talkgauge.streaming.runs import Run, Sink
 
@@ -38,7 +39,8 @@ _ANNOTATORS_FROM_NETWORKS = {
     "entity-network": pretrained.pretrained_entity_annotator,
 }
 _FOLLOWERS_OF_RESULTS = {
-    "panels": (result_tables.VideoPanels, ("sentiment", "entities", "summary")),
+    "panels": (live_panels.VideoPanels, ("sentiment", "entities", "summary")),
+    "pooled-panels": (live_panels.PooledPanels, ("sentiment", "entities", "summary")),
     "hourly-sentiment": (result_tables.HourlySentiment, ("sentiment",)),
     "trending-tags": (result_tables.TrendingTags, ("entities",)),
     "latest-summaries": (result_tables.LatestSummaries, ("summary",)),
@@ -68,9 +70,17 @@ def _annotators(spark: SparkSession, args: Arguments) -> list[PipelineModel]:
     return [saved_annotator(spark, path) for path in (args.sentiment_model, args.entity_model)]
 
 
+def _storage(args: Arguments) -> Storage:
+    return Storage(args.format, dict(option.split("=", 1) for option in args.option))
+
+
+def _store(spark: SparkSession, args: Arguments, location: str | None = None) -> ResultStore:
+    return ResultStore(spark, location or args.results, _storage(args))
+
+
 def _serve(spark: SparkSession, args: Arguments, topic: str, start, model) -> None:
     records = open_topics(args.topics).stream(spark, topic)
-    sink = Sink(args.target, args.format, dict(option.split("=", 1) for option in args.option))
+    sink = Sink(args.target, _storage(args))
     start(records, model, sink, Run(args.progress, args.every)).awaitTermination()
 
 
@@ -109,7 +119,7 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the intake and the three services on a landing folder, and report per video."""
     topics = open_topics(args.topics) if args.topics else None
     models = *_annotators(spark, args), _summarizer(args)
-    application = Application(spark, args.folder, *models, topics)
+    application = Application(spark, args.folder, *models, topics, args.results, _storage(args))
     application.run(landing.stream_calls(spark, args.landing), args.every)
     return application.report()
 
@@ -146,44 +156,58 @@ def archive(spark: SparkSession, args: Arguments) -> None:
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a live table current from a result store, the topics or the landing folder."""
+    generation = 0
     if args.table in _FOLLOWERS_OF_RESULTS:
         kind, names = _FOLLOWERS_OF_RESULTS[args.table]
-        streams = map(ResultStore(spark, args.source).stream, names)
+        store = _store(spark, args, args.source)
+        generation, streams = store.generation(), map(store.stream, names)
     elif args.table in _FOLLOWERS_OF_TOPICS:
         kind = _FOLLOWERS_OF_TOPICS[args.table]
         streams = [open_topics(args.source).stream(spark, *events.TOPICS)]
     else:
         kind, streams = log_tables.IngestSessions, [landing.stream_calls(spark, args.source)]
-    table = kind(spark, args.target)
-    table.start(Run(args.progress, args.every), *streams).awaitTermination()
+    # What a purge has removed must leave the live table too, so that is built anew.
+    table = kind(spark, f"{args.target}/{generation}")
+    table.start(Run(args.progress, args.every).part(str(generation)), *streams).awaitTermination()
     return table.read()
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute the eight panels of a result store."""
     by = PER_VIDEO if args.per_video else ()
-    return panels.dashboard(*ResultStore(spark, args.results).read(), args.start, args.end, by)
+    return panels.dashboard(*_store(spark, args).read(), args.start, args.end, by)
 
 
 def search(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find the stored passages that best match some words."""
-    return passages.search(ResultStore(spark, args.results).read().sentiment, args.words)
+    return passages.search(_store(spark, args).read().sentiment, args.words)
 
 
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write one JSON report per video of a result store to a new folder."""
-    return upkeep.export_reports(ResultStore(spark, args.results).read(), args.target)
+    return upkeep.export_reports(_store(spark, args).read(), args.target)
 
 
 def purge(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Copy a result store without the videos that were requested before a time."""
-    results, requests = ResultStore(spark, args.results).read(), spark.read.parquet(args.requests)
-    return upkeep.purge_videos(results, requests, args.before, args.target)
-
-
+    """Clear the videos requested before a time out of a result store, or copy it without them."""
+    results, requests = _store(spark, args).read(), spark.read.parquet(args.requests)
+    return upkeep.purge_videos(results, requests, args.before, _store(spark, args, args.target))
+
+
+_WITH_STORAGE = (
+    run,
+    sentiment_service,
+    entity_service,
+    summary_service,
+    follow,
+    dashboard,
+    search,
+    export,
+    purge,
+)
 _OPTIONS = {
     "--data": "a folder of <table>.parquet",
-    "--results": "the folder of a result store",
+    "--results": "the folder of a result store, or a connector's prefix for its tables",
     "--landing": "a folder of JSON events",
     "--topics": "a folder of topics, or kafka://host:port",
     "--source": "what to read",
@@ -217,6 +241,9 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(option, required=True, help=_OPTIONS[option])
         if "--progress" in required or action is run:
             own.add_argument("--every", help="keep running at this interval, as in '10 seconds'")
+        if action in _WITH_STORAGE:
+            own.add_argument("--format", default="parquet", help="the format or connector of the results")
+            own.add_argument("--option", action="append", default=[], help="key=value for it")
         if "--summarizer" in required:
             own.add_argument("--summary-model", help="the hosted model's name")
             own.add_argument("--key-variable", help="the environment variable that holds its key")
@@ -229,13 +256,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(submit, "--requests", "--media", "--recogniser", "--folder", "--id")
     models = "--sentiment-model", "--entity-model", "--summarizer"
     command(analyze, "--transcripts", "--results", *models)
-    command(run, "--landing", "--folder", *models).add_argument("--topics", help=_OPTIONS["--topics"])
+    run_options = command(run, "--landing", "--folder", *models)
+    for option in ("--topics", "--results"):
+        run_options.add_argument(option, help=_OPTIONS[option])
     command(intake, "--landing", "--topics", "--progress")
     needs = {sentiment_service: "--model", entity_service: "--model", summary_service: "--summarizer"}
     for action, model in needs.items():
-        service = command(action, "--topics", "--target", "--progress", model)
-        service.add_argument("--format", default="parquet", help="the sink's connector")
-        service.add_argument("--option", action="append", default=[], help="key=value for it")
+        command(action, "--topics", "--target", "--progress", model)
     command(archive, "--topics", "--target", "--progress")
     command(follow, "--source", "--target", "--progress").add_argument(
         "table", choices=[*_FOLLOWERS_OF_RESULTS, *_FOLLOWERS_OF_TOPICS, "sessions"]
@@ -246,9 +273,9 @@ def build_parser() -> argparse.ArgumentParser:
     panel_options.add_argument("--per-video", action="store_true")
     command(search, "--results").add_argument("words", nargs="+")
     command(export, "--results", "--target")
-    command(purge, "--results", "--requests", "--target").add_argument(
-        "--before", type=_time, required=True
-    )
+    purge_options = command(purge, "--results", "--requests")
+    purge_options.add_argument("--before", type=_time, required=True)
+    purge_options.add_argument("--target", help="another store to fill, leaving this one as it is")
     return parser
 
 

@@ -82,6 +82,21 @@ def run_text(padded_tokens: Column, run: Column) -> Column:
     return T.unpadded(F.array_join(between_indices(padded_tokens, run["first"], run["last"]), ""))
 
 
+def mention_spellings(text: Column, tokens: Column, tags: Column) -> Column:
+    """How the mentions of a text are spelled. Only a mention of several tokens needs a look at the text."""
+
+    def spell(runs: Column) -> Column:
+        def from_text(padded: Column) -> Column:
+            return F.transform(runs, lambda run: run_text(padded, run))
+
+        singles = F.transform(runs, lambda run: tokens[run["first"]])
+        return F.when(runs["first"] == runs["last"], singles).otherwise(
+            bind(T.padded_tokens(text), from_text)
+        )
+
+    return bind(tag_runs(tags), spell)
+
+
 def tagged_mentions(text: Column, tags: Column) -> Column:
     """The mentions of a text, given one tag for each of its :func:`~text.tokens`."""
 

@@ -23,6 +23,11 @@ def holds(label: str) -> Column:
     return F.coalesce(F.array_contains("result", label), F.lit(False))
 
 
+def label_flags() -> list[Column]:
+    """What one row adds to ``n_positive``, ``n_neutral`` and ``n_negative``."""
+    return [holds(label).cast("int").alias(f"n_{label}") for label in LABELS]
+
+
 def label_counts() -> list[Column]:
     """The aggregates ``n_positive``, ``n_neutral`` and ``n_negative`` over the ``result`` column."""
     return [F.count_if(holds(label)).alias(f"n_{label}") for label in LABELS]

@@ -15,7 +15,7 @@ from talkgauge.operators.chunking import chunk_rows
 from talkgauge.operators.dictionary import TermDictionary
 from talkgauge.operators.frames import PER_VIDEO
 from talkgauge.sources.result_store import Results, ResultStore
-from talkgauge.sources.stores import MergeTable
+from talkgauge.sources.stores import AppendTable
 
 PREDICTIONS = "doc_id BIGINT, chunk_no INT, label STRING, confidence DOUBLE, error_text STRING"
 
@@ -76,12 +76,12 @@ def analyze_texts(
         annotated = annotator.transform(annotated)
 
     # A chunk becomes one row per mention, or one without; its label counts on the first of them.
-    mentions = F.posexplode_outer(F.col("mentions")["text"]).alias("mention_no", "mention")
+    mentions = F.posexplode_outer("spellings").alias("mention_no", "mention")
     label = F.when(F.col("text").isNotNull(), F.col("sentiment.label")).alias("label")
     is_first = F.coalesce("mention_no", F.lit(0)) == 0
     best = F.min(F.when(F.col("tag").isNotNull(), F.struct((-F.col("n_mentions")).alias("minus_n"), "tag")))
     return (
-        annotated.select(id_column, label, "mentions")
+        annotated.select(id_column, label, enrichment.spellings())
         .select(id_column, "label", mentions)
         .groupBy(id_column, R.keyword(F.col("mention"), R.TAG_CAP).alias("tag"))
         .agg(
@@ -97,14 +97,19 @@ def analyze_texts(
 
 
 def label_chunks(
-    transcripts: DataFrame, model: Callable[[Column], Column], output_folder: str
+    transcripts: DataFrame, model: Callable[[Column], Column] | Transformer, output_folder: str
 ) -> DataFrame:
     """Run a caller's model over all chunks, store its predictions and return the stored rows.
 
     ``model`` is a :class:`~talkgauge.models.hooks.ModelHook` on the text with the outputs ``label``
-    and ``confidence``. Storing them means that later reports never repeat the inference.
+    and ``confidence``, or a transformer that adds such a struct as ``prediction``. Storing them
+    means that later reports never repeat the inference.
     """
-    predicted = chunk_rows(transcripts.select("doc_id", "text")).withColumn("out", model(F.col("text")))
-    table = MergeTable(transcripts.sparkSession, output_folder, PREDICTIONS)
-    table.replace(predicted.select("doc_id", "chunk_no", "out.*"))
+    rows = chunk_rows(transcripts.select("doc_id", "text"))
+    if isinstance(model, Transformer):
+        predicted = model.transform(rows)
+    else:
+        predicted = rows.withColumn("prediction", model(F.col("text")))
+    table = AppendTable(transcripts.sparkSession, output_folder, PREDICTIONS)
+    table.replace(predicted.select("doc_id", "chunk_no", "prediction.*"))
     return table.read()

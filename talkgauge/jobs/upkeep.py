@@ -1,6 +1,8 @@
 """Upkeep of stored results: merging re-analyses, purging old videos, exports and audits."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +13,25 @@ from talkgauge.operators.events import DROPPED_OUTCOMES, intake_outcomes
 from talkgauge.operators.frames import CHUNK, placed, stacked
 from talkgauge.operators.groups import greatest_row, lookup
 from talkgauge.sources.result_store import INDEX_TABLES, Results, ResultStore
-from talkgauge.sources.stores import AppendTable, MergeTable, id_range
+from talkgauge.sources.stores import AppendTable, MergeTable
 from talkgauge.sources.workspace import checkpoint
 
 QUARANTINE = "event_id BIGINT, doc_id BIGINT, received_at TIMESTAMP, body STRING, reason STRING"
 
 
-def _chunk_table(spark: SparkSession, folder: str, values: str) -> MergeTable:
-    """Buckets follow videos and positions, so a load rewrites only the tail of a broadcast."""
-    schema = f"doc_id BIGINT, chunk_no INT, ts TIMESTAMP, {values}"
-    return MergeTable(spark, folder, schema, (id_range("doc_id"), id_range("chunk_no")))
+def _chunk_table(spark: SparkSession, folder: str, values: str, reduce: Callable) -> MergeTable:
+    return MergeTable(spark, folder, f"doc_id BIGINT, chunk_no INT, ts TIMESTAMP, {values}", reduce)
 
 
 def merge_sentiment(sentiment: DataFrame, folder: str, load_id: str) -> DataFrame:
     """Merge a load into the table of one current row per chunk, and return that table.
 
     The row with the latest ``ts`` wins, then the greatest ``label`` and ``text``, so the order of
-    the loads does not matter.
+    the loads and any repeats do not matter.
     """
-    table = _chunk_table(sentiment.sparkSession, folder, "text STRING, label STRING")
-    load = placed(sentiment).withColumn("label", F.get("result", 0)).select(table.columns)
-    table.fold(load, lambda rows: greatest_row(rows, CHUNK, ["ts", "label", "text"]), load_id)
+    current = partial(greatest_row, keys=CHUNK, order=["ts", "label", "text"])
+    table = _chunk_table(sentiment.sparkSession, folder, "text STRING, label STRING", current)
+    table.add(placed(sentiment).withColumn("label", F.get("result", 0)), load_id)
     return table.read()
 
 
@@ -39,25 +39,29 @@ def merge_mentions(mentions: DataFrame, folder: str, load_id: str) -> DataFrame:
     """Merge a load into the table of each chunk's latest mentions, and return that table.
 
     All rows of a chunk's latest analysis stay, because equal rows may be true repeats of a name.
+    They are stored as a count per load, so that a repeated load adds nothing.
     """
 
     def latest_analysis(rows: DataFrame) -> DataFrame:
-        return lookup(rows, rows.groupBy(*CHUNK).agg(F.max("ts").alias("ts")), [*CHUNK, "ts"])
+        latest = rows.groupBy(*CHUNK).agg(F.max("ts").alias("ts"))
+        return lookup(rows, latest, [*CHUNK, "ts"]).distinct()
 
-    table = _chunk_table(mentions.sparkSession, folder, "entities STRING")
-    table.fold(placed(mentions).select(table.columns), latest_analysis, load_id)
-    return table.read()
+    table = _chunk_table(
+        mentions.sparkSession, folder, "entities STRING, count INT, load STRING", latest_analysis
+    )
+    counted = placed(mentions).groupBy(*CHUNK, "ts", "entities").count()
+    table.add(counted.withColumn("load", F.lit(load_id)), load_id)
+    return table.read().select(*CHUNK, "ts", F.explode(F.array_repeat("entities", "count")).alias("entities"))
 
 
 def purge_videos(
-    results: Results, requests: DataFrame, requested_before: datetime, output_folder: str
+    results: Results, requests: DataFrame, requested_before: datetime, store: ResultStore
 ) -> DataFrame:
-    """Store the results without the videos requested before a cut-off, and count what went.
+    """Fill a store with the results of all but the videos requested before a cut-off; count what went.
 
-    Rows of unknown videos stay. The input is not changed.
+    Rows of unknown videos stay. The results may be the store's own, and no file of theirs is changed.
     """
     expired = requests.where(F.col("requested_at") < requested_before).select("doc_id")
-    store = ResultStore(requests.sparkSession, output_folder)
     store.replace(Results(*(rows.join(expired, "doc_id", "left_anti") for rows in results)))
 
     def tally(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def audit_intake(calls: DataFrame, quarantine_folder: str, load_id: str) -> Data
 
 def store_unique_counts(mentions: DataFrame, output_folder: str) -> DataFrame:
     """Store one sketch per day, and from these estimate the distinct counts per day and overall."""
-    table = MergeTable(mentions.sparkSession, output_folder, sketches.DAILY_SKETCHES)
+    table = AppendTable(mentions.sparkSession, output_folder, sketches.DAILY_SKETCHES)
     table.replace(sketches.daily_sketches(mentions))
     stored = table.read()
     return sketches.unique_counts_per_day(stored).union(sketches.unique_counts_between(stored))

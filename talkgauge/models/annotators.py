@@ -1,4 +1,4 @@
-"""Ready-made annotators: Spark ML models that apply to any table or stream with a ``text`` column.
+"""Ready-made annotators: Spark ML models that apply to any table with a ``text`` column.
 
 A sentiment annotator adds the struct ``sentiment`` with a ``label``. An entity annotator adds the
 arrays ``tokens``, ``tags`` and ``mentions``. The jobs accept any model that does the same.
@@ -33,11 +33,17 @@ def sentiment_annotator(lexicon: Terms) -> PipelineModel:
     return PipelineModel(sentiment_stages(lexicon).getStages())
 
 
-def entity_annotator(gazetteer: Terms | None, rules: TagRules = S.NUMBER_RULES) -> PipelineModel:
-    """Finds mentions with a gazetteer of ``term`` and ``entity_type``, and with pattern rules."""
+def entity_annotator(
+    gazetteer: Terms | None, rules: TagRules = S.NUMBER_RULES, sentence_stage: S.TextStage | None = None
+) -> PipelineModel:
+    """Finds mentions with a gazetteer of ``term`` and ``entity_type``, and with pattern rules.
+
+    With a ``sentence_stage``, ruled or trained, it also adds ``sentences``. The mentions stay the same.
+    """
     tags = None if gazetteer is None else _dictionary(gazetteer).map_values(inside_tag, "tag")
     tagger = S.GazetteerTagger(tags, rules=rules)
-    return PipelineModel([S.DocumentStage(), S.TokenStage(), tagger, S.MentionStage()])
+    sentences = [sentence_stage] if sentence_stage else []
+    return PipelineModel([S.DocumentStage(), *sentences, S.TokenStage(), tagger, S.MentionStage()])
 
 
 def saved_annotator(
@@ -47,9 +53,3 @@ def saved_annotator(
     if build:
         files.publish(spark, folder, lambda staging: build().write().session(spark).save(staging))
     return PipelineModel.read().session(spark).load(folder)
-
-
-def is_row_wise(annotator: PipelineModel) -> bool:
-    """Whether the annotator needs no join, and so can run inside a streaming query."""
-    dictionaries = (getattr(stage, "dictionary", None) for stage in annotator.stages)
-    return all(dictionary.is_inline for dictionary in dictionaries if dictionary)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions import chat
 from talkgauge.models.hooks import ModelHook, error_text
+from talkgauge.operators.frames import with_fence
 from talkgauge.operators.groups import lookup
 from talkgauge.workers import send_with_tasks
 
@@ -29,8 +30,6 @@ Reply = tuple[int | None, str | None]
 class ChatService(Protocol):
     """Answers requests. A row-wise service can run inside a streaming query."""
 
-    is_row_wise: bool
-
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add ``http_status`` and ``body``: the reply to ``request_json``, if that is not null."""
 
@@ -107,7 +106,6 @@ class LiveService:
 
     connect: Callable[[], Callable[[str], Reply]]
     calls_per_task: int = 8
-    is_row_wise = True
 
     def answer(self, requests: DataFrame) -> DataFrame:
         send_with_tasks(__name__)
@@ -124,13 +122,15 @@ class RecordedService:
     """Answers a video's requests with its earliest usable logged reply, so a rerun costs no calls."""
 
     replies: DataFrame
-    is_row_wise = False
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        """Only the replies for the requested videos are parsed."""
+        succeeded = self.replies.where(chat.call_succeeded(F.col("http_status")))
+        asked = succeeded.join(requests.select("doc_id").distinct(), "doc_id", "left_semi")
         has_content = chat.reply_content(chat.parsed_reply(F.col("body"))).isNotNull()
-        usable = self.replies.where(chat.call_succeeded(F.col("http_status")) & has_content)
+        usable = with_fence(asked, "has_content", has_content).where("has_content")
         earliest = F.min(F.struct("received_at", "reply_id", "http_status", "body")).alias("earliest")
-        recorded = usable.dropna(subset="doc_id").groupBy(F.col("doc_id").alias("sent_for")).agg(earliest)
+        recorded = usable.groupBy(F.col("doc_id").alias("sent_for")).agg(earliest)
         sent = requests.withColumn("sent_for", F.when(F.col("request_json").isNotNull(), F.col("doc_id")))
         answered = lookup(sent, recorded, ["sent_for"], "left")
         return answered.select(*requests.columns, "earliest.http_status", "earliest.body")

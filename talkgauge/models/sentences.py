@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions import text as T
-from talkgauge.functions.arrays import bind, indices_where
+from talkgauge.functions.arrays import bind, indices, indices_where
 from talkgauge.models import backoff
 from talkgauge.models.stages import TextStage
 
 MARKS = (".", "!", "?")
 
+_POSSIBLE_BREAK = "(?<=[.!?])(?= )"
 _LONGEST_ABBREVIATION = 12
 _CHARACTER_KINDS = {r"\p{Lu}": "A", r"\p{Ll}": "a", r"\p{N}": "0"}
 
@@ -29,7 +30,7 @@ def mark_features(text: Column, at: Column) -> Column:
 
 
 class LearnedSentenceStage(TextStage):
-    """Splits a single-spaced document into sentence spans. An unfamiliar mark ends a sentence."""
+    """Splits a single-spaced document after words that end in a mark. An unfamiliar one ends a sentence."""
 
     INPUTS, OUTPUT = ["document"], "sentences"
 
@@ -41,7 +42,8 @@ class LearnedSentenceStage(TextStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text, output = self._inputs()[0]["text"], self.getOutputCol()
-        marks = F.filter(T.token_spans(text), lambda token: token["text"].isin(*MARKS))["end_at"]
+        pieces = F.split(text, _POSSIBLE_BREAK)
+        marks = bind(pieces, lambda own: T.end_offsets(own, F.slice(indices(own), 1, F.array_size(own) - 1)))
         judged = self.judge(dataset.withColumn("_marks", marks), text, F.col("_marks"), output)
         inner = bind(F.col(output), lambda ends: F.filter("_marks", lambda _, no: ends[no]))
         last = F.array_compact(F.array(F.when(text != "", F.length(text) - 1)))

@@ -13,9 +13,7 @@ from talkgauge.operators.summaries import parse_replies
 
 
 class Summarizer(Protocol):
-    """What the summary jobs need. A row-wise summarizer can run inside a streaming query."""
-
-    is_row_wise: bool
+    """What the summary jobs need."""
 
     def summarize(self, transcripts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``summary``, which is null where there is none. No row is lost."""
@@ -26,7 +24,6 @@ class ExtractiveSummarizer:
     """Picks the transcript's own best sentences. It needs no model and no network."""
 
     max_chars: int = MAX_SUMMARY_CHARS
-    is_row_wise = True
 
     def summarize(self, transcripts: DataFrame) -> DataFrame:
         summary = extractive_summary(F.col("text"), self.max_chars)
@@ -43,10 +40,6 @@ class HostedSummarizer:
     service: ChatService
     instruction: str = SUMMARY_INSTRUCTION
 
-    @property
-    def is_row_wise(self) -> bool:
-        return self.service.is_row_wise
-
     def summarize(self, transcripts: DataFrame) -> DataFrame:
         text, has_text = F.col("text"), F.col("has_text")
         requests = transcripts.withColumn("has_text", text != "").withColumn(

@@ -9,6 +9,7 @@ from talkgauge.functions.text import chunk_count
 from talkgauge.functions.times import iso_timestamp, utc_day
 from talkgauge.operators.chunking import chunk_rows
 from talkgauge.operators.events import CHUNK_TOPICS, SUMMARY_TOPIC, with_payload
+from talkgauge.operators.frames import stacked
 from talkgauge.operators.groups import BLOCK_SIZE, lookup
 
 SLOW_DELIVERY_MS = 30_000
@@ -151,6 +152,25 @@ def unite_marks(marks: DataFrame) -> DataFrame:
     )
 
 
+def expected_words(marks: DataFrame) -> DataFrame:
+    """Per video whose united marks hold an announcement, each ``word_no`` that its chunks fall into."""
+    words = F.sequence(F.lit(0), floor_div(F.col("announced.n_expected"), _BITS))
+    return marks.select("doc_id", F.explode(words).alias("word_no"))
+
+
+def running_status(status: DataFrame, earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``status`` of unannounced videos, after some marks went from ``earlier`` to ``current``."""
+
+    def arrived(marks: DataFrame, sign: int) -> DataFrame:
+        return marks.select(
+            "doc_id", *((sign * F.bit_count(name)).alias(f"n_{name}") for name in CHUNK_TOPICS)
+        )
+
+    totals = (F.sum(f"n_{name}").alias(f"n_{name}") for name in CHUNK_TOPICS)
+    changes = stacked(status, arrived(earlier, -1), arrived(current, 1))
+    return changes.groupBy("doc_id").agg(*totals, F.lit("unknown").alias("status"))
+
+
 def completion_status(marks: DataFrame) -> DataFrame:
     """Per video, from its united marks: the chunks expected, those that arrived, and a status."""
     announcements = (

@@ -34,8 +34,8 @@ class TermDictionary:
     """A table of two columns: a unique ``term`` and its value.
 
     Up to ``max_inline_terms`` entries travel with the query plan as a constant, so that a lookup
-    stays inside the row: the texts are never shuffled, and a stream needs no state. A larger
-    table is joined instead, which gives the same result but works on batches only.
+    stays inside the row: the texts are never shuffled. A larger table is joined instead, which
+    gives the same result.
     """
 
     def __init__(self, entries: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions import text as T
 from talkgauge.functions.arrays import bind
-from talkgauge.functions.mentions import full_tags, run_text, tag_runs
+from talkgauge.functions.mentions import full_tags, mention_spellings, run_text, tag_runs
 from talkgauge.operators.frames import unnest
 
 
@@ -33,10 +33,30 @@ def typed_mentions(texts: DataFrame, annotator: Transformer) -> DataFrame:
     )
 
 
+def spellings() -> Column:
+    """An annotated row's mentions as the array ``spellings``, which is cheaper than placing them."""
+    return mention_spellings(F.col("text"), F.col("tokens"), F.col("tags")).alias("spellings")
+
+
 def entity_rows(texts: DataFrame, annotator: Transformer) -> DataFrame:
     """One row of the entity table per mention: ``mention_no`` and its spelling ``entities``."""
-    mentions = typed_mentions(texts, annotator)
-    return mentions.select(*texts.columns, "mention_no", F.col("tag").alias("entities"))
+    spelled = annotator.transform(texts).select(*texts.columns, spellings())
+    return unnest(spelled, "spellings", "mention_no", "entities").drop("spellings")
+
+
+def sentences_and_mentions(texts: DataFrame, annotator: Transformer) -> DataFrame:
+    """Replace ``text`` by its ``sentences``, its ``tags``, and the sentence that each tag stands in."""
+
+    def sentence_no(mention: Column) -> Column:
+        return F.array_size(F.filter("sentences", lambda sentence: sentence["end_at"] < mention["begin_at"]))
+
+    placed = annotator.transform(texts).withColumn("tag_sentence_nos", F.transform("mentions", sentence_no))
+    return placed.select(
+        *texts.drop("text").columns,
+        F.col("sentences.text").alias("sentences"),
+        F.col("mentions.text").alias("tags"),
+        "tag_sentence_nos",
+    )
 
 
 def tagged_tokens(texts: DataFrame, annotator: Transformer) -> DataFrame:

@@ -1,23 +1,26 @@
 """PageRank and connected components over undirected graphs, given as links between ``a`` and ``b``.
 
 Both iterate with joins and aggregations, and cut their lineage in the shared folder. Every
-aggregation combines before its shuffle and every join can be split by adaptive execution, so a
-node that is linked to most others slows no single task.
+aggregation combines before its shuffle and every join is sliced or can be split by adaptive
+execution, so a node that is linked to most others slows no single task.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.operators.frames import stacked
-from talkgauge.operators.groups import broadcast_if_few, lookup
+from talkgauge.operators.groups import lookup
 from talkgauge.sources.workspace import checkpoint, written
 from talkgauge.workers import send_with_tasks
 
+ARCS_PER_SLICE = 2**16
+
 _STEPS_PER_CHECKPOINT = 4
+_SLICE = ["neighbour", "slice"]
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -35,6 +38,35 @@ def _chebyshev_gains(damping: float) -> Iterator[float]:
         yield gain
 
 
+def _n_slices() -> Column:
+    return F.ceil(F.col("n_links") / ARCS_PER_SLICE)
+
+
+def placed_graph(links: DataFrame) -> DataFrame:
+    """The arcs of weighted links, and per node a loop with its totals, cached by the node they read.
+
+    The arcs that read a hub are dealt over several slices. A lost partition is rebuilt from a checkpoint.
+    """
+    arcs = both_ways(checkpoint(links.select("a", "b", F.col("weight").cast("double"))))
+    nodes = arcs.groupBy("neighbour").agg(F.sum("weight").alias("strength"), F.count("*").alias("n_links"))
+    hubs = nodes.where(_n_slices() > 1).select("neighbour", _n_slices().alias("n_slices"))
+    sliced = lookup(arcs, hubs, ["neighbour"], "left").withColumn(
+        "slice", F.pmod(F.xxhash64("node"), "n_slices")
+    )
+    # A node reads its own state through its loop, so that a step uses the previous state only once.
+    loops = nodes.withColumn("node", F.col("neighbour"))
+    graph = stacked(sliced.drop("n_slices"), loops).fillna({"slice": 0})
+    n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint(graph).repartition(n_partitions, *_SLICE).persist()
+
+
+def with_flows(graph: DataFrame, state: DataFrame) -> DataFrame:
+    """Add each arc's neighbour's ``flow`` and ``previous`` flow. Only the state moves, never the graph."""
+    slices = F.explode(F.sequence(F.lit(0), _n_slices() - 1)).alias("slice")
+    flows = state.select(F.col("node").alias("neighbour"), slices, "flow", "previous")
+    return graph.join(flows.hint("shuffle_hash"), _SLICE)
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Per ``node`` of links with a ``weight``: its ``n_links`` and its ``rank``. Ranks add up to 1.
 
@@ -44,13 +76,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     rank is proven to be within the relative ``tolerance``. Undirected links also allow Chebyshev
     acceleration, which needs about a third of the steps.
     """
-    arcs = both_ways(links.select("a", "b", F.col("weight").cast("double")))
-    totals = F.sum("weight").alias("strength"), F.count("*").alias("n_links")
-    nodes = arcs.groupBy("node").agg(*totals)
-    # A node reads its own state through a loop, so that a step uses the previous state only once.
-    loops = nodes.withColumn("neighbour", F.col("node"))
-    is_loop, strength = F.col("weight").isNull(), F.col("strength")
-    graph = checkpoint(stacked(arcs, loops))
+    graph, is_loop, strength = placed_graph(links), F.col("weight").isNull(), F.col("strength")
     n_nodes, mean_strength = graph.agg(F.count(strength), F.coalesce(F.avg(strength), F.lit(1.0))).first()
     gathered = [
         F.sum(F.col("weight") * F.col("flow")).alias("inflow"),
@@ -68,12 +94,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     gains, converged = _chebyshev_gains(damping), False
     while not converged:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            flows = state.select(F.col("node").alias("neighbour"), "flow", "previous")
-            received = lookup(graph, broadcast_if_few(flows, n_nodes), ["neighbour"])
             accelerated = F.col("earlier") + next(gains) * (plain - F.col("earlier"))
-            state = received.groupBy("node").agg(*gathered).withColumn("flow", accelerated)
+            state = with_flows(graph, state).groupBy("node").agg(*gathered).withColumn("flow", accelerated)
         state = checkpoint(state)
         (converged,) = state.agg(F.coalesce(is_close, F.lit(True))).first()
+    graph.unpersist()
     return state.select("node", "n_links", (plain * strength / n_nodes).alias("rank"))
 
 

@@ -14,12 +14,6 @@ from talkgauge.functions.numbers import floor_div
 
 # With 32-bit positions, neither level ever has more than 2**16 positions or blocks per group.
 BLOCK_SIZE = 2**16
-MAX_BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark narrow rows for a broadcast if their known ``count`` is small; else leave it to Spark."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,17 +75,24 @@ def block_offsets(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFram
 
 
 def position_statistics(
-    rows: DataFrame, keys: Sequence[str], position: str, block_size: int = BLOCK_SIZE
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    block_size: int = BLOCK_SIZE,
+    count: str | None = None,
 ) -> DataFrame:
     """Per group of non-null keys: its rows ``n``, and its ``first`` and exact ``median`` position.
 
-    Null positions count in ``n`` only. An even count takes the mean of the middle two.
+    Null positions count in ``n`` only. An even count takes the mean of the middle two. A row stands
+    for as many rows as its ``count`` column says, if one is named.
     """
     place, weight = F.col(position), F.col("weight")
     block = F.coalesce(floor_div(place, block_size), F.lit(0)).alias("block")
-    weighted = rows.select(*keys, place, block, place.isNotNull().cast("int").alias("weight"))
+    n = F.col(count) if count else F.lit(1)
+    placed = F.when(place.isNotNull(), n).otherwise(0)
+    weighted = rows.select(*keys, place, block, n.alias("n"), placed.alias("weight"))
     histogram = weighted.groupBy(*keys, "block", place).agg(
-        F.count("*").alias("n"), F.sum(weight).alias("weight")
+        F.sum("n").alias("n"), F.sum(weight).alias("weight")
     )
     in_block = Window.partitionBy(*keys, "block").orderBy(position)
     up_to = F.sum(weight).over(in_block.rowsBetween(Window.unboundedPreceding, 0))

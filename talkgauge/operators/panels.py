@@ -6,6 +6,7 @@ alone. Rows with a null in ``by`` are left out. A count of 0 is shown as null, l
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from talkgauge.functions import results as R
 from talkgauge.functions.numbers import floor_to, null_if_zero, percent
 from talkgauge.operators.frames import stacked, tagged, without_nulls
 from talkgauge.operators.groups import lookup, position_statistics, top_k
+from talkgauge.sources.workspace import checkpoint
+from talkgauge.workers import concurrently
 
 # The dashboard's settings: the start of its time range, its list lengths and its timeline's bars.
 DASHBOARD_START = datetime(2024, 6, 15, 13, 25, 43, 231000, tzinfo=UTC)
@@ -36,6 +39,11 @@ def with_label(sentiment: DataFrame, label: str) -> DataFrame:
     return sentiment.where(F.array_contains("result", label))
 
 
+def summed(rows: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Per group, the sum of each of the ``amounts`` columns; 0 if it has no value."""
+    return rows.groupBy(*by).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts))
+
+
 def _label_count(label: str) -> Column:
     return null_if_zero(F.col(f"n_{label}"))
 
@@ -50,29 +58,23 @@ def sentiment_distribution(sentiment: DataFrame, by: Sequence[str] = ()) -> Data
     return counts.select(*by, R.per_label(n=_label_count, pct=_label_share))
 
 
-def _fitting_width(span: Column) -> Column:
+def fitting_width(span: Column) -> Column:
+    """The smallest of 1, 2, 5, 10, 20, ... of which :data:`MAX_TIMELINE_WIDTHS` cover the span."""
     widths = F.lit(_BUCKET_WIDTHS).cast("array<bigint>")
     return F.array_min(F.filter(widths, lambda width: span <= width * MAX_TIMELINE_WIDTHS))
 
 
-def sentiment_timeline(
-    sentiment: DataFrame, by: Sequence[str] = (), bucket_width: int | None = None
-) -> DataFrame:
-    """Per label, its rows ``n`` in every bucket of chunk positions, empty buckets included.
+def _extents(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(F.min("chunk_no").alias("first"), F.max("chunk_no").alias("last"))
 
-    Unless it is given, ``bucket_width`` is the smallest of 1, 2, 5, 10, 20 and so on with which
-    the positions span at most :data:`MAX_TIMELINE_WIDTHS` widths.
-    """
+
+def timeline_of_counts(
+    rows: DataFrame, extents: DataFrame, by: Sequence[str], bucket_width: int | None = None
+) -> DataFrame:
+    """The timeline of label counts per ``chunk_no``, over each group's ``first`` to ``last`` position."""
     width, first, last = F.col("bucket_width"), F.col("first"), F.col("last")
-    rows = without_nulls(sentiment, *by, "chunk_no").select(
-        *by, "chunk_no", *(R.holds(label).cast("int").alias(f"n_{label}") for label in R.LABELS)
-    )
-    chosen = F.lit(bucket_width) if bucket_width else _fitting_width(last.cast("long") - first)
-    extents = (
-        rows.groupBy(*by)
-        .agg(F.min("chunk_no").alias("first"), F.max("chunk_no").alias("last"))
-        .withColumn("bucket_width", chosen.cast("long"))
-    )
+    chosen = F.lit(bucket_width) if bucket_width else fitting_width(last.cast("long") - first)
+    extents = extents.withColumn("bucket_width", chosen.cast("long"))
     starts = F.sequence(floor_to(first, width), floor_to(last, width), width)
     empty = extents.select(*by, width, F.explode(starts).alias("bucket_start"))
     # Nearly all videos have width 1, so only the widths of the few long ones are looked up.
@@ -91,14 +93,26 @@ def sentiment_timeline(
     )
 
 
-def _most_frequent(counted: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+def sentiment_timeline(
+    sentiment: DataFrame, by: Sequence[str] = (), bucket_width: int | None = None
+) -> DataFrame:
+    """Per label, its rows ``n`` in every bucket of chunk positions, empty buckets included.
+
+    Unless it is given, ``bucket_width`` is the :func:`fitting_width` for the positions.
+    """
+    rows = without_nulls(sentiment, *by, "chunk_no").select(*by, "chunk_no", *R.label_flags())
+    return timeline_of_counts(rows, _extents(rows, by), by, bucket_width)
+
+
+def most_frequent(counted: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Per group, the ``k`` rows with the highest ``n``, with ``tag_rank``. Ties go by ``tag``."""
     return top_k(counted, by, [-F.col("n"), F.col("tag")], k, "tag_rank")
 
 
 def top_tags(mentions: DataFrame, by: Sequence[str] = (), k: int = TOP_TAGS) -> DataFrame:
     """The ``k`` tags with most rows ``n``, with ``tag_rank``. Ties go in code point order."""
     counted = tagged(mentions, *by).groupBy(*by, "tag").agg(F.count("*").alias("n"))
-    return _most_frequent(counted, by, k)
+    return most_frequent(counted, by, k)
 
 
 def tag_first_positions(
@@ -106,19 +120,21 @@ def tag_first_positions(
 ) -> DataFrame:
     """The top tags with ``first_chunk``, where each is introduced."""
     measures = F.count("*").alias("n"), F.min("chunk_no").alias("first_chunk")
-    return _most_frequent(tagged(mentions, *by).groupBy(*by, "tag").agg(*measures), by, k)
+    return most_frequent(tagged(mentions, *by).groupBy(*by, "tag").agg(*measures), by, k)
+
+
+def _ranking(rows: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """From rows of ``tag``, ``chunk_no`` and a ``count``. Tags are ranked first, so few need a median."""
+    keys = [*by, "tag"]
+    leading = most_frequent(rows.groupBy(*keys).agg(F.sum("count").alias("n")), by, k).drop("n")
+    chosen = lookup(rows, leading, keys) if by else rows.join(F.broadcast(leading), keys)
+    statistics = position_statistics(chosen, [*keys, "tag_rank"], "chunk_no", count="count")
+    return statistics.withColumnsRenamed({"first": "first_chunk", "median": "median_chunk"})
 
 
 def tag_positions(mentions: DataFrame, by: Sequence[str] = (), k: int = POSITION_TAGS) -> DataFrame:
     """The top tags with ``first_chunk`` and the exact ``median_chunk`` of their mentions."""
-    rows = tagged(mentions, *by)
-    if not by:
-        # Only k tags can be shown, so the mentions of all others need not be sorted.
-        rows = rows.join(F.broadcast(top_tags(mentions, by, k)), "tag", "left_semi")
-    statistics = position_statistics(rows, [*by, "tag"], "chunk_no")
-    named = statistics.withColumnsRenamed({"first": "first_chunk", "median": "median_chunk"})
-    ranked = _most_frequent(named, by, k)
-    return ranked.select(*by, "tag", "tag_rank", "n", "first_chunk", "median_chunk")
+    return _ranking(tagged(mentions, *by).select(*by, "tag", "chunk_no", F.lit(1).alias("count")), by, k)
 
 
 def mention_counters() -> list[Column]:
@@ -153,14 +169,17 @@ def leading_summary(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def top_summary(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The most frequent summary, and one row with ``is_other`` for all the others, if any."""
-
+def _with_other_row(leading: DataFrame, by: Sequence[str]) -> DataFrame:
     def row(is_other: bool, summary: Column, n: str) -> Column:
         return F.struct(F.lit(is_other).alias("is_other"), summary.alias("summary"), F.col(n).alias("n"))
 
     both = F.array(row(False, F.col("summary"), "n"), row(True, F.lit(None), "n_other"))
-    return leading_summary(summaries, by).select(*by, F.inline(both)).where(F.col("n") > 0)
+    return leading.select(*by, F.inline(both)).where(F.col("n") > 0)
+
+
+def top_summary(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The most frequent summary, and one row with ``is_other`` for all the others, if any."""
+    return _with_other_row(leading_summary(summaries, by), by)
 
 
 def _panel_row(
@@ -179,12 +198,8 @@ def _panel_row(
     )
 
 
-def _counter_panels(
-    sentiment: DataFrame, mentions: DataFrame, summaries: DataFrame, by: Sequence[str]
-) -> DataFrame:
-    """The pie and the two counters, which every video has even if it appears in one table only."""
-    rows = stacked(sentiment.select(*by, "result"), mentions.select(*by, "chunk_no"), summaries.select(*by))
-    counts = without_nulls(rows, *by).groupBy(*by).agg(*R.label_counts(), *mention_counters())
+def _counter_panels(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The pie and the two counters."""
     pie = [
         _panel_row("sentiment_distribution", F.lit(label), _label_count(label), _label_share(label))
         for label in R.LABELS
@@ -196,7 +211,7 @@ def _counter_panels(
     return counts.select(*by, F.explode(F.array(*pie, *counters)).alias("row"))
 
 
-def _tag_panels(mentions: DataFrame, by: Sequence[str]) -> DataFrame:
+def _tag_panels(ranking: DataFrame, by: Sequence[str]) -> DataFrame:
     """The three tag lists, from one ranking."""
 
     def listed(panel: str, measure: str, k: int) -> Column:
@@ -208,10 +223,33 @@ def _tag_panels(mentions: DataFrame, by: Sequence[str]) -> DataFrame:
         listed("tag_first_position", "first_chunk", POSITION_TAGS),
         listed("tag_median_position", "median_chunk", POSITION_TAGS),
     )
-    ranking = tag_positions(mentions, by, max(TOP_TAGS, POSITION_TAGS))
     return ranking.select(*by, F.explode(F.array_compact(rows)).alias("row"))
 
 
+def panel_rows(
+    counts: DataFrame, timeline: DataFrame, ranking: DataFrame, extract: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """All panels in one table, from the label and tag counts, timeline, top tags and leading summary."""
+    bar = _panel_row("sentiment_timeline", F.col("label"), F.col("n"), bucket_start=F.col("bucket_start"))
+    summary = _panel_row("top_summary", F.col("summary"), F.col("n"))
+    return stacked(
+        _counter_panels(counts, by),
+        timeline.select(*by, bar.alias("row")),
+        _tag_panels(ranking, by),
+        _with_other_row(extract, by).select(*by, summary.alias("row")),
+    ).select(*by, "row.*")
+
+
+def label_histogram(sentiment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The label counts per position, which is all that the panels need of the sentiment table."""
+    return without_nulls(sentiment, *by).groupBy(*by, "chunk_no").agg(*R.label_counts())
+
+
+def tag_histogram(mentions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` per tag and position, which is all that the panels need of the entity table."""
+    return without_nulls(mentions, *by).groupBy(*by, R.tag(), "chunk_no").count()
+
+
 def dashboard(
     sentiment: DataFrame,
     mentions: DataFrame,
@@ -222,16 +260,21 @@ def dashboard(
 ) -> DataFrame:
     """All panels in one table: ``panel``, ``item``, ``bucket_start``, ``n`` and ``measure``.
 
-    The time range applies to sentiment and entity rows. Summaries always count.
+    The time range applies to sentiment and entity rows, and summaries always count. The two large
+    tables are read once, into histograms. A video has its pie and counters if it is in any table.
     """
-    sentiment, mentions = in_time_range(sentiment, start, end), in_time_range(mentions, start, end)
-    n = F.col("n")
-    bar = _panel_row("sentiment_timeline", F.col("label"), n, bucket_start=F.col("bucket_start"))
-    extract = _panel_row("top_summary", F.col("summary"), n)
-    panels = [
-        _counter_panels(sentiment, mentions, summaries, by),
-        sentiment_timeline(sentiment, by).select(*by, bar.alias("row")),
-        _tag_panels(mentions, by),
-        top_summary(summaries, by).select(*by, extract.alias("row")),
-    ]
-    return stacked(*panels).select(*by, "row.*")
+    labels, tags = concurrently(
+        sentiment.sparkSession,
+        partial(checkpoint, label_histogram(in_time_range(sentiment, start, end), by)),
+        partial(checkpoint, tag_histogram(in_time_range(mentions, start, end), by)),
+    )
+    positions = without_nulls(tags, "chunk_no").groupBy(*by, "chunk_no").agg(
+        F.sum("count").alias("n_mentions")
+    )
+    videos = without_nulls(summaries, *by).select(*by)
+    parts = stacked(labels, positions.withColumn("n_positions", F.lit(1)), videos if by else videos.limit(0))
+    counts = summed(parts, by, [*R.LABEL_COUNTS, "n_mentions", "n_positions"])
+    placed = without_nulls(labels, "chunk_no")
+    timeline = timeline_of_counts(placed, _extents(placed, by), by)
+    ranking = _ranking(without_nulls(tags, "tag"), by, max(TOP_TAGS, POSITION_TAGS))
+    return panel_rows(counts, timeline, ranking, leading_summary(summaries, by), by)

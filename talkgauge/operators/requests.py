@@ -1,15 +1,24 @@
 """Requests for videos: which are valid, which repeat an earlier one, and what became of them."""
 
-from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.functions.media import is_model_size, video_key
 from talkgauge.functions.times import utc_day
-from talkgauge.operators.frames import CHUNK, stacked, with_fence, without_nulls
+from talkgauge.operators.frames import CHUNK, with_fence, without_nulls
 from talkgauge.operators.groups import lookup
 
+# The stages of a request in order, each with the services that must have succeeded.
+STAGE_SERVICES = {
+    "downloaded": ("download",),
+    "transcribed": ("transcribe",),
+    "ingested": ("intake",),
+    "published": ("publish",),
+    "analysed": ("sentiment", "entities", "summary"),
+}
+
 
 def _with_video_key(requests: DataFrame) -> DataFrame:
     return with_fence(requests, "video_key", video_key(F.col("user_input")))
@@ -57,33 +66,52 @@ def history(requests: DataFrame, sentiment: DataFrame) -> DataFrame:
     )
 
 
-def funnel(requests: DataFrame, stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Per request day, how many requests got no further than each ``stage``.
+def funnel(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Per request day, how many requests got no further than each ``stage``, by the services' log.
 
-    ``stages`` are tables with a ``doc_id``, by name and in order. A request in none is 'requested'.
+    A request has reached the last stage all of whose services logged a success for it, in any
+    letter case; a lost earlier line does not hold it back. ``n_failing`` counts the requests for
+    which a service of a later stage has logged only failures.
     """
-    sightings = (rows.select("doc_id", F.lit(no).alias("no")) for no, rows in enumerate(stages.values()))
-    furthest = stacked(*sightings).groupBy("doc_id").agg(F.max("no").alias("no"))
-    stage = F.coalesce(F.get(F.lit(list(stages)), "no"), F.lit("requested"))
+    service, outcome = F.lower("service"), F.lower("outcome")
+    known = log.where(service.isin(*(name for names in STAGE_SERVICES.values() for name in names)))
+    attempts = known.groupBy("doc_id").agg(
+        F.collect_set(F.when(outcome == "ok", service)).alias("done"),
+        F.collect_set(F.when(outcome.isin("error", "timeout"), service)).alias("failed"),
+    )
+    stages = [F.lit(list(names)) for names in STAGE_SERVICES.values()]
+    given_up = F.array_except("failed", "done")
+    reached = F.greatest(
+        *(F.when(F.size(F.array_except(own, "done")) == 0, no) for no, own in enumerate(stages, 1))
+    )
+    stuck = F.greatest(*(F.when(F.arrays_overlap(own, given_up), no) for no, own in enumerate(stages, 1)))
+    stage = F.lit(["requested", *STAGE_SERVICES])[F.col("reached")]
     return (
-        requests.join(furthest, "doc_id", "left")
+        requests.join(attempts, "doc_id", "left")
+        .withColumn("reached", F.coalesce(reached, F.lit(0)))
         .groupBy(utc_day(F.col("requested_at")).alias("request_day"), stage.alias("stage"))
-        .agg(F.count("*").alias("n_requests"))
+        .agg(F.count("*").alias("n_requests"), F.count_if(stuck > F.col("reached")).alias("n_failing"))
     )
 
 
-def turnaround(requests: DataFrame, sentiment: DataFrame) -> DataFrame:
+def turnaround(requests: DataFrame, sentiment: DataFrame, now: datetime | None = None) -> DataFrame:
     """Per analysed request, the seconds until its first and its last chunk were taken in.
 
-    A chunk counts with its earliest time, so replays and later analyses do not lengthen the wait.
+    A chunk counts with its earliest possible time, so replays and later analyses do not lengthen the
+    wait. A time before the request or after ``now`` is impossible; ``n_mistimed`` chunks have no other.
     """
-
-    def seconds_to(name: str) -> Column:
-        return ((F.unix_micros(name) - F.unix_micros("requested_at")) / 1e6).alias(f"seconds_to_{name}")
-
-    arrivals = without_nulls(sentiment, *CHUNK, "ts").groupBy(*CHUNK).agg(F.min("ts").alias("ts"))
-    videos = arrivals.groupBy("doc_id").agg(
-        F.count("*").alias("n_chunks"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    possible = F.when(F.col("ts").between(F.col("requested_at"), now or F.current_timestamp()), F.col("ts"))
+    wait = (F.unix_micros(possible) - F.unix_micros("requested_at")) / 1e6
+    return (
+        without_nulls(sentiment, *CHUNK, "ts")
+        .join(requests.select("doc_id", "model_size", "requested_at"), "doc_id")
+        .groupBy(*CHUNK, "model_size")
+        .agg(F.min(wait).alias("wait"))
+        .groupBy("doc_id", "model_size")
+        .agg(
+            F.count("*").alias("n_chunks"),
+            F.count_if(F.col("wait").isNull()).alias("n_mistimed"),
+            F.min("wait").alias("seconds_to_first"),
+            F.max("wait").alias("seconds_to_last"),
+        )
     )
-    timed = requests.join(videos, "doc_id")
-    return timed.select("doc_id", "model_size", "n_chunks", seconds_to("first"), seconds_to("last"))

@@ -1,12 +1,19 @@
 """Stored summaries, and the requests and replies of the hosted service that writes them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkgauge.functions import chat
-from talkgauge.functions.extracts import MAX_SUMMARY_CHARS, MIN_SUMMARY_CHARS, summary_sentences
+from talkgauge.functions.arrays import bind, indices_where, map_groups
+from talkgauge.functions.extracts import (
+    MAX_SUMMARY_CHARS,
+    MIN_SUMMARY_CHARS,
+    extractive_summary,
+    summary_sentences,
+)
 from talkgauge.functions.numbers import percent
 from talkgauge.functions.results import SUMMARY_CAP
+from talkgauge.functions.text import has_words, terms
 from talkgauge.functions.times import utc_day
 from talkgauge.operators.events import SUMMARY_TOPIC, decode_topic
 from talkgauge.operators.frames import PER_VIDEO, with_fence
@@ -123,3 +130,55 @@ def tag_coverage(summaries: DataFrame, mentions: DataFrame) -> DataFrame:
         .select("doc_id", F.array_size("tags").alias("n_tags"), F.array_size(named).alias("n_named"))
         .withColumn("coverage", F.col("n_named") / F.col("n_tags"))
     )
+
+
+def _gram_overlap(extract: Column, hosted: Column, size: int) -> Column:
+    """How many runs of ``size`` terms two arrays of terms have, and how many of them they share."""
+
+    def grams(tokens: Column, side: int) -> Column:
+        def gram(first: Column) -> Column:
+            spelling = F.concat_ws(" ", *(tokens[first + shift] for shift in range(size)))
+            return F.struct(spelling.alias("spelling"), F.lit(side).alias("side"))
+
+        return F.transform(indices_where(tokens, lambda first: first + size <= F.array_size(tokens)), gram)
+
+    def lesser_count(equal: Column) -> Column:
+        return F.least(*(F.array_size(F.array_remove(equal["side"], side)) for side in (0, 1)))
+
+    shared = map_groups(
+        F.concat(grams(extract, 0), grams(hosted, 1)), lambda gram: gram["spelling"], lesser_count
+    )
+    counts = {
+        "n_extract": F.greatest(F.array_size(extract) - size + 1, F.lit(0)),
+        "n_hosted": F.greatest(F.array_size(hosted) - size + 1, F.lit(0)),
+        "n_shared": F.aggregate(shared, F.lit(0), lambda total, n: total + n),
+    }
+    return F.struct(
+        F.lit(size).alias("gram_size"), *(n.cast("long").alias(name) for name, n in counts.items())
+    )
+
+
+def extract_agreement(records: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per video, ROUGE-1 and ROUGE-2 (Lin, 2004) of its offline extract against its hosted summary.
+
+    These are the extract of its first transcript with words, and its earliest complete reply. Only
+    that transcript is summarised, and only if the video has such a reply.
+    """
+    transcripts = decode_topic(records, SUMMARY_TOPIC).where(has_words(F.col("text")))
+    firsts = transcripts.groupBy("doc_id").agg(F.min_by("text", "log_offset").alias("text"))
+    complete = parse_replies(replies).where(F.col("outcome") == "ok")
+    hosted = complete.groupBy("doc_id").agg(
+        F.min_by("summary", F.struct("received_at", "reply_id")).alias("hosted")
+    )
+
+    def overlaps(extract: Column) -> Column:
+        return bind(
+            terms(F.col("hosted")), lambda other: F.array(*(_gram_overlap(extract, other, n) for n in (1, 2)))
+        )
+
+    compared = F.inline(bind(bind(extractive_summary(F.col("text")), terms), overlaps))
+    rates = {
+        "precision_rate": F.try_divide("n_shared", "n_extract"),
+        "recall_rate": F.try_divide("n_shared", "n_hosted"),
+    }
+    return firsts.join(hosted, "doc_id").select("doc_id", compared).withColumns(rates)

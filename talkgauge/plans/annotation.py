@@ -1,9 +1,10 @@
 """Sentiment and entities found in transcripts and other long texts."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from talkgauge.jobs import analysis
-from talkgauge.models import annotators
+from talkgauge.models import annotators, sentences
 from talkgauge.models.mean_vectors import MeanVectorModel
 from talkgauge.operators import enrichment, evaluation, panels, tags
 from talkgauge.operators.chunking import chunk_rows
@@ -104,3 +105,15 @@ def analyze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment and tag counts of written documents, by a caller's own lexicon and tag rules."""
     documents = read_table(spark, data_dir, "documents", spread_by="doc_id")
     return analysis.analyze_texts(documents, DOCUMENT_LEXICON, DOCUMENT_TAG_RULES)
+
+
+def annotate_sentences_and_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chunk's sentences and the mentions in each, from a saved annotator with a trained detector."""
+
+    def build() -> PipelineModel:
+        marks = sentences.annotated_marks(read_table(spark, data_dir, "annotated_chunks"))
+        gazetteer = read_table(spark, data_dir, "entity_gazetteer")
+        return annotators.entity_annotator(gazetteer, sentence_stage=sentences.fit_sentence_stage(marks))
+
+    annotator = annotators.saved_annotator(spark, work_folder(spark, "sentence-annotator"), build)
+    return enrichment.sentences_and_mentions(read_chunks(spark, data_dir), annotator)

@@ -7,13 +7,6 @@ from talkgauge.functions.media import report_title
 from talkgauge.operators import requests
 from talkgauge.sources.tables import read_table
 
-_STAGE_TABLES = {
-    "transcribed": "transcripts",
-    "ingested": "ingest_events",
-    "published": "topic_records",
-    "labelled": "sentiment_index",
-}
-
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each request's link and model size, and point repeats to the first request."""
@@ -28,8 +21,8 @@ def video_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the furthest stage that requests reached, which shows where videos get stuck."""
-    stages = {stage: read_table(spark, data_dir, name) for stage, name in _STAGE_TABLES.items()}
-    return requests.funnel(read_table(spark, data_dir, "video_requests"), stages)
+    log = read_table(spark, data_dir, "service_log")
+    return requests.funnel(read_table(spark, data_dir, "video_requests"), log)
 
 
 def request_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,22 +30,33 @@ FROM {_KEYED} LEFT JOIN (
 WHERE video_key IS NOT NULL GROUP BY ALL"""
 
 REQUEST_FUNNEL = f"""
+WITH stages (name, stage_no, n_services) AS (
+    VALUES ('download', 1, 1), ('transcribe', 2, 1), ('intake', 3, 1), ('publish', 4, 1),
+        ('sentiment', 5, 3), ('entities', 5, 3), ('summary', 5, 3)),
+tried AS (
+    SELECT doc_id, name, stage_no, n_services, bool_or(lower(outcome) = 'ok') AS done
+    FROM service_log JOIN stages ON name = lower(service)
+    WHERE lower(outcome) IN ('ok', 'error', 'timeout') GROUP BY ALL),
+progress AS (
+    SELECT doc_id, max(stage_no) FILTER (n_done = n_services) AS reached,
+        max(stage_no) FILTER (n_done < n_tried) AS stuck
+    FROM (SELECT doc_id, stage_no, n_services, count_if(done) AS n_done, count(*) AS n_tried
+          FROM tried GROUP BY ALL)
+    GROUP BY ALL)
 SELECT {utc("requested_at")}::DATE AS request_day,
-    CASE WHEN doc_id IN (SELECT doc_id FROM sentiment_index) THEN 'labelled'
-         WHEN doc_id IN (SELECT doc_id FROM topic_records) THEN 'published'
-         WHEN doc_id IN (SELECT doc_id FROM ingest_events) THEN 'ingested'
-         WHEN doc_id IN (SELECT doc_id FROM transcripts) THEN 'transcribed'
-         ELSE 'requested' END AS stage,
-    count(*) AS n_requests
-FROM video_requests GROUP BY ALL"""
+    coalesce(['downloaded', 'transcribed', 'ingested', 'published', 'analysed'][reached], 'requested')
+        AS stage,
+    count(*) AS n_requests, count(*) FILTER (stuck > coalesce(reached, 0)) AS n_failing
+FROM video_requests LEFT JOIN progress USING (doc_id) GROUP BY ALL"""
 
 REQUEST_TURNAROUND = """
-SELECT doc_id, model_size, count(*) AS n_chunks,
-    min(taken_in - epoch_us(requested_at)) / 1e6 AS seconds_to_first,
-    max(taken_in - epoch_us(requested_at)) / 1e6 AS seconds_to_last
-FROM video_requests JOIN (
-    SELECT doc_id, min(epoch_us(ts)) AS taken_in FROM sentiment_index
-    WHERE chunk_no IS NOT NULL AND ts IS NOT NULL GROUP BY doc_id, chunk_no) USING (doc_id)
+SELECT doc_id, model_size, count(*) AS n_chunks, count(*) - count(wait) AS n_mistimed,
+    min(wait) / 1e6 AS seconds_to_first, max(wait) / 1e6 AS seconds_to_last
+FROM (
+    SELECT doc_id, model_size, chunk_no,
+        min(epoch_us(ts) - epoch_us(requested_at)) FILTER (ts BETWEEN requested_at AND now()) AS wait
+    FROM video_requests JOIN sentiment_index USING (doc_id)
+    WHERE chunk_no IS NOT NULL AND ts IS NOT NULL GROUP BY ALL)
 GROUP BY ALL"""
 
 MEDIA_NAME = f"SELECT doc_id, {TITLE} AS title FROM video_requests"

@@ -47,8 +47,9 @@ def replace_reanalysed_mentions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def purge_expired_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the videos requested before the dashboard's start out of all three result tables."""
-    requests, folder = read_table(spark, data_dir, "video_requests"), work_folder(spark, "purged")
-    return upkeep.purge_videos(read_indexes(spark, data_dir), requests, DASHBOARD_START, folder)
+    requests = read_table(spark, data_dir, "video_requests")
+    store = ResultStore(spark, work_folder(spark, "purged"))
+    return upkeep.purge_videos(read_indexes(spark, data_dir), requests, DASHBOARD_START, store)
 
 
 def export_video_reports(spark: SparkSession, data_dir: str) -> DataFrame:

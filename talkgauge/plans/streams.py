@@ -10,14 +10,15 @@ from talkgauge.models.chat_services import RecordedService
 from talkgauge.models.summarizers import ExtractiveSummarizer, HostedSummarizer, Summarizer
 from talkgauge.operators import delivery, events
 from talkgauge.plans import inputs
-from talkgauge.sources.result_store import read_indexes
-from talkgauge.sources.stores import AppendTable
+from talkgauge.sources.result_store import ResultStore, read_indexes
+from talkgauge.sources.stores import AppendTable, Storage
 from talkgauge.sources.tables import read_table, stream_table
 from talkgauge.sources.topics import FolderTopics
 from talkgauge.sources.workspace import work_folder
 from talkgauge.streaming import log_tables, result_tables, services
-from talkgauge.streaming.application import Application
+from talkgauge.streaming.application import Application, Models, dashboard_of_topics
 from talkgauge.streaming.live import LiveTable
+from talkgauge.streaming.live_panels import PooledPanels, VideoPanels
 from talkgauge.streaming.replay import replay
 from talkgauge.streaming.runs import Run, Sink
 
@@ -45,8 +46,9 @@ def _caught_up(kind: type[LiveTable], *streams: DataFrame) -> DataFrame:
 
 def _appended(stream: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     output, run = _new_run(stream.sparkSession, "appended")
-    Sink(output).append(stream, transform, run, row_wise=True).awaitTermination()
-    return stream.sparkSession.read.schema(transform(stream).schema).parquet(output)
+    rows = transform(stream)
+    run.start(rows.writeStream.format("parquet").option("path", output)).awaitTermination()
+    return stream.sparkSession.read.schema(rows.schema).parquet(output)
 
 
 def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +112,13 @@ def _summarised(spark: SparkSession, data_dir: str, summarizer: Summarizer) -> D
     return AppendTable(spark, output, services.SUMMARY_ROWS).read().drop("transcript_chars")
 
 
+def _recorded_summarizer(spark: SparkSession, data_dir: str) -> Summarizer:
+    return HostedSummarizer(RecordedService(read_table(spark, data_dir, "summary_replies")))
+
+
 def stream_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary service, with the logged replies answering in place of the hosted model."""
-    replies = read_table(spark, data_dir, "summary_replies")
-    return _summarised(spark, data_dir, HostedSummarizer(RecordedService(replies)))
+    return _summarised(spark, data_dir, _recorded_summarizer(spark, data_dir))
 
 
 def stream_extractive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,10 +186,31 @@ def stream_negative_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(result_tables.NegativeMentions, *streams)
 
 
-def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every video's eight panels, kept current while the results arrive in several batches."""
-    output, run = _new_run(spark, "video-panels")
-    table = result_tables.VideoPanels(spark, output)
+def _refreshed(kind: type[VideoPanels], spark: SparkSession, data_dir: str) -> DataFrame:
+    output, run = _new_run(spark, kind.__name__)
+    table = kind(spark, output)
     results = [rows.drop("text") for rows in read_indexes(spark, data_dir)]
     replay(results, work_folder(spark, "results"), partial(table.start, run))
     return table.read()
+
+
+def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video's eight panels, kept current while the results arrive in several batches."""
+    return _refreshed(VideoPanels, spark, data_dir)
+
+
+def stream_pooled_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one dashboard over all videos, kept current without rereading the earlier results."""
+    return _refreshed(PooledPanels, spark, data_dir)
+
+
+def dashboard_from_connector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three services into a store of JSON files, and the dashboard of what that store gives back."""
+    models = Models(
+        inputs.lexicon_annotator(spark, data_dir),
+        inputs.gazetteer_annotator(spark, data_dir),
+        _recorded_summarizer(spark, data_dir),
+    )
+    output, run = _new_run(spark, "json-results")
+    store = ResultStore(spark, output, Storage("json"))
+    return dashboard_of_topics(lambda topic: _records(spark, data_dir), models, store, run.progress)

@@ -2,7 +2,7 @@
 
 from talkgauge.plans import shared_sql as S
 from talkgauge.plans.annotation_sql import counts_of
-from talkgauge.plans.dashboard_sql import VIDEO_PANELS
+from talkgauge.plans.dashboard_sql import DASHBOARD_PANELS, VIDEO_PANELS
 from talkgauge.plans.events_sql import CALLS, RECORDS, ROUTED
 from talkgauge.plans.shared_sql import TAGS, WORD, utc
 from talkgauge.plans.summaries_sql import LATEST_SUMMARIES, REPLIES, summaries_of
@@ -121,3 +121,10 @@ FROM {TAGS} JOIN sentiment_index USING (doc_id, chunk_no, ts)
 WHERE list_contains(result, 'negative')"""
 
 STREAM_DASHBOARD_REFRESH = VIDEO_PANELS
+
+STREAM_POOLED_DASHBOARD = DASHBOARD_PANELS
+
+DASHBOARD_FROM_CONNECTOR = f"""
+WITH sentiment_index AS MATERIALIZED ({STREAM_SENTIMENT}), entity_index AS MATERIALIZED ({STREAM_ENTITIES}),
+    summary_index AS MATERIALIZED ({STREAM_SUMMARIES})
+SELECT * FROM ({DASHBOARD_PANELS})"""

@@ -68,3 +68,9 @@ def summary_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each video's top ten tags its summary names."""
     mentions = read_table(spark, data_dir, "entity_index")
     return summaries.tag_coverage(read_table(spark, data_dir, "summary_index"), mentions)
+
+
+def evaluate_summarizer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video, how closely the offline extract matches the hosted summary that it could replace."""
+    records = read_table(spark, data_dir, "topic_records", spread_by="log_offset")
+    return summaries.extract_agreement(records, _replies(spark, data_dir))

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in :mod:`talkgauge.plans.summaries`."""
 
 from talkgauge.plans.events_sql import RECORDS
-from talkgauge.plans.shared_sql import lowered, terms_of, utc, video_top_tags
+from talkgauge.plans.shared_sql import WORD_TOKENS, listed, lowered, terms_of, utc, video_top_tags
 from talkgauge.plans.text_sql import sentences_of
 
 _CONTENT_TERMS = r"regexp_extract_all(sentence, '\p{L}{4,}')"
@@ -100,3 +100,31 @@ SELECT doc_id, count(*)::INT AS n_tags,
     n_named / n_tags AS coverage
 FROM {video_top_tags(10)} JOIN ({LATEST_SUMMARIES}) USING (doc_id)
 GROUP BY doc_id"""
+
+EVALUATE_SUMMARIZER = f"""
+WITH records AS MATERIALIZED (SELECT log_offset, doc_id, text FROM {RECORDS} WHERE topic = 'summary'),
+pairs AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT doc_id, first(summary ORDER BY log_offset) AS offline
+        FROM records JOIN {summaries_of("records", "log_offset")} USING (log_offset)
+        WHERE summary <> '' GROUP BY doc_id)
+    JOIN (
+        SELECT doc_id, first(content ORDER BY received_at, reply_id) AS hosted FROM {REPLIES}
+        WHERE reply_id IN (SELECT reply_id FROM ({PARSE_SUMMARY_REPLIES}) WHERE outcome = 'ok')
+        GROUP BY doc_id) USING (doc_id)),
+texts AS (SELECT doc_id, unnest([0, 1]) AS side, unnest([offline, hosted]) AS text FROM pairs),
+tokens AS (
+    SELECT doc_id, side, place, {lowered("token")} AS term
+    FROM {listed("texts", WORD_TOKENS, "token", "doc_id, side")}),
+grams AS (
+    SELECT doc_id, side, 1 AS gram_size, term AS gram FROM tokens UNION ALL
+    SELECT doc_id, side, 2, term || ' ' || lead(term) OVER (PARTITION BY doc_id, side ORDER BY place)
+    FROM tokens),
+counted AS (
+    SELECT doc_id, gram_size, count(gram) FILTER (side = 0) AS a, count(gram) FILTER (side = 1) AS b
+    FROM grams GROUP BY doc_id, gram_size, gram
+    UNION ALL SELECT doc_id, unnest([1, 2]), 0, 0 FROM pairs)
+SELECT doc_id, gram_size, sum(a)::BIGINT AS n_extract, sum(b)::BIGINT AS n_hosted,
+    sum(least(a, b))::BIGINT AS n_shared, n_shared / nullif(n_extract, 0) AS precision_rate,
+    n_shared / nullif(n_hosted, 0) AS recall_rate
+FROM counted GROUP BY doc_id, gram_size"""

@@ -20,6 +20,7 @@ TOPIC_RECORDS = (
 SUMMARY_REPLIES = (
     "reply_id BIGINT, doc_id BIGINT, received_at TIMESTAMP, http_status INT, body STRING"
 )
+SERVICE_LOG = "line_id BIGINT, doc_id BIGINT, logged_at TIMESTAMP, service STRING, outcome STRING"
 
 SENTIMENT_RESULTS = "doc_id BIGINT, ts TIMESTAMP, chunk_no INT, text STRING, result ARRAY<STRING>"
 ENTITY_RESULTS = "doc_id BIGINT, ts TIMESTAMP, chunk_no INT, text STRING, entities STRING"
@@ -40,6 +41,7 @@ TABLES = {
     "ingest_events": INGEST_EVENTS,
     "topic_records": TOPIC_RECORDS,
     "summary_replies": SUMMARY_REPLIES,
+    "service_log": SERVICE_LOG,
     "sentiment_index": SENTIMENT_RESULTS,
     "entity_index": ENTITY_RESULTS,
     "summary_index": SUMMARY_RESULTS,

@@ -42,6 +42,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written itself."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -1,12 +1,13 @@
 """The three result tables that feed the dashboard: sentiment, entities and summary."""
 
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from talkgauge import schemas
-from talkgauge.sources.stores import AppendTable, MergeTable, has_loads
+from talkgauge.sources.stores import AppendTable, Storage
 from talkgauge.sources.tables import read_table
 from talkgauge.workers import concurrently
 
@@ -32,55 +33,54 @@ def read_indexes(spark: SparkSession, data_dir: str) -> Results:
     return Results(*(read_table(spark, data_dir, name) for name in INDEX_TABLES))
 
 
+@dataclass(frozen=True, eq=False)
 class ResultStore:
-    """A folder with one table per kind of result.
+    """One table per kind of result, which services, loads, analyses and purges all write alike.
 
-    A store either grows, through :meth:`append` or the streaming services, or is rewritten as a
-    whole by :meth:`replace`.
+    The ``location`` is a folder, or for a connector the prefix of the three tables' names.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    spark: SparkSession
+    location: str
+    storage: Storage = Storage()
 
     def path(self, name: str) -> str:
-        """The folder of the ``sentiment``, ``entities`` or ``summary`` table."""
-        return f"{self.folder}/{name}"
+        """Where the ``sentiment``, ``entities`` or ``summary`` table lies."""
+        return f"{self.location}{'/' if self.storage.is_files else '_'}{name}"
+
+    def table(self, name: str) -> AppendTable:
+        """One of the three tables."""
+        return AppendTable(self.spark, self.path(name), RESULT_SCHEMAS[name], self.storage)
+
+    def generation(self) -> int:
+        """A number that rises whenever a table is replaced, after which its followers must start anew."""
+        return sum(self.table(name).generation() for name in RESULT_SCHEMAS)
 
     def create(self) -> None:
         """Create the three tables if they are absent."""
-        for table in self._tables(AppendTable):
-            table.create()
+        for name in RESULT_SCHEMAS:
+            self.table(name).create()
 
     def append(self, results: Results, load_id: str) -> None:
         """Add a load. Repeating it, also after an interruption, adds only what is missing."""
-        if any(table.exists() for table in self._tables(MergeTable)):
-            raise ValueError(f"{self.folder} is rewritten as a whole and takes no loads.")
-        pairs = zip(self._tables(AppendTable), results, strict=True)
-        concurrently(self.spark, *(partial(table.append, rows, load_id) for table, rows in pairs))
+        loads = (partial(self.table(name).append, rows, load_id) for name, rows in results._asdict().items())
+        concurrently(self.spark, *loads)
 
     def replace(self, results: Results) -> None:
-        """Make these rows the store's whole content."""
-        if any(has_loads(self.spark, self.path(name)) for name in RESULT_SCHEMAS):
-            raise ValueError(f"{self.folder} holds appended loads, which are never replaced.")
-        pairs = zip(self._tables(MergeTable), results, strict=True)
-        concurrently(self.spark, *(partial(table.replace, rows) for table, rows in pairs))
+        """Make these rows the store's whole content. Services may go on appending afterwards."""
+        rewrites = (partial(self.table(name).replace, rows) for name, rows in results._asdict().items())
+        concurrently(self.spark, *rewrites)
 
     def read(self) -> Results:
         """The stored rows."""
-        layouts = zip(self._tables(MergeTable), self._tables(AppendTable), strict=True)
-        return Results(*((whole if whole.exists() else grown).read() for whole, grown in layouts))
+        return Results(*(self.table(name).read() for name in RESULT_SCHEMAS))
 
     def stream(self, name: str) -> DataFrame:
-        """One table of a growing store as a stream, from its first row."""
-        if MergeTable(self.spark, self.path(name), RESULT_SCHEMAS[name]).exists():
-            raise ValueError(f"{self.folder} is rewritten as a whole and cannot be followed.")
-        return AppendTable(self.spark, self.path(name), RESULT_SCHEMAS[name]).stream()
+        """One table as a stream, from the first row of its current generation."""
+        return self.table(name).stream()
 
-    def register_views(self) -> None:
-        """Expose the stored rows to SQL as the views ``sentiment``, ``entities`` and ``summary``."""
+    def register_views(self) -> Results:
+        """Expose the stored rows to SQL as ``sentiment``, ``entities`` and ``summary``; returns the views."""
         for name, rows in self.read()._asdict().items():
             rows.createOrReplaceTempView(name)
-
-    def _tables(self, kind: type) -> list:
-        return [kind(self.spark, self.path(name), ddl) for name, ddl in RESULT_SCHEMAS.items()]
+        return Results(*map(self.spark.table, RESULT_SCHEMAS))

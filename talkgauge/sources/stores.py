@@ -1,15 +1,14 @@
-"""Parquet tables that take loads exactly once.
+"""Stored tables that take loads exactly once.
 
-Every load has an id and becomes one new folder through :func:`~files.publish`. A load whose id is
-already there is skipped, so repeating a job or replaying a streaming batch doubles nothing.
-Nothing is ever overwritten or deleted. A table has one writer at a time.
+Every load has an id and becomes one new folder through :func:`~files.publish`, so repeating a job
+or replaying a streaming batch doubles nothing, and a load costs what it brings.
 """
 
-import json
 import re
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,211 +16,274 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from talkgauge.functions.numbers import floor_div
+from talkgauge.functions.payloads import UTC_MICROSECONDS
 from talkgauge.functions.times import period_no
-from talkgauge.operators.groups import broadcast_if_few, lookup
+from talkgauge.operators.groups import lookup
 from talkgauge.sources import files
-from talkgauge.sources.tables import stream_parquet
+from talkgauge.sources.tables import MAX_BATCH_BYTES
 
-MAX_BUCKETS = 4096
-MAX_PARTS_PER_BUCKET = 64
-IDS_PER_RANGE = 2**16
-TIME_PER_RANGE = timedelta(days=7)
+FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
-_FEW_BUCKETS = 8
-_INDEX_FILE = "_buckets.json"
-_VERSION = re.compile(r"v(?P<number>\d{10})-(?P<load>.*)")
+IDS_PER_RANGE = 2**12
+TIME_PER_RANGE = timedelta(minutes=10)
+PARTS_PER_MERGE = 4
 
-# For each bucket, the version folders that hold its rows.
-Index = dict[int, list[str]]
+_N_CELLS = 2**20
+_MAX_FILTER_CELLS = 4096
+_ROW_GROUP_BYTES = 2**24
+_GENERATION = re.compile(r"generation=(\d+)")
+_PART = re.compile(r"loads-(\d{10})-(\d{10})-(.*)")
 
 
 def id_range(name: str, width: int = IDS_PER_RANGE) -> Column:
-    """Bucket by ranges of a number that grows with time, so that new rows share few buckets."""
+    """Ranges of a number that grows with time, so that new rows share few of them."""
     return floor_div(F.col(name), width)
 
 
 def time_range(name: str, length: timedelta = TIME_PER_RANGE) -> Column:
-    """Bucket by ranges of a timestamp."""
+    """Ranges of a timestamp."""
     return period_no(F.col(name), length)
 
 
-def load_folder(path: str, load_id: str) -> str:
-    """Where a load of an append-only table lies."""
-    return f"{path}/load={quote(load_id, safe='')}"
+def _conformed(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(schema)))
 
 
-def has_loads(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds any load of an append-only table."""
-    return any(name.startswith("load=") for name in files.list_names(spark, path))
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
-@dataclass(frozen=True, eq=False)
-class _Table:
-    spark: SparkSession
-    path: str
-    schema: str
+@dataclass(frozen=True)
+class Storage:
+    """A Spark format and its options. File formats get every row exactly once; others decide that."""
+
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def columns(self) -> list[str]:
-        """The names of the table's columns."""
-        return StructType.fromDDL(self.schema).names
+    def is_files(self) -> bool:
+        """Whether a table in this format is a folder of files."""
+        return self.format in FILE_FORMATS
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+    def configure(self, reader_or_writer):
+        """Set the format and options. JSON would otherwise cut times to milliseconds."""
+        defaults = UTC_MICROSECONDS if self.format == "json" else {}
+        return reader_or_writer.format(self.format).options(**{**defaults, **self.options})
 
-    def _read(self, *folders: str) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders).select(self.columns)
 
+@dataclass(frozen=True, eq=False)
+class AppendTable:
+    """A table to which batch jobs and streams add loads: ``generation=<number>/load=<id>``.
 
-class AppendTable(_Table):
-    """A table that only grows. Any Parquet reader can read its folder."""
+    Replacing the content starts a new generation, and only the latest one counts. Earlier ones stay
+    until a retention job removes them. Nothing else may write to a table while it is replaced. In a
+    format without files, the path is simply handed to the connector.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    storage: Storage = Storage()
+
+    def generation(self) -> int:
+        """How often the table has been replaced."""
+        names = files.list_names(self.spark, self.path) if self.storage.is_files else []
+        found = [_GENERATION.fullmatch(name) for name in names if not name.startswith(("_", "."))]
+        if not all(found):
+            raise ValueError(f"{self.path} holds files in another layout. Load them into a new table.")
+        return max((int(match[1]) for match in found), default=0)
 
     def create(self) -> None:
         """Create the empty table if it is absent."""
-        files.make_folder(self.spark, self.path)
+        if self.storage.is_files:
+            files.make_folder(self.spark, self._folder(self.generation()))
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
-        """Add the rows unless this load is already there. Returns whether they were added."""
-        return files.publish(self.spark, load_folder(self.path, load_id), self._conformed(rows).write.parquet)
+        """Add the rows unless the table has ever had this load. Returns whether they were added."""
+        if not self.storage.is_files:
+            self._writer(rows).mode("append").save(self.path)
+            return True
+        *earlier, current = (self._load_folder(no, load_id) for no in range(self.generation() + 1))
+        is_new = not any(files.exists(self.spark, folder) for folder in earlier)
+        return is_new and files.publish(self.spark, current, self._writer(rows).save)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows, which may come from the table itself, its whole content."""
+        if not self.storage.is_files:
+            raise ValueError(f"Only a table of files can be replaced, not one in {self.storage.format}.")
+        folder, writer = self._folder(self.generation() + 1), self._writer(rows)
+        files.publish(self.spark, folder, lambda staging: writer.save(f"{staging}/load=+"))
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read(self.path) if files.exists(self.spark, self.path) else self._read()
+        if not self.storage.is_files:
+            return _conformed(self.storage.configure(self.spark.read).load(self.path), self.schema)
+        folder = self._folder(self.generation())
+        return self._read(folder) if files.exists(self.spark, folder) else _no_rows(self.spark, self.schema)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load added."""
-        return self._read(load_folder(self.path, load_id))
+        return self._read(self._load_folder(self.generation(), load_id))
 
     def stream(self) -> DataFrame:
-        """All rows so far and all later ones, as a stream."""
+        """All rows so far and all that are added until the table is replaced, as a stream."""
         self.create()
-        return stream_parquet(self.spark, self.path, self.schema, recursiveFileLookup="true")
+        reader = self.storage.configure(self.spark.readStream)
+        if not self.storage.is_files:
+            return _conformed(reader.load(self.path), self.schema)
+        reader = reader.schema(self.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.load(self._folder(self.generation()), recursiveFileLookup=True)
 
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation={generation}"
 
-@dataclass(frozen=True, eq=False)
-class MergeTable(_Table):
-    """A table whose rows change, hashed by ``bucket_by`` into at most :data:`MAX_BUCKETS` buckets.
+    def _load_folder(self, generation: int, load_id: str) -> str:
+        return f"{self._folder(generation)}/load={quote(load_id, safe='')}"
 
-    A load reads and writes only the buckets that it touches. It becomes a new version folder, with
-    a small index of where the current rows of every bucket lie.
-    """
+    def _writer(self, rows: DataFrame):
+        return self.storage.configure(_conformed(rows, self.schema).write)
 
-    bucket_by: tuple[Column, ...] = ()
+    def _read(self, folder: str) -> DataFrame:
+        reader = self.storage.configure(self.spark.read).schema(self.schema)
+        return reader.load(folder, recursiveFileLookup=True)
 
-    def exists(self) -> bool:
-        """Whether the table has had a load."""
-        return bool(self._versions())
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether the table has had this load."""
-        return self._version_of(load_id) is not None
+class _Part(NamedTuple):
+    """A folder with the loads numbered ``first`` to ``last``; ``load`` is the quoted id of the last."""
 
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets that some rows belong to."""
-        if not self.bucket_by:
-            return {0}
-        return {row.bucket for row in rows.select(self._bucket()).distinct().collect()}
+    first: int
+    last: int
+    load: str
 
-    def buckets_in(self, load_id: str) -> set[int]:
-        """The buckets that a load wrote."""
-        return self._buckets_in(f"{self.path}/{self._version_of(load_id)}")
+    def __str__(self) -> str:
+        return f"loads-{self.first:010d}-{self.last:010d}-{self.load}"
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows of all buckets, or of the given ones."""
-        return self._read(*self._folders(buckets))
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load wrote."""
-        return self._read(f"{self.path}/{self._version_of(load_id)}")
-
-    def read_related(self, load_id: str, keys: Sequence[str]) -> DataFrame:
-        """All rows that share their non-null ``keys``, and so their bucket, with the latest load."""
-        buckets = self.buckets_in(load_id)
-        if len(self._folders(buckets)) == len(buckets):
-            return self.read_load(load_id)
-        wanted = self.read_load(load_id).select(*keys).distinct()
-        return lookup(self.read(buckets), broadcast_if_few(wanted, wanted.count()), keys, "left_semi")
-
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add rows. Buckets that have come to lie in many folders are first gathered into one."""
-        if self.has_load(load_id):
-            return
-        scattered = {bucket for bucket, parts in self._index().items() if len(parts) >= MAX_PARTS_PER_BUCKET}
-        if scattered:
-            self.rewrite(scattered, self.read(scattered), f"before-{load_id}")
-        self._commit(rows, self._index(), load_id)
+class MergeTable:
+    """A Parquet table whose content is ``reduce`` over all its loads, such as the latest row per key.
 
-    def rewrite(self, buckets: Collection[int], rows: DataFrame, load_id: str) -> None:
-        """Make ``rows`` the new content of these buckets."""
+    A load is only reduced and added. Every few loads the newest parts are merged, like carries in a
+    counter, so a row is rewritten, and a read opens parts, only logarithmically often. Parts are
+    sorted by the ``cells`` expressions, which lets Parquet's statistics skip what a batch does not
+    touch. A table has one writer, and recognises its latest load, which is the one a stream replays.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        cells: Sequence[Column] = (),
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._reduce = lambda rows: _conformed(reduce(rows), schema)
+        self._cells = {f"_cell{no}": F.pmod(F.xxhash64(cell), _N_CELLS) for no, cell in enumerate(cells)}
+        self._own_folders: set[str] = set()
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether this is the table's latest load."""
+        return any(part.load == quote(load_id, safe="") for part in self._parts()[-1:])
+
+    def n_loads(self) -> int:
+        """How many loads the table has had."""
+        return max((part.last for part in self._parts()), default=0)
+
+    def add(self, rows: DataFrame, load_id: str) -> None:
+        """Merge the rows into the table, unless this load was the latest."""
         if not self.has_load(load_id):
-            others = {bucket: parts for bucket, parts in self._index().items() if bucket not in buckets}
-            self._commit(rows, others, load_id, rebalance=len(buckets) > _FEW_BUCKETS)
+            number = self.n_loads() + 1
+            self._carry(number - 1)
+            self._write(_Part(number, number, quote(load_id, safe="")), self._reduce(rows))
 
-    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load_id: str) -> None:
-        """Merge rows by reducing them together with their buckets, such as to the latest per key."""
-        if not self.exists():
-            self._commit(reduce(rows), {}, load_id)
-        elif not self.has_load(load_id):
-            touched = self.buckets_of(rows)
-            self.rewrite(touched, reduce(rows.unionByName(self.read(touched))), load_id)
+    def read(self, with_latest: bool = True) -> DataFrame:
+        """The table's rows, or what they were before the latest load."""
+        return self._reduced(self._parts()[: None if with_latest else -1], lambda rows: rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._commit(rows, {}, "")
+    def read_latest(self) -> DataFrame:
+        """The reduced rows of the load that was just added."""
+        return self._reduced(self._parts()[-1:], lambda rows: rows)
+
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str], with_latest: bool = True) -> DataFrame:
+        """The rows whose ``keys``, from which the cells follow, occur in ``wanted``. Nulls match."""
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return lookup(self._in_cells(rows, wanted), wanted.select(*keys).distinct(), keys, "left_semi")
+
+        return self._reduced(self._parts()[: None if with_latest else -1], matching)
 
     def superseded(self) -> list[str]:
-        """The folders whose rows no longer belong to the table, for a retention job to remove."""
-        versions = [f"{self.path}/{version[0]}" for version in self._versions()]
-        written = {f"{folder}/bucket={no}" for folder in versions for no in self._buckets_in(folder)}
-        return sorted(written.difference(self._folders()))
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), MAX_BUCKETS).alias("bucket")
-
-    def _buckets_in(self, folder: str) -> set[int]:
-        names = files.list_names(self.spark, folder)
-        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
-
-    def _folders(self, buckets: Collection[int] | None = None) -> list[str]:
-        return [
-            f"{self.path}/{version}/bucket={bucket}"
-            for bucket, versions in self._index().items()
-            if buckets is None or bucket in buckets
-            for version in versions
-        ]
-
-    def _versions(self) -> list[re.Match]:
-        return list(filter(None, map(_VERSION.fullmatch, files.list_names(self.spark, self.path))))
-
-    def _version_of(self, load_id: str) -> str | None:
-        return {version["load"]: version[0] for version in self._versions()}.get(quote(load_id, safe=""))
-
-    def _index(self) -> Index:
-        versions = self._versions()
-        if not versions:
-            return {}
-        listed = json.loads(files.read_text(self.spark, f"{self.path}/{versions[-1][0]}/{_INDEX_FILE}"))
-        return {int(bucket): parts for bucket, parts in listed.items()}
-
-    def _commit(self, rows: DataFrame, kept: Index, load_id: str, rebalance: bool = True) -> None:
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        version = f"v{number:010d}-{quote(load_id, safe='')}"
-
-        def write(staging: str) -> None:
-            self._write_buckets(self._conformed(rows), staging, rebalance)
-            written = {bucket: [*kept.get(bucket, []), version] for bucket in self._buckets_in(staging)}
-            files.write_text(self.spark, f"{staging}/{_INDEX_FILE}", json.dumps(kept | written))
-
-        files.publish(self.spark, f"{self.path}/{version}", write)
-
-    def _write_buckets(self, rows: DataFrame, folder: str, rebalance: bool) -> None:
-        """Rebalancing keeps each task from writing a file per bucket, and still splits a hot bucket."""
-        if self.bucket_by:
-            bucketed = rows.select("*", self._bucket())
-            arranged = bucketed.hint("rebalance", "bucket") if rebalance else bucketed
-            arranged.write.partitionBy("bucket").parquet(folder)
-        else:
-            rows.write.parquet(f"{folder}/bucket=0")
+        """The folders that have been merged into others, for a retention job to remove.
+
+        A running job removes those that it wrote itself, one merge later, when no reader needs them.
+        """
+        return sorted(f"{self.path}/{part}" for part in set(self._all_parts()) - set(self._parts()))
+
+    def _in_cells(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Filter stored rows by the cells of ``wanted``, unless those are too many to be worth listing."""
+        few = (F.slice(F.collect_set(cell), 1, _MAX_FILTER_CELLS + 1) for cell in self._cells.values())
+        for name, touched in zip(self._cells, wanted.agg(*few).first(), strict=True):
+            if len(touched) <= _MAX_FILTER_CELLS:
+                rows = rows.where(f"{name} IN ({', '.join(map(str, touched or [-1]))})")
+        return rows
+
+    def _all_parts(self) -> list[_Part]:
+        found = filter(None, map(_PART.fullmatch, files.list_names(self.spark, self.path)))
+        return [_Part(int(match[1]), int(match[2]), match[3]) for match in found]
+
+    def _parts(self) -> list[_Part]:
+        """The parts that no other one covers, oldest first."""
+        current: list[_Part] = []
+        for part in sorted(self._all_parts(), key=lambda part: (part.first, -part.last)):
+            if not current or part.last > current[-1].last:
+                current.append(part)
+        return current
+
+    def _reduced(self, parts: list[_Part], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not parts:
+            return _no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(", ".join([self.schema, *(f"{name} BIGINT" for name in self._cells)]))
+        rows = choose(reader.parquet(*(f"{self.path}/{part}" for part in parts))).drop(*self._cells)
+        return self._reduce(rows) if len(parts) > 1 else rows
+
+    def _carry(self, n_loads: int) -> None:
+        span = 1
+        while n_loads and n_loads % (span * PARTS_PER_MERGE) == 0:
+            span *= PARTS_PER_MERGE
+        newest = [part for part in self._parts() if part.first > n_loads - span]
+        if len(newest) < 2:
+            return
+        for folder in self._own_folders.intersection(self.superseded()):
+            files.remove_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+        rows = self._reduced(newest, lambda rows: rows)
+        if self._cells:
+            rows = rows.repartitionByRange(*self._cells.values(), F.xxhash64(*rows.columns))
+        self._write(newest[-1]._replace(first=newest[0].first), rows)
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        if self._cells:
+            rows = rows.withColumns(self._cells).sortWithinPartitions(*self._cells)
+        folder = f"{self.path}/{part}"
+        if files.publish(
+            self.spark, folder, rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet
+        ):
+            self._own_folders.add(folder)
+
+
+class KeyedTable(MergeTable):
+    """A table with one row per key, in which a load replaces the rows of the keys that it brings."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], cells: Sequence[Column] = ()
+    ):
+        def newest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "load_no").alias("row")).select("row.*")
+
+        super().__init__(spark, path, f"{schema}, load_no BIGINT", newest, cells)
+
+    def add(self, rows: DataFrame, load_id: str) -> None:
+        super().add(rows.withColumn("load_no", F.lit(self.n_loads())), load_id)
+
+    def read(self, with_latest: bool = True) -> DataFrame:
+        return super().read(with_latest).drop("load_no")

@@ -1,6 +1,11 @@
 """The whole application: intake, topics, the three services, result tables and a report."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +13,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from talkgauge.models.summarizers import Summarizer
-from talkgauge.operators import reports
+from talkgauge.operators import panels, reports
 from talkgauge.operators.events import ENTITIES_TOPIC, SENTIMENT_TOPIC, SUMMARY_TOPIC
 from talkgauge.sources.result_store import ResultStore
+from talkgauge.sources.stores import AppendTable, Storage
 from talkgauge.sources.topics import FolderTopics, Topics
 from talkgauge.streaming import services
 from talkgauge.streaming.runs import Run, Sink
 
 _POLL_SECONDS = 1
 
+# Takes the name of a topic and returns a stream that holds its records.
+Subscribe = Callable[[str], DataFrame]
 
-def _await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended, but raise as soon as any of them fails."""
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+
+class Models(NamedTuple):
+    """The models of the three services."""
+
+    sentiment_annotator: PipelineModel
+    entity_annotator: PipelineModel
+    summarizer: Summarizer
+
+
+@contextmanager
+def _running() -> Iterator[list[StreamingQuery]]:
+    """Collect queries and wait until all have ended. If one fails, stop all and raise."""
+    queries: list[StreamingQuery] = []
+    try:
+        yield queries
+        active = queries
+        while active:
+            active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _start_services(
+    subscribe: Subscribe, models: Models, store: ResultStore, run: Run
+) -> Iterator[StreamingQuery]:
+    enrichers = {
+        SUMMARY_TOPIC: (services.start_summary_service, models.summarizer),
+        ENTITIES_TOPIC: (services.start_entity_service, models.entity_annotator),
+        SENTIMENT_TOPIC: (services.start_sentiment_service, models.sentiment_annotator),
+    }
+    for topic, (start, model) in enrichers.items():
+        yield start(subscribe(topic), model, Sink(store.path(topic), store.storage), run.part(topic))
+
+
+def dashboard_of_topics(
+    subscribe: Subscribe,
+    models: Models,
+    store: ResultStore,
+    progress: str,
+    start: datetime = panels.DASHBOARD_START,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Let the services catch up with the topics into a store of any format, and compute its panels."""
+    with _running() as queries:
+        queries.extend(_start_services(subscribe, models, store, Run(progress)))
+    return panels.dashboard(*store.register_views(), start, end)
 
 
 @dataclass(frozen=True)
 class Application:
-    """Keeps its ``topics``, its ``results`` and each service's ``progress`` under one folder."""
+    """Keeps its ``topics``, its ``results`` and each service's ``progress`` under one folder.
+
+    Topics and results may be given a place of their own instead, and the results another ``storage``.
+    """
 
     spark: SparkSession
     folder: str
@@ -34,11 +88,13 @@ class Application:
     entity_annotator: PipelineModel
     summarizer: Summarizer
     topics: Topics | None = None
+    results: str | None = None
+    storage: Storage = Storage()
 
     @property
     def store(self) -> ResultStore:
         """The result tables."""
-        return ResultStore(self.spark, f"{self.folder}/results")
+        return ResultStore(self.spark, self.results or f"{self.folder}/results", self.storage)
 
     def run(self, calls: DataFrame, every: str | None = None) -> None:
         """Process a stream of calls: those that are there, or with ``every`` until it is stopped.
@@ -47,32 +103,23 @@ class Application:
         """
         run = Run(f"{self.folder}/progress", every)
         topics = self.topics or FolderTopics(f"{self.folder}/topics")
-        enrichers = {
-            SUMMARY_TOPIC: (services.start_summary_service, self.summarizer),
-            ENTITIES_TOPIC: (services.start_entity_service, self.entity_annotator),
-            SENTIMENT_TOPIC: (services.start_sentiment_service, self.sentiment_annotator),
-        }
-        queries: list[StreamingQuery] = [services.start_intake(calls, topics, run.part("intake"))]
-        try:
+        models = Models(self.sentiment_annotator, self.entity_annotator, self.summarizer)
+        with _running() as queries:
+            queries.append(services.start_intake(calls, topics, run.part("intake")))
             if not every:
                 queries[0].awaitTermination()
-            for topic, (start, model) in enrichers.items():
-                records, sink = topics.stream(self.spark, topic), Sink(self.store.path(topic))
-                queries.append(start(records, model, sink, run.part(topic)))
-            _await_all(queries)
-        finally:
-            for query in queries:
-                query.stop()
+            queries.extend(_start_services(partial(topics.stream, self.spark), models, self.store, run))
 
     def report(self) -> DataFrame:
         """Per video: its stored chunks by label, its mentions, and its longest text's summary."""
         results = self.store.read()
-        summaries = self.spark.read.schema(services.SUMMARY_ROWS).parquet(self.store.path("summary"))
-        longest = F.min(F.struct((-F.col("transcript_chars")).alias("minus_chars"), "log_offset", "summary"))
+        summaries = AppendTable(self.spark, self.store.path("summary"), services.SUMMARY_ROWS, self.storage)
+        chars = F.coalesce("transcript_chars", F.lit(0))
+        longest = F.min(F.struct((-chars).alias("minus_chars"), "log_offset", "summary"))
         return reports.side_by_side(
             reports.sentiment_counts(results.sentiment),
             reports.mention_counts(results.entities),
-            summaries.groupBy("doc_id").agg(
-                F.count("*").alias("n_summaries"), longest["summary"].alias("summary")
-            ),
+            summaries.read()
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("n_summaries"), longest["summary"].alias("summary")),
         )

@@ -13,19 +13,18 @@ class LiveTable(ABC):
     """A stored table that one or more streams keep current."""
 
     table: AppendTable | MergeTable
-    output_mode = "append"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Narrow the input streams to one stream of what :meth:`update` needs."""
 
-    @abstractmethod
     def update(self, batch: DataFrame, load_id: str) -> None:
         """Apply one batch. Applying it again, also after a crash halfway, changes nothing."""
+        self.table.add(batch, load_id)
 
     def start(self, run: Run, *streams: DataFrame) -> StreamingQuery:
         """Start following the input streams."""
-        return run.start_batches(self.prepare(*streams), self.update, self.output_mode)
+        return run.start_batches(self.prepare(*streams), self.update)
 
     def read(self) -> DataFrame:
         """The table as of the last completed batch."""

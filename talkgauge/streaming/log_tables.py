@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from talkgauge.functions.times import micros, period_no
 from talkgauge.operators import delivery
-from talkgauge.operators.groups import BLOCK_SIZE, merge_spans, split_at_blocks
+from talkgauge.operators.frames import PER_VIDEO, stacked
+from talkgauge.operators.groups import BLOCK_SIZE, lookup, merge_spans, split_at_blocks
 from talkgauge.schemas import TOPIC_RECORDS
-from talkgauge.sources.stores import AppendTable, MergeTable, id_range
+from talkgauge.sources.stores import AppendTable, KeyedTable, MergeTable, id_range
 from talkgauge.sources.topics import FolderTopics
+from talkgauge.sources.workspace import checkpoint
 from talkgauge.streaming.live import LiveTable
 from talkgauge.streaming.runs import Run
 
@@ -24,35 +26,32 @@ def start_archive(records: DataFrame, archive: FolderTopics, run: Run) -> Stream
 class FirstDeliveries(LiveTable):
     """A log with one record per event, however long after it a redelivery arrives.
 
-    Copies agree in video and payload, and so in the month that the payload names. The checksums of
-    passed events are bucketed by both, and a batch is checked against its own buckets only. The
+    Copies agree in video and payload, and so in the time that the payload names. The digests of
+    passed events are remembered by both, and a batch is checked against its own minutes only. The
     log has all the columns of a topic, so the services can read its stream in a topic's place.
     """
 
     EVENT = ("topic", "doc_id", "payload_sha256")
-    PASSED = "topic STRING, doc_id BIGINT, payload_sha256 STRING, month STRING"
+    PASSED = "topic STRING, doc_id BIGINT, payload_sha256 STRING, ten_minutes STRING"
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{TOPIC_RECORDS}, payload_sha256 STRING, month STRING"
+        schema = f"{TOPIC_RECORDS}, payload_sha256 STRING, ten_minutes STRING"
+        cells = F.col("ten_minutes"), id_range("doc_id")
         self.table = AppendTable(spark, f"{folder}/log", schema)
-        self.passed = MergeTable(spark, f"{folder}/passed", self.PASSED, (id_range("doc_id"), F.col("month")))
+        self.passed = MergeTable(spark, f"{folder}/passed", self.PASSED, cells=cells)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        month = F.regexp_extract(F.col("payload").cast("string"), r'"@timestamp": ?"(\d{4}-\d\d)', 1)
-        return records.where(F.col("payload").isNotNull()).withColumn("month", month)
+        payload = F.col("payload")
+        ten_minutes = F.regexp_extract(payload.cast("string"), r'"@timestamp": ?"([-\dT:]{15})', 1)
+        marks = {"payload_sha256": F.sha2(payload, 256), "ten_minutes": ten_minutes}
+        return records.where(payload.isNotNull()).withColumns(marks)
 
     def update(self, batch: DataFrame, load_id: str) -> None:
-        events = (
-            batch.groupBy("topic", "doc_id", "payload", "month")
-            .agg(F.min("log_offset").alias("log_offset"), F.min("appended_at").alias("appended_at"))
-            .withColumn("payload_sha256", F.sha2("payload", 256))
-        )
-        if self.passed.exists():
-            event = F.struct(*self.EVENT)
-            known = self.passed.read(self.passed.buckets_of(batch)).select(event.alias("known"))
-            events = events.join(known, event == F.col("known"), "left_anti")
-        self.table.append(events, load_id)
-        self.passed.append(self.table.read_load(load_id), load_id)
+        firsts = (F.min(name).alias(name) for name in ("log_offset", "appended_at"))
+        events = batch.groupBy(*self.EVENT, "ten_minutes").agg(*firsts, F.first("payload").alias("payload"))
+        known = self.passed.read_matching(batch, self.EVENT).select(*self.EVENT)
+        self.table.append(lookup(events, known, self.EVENT, "left_anti"), load_id)
+        self.passed.add(self.table.read_load(load_id), load_id)
 
 
 class IngestSessions(LiveTable):
@@ -64,7 +63,7 @@ class IngestSessions(LiveTable):
     AMOUNTS = ("n_events", "n_chars")
 
     def __init__(self, spark: SparkSession, folder: str, max_pause: timedelta = timedelta(seconds=30)):
-        self.table = MergeTable(spark, folder, self.SCHEMA, (id_range("doc_id"),))
+        self.table = MergeTable(spark, folder, self.SCHEMA, self._unite)
         self.max_pause = max_pause
 
     def prepare(self, calls: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ class IngestSessions(LiveTable):
             F.count("*").alias("n_events"),
             F.sum("n_chars").alias("n_chars"),
         )
-        self.table.fold(bursts.select(self.table.columns), self._unite, load_id)
+        self.table.add(bursts, load_id)
 
     def _unite(self, sessions: DataFrame) -> DataFrame:
         pause = micros(self.max_pause)
@@ -102,15 +101,24 @@ class VideoCompletion(LiveTable):
         "doc_id BIGINT, word_no BIGINT, sentiment BIGINT, entities BIGINT, "
         "announced STRUCT<log_offset: BIGINT, n_expected: BIGINT>"
     )
+    WORD = ("doc_id", "word_no")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergeTable(spark, f"{folder}/status", self.SCHEMA, (id_range("doc_id"),))
-        self.marks = MergeTable(spark, f"{folder}/marks", self.MARKS, (id_range("doc_id"),))
+        videos, words = id_range("doc_id"), id_range("word_no", 16)
+        self.table = KeyedTable(spark, f"{folder}/status", self.SCHEMA, PER_VIDEO, [videos])
+        self.marks = MergeTable(spark, f"{folder}/marks", self.MARKS, delivery.unite_marks, [videos, words])
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return delivery.arrival_marks(records)
 
     def update(self, batch: DataFrame, load_id: str) -> None:
-        self.marks.fold(batch, delivery.unite_marks, load_id)
-        touched = self.marks.buckets_in(load_id)
-        self.table.rewrite(touched, delivery.completion_status(self.marks.read(touched)), load_id)
+        """An announced video is counted anew. A broadcast, which has no end, only adds its new chunks."""
+        self.marks.add(batch, load_id)
+        fresh = self.marks.read_latest()
+        touched = stacked(fresh, fresh.withColumn("word_no", F.lit(0)))
+        earlier = self.marks.read_matching(touched, self.WORD, with_latest=False)
+        current = checkpoint(delivery.unite_marks(stacked(earlier, fresh)))
+        expected = delivery.expected_words(current)
+        announced = delivery.completion_status(self.marks.read_matching(expected, self.WORD))
+        running = delivery.running_status(self.table.read_matching(fresh, PER_VIDEO), earlier, current)
+        self.table.add(stacked(announced, running.join(expected, "doc_id", "left_anti")), load_id)

@@ -1,51 +1,46 @@
 """Live tables that follow the sentiment, entity and summary results."""
 
-from datetime import datetime, timedelta
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkgauge import schemas
 from talkgauge.functions import results as R
-from talkgauge.functions.times import period_start
+from talkgauge.functions.times import micros, period_start
 from talkgauge.operators import panels
-from talkgauge.operators.frames import PER_VIDEO, stacked, tagged
-from talkgauge.operators.groups import greatest_row, top_k
+from talkgauge.operators.frames import stacked, tagged
 from talkgauge.operators.summaries import latest_summaries
-from talkgauge.sources.result_store import Results
-from talkgauge.sources.stores import AppendTable, MergeTable, id_range, time_range
+from talkgauge.sources.stores import AppendTable, KeyedTable, MergeTable, id_range, time_range
 from talkgauge.streaming.live import LiveTable
 
 
 class HourlySentiment(LiveTable):
-    """Label counts per UTC hour of ingest time. The streaming state is one row per hour."""
+    """Label counts per UTC hour of ingest time."""
 
     SCHEMA = (
         "hour_start TIMESTAMP, n_rows BIGINT, n_positive BIGINT, n_neutral BIGINT, n_negative BIGINT"
     )
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergeTable(spark, folder, self.SCHEMA)
+        def add_up(rows: DataFrame) -> DataFrame:
+            return panels.summed(rows, ["hour_start"], ["n_rows", *R.LABEL_COUNTS])
 
-    def prepare(self, sentiment: DataFrame) -> DataFrame:
-        hours = sentiment.groupBy(F.window("ts", "1 hour"))
-        counts = hours.agg(F.count("*").alias("n_rows"), *R.label_counts())
-        return counts.withColumn("hour_start", F.col("window.start")).drop("window")
+        self.table = MergeTable(spark, folder, self.SCHEMA, add_up)
 
-    def update(self, batch: DataFrame, load_id: str) -> None:
-        if self.table.has_load(load_id):
-            # The state of a replayed batch is saved only if the batch is computed again.
-            batch.write.format("noop").mode("append").save()
-        else:
-            # Counts only grow, so an hour's greatest row is its newest.
-            newest = partial(greatest_row, keys=["hour_start"], order=["n_rows", *R.LABEL_COUNTS])
-            self.table.fold(batch, newest, load_id)
+    def prepare(self, sentiment: DataFrame) -> DataFrame:
+        hour_start = period_start(F.col("ts"), timedelta(hours=1)).alias("hour_start")
+        timed = sentiment.where(F.col("ts").isNotNull())
+        return timed.select(hour_start, F.lit(1).alias("n_rows"), *R.label_flags())
 
 
 class TrendingTags(LiveTable):
-    """The top tags of overlapping periods. Counts are stored once per step, not once per period."""
+    """Each period's ``k`` top tags, with their count ``n_before`` in the period before it.
+
+    Periods overlap, so counts are stored once per step. A batch ranks only the periods that it touches.
+    """
+
+    LISTED = "tag STRING, tag_rank INT, n BIGINT, n_before BIGINT"
 
     def __init__(
         self,
@@ -53,67 +48,76 @@ class TrendingTags(LiveTable):
         folder: str,
         step: timedelta = timedelta(hours=6),
         steps_per_period: int = 4,
+        k: int = panels.TOP_TAGS,
     ):
-        schema = "step_start TIMESTAMP, tag STRING, n BIGINT"
-        self.table = MergeTable(spark, folder, schema, (time_range("step_start"),))
-        self.step = step
-        self.steps_per_period = steps_per_period
+        def add_up(rows: DataFrame) -> DataFrame:
+            return panels.summed(rows, ["step_start", "tag"], ["n"])
+
+        counted = "step_start TIMESTAMP, tag STRING, n BIGINT"
+        ranked = f"period_start TIMESTAMP, listed ARRAY<STRUCT<{self.LISTED}>>"
+        self.counts = MergeTable(spark, f"{folder}/counts", counted, add_up, [F.col("step_start")])
+        self.table = KeyedTable(spark, f"{folder}/ranks", ranked, ["period_start"])
+        self.step, self.steps_per_period, self.k = step, steps_per_period, k
 
     def prepare(self, mentions: DataFrame) -> DataFrame:
         step_start = period_start(F.col("ts"), self.step).alias("step_start")
         return tagged(mentions, "ts").select(step_start, "tag", F.lit(1).alias("n"))
 
     def update(self, batch: DataFrame, load_id: str) -> None:
-        self.table.fold(
-            batch, lambda rows: rows.groupBy("step_start", "tag").agg(F.sum("n").alias("n")), load_id
-        )
-
-    def read(self, k: int = panels.TOP_TAGS) -> DataFrame:
-        """Each period's ``k`` top tags, with their count ``n_before`` in the period before it."""
-        back = F.col("steps_back")
-        is_own_period = back >= 0
-        reach = F.sequence(F.lit(-self.steps_per_period), F.lit(self.steps_per_period - 1))
-        start = F.timestamp_seconds(F.unix_seconds("step_start") - back * int(self.step.total_seconds()))
+        self.counts.add(batch, load_id)
+        steps = self.counts.read_latest().select("step_start").distinct()
+        periods = self._reach(steps, "step_start", "period_start", -1).select("period_start").distinct()
+        needed = self._reach(periods, "period_start", "step_start", 1)
+        is_own = F.col("steps_in") >= 0
         counts = (
-            self.table.read()
-            .withColumn("steps_back", F.explode(reach))
-            .groupBy(start.alias("period_start"), "tag")
+            self.counts.read_matching(needed, ["step_start"])
+            .join(needed, "step_start")
+            .groupBy("period_start", "tag")
             .agg(
-                F.sum(F.when(is_own_period, F.col("n"))).alias("n"),
-                F.sum(F.when(is_own_period, 0).otherwise(F.col("n"))).alias("n_before"),
+                F.sum(F.when(is_own, F.col("n"))).alias("n"),
+                F.sum(F.when(is_own, 0).otherwise(F.col("n"))).alias("n_before"),
             )
-            .where(F.col("n") > 0)
         )
-        ranked = top_k(counts, ["period_start"], [-F.col("n"), F.col("tag")], k, "tag_rank")
-        return ranked.select("period_start", "tag", "tag_rank", "n", "n_before")
+        ranked = panels.most_frequent(counts.where(F.col("n") > 0), ["period_start"], self.k)
+        listed = F.collect_list(F.struct("tag", "tag_rank", "n", "n_before")).alias("listed")
+        self.table.add(ranked.groupBy("period_start").agg(listed), load_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select("period_start", F.inline("listed"))
+
+    def _reach(self, rows: DataFrame, start: str, other: str, sign: int) -> DataFrame:
+        """Pair periods and steps: a period counts its own steps, and those of the period before it."""
+        steps_in = F.explode(F.sequence(F.lit(-self.steps_per_period), F.lit(self.steps_per_period - 1)))
+        moved = F.timestamp_micros(
+            F.unix_micros(start) + F.col("steps_in").cast("long") * sign * micros(self.step)
+        )
+        return rows.withColumn("steps_in", steps_in).withColumn(other, moved)
 
 
 class LatestSummaries(LiveTable):
     """Each video's newest non-empty summary. An older one that arrives later replaces nothing."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergeTable(spark, folder, schemas.SUMMARY_RESULTS, (id_range("doc_id"),))
+        self.table = MergeTable(spark, folder, schemas.SUMMARY_RESULTS, latest_summaries)
 
     def prepare(self, summaries: DataFrame) -> DataFrame:
-        return summaries.select(self.table.columns)
-
-    def update(self, batch: DataFrame, load_id: str) -> None:
-        self.table.fold(batch, latest_summaries, load_id)
+        return summaries.select("doc_id", "ts", "summary")
 
 
 class NegativeMentions(LiveTable):
     """One alert per tag mentioned in a negative chunk, whichever of the two results comes first.
 
-    Both results of an event carry the same ``ts``. They are remembered in buckets of that time, so
-    a batch is matched against the history of its own buckets only.
+    Both results of an event carry the same ``ts``. They are remembered by that time and by video, so
+    a batch is matched against the few minutes of history that its own events come from.
     """
 
     SCHEMA = "doc_id BIGINT, chunk_no INT, ts TIMESTAMP, tag STRING"
     EVENT = ("doc_id", "chunk_no", "ts")
 
     def __init__(self, spark: SparkSession, folder: str):
+        cells = time_range("ts"), id_range("doc_id")
         self.table = AppendTable(spark, f"{folder}/alerts", self.SCHEMA)
-        self.seen = MergeTable(spark, f"{folder}/seen", f"{self.SCHEMA}, load STRING", (time_range("ts"),))
+        self.seen = MergeTable(spark, f"{folder}/seen", self.SCHEMA, lambda rows: rows.distinct(), cells)
 
     def prepare(self, mentions: DataFrame, sentiment: DataFrame) -> DataFrame:
         """Mentions with their tag, and negative chunks with a null tag."""
@@ -121,43 +125,11 @@ class NegativeMentions(LiveTable):
         return stacked(tagged(mentions, *self.EVENT).select(*self.EVENT, "tag"), negatives)
 
     def update(self, batch: DataFrame, load_id: str) -> None:
-        self.seen.append(batch.withColumn("load", F.lit(load_id)), load_id)
-        known, tag = self.seen.read_related(load_id, self.EVENT), F.col("tag")
-        is_new = F.bool_and(F.col("load") == load_id)
+        self.seen.add(batch, load_id)
+        fresh, tag = self.seen.read_latest(), F.col("tag")
+        earlier = self.seen.read_matching(fresh, self.EVENT, with_latest=False)
+        known, is_new = stacked(fresh, earlier.withColumn("is_old", F.lit(True))), F.count("is_old") == 0
         mentions = known.where(tag.isNotNull()).groupBy(*self.EVENT, tag).agg(is_new.alias("new_mention"))
         negatives = known.where(tag.isNull()).groupBy(*self.EVENT).agg(is_new.alias("new_label"))
         matches = mentions.join(negatives, list(self.EVENT))
         self.table.append(matches.where(F.col("new_mention") | F.col("new_label")), load_id)
-
-
-class VideoPanels(LiveTable):
-    """Every video's dashboard panels.
-
-    Medians, top lists and timeline widths cannot be updated from a batch alone. So the results are
-    kept without their texts, and the panels of the videos in a batch are computed again from them.
-    """
-
-    SCHEMA = "doc_id BIGINT, panel STRING, item STRING, bucket_start BIGINT, n BIGINT, measure DOUBLE"
-    RESULTS = (
-        "doc_id BIGINT, kind STRING, ts TIMESTAMP, chunk_no INT, result ARRAY<STRING>, "
-        "entities STRING, summary STRING"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, since: datetime = panels.DASHBOARD_START):
-        self.table = MergeTable(spark, f"{folder}/panels", self.SCHEMA, (id_range("doc_id"),))
-        self.results = MergeTable(spark, f"{folder}/results", self.RESULTS, (id_range("doc_id"),))
-        self.since = since
-
-    def prepare(self, sentiment: DataFrame, mentions: DataFrame, summaries: DataFrame) -> DataFrame:
-        streams = Results(sentiment, mentions, summaries)._asdict().items()
-        rows = stacked(*(stream.withColumn("kind", F.lit(kind)) for kind, stream in streams))
-        return rows.where(F.col("doc_id").isNotNull()).select(self.results.columns)
-
-    def update(self, batch: DataFrame, load_id: str) -> None:
-        self.results.append(batch, load_id)
-        known, touched = self.results.read_related(load_id, PER_VIDEO), self.results.buckets_in(load_id)
-        tables = (known.where(F.col("kind") == kind) for kind in Results._fields)
-        fresh = panels.dashboard(*tables, start=self.since, by=PER_VIDEO)
-        refreshed = self.results.read_load(load_id).select("doc_id").distinct()
-        others = self.table.read(touched).join(refreshed, "doc_id", "left_anti")
-        self.table.rewrite(touched, fresh.unionByName(others), load_id)

@@ -1,16 +1,14 @@
 """How a streaming job is started, and where its rows go."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from talkgauge.sources import files
-from talkgauge.sources.stores import has_loads, load_folder
+from talkgauge.sources.stores import AppendTable, Storage
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
-_FILE_SINK_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -33,50 +31,33 @@ class Run:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
-    def start_batches(
-        self, stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start_batches(self, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call ``store(batch, load_id)`` for each batch. A replayed batch has the same id again."""
 
         def store_batch(batch: DataFrame, batch_no: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
             store(batch, f"{query_id}-{batch_no}")
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(store_batch))
+        return self.start(stream.writeStream.foreachBatch(store_batch))
 
 
 @dataclass(frozen=True)
 class Sink:
-    """Where a service appends its rows: a Parquet folder, or any connector's format and options.
-
-    Parquet gets every row exactly once. For other formats that is up to the connector.
-    """
+    """The table to which a service appends its rows, in any format."""
 
     target: str
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    storage: Storage = Storage()
 
-    def append(
-        self, stream: DataFrame, enrich: Callable[[DataFrame], DataFrame], run: Run, row_wise: bool
-    ) -> StreamingQuery:
-        """Append ``enrich(stream)``. Unless that is ``row_wise``, it is applied batch by batch."""
-        if self._uses_stream_writer(stream.sparkSession, row_wise):
-            writer = enrich(stream).writeStream.format(self.format)
-            return run.start(writer.options(path=self.target, **self.options))
+    def append(self, stream: DataFrame, enrich: Callable[[DataFrame], DataFrame], run: Run) -> StreamingQuery:
+        """Append ``enrich(batch)`` for each batch, as one load.
+
+        The model is applied batch by batch, so it may join, and a restart may bring another one.
+        """
 
         def store(batch: DataFrame, load_id: str) -> None:
-            writer = enrich(batch).write.format(self.format).options(**self.options).mode("append")
-            if self.format == "parquet":
-                files.publish(batch.sparkSession, load_folder(self.target, load_id), writer.save)
-            else:
-                writer.save(self.target)
+            rows = enrich(batch)
+            AppendTable(
+                batch.sparkSession, self.target, rows.schema.toDDL(), self.storage
+            ).append(rows, load_id)
 
         return run.start_batches(stream, store)
-
-    def _uses_stream_writer(self, spark: SparkSession, row_wise: bool) -> bool:
-        """A folder keeps the layout it began with, since readers would see only one of the two."""
-        if self.format != "parquet":
-            return row_wise
-        if not row_wise and files.exists(spark, f"{self.target}/{_FILE_SINK_LOG}"):
-            raise ValueError(f"{self.target} was begun by a row-wise model. Choose a new target.")
-        return row_wise and not has_loads(spark, self.target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from talkgauge import schemas
-from talkgauge.models.annotators import is_row_wise, saved_annotator
+from talkgauge.models.annotators import saved_annotator
 from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.models.summarizers import Summarizer
 from talkgauge.operators import enrichment, events
@@ -36,7 +36,7 @@ def start_sentiment_service(
     """Append one labelled row per record of the sentiment topic."""
     chunks = events.decode_topic(records, events.SENTIMENT_TOPIC)
     label = partial(enrichment.sentiment_rows, annotator=annotator)
-    return sink.append(chunks, label, run, is_row_wise(annotator))
+    return sink.append(chunks, label, run)
 
 
 def start_learned_sentiment_service(
@@ -57,7 +57,7 @@ def start_entity_service(
     """Append one row per mention in the records of the entities topic."""
     chunks = events.decode_topic(records, events.ENTITIES_TOPIC)
     find_mentions = partial(enrichment.entity_rows, annotator=annotator)
-    return sink.append(chunks, find_mentions, run, is_row_wise(annotator))
+    return sink.append(chunks, find_mentions, run)
 
 
 def start_summary_service(
@@ -68,4 +68,4 @@ def start_summary_service(
         raise ValueError("The summary service needs a summarizer: hosted, recorded or extractive.")
     transcripts = events.decode_topic(records, events.SUMMARY_TOPIC).drop("chunk_no")
     measured = transcripts.withColumn("transcript_chars", F.length("text"))
-    return sink.append(measured, summarizer.summarize, run, summarizer.is_row_wise)
+    return sink.append(measured, summarizer.summarize, run)

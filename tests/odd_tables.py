@@ -113,6 +113,13 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
     records = with_replays([(pick(VIDEOS), at(hours=pick([0, 12])), payload(t), t) for t in topics])
     whole = b'{"id": 0, "message": "all here"}'
     records += [(77, at(), whole, topic) for topic in ("sentiment", "entities", "summary")]
+    services = [
+        None,
+        "other",
+        "Download",
+        *"download transcribe intake publish sentiment entities summary".split(),
+    ]
+    outcomes = [None, "ok", "ok", "OK", "error", "timeout", "?"]
     pauses = [0, 0, 30, 60, 90.000001, 100, 125, 3600, 43199, 43200, 86400 * 40]
     chunks = [(pick(VIDEOS), pick(TIMES), _position(random)) for _ in range(260)]
     run = [(4, at(), no, "great camera", ["positive"]) for no in range(65530, 65545)]
@@ -140,6 +147,9 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "sentiment_lexicon": list(LEXICON.items()),
         "entity_gazetteer": list(GAZETTEER.items()),
         "word_vectors": [(term, [random.uniform(-1, 1) for _ in range(32)]) for term in [*LEXICON, "ada"]],
+        "service_log": [
+            (no, pick([None, *range(70)]), at(), pick(services), pick(outcomes)) for no in range(600)
+        ],
     }
 
 

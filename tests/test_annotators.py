@@ -16,7 +16,7 @@ from tests.support import assert_matches_sql, assert_same_rows, physical_plan, t
 def test_a_lexicon_too_large_to_inline_is_joined(spark, odd_dir):
     lexicon = TermDictionary(read_table(spark, odd_dir, "sentiment_lexicon"), max_inline_terms=2)
     annotator = annotators.sentiment_annotator(lexicon)
-    assert not annotators.is_row_wise(annotator)
+    assert not lexicon.is_inline
     scores = annotator.transform(read_chunks(spark, odd_dir)).select("doc_id", "chunk_no", "sentiment.*")
     assert_matches_sql(scores, odd_dir, annotation_sql.SCORE_CHUNK_SENTIMENT)
 
@@ -25,8 +25,8 @@ def test_a_gazetteer_too_large_to_inline_is_joined_after_loading(spark, odd_dir,
     gazetteer = TermDictionary(read_table(spark, odd_dir, "entity_gazetteer"), max_inline_terms=2)
     annotators.entity_annotator(gazetteer).save(f"{tmp_path}/model")
     loaded = PipelineModel.load(f"{tmp_path}/model")
-    assert not annotators.is_row_wise(loaded)
     mentions = enrichment.typed_mentions(read_chunks(spark, odd_dir), loaded).drop("text")
+    assert "Join" in physical_plan(mentions)
     assert_matches_sql(mentions, odd_dir, annotation_sql.EXTRACT_MENTIONS)
 
 

@@ -1,21 +1,25 @@
 """The trained models, measured on videos that they have not seen."""
 
+from bisect import bisect
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from talkgauge import schemas
 from talkgauge.functions.mentions import BIO_TAGS
 from talkgauge.functions.results import LABELS
+from talkgauge.functions import text as T
 from talkgauge.models import entities, sentences, stages, topics, vectors
 from talkgauge.models.annotators import saved_annotator
 from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.operators.enrichment import typed_mentions
-from talkgauge.plans import learning, streams, streams_sql
+from talkgauge.plans import annotation, learning, streams, streams_sql
+from talkgauge.plans.inputs import gazetteer_annotator, read_chunks
 from talkgauge.sources.tables import read_table
 from tests import plain
 from tests.support import assert_same_rows, run_sql, table
@@ -43,8 +47,8 @@ def test_the_sentiment_classifier_is_accurate(spark, large_dir):
 
 def test_a_dominant_label_does_not_make_common_words_polar(spark):
     counts = {("super", "positive"): 400, ("awful", "negative"): 30, ("plain", "neutral"): 30}
-    rows = [(f"the {word} n{no}", label) for (word, label), n in counts.items() for no in range(n)]
-    model = fit_sentiment_annotator(table(spark, "text STRING, label STRING", rows))
+    rows = [(no, f"the {word} n{no}", label) for (word, label), n in counts.items() for no in range(n)]
+    model = fit_sentiment_annotator(table(spark, "doc_id BIGINT, text STRING, label STRING", rows))
     expected = [("the SUPER", "positive"), ("the the awful", "negative"), ("the unseen", "neutral")]
     texts = table(spark, "text STRING", [(text,) for text, _ in expected])
     assert_same_rows(model.transform(texts).select("text", "sentiment.label"), expected)
@@ -188,9 +192,60 @@ def test_topics_separate_subjects(subject_texts):
         assert set(max(mixes[no], key=lambda row: row.share).leading_words) <= set(SUBJECTS[no % 3])
 
 
+def test_every_eligible_term_reaches_the_topics_and_a_video_without_any_has_no_mix(spark):
+    words = ["".join(letters) for letters in product("abcdefghi", repeat=4)]
+    rows = [(no, " ".join(words[no % 10 :: 10])) for no in range(30)] + [(30, "unheard elsewhere")]
+    found = topics.topic_mixes(table(spark, schemas.DOCUMENTS, rows), 2, len(words), steps=1)
+    assert set(found.first().leading_words) == set(words) and len(words) > 6000
+    totals = dict(found.groupBy("doc_id").sum("share").collect())
+    assert totals == {**dict.fromkeys(range(30), pytest.approx(1)), 30: None}
+
+
+def test_topics_with_their_real_settings_are_distinct_and_decisive(spark, medium_dir):
+    mixes = defaultdict(list)
+    for row in learning.discover_topics(spark, medium_dir).where("share IS NOT NULL").collect():
+        mixes[row.doc_id].append(row)
+    assert all(sum(row.share for row in rows) == pytest.approx(1) for rows in mixes.values())
+    assert len({tuple(row.leading_words) for rows in mixes.values() for row in rows}) == 12
+    assert np.mean([max(row.share for row in rows) for rows in mixes.values()]) > 0.5
+
+
+def test_clustering_goes_on_until_nearly_all_videos_are_nearest_to_their_own_centre(spark):
+    points = np.random.default_rng(0).normal(size=(600, 8)).astype(np.float32)
+    embeddings = table(
+        spark, schemas.WORD_VECTORS, [(str(no), point.tolist()) for no, point in enumerate(points)]
+    )
+    texts = table(spark, schemas.DOCUMENTS, [(no, str(no)) for no in range(len(points))])
+    rows = sorted(vectors.cluster_videos(texts, embeddings, iterations=2, starts=1).collect())
+    clusters = np.array([row.cluster_no for row in rows])
+    assert np.mean(squared_distances(points, clusters).argmin(axis=1) == clusters) >= 0.95
+
+
+def test_a_saved_annotator_with_a_trained_detector_finds_sentences_and_their_mentions(spark, large_dir):
+    rows = annotation.annotate_sentences_and_mentions(spark, large_dir).collect()
+    chunks = read_chunks(spark, large_dir).withColumn("by_rule", T.sentences(F.col("text")))
+    annotated = gazetteer_annotator(spark, large_dir).transform(chunks)
+    expected = {row[:2]: row for row in annotated.select(*chunks.columns, "mentions").collect()}
+    assert len(rows) == len(expected)
+
+    def ends(found: list[str]) -> list[int]:
+        return np.cumsum([len(sentence) + 1 for sentence in found]).tolist()
+
+    n_breaks = n_disputed = 0
+    for row in rows:
+        chunk = expected[row[:2]]
+        assert " ".join(row.sentences) == chunk.text and all(s[-1] in ".!?" for s in row.sentences[:-1])
+        assert row.tags == [mention.text for mention in chunk.mentions]
+        assert row.tag_sentence_nos == [bisect(ends(row.sentences), m.begin_at) for m in chunk.mentions]
+        n_breaks += sum(word[-1] in ".!?" for word in chunk.text.split(" ")[:-1])
+        n_disputed += len(set(ends(row.sentences)) ^ set(ends(chunk.by_rule)))
+    assert n_disputed <= 0.04 * n_breaks
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        annotation.annotate_sentences_and_mentions,
         learning.train_sentiment_classifier,
         learning.train_entity_tagger,
         learning.train_sentence_detector,

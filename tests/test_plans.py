@@ -1,11 +1,18 @@
 """The physical plans have the shape that lets them scale."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from talkgauge.operators import chunking, enrichment, events, summaries
+from talkgauge.functions.payloads import json_object
+from talkgauge.jobs import submission
+from talkgauge.operators import chunking, enrichment, events, graphs, panels, summaries
 from talkgauge.plans import dashboard, inputs, mood, tags
+from talkgauge.sources.result_store import INDEX_TABLES, read_indexes
 from talkgauge.sources.tables import read_table
-from tests.support import physical_plan
+from talkgauge.sources.workspace import checkpoint
+from tests.support import final_plan, physical_plan
 
 
 def test_text_work_needs_no_shuffle_no_python_and_no_repeated_pattern(spark, odd_dir):
@@ -24,9 +31,13 @@ def test_text_work_needs_no_shuffle_no_python_and_no_repeated_pattern(spark, odd
         assert plan.count("regexp_extract_all(") == extractions
 
 
-def test_each_body_is_parsed_once(spark, odd_dir):
-    records = events.topic_records(read_table(spark, odd_dir, "ingest_events"))
-    assert physical_plan(records.where("topic = 'summary'")).count("from_json(") == 1
+def test_filters_and_routing_do_not_repeat_the_parsing_of_a_body(spark, odd_dir):
+    calls = read_table(spark, odd_dir, "ingest_events")
+    once = calls.select(
+        json_object(F.col("body"), f"{events.PAYLOAD_FIELDS}, isFullText VARIANT").alias("event")
+    )
+    records = events.topic_records(calls).where("topic = 'summary'")
+    assert physical_plan(records).count("from_json(") == physical_plan(once).count("from_json(")
 
 
 def test_a_service_reads_only_its_topic(spark, odd_dir):
@@ -34,11 +45,45 @@ def test_a_service_reads_only_its_topic(spark, odd_dir):
     assert "EqualTo(topic,summary)" in physical_plan(decoded)
 
 
-def test_the_dashboard_pushes_its_time_range_down_and_reads_no_chunk_text(spark, odd_dir, configure):
+@pytest.mark.parametrize("by", [(), ["doc_id"]])
+def test_the_dashboard_scans_each_table_at_most_twice_and_only_for_what_it_needs(
+    spark, odd_dir, configure, monkeypatch, by
+):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = physical_plan(dashboard.dashboard_panels(spark, odd_dir))
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "summary_index" not in line]
-    assert scans and all("GreaterThanOrEqual(ts," in scan and "text:" not in scan for scan in scans)
+    plans = []
+    monkeypatch.setattr(
+        panels, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows)
+    )
+    plans.append(physical_plan(panels.dashboard(*read_indexes(spark, odd_dir), by=by)))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert all(1 <= sum(name in scan for scan in scans) <= 2 for name in INDEX_TABLES)
+    timed = [scan for scan in scans if "summary_index" not in scan]
+    assert all("GreaterThanOrEqual(ts," in scan and "text:" not in scan for scan in timed)
+
+
+@pytest.mark.parametrize("at_a_time", [25, 1000])
+def test_audio_is_never_shuffled(spark, odd_dir, configure, at_a_time):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    requests = read_table(spark, odd_dir, "video_requests")
+    joined = submission.with_audio(requests, requests.select("doc_id", "audio"), at_a_time)
+    plan = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\(\d+\) \w*Exchange\nInput .*", plan)
+    assert moved and not any("audio#" in columns for columns in moved)
+    assert joined.count() == requests.count()
+
+
+def test_a_page_rank_step_moves_no_link(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(graphs, "ARCS_PER_SLICE", 100)
+    star = spark.range(1, 1001).selectExpr("0L AS a", "id AS b", "1 AS weight")
+    graph = graphs.placed_graph(star)
+    state = checkpoint(
+        graph.where("weight IS NULL").selectExpr("node", "n_links", "1.0 AS flow", "1.0 AS previous")
+    )
+    above_the_cache = final_plan(graphs.with_flows(graph, state)).partition("InMemoryTableScan")[0]
+    assert "ShuffledHashJoin" in above_the_cache and "Exchange" not in above_the_cache
+    assert graph.groupBy("neighbour", "slice").count().agg(F.max("count")).first()[0] < 150
+    assert graphs.page_rank(star).where("node = 0").first().rank == pytest.approx(0.85 / 1.85, rel=0.01)
 
 
 def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir):

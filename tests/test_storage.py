@@ -9,15 +9,20 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from talkgauge import schemas
 from talkgauge.jobs import analysis, submission, upkeep
+from talkgauge.operators.enrichment import sentiment_rows
+from talkgauge.operators.events import decode_topic
 from talkgauge.plans import inputs, store_sql
 from talkgauge.plans.events_sql import CALLS
 from talkgauge.sources import files, media, stores, workspace
 from talkgauge.sources.result_store import ResultStore, read_indexes
-from talkgauge.sources.stores import AppendTable, MergeTable, id_range
+from talkgauge.sources.stores import AppendTable, KeyedTable, MergeTable, Storage, id_range
 from talkgauge.sources.tables import read_table
+from talkgauge.streaming import services
 from talkgauge.streaming.replay import instalments
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, table
+from talkgauge.streaming.runs import Run, Sink
+from tests.support import assert_matches_sql, assert_same_rows, at, run_sql, table
 
 PAIRS = "id BIGINT, value STRING"
 
@@ -43,39 +48,77 @@ def test_a_load_is_appended_once_and_whole(spark, tmp_path):
     assert stored.read().count() == spark.read.parquet(str(tmp_path)).count() == 4
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    stored = MergeTable(spark, str(tmp_path), PAIRS, (id_range("id", 10),))
+def least(rows):
+    return rows.groupBy("id").agg(F.min("value").alias("value"))
 
-    def least(rows):
-        return rows.groupBy("id").agg(F.min("value").alias("value"))
 
-    stored.fold(table(spark, PAIRS, [(1, "old"), (2, "old"), (11, "old")]), least, "first")
+def test_a_load_writes_only_its_own_rows(spark, tmp_path):
+    stored = MergeTable(spark, str(tmp_path), PAIRS, least, [id_range("id", 10)])
+    stored.add(table(spark, PAIRS, [(1, "old"), (2, "old"), (11, "old"), (None, "old")]), "first")
     for value in ("new", "ignored"):
-        stored.fold(table(spark, PAIRS, [(1, value), (21, value)]), least, "second")
-    assert_same_rows(stored.read(), [(1, "new"), (2, "old"), (11, "old"), (21, "new")])
-    assert_same_rows(stored.read(stored.buckets_in("second")), [(1, "new"), (2, "old"), (21, "new")])
-    assert_same_rows(spark.read.parquet(*stored.superseded()), [(1, "old"), (2, "old")])
-
-
-def test_a_bucket_that_many_loads_added_to_is_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PARTS_PER_BUCKET", 2)
-    stored = MergeTable(spark, str(tmp_path), PAIRS, (id_range("id", 10),))
-    stored.append(table(spark, PAIRS, [(2, "near"), (11, "far")]), "others")
-    for value in "abbcd":
-        stored.append(table(spark, PAIRS, [(1, value)]), value)
-    assert_same_rows(stored.read_related("d", ["id"]), [(1, value) for value in "abcd"])
-    assert stored.read().count() == 6
-    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 3
+        stored.add(table(spark, PAIRS, [(1, value), (21, value), (None, value)]), "second")
+    fresh = [(1, "new"), (21, "new"), (None, "new")]
+    assert_same_rows(stored.read_latest(), fresh)
+    assert_same_rows(stored.read(), [*fresh, (2, "old"), (11, "old")])
+    earlier = stored.read_matching(stored.read_latest(), ["id"], with_latest=False)
+    assert_same_rows(earlier, [(1, "old"), (None, "old")])
+
+
+def test_a_run_removes_only_the_merged_parts_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "PARTS_PER_MERGE", 2)
+    MergeTable(spark, str(tmp_path), PAIRS).add(table(spark, PAIRS, [(0, "a")]), "earlier run")
+    (earlier,) = tmp_path.iterdir()
+    stored = MergeTable(spark, str(tmp_path), PAIRS)
+    for no in range(1, 12):
+        stored.add(table(spark, PAIRS, [(no, "a")]), str(no))
+    assert_same_rows(stored.read(), [(no, "a") for no in range(12)])
+    kept = sorted(tuple(map(int, path.name.split("-")[1:3])) for path in tmp_path.iterdir())
+    assert kept == [(1, 1), (1, 8), (9, 9), (9, 10), (10, 10), (11, 11), (12, 12)]
+    assert str(earlier) in stored.superseded()
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
-    stored, rows = MergeTable(spark, str(tmp_path), PAIRS), table(spark, PAIRS, [(1, "a")])
-    stored.replace(rows)
+    stored, rows = KeyedTable(spark, str(tmp_path), PAIRS, ["id"]), table(spark, PAIRS, [(1, "a")])
+    stored.add(rows, "first")
     with pytest.raises(PySparkException):
-        stored.fold(rows, failing, "load")
+        stored.add(failing(rows), "second")
     assert_same_rows(stored.read(), rows)
-    stored.fold(rows, lambda both: both.limit(0), "load")
-    assert stored.read().count() == 0
+    stored.add(table(spark, PAIRS, [(1, "b")]), "second")
+    assert_same_rows(stored.read(), [(1, "b")])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_services_loads_and_purges_share_one_store(spark, odd_dir, tmp_path, file_format):
+    store = ResultStore(spark, f"{tmp_path}/store", Storage(file_format))
+    annotator, loaded = inputs.lexicon_annotator(spark, odd_dir), read_indexes(spark, odd_dir)
+    feed = AppendTable(spark, f"{tmp_path}/topic", schemas.TOPIC_RECORDS)
+
+    def serve(records, name):
+        feed.append(records, name)
+        sink, run = Sink(store.path("sentiment"), store.storage), Run(f"{tmp_path}/progress")
+        services.start_sentiment_service(feed.stream(), annotator, sink, run).awaitTermination()
+        return sentiment_rows(decode_topic(records, "sentiment"), annotator).select(loaded.sentiment.columns)
+
+    early, late = instalments(read_table(spark, odd_dir, "topic_records"))
+    expected = serve(early, "early").union(loaded.sentiment)
+    store.append(loaded, "backfill")
+    assert_same_rows(store.read().sentiment, expected)
+
+    requests = table(spark, "doc_id BIGINT, requested_at TIMESTAMP", [(4, at(days=-1))])
+    assert upkeep.purge_videos(store.read(), requests, at(), store).first().n_removed > 0
+    expected = expected.where("NOT doc_id <=> 4").union(serve(late, "late"))
+    store.append(loaded, "backfill")
+    assert_same_rows(store.register_views().sentiment, expected)
+
+    copy = Sink(f"{tmp_path}/followed")
+    copy.append(store.stream("sentiment"), lambda rows: rows, Run(f"{tmp_path}/follower")).awaitTermination()
+    assert_same_rows(AppendTable(spark, copy.target, schemas.SENTIMENT_RESULTS).read(), expected)
+
+
+def test_a_folder_in_another_layout_is_refused_instead_of_read_in_part(spark, tmp_path):
+    table(spark, PAIRS, [(1, "a")]).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="another layout"):
+        AppendTable(spark, f"{tmp_path}/plain", PAIRS).read()
 
 
 def test_an_interrupted_load_of_results_is_completed_by_repeating_it(spark, odd_dir, tmp_path):
@@ -88,8 +131,6 @@ def test_an_interrupted_load_of_results_is_completed_by_repeating_it(spark, odd_
     store.register_views()
     for view, rows in results._asdict().items():
         assert_same_rows(spark.table(view), rows)
-    with pytest.raises(ValueError):
-        store.replace(results)
 
 
 def test_work_folders_lie_in_the_folder_that_the_cluster_names(spark):
@@ -179,6 +220,12 @@ def test_a_submission_reports_failures_and_lands_its_events_once(spark, tmp_path
     rows = [(1, "tiny", "a/Talk.mp4"), (2, "tiny", "a/Noise.mp4"), (3, "tiny", None), (4, "big", "a/b")]
     requests = table(spark, "doc_id BIGINT, model_size STRING, audio_path STRING", rows)
     audio = table(spark, "doc_id BIGINT, audio BINARY", [(1, b"hello  there"), (2, b"\xff"), (3, b"x")])
+
+    def load_without_weights(size):
+        raise FileNotFoundError("no weights")
+
+    with pytest.raises(PySparkException, match="Cannot load the tiny recogniser"):
+        submission.submit(requests, audio, load_without_weights, str(tmp_path), "one")
     for _ in range(2):
         answers = submission.submit(requests, audio, lambda size: bytes.decode, str(tmp_path), "one")
     statuses = {2: "failed", 3: "no_audio", 4: "bad_size"}

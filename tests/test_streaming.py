@@ -15,10 +15,10 @@ from talkgauge.plans import inputs
 from talkgauge.plans import streams_sql as sql
 from talkgauge.sources import files
 from talkgauge.sources.result_store import INDEX_TABLES
-from talkgauge.sources.stores import AppendTable
+from talkgauge.sources.stores import AppendTable, Storage
 from talkgauge.sources.tables import read_table, stream_table
 from talkgauge.sources.topics import FolderTopics
-from talkgauge.streaming import log_tables, result_tables, services
+from talkgauge.streaming import live_panels, log_tables, result_tables, services
 from talkgauge.streaming.application import Application
 from talkgauge.streaming.replay import instalments, replay
 from talkgauge.streaming.runs import Run, Sink
@@ -48,11 +48,12 @@ def replay_with_crashes(tables, tmp_path: Path, start) -> None:
         (result_tables.TrendingTags, ["entity_index"], sql.STREAM_TRENDING_TAGS),
         (result_tables.LatestSummaries, ["summary_index"], sql.STREAM_LATEST_SUMMARIES),
         (result_tables.NegativeMentions, ["entity_index", "sentiment_index"], sql.STREAM_NEGATIVE_MENTIONS),
-        (result_tables.VideoPanels, INDEX_TABLES, sql.STREAM_DASHBOARD_REFRESH),
+        (live_panels.VideoPanels, INDEX_TABLES, sql.STREAM_DASHBOARD_REFRESH),
+        (live_panels.PooledPanels, INDEX_TABLES, sql.STREAM_POOLED_DASHBOARD),
         (log_tables.IngestSessions, ["ingest_events"], sql.STREAM_INGEST_SESSIONS),
         (log_tables.VideoCompletion, ["topic_records"], sql.STREAM_VIDEO_COMPLETION),
     ],
-    ids=["hourly", "trending", "latest", "negative", "panels", "sessions", "completion"],
+    ids=["hourly", "trending", "latest", "negative", "panels", "pooled", "sessions", "completion"],
 )
 def test_live_tables_survive_crashes(spark, odd_dir, tmp_path, kind, sources, statement):
     live = kind(spark, str(tmp_path / "table"))
@@ -121,12 +122,17 @@ def test_a_restart_loads_the_learned_model_instead_of_training_again(spark, odd_
     assert spark.read.parquet(sink.target).count() == len(run_sql(odd_dir, sql.STREAM_SENTIMENT))
 
 
-def test_a_target_never_mixes_two_layouts(spark, odd_dir, tmp_path):
-    records, sink = stream_table(spark, odd_dir, "topic_records"), Sink(f"{tmp_path}/rows")
-    start = partial(services.start_sentiment_service, records, sink=sink, run=Run(f"{tmp_path}/progress"))
-    start(inputs.lexicon_annotator(spark, odd_dir)).awaitTermination()
-    with pytest.raises(ValueError, match="new target"):
-        start(joined_lexicon(spark, odd_dir))
+def test_a_service_resumes_into_its_target_after_its_lexicon_has_outgrown_the_plan(spark, odd_dir, tmp_path):
+    sink, run = Sink(f"{tmp_path}/rows"), Run(f"{tmp_path}/progress")
+    models = iter([inputs.lexicon_annotator(spark, odd_dir), joined_lexicon(spark, odd_dir)])
+
+    def start(records):
+        return services.start_sentiment_service(records, next(models), sink, run)
+
+    replay([read_table(spark, odd_dir, "topic_records")], f"{tmp_path}/feeds", start)
+    assert_matches_sql(
+        AppendTable(spark, sink.target, services.SENTIMENT_ROWS).read(), odd_dir, sql.STREAM_SENTIMENT
+    )
 
 
 def test_the_archive_holds_each_record_once_and_unchanged(spark, odd_dir, tmp_path):
@@ -162,7 +168,7 @@ def test_the_application_resumes_every_service(spark, odd_dir, tmp_path):
 
 
 def test_a_running_service_picks_up_a_topic_that_was_empty_at_its_start(spark, odd_dir, tmp_path):
-    topics, sink = FolderTopics(f"{tmp_path}/topics"), Sink(f"{tmp_path}/rows", "json")
+    topics, sink = FolderTopics(f"{tmp_path}/topics"), Sink(f"{tmp_path}/rows", Storage("json"))
     run = Run(f"{tmp_path}/progress", every="100 milliseconds")
     feed = AppendTable(spark, f"{tmp_path}/calls", schemas.INGEST_EVENTS)
     annotator = inputs.lexicon_annotator(spark, odd_dir)
