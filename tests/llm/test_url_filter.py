@@ -42,7 +42,8 @@ def test_odd_urls(spark):
     urls = [
         None, "", "example.com/en/", "://", "http://example.com", "http://example.com?/en/", "http://COM/",
         "https://WWW.Example.com/en/a?b#c", "https://a.www.example.com/en/", "https://awww.example.com/en/",
-        "https://example.com/EN/", "https://example.com/en", "https://example.com:80/en/", "https://ÉX.net/es/é",
+        "https://example.com/EN/", "https://example.com/en", "https://example.com:80/en/",
+        "https://ÉX.net/es/é",
         "x://internet/es/", "a://b.net/fr/x://c.com/", "//.net/fr/", "http://.net/fr/\n", "http://net./fr/",
         "http://" + "a." * 50_000 + "net/es/" + "b" * 100_000, "http://b.net/es/", "http://b.net/es/",
     ]
