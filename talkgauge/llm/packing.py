@@ -74,21 +74,32 @@ class Bm25Index:
         return np.bincount(self._docs[postings], self._impacts[postings], len(self._doc_starts) - 1)
 
 
-def fill_sequences(index: Bm25Index, lengths: np.ndarray, window: int) -> Iterator[tuple[int, ...]]:
-    """The pieces of a shard, in the order of their ids: (document, start, length, sequence, offset)."""
+def _ranked_neighbours(index: Bm25Index, seed: int, unused: np.ndarray, tickets: np.ndarray) -> np.ndarray:
+    """The other unused documents, best first. Repeats come last, as a text beside itself teaches nothing."""
+    others = unused[unused != seed]
+    is_repeat = (tickets[others] == tickets[seed]) | (np.diff(tickets[others], prepend=tickets[seed]) == 0)
+    return others[np.lexsort((-index.scores(seed)[others], is_repeat))]
+
+
+def fill_sequences(
+    index: Bm25Index, lengths: np.ndarray, tickets: np.ndarray, window: int
+) -> Iterator[tuple[int, ...]]:
+    """The pieces of a shard, sequence by sequence: (document, start, length, sequence, offset).
+
+    Documents come sorted by their ``tickets``, which only repeats of a row share.
+    """
     left, sequence = lengths.copy(), 0
-    for seed in range(len(lengths)):
+    for first_unused in range(len(lengths)):
+        seed = first_unused
         while left[seed]:
             chosen, offset = [seed], 0
             if left[seed] < window:
-                unused = np.flatnonzero(left)
-                unused = unused[unused != seed]
-                chosen = np.append(seed, unused[np.argsort(-index.scores(seed)[unused], kind="stable")])
-            for seed in chosen:
-                length = min(left[seed], window - offset)
-                yield seed, lengths[seed] - left[seed], length, sequence, offset
-                left[seed] -= length
-                offset += length
+                chosen = np.append(seed, _ranked_neighbours(index, seed, np.flatnonzero(left), tickets))
+            for doc in chosen:
+                length = min(left[doc], window - offset)
+                yield doc, lengths[doc] - left[doc], length, sequence, offset
+                left[doc] -= length
+                seed, offset = doc, offset + length
                 if offset == window:
                     break
             sequence += 1
@@ -146,9 +157,8 @@ def _inverse_frequencies(encoded: DataFrame, vocabulary: _Vocabulary, n_docs: in
 
 def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """Add the ``shard``: a document's ticket gives it a place within its cell's stretch of all tokens."""
-    cells = encoded.groupBy("cell").agg(
-        F.sum(F.col("n_ids") + _DOC_WEIGHT).alias("weight")
-    ).toArrow().sort_by("cell")
+    weight = F.sum(F.col("n_ids") + _DOC_WEIGHT).alias("weight")
+    cells = encoded.groupBy("cell").agg(weight).toArrow().sort_by("cell")
     cells = cells.append_column("before", pa.array(batches.offsets_of(cells["weight"].to_numpy())[:-1]))
     placed = encoded.join(F.broadcast(encoded.sparkSession.createDataFrame(cells)), "cell")
     shard = F.floor((F.col("before") + F.pmod("ticket", "weight")) / shard_tokens)
@@ -170,7 +180,8 @@ def pack_documents(
     depend on the order or the partitions of the input; neighbours that tie are taken in hash order.
 
     A null or empty text is just ``end_id``. A long text fills as many sequences as it needs. Rows
-    with missing or equal ids, and repeated rows, are each packed. Other columns are ignored.
+    with missing or equal ids, and repeated rows, are each packed; repeats share a sequence only if
+    their shard has nothing else left. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     ends_word = Encoder(definition).ends_word
@@ -186,7 +197,8 @@ def pack_documents(
         shard = shard.sort_by("ticket")
         ids, n_ids = batches.from_binary(shard["ids"], vocabulary.id_type)
         index = Bm25Index(*vocabulary.terms(ids, n_ids), idf.value, mean_terms)
-        doc, start, length, sequence, offset = np.array(list(fill_sequences(index, n_ids, sequence_tokens))).T
+        pieces = fill_sequences(index, n_ids, shard["ticket"].to_numpy(), sequence_tokens)
+        doc, start, length, sequence, offset = np.array(list(pieces)).T
         firsts = batches.offsets_of(n_ids)[doc] + start
         packed = np.concatenate([ids[first:end] for first, end in zip(firsts, firsts + length)], dtype="<u4")
         return pa.table(
@@ -213,7 +225,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return pieces.groupBy("sequence_id").agg(ordered).select(
-        "sequence_id", joined.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col(
-            "pieces.offset"
-        ).alias("offsets")
+        "sequence_id",
+        joined.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )

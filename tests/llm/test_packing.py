@@ -46,7 +46,7 @@ def sequence_lengths(pieces, window: int) -> list[int]:
 def test_the_encoder_agrees_with_the_tokenizer(name):
     random = Random(11)
     parts = [
-        *"aAIJsStT.,'!1 \n\t\x0b\x1c\x85\u00a0\u2003\u030c\u0307\u0301éÉΣ»🙂\0",
+        *"aAIJsStT.,'!1 \n\t\x0b\x1c\x85\u00a0\u2003\u030c\u0307\u0301éÉßñяЯΣ»🙂\0",
         "'re",
         "The ",
         "word",
@@ -79,13 +79,20 @@ def test_index_scores_match_the_bm25_formula():
 def test_the_best_unused_neighbours_fill_a_window_and_the_cut_one_seeds_the_next():
     docs = [[1, 2, 3], [7, 8, 9], [1, 2, 4], [1, 5, 6], [5, 6, 7], [10, 11, 12]]
     index = Bm25Index(np.array(docs, np.uint32).ravel(), np.full(6, 3), np.ones(16), 3.0)
-    assert list(fill_sequences(index, np.array([3, 2, 4, 5, 4, 23]), 10)) == [
+    assert list(fill_sequences(index, np.array([3, 2, 4, 5, 4, 23]), np.arange(6), 10)) == [
         (0, 0, 3, 0, 0), (2, 0, 4, 0, 3), (3, 0, 3, 0, 7),
         (3, 3, 2, 1, 0), (4, 0, 4, 1, 2), (1, 0, 2, 1, 6), (5, 0, 2, 1, 8),
         (5, 2, 10, 2, 0), (5, 12, 10, 3, 0), (5, 22, 1, 4, 0),
     ]
 
 
+def test_repeats_of_a_row_go_to_different_sequences():
+    docs = np.repeat(np.array([[1, 2], [1, 3], [4, 5]], np.uint32), 2, axis=0)
+    index = Bm25Index(docs.ravel(), np.full(6, 2), np.ones(16), 2.0)
+    pieces = fill_sequences(index, np.full(6, 2), np.arange(6) // 2, 6)
+    assert [(piece[0] // 2, piece[3]) for piece in pieces] == [(0, 0), (1, 0), (2, 0), (0, 1), (1, 1), (2, 1)]
+
+
 def test_sequences_keep_to_a_topic_and_give_every_document_back(spark):
     random, topics = Random(12), [prose(topic, 40).split() for topic in range(8)]
     texts = [" ".join(random.choices(topics[no % 8], k=random.randint(5, 25))) for no in range(800)]
@@ -104,15 +111,13 @@ def test_sequences_keep_to_a_topic_and_give_every_document_back(spark):
     assert sum(len(seen) == 1 for seen in topics_seen.values()) > 0.7 * len(topics_seen)
 
     assert sorted(len(row.ids) // 4 for row in assemble_sequences(packed).collect()) == sorted(lengths)
-    assert sorted(
-        pack_documents(docs.repartition(5), vocabulary_file(), END, 256, 25_000).collect()
-    ) == sorted(pieces)
+    again = pack_documents(docs.repartition(5), vocabulary_file(), END, 256, 25_000)
+    assert sorted(again.collect()) == sorted(pieces)
 
 
 def test_a_large_group_of_copies_is_split_into_bounded_shards(spark):
-    pieces = pack_documents(
-        documents(spark, [prose(1, 50)] * 2000), vocabulary_file(), END, 256, 20_000
-    ).collect()
+    copies = documents(spark, [prose(1, 50)] * 2000)
+    pieces = pack_documents(copies, vocabulary_file(), END, 256, 20_000).collect()
     tokens = Counter()
     for piece in pieces:
         tokens[piece.sequence_id >> 32] += piece.length
@@ -126,9 +131,8 @@ def test_odd_rows(spark):
     expected = Counter(
         (row[0], place, token) for row, ids in encoded for place, token in enumerate([*ids, END])
     )
-    assert Counter(
-        (p.doc_id, place, token) for p in pieces for place, token in enumerate(unpacked(p.ids), p.start)
-    ) == expected
+    found = ((p.doc_id, place, token) for p in pieces for place, token in enumerate(unpacked(p.ids), p.start))
+    assert Counter(found) == expected
 
 
 def test_an_empty_table(spark):
