@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talkgauge.operators.groups import lookup
 from talkgauge.sources.workspace import written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+BUNDLE_ROWS = 64
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -43,6 +45,25 @@ def fetch_rows(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     return chosen.join(keyed(docs).select("row_key", "row").dropDuplicates(["row_key"]), "row_key")
 
 
+def with_bundles(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``bundle``, which parts the repeats of a row into groups of at most :data:`BUNDLE_ROWS`.
+
+    Rows with one ``key`` are equal, so no hash of their content could spread them over tasks. The
+    rare row with more repeats than that is reduced to a count and then dealt out again.
+    """
+    n_rows, bundle = F.col("n_repeats"), F.col("bundle")
+    counts = rows.groupBy(key).agg(F.count("*").alias("n_repeats"))
+    crowds = written(counts.where(n_rows > BUNDLE_ROWS), "crowds")
+    ordinary = rows.withColumn("bundle", F.lit(0).cast("long"))
+    if crowds.isEmpty():
+        return ordinary
+    firsts = F.explode(F.sequence(F.lit(0), n_rows - 1, F.lit(BUNDLE_ROWS)))
+    bundles = lookup(rows, crowds, [key]).dropDuplicates([key]).withColumn("bundle", firsts)
+    repeats = F.explode(F.sequence(F.lit(1), F.least(n_rows - bundle, F.lit(BUNDLE_ROWS))))
+    dealt = bundles.repartition(key, "bundle").select("*", repeats).select(ordinary.columns)
+    return ordinary.join(crowds, key, "left_anti").unionByName(dealt)
+
+
 def settled(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that led to them at once.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkgauge.llm.corpus import fetch_rows, keyed, text_or_empty, words
+from talkgauge.llm.corpus import fetch_rows, keyed, text_or_empty, with_bundles, words
 from talkgauge.operators.frames import stacked
 from talkgauge.operators.groups import lookup
 from talkgauge.sources.workspace import written
@@ -53,9 +53,8 @@ def source_targets(
     target is the lesser of its cap and a common level times its weight, and only that level is sought.
     """
     totals = sizes.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
-    given = weights.where(F.col("weight") > 0).groupBy("source").agg(
-        F.sum("weight").cast("double").alias("weight")
-    )
+    positive = weights.where(F.col("weight") > 0)
+    given = positive.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = written(lookup(totals, given, ["source"], "left").fillna({"weight": 0.0}), "source-sizes")
     weight, cap = F.col("weight"), float(max_repeats) * F.col("source_size")
     level, n_capped = 0.0, None
@@ -109,7 +108,7 @@ def landing(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator)
 
 def _draw_block(block: pa.Table) -> pa.Table:
     """Fly one block of a source, longest documents first, and land it if it is the only one."""
-    block = block.sort_by([("size", "descending"), ("ticket", "ascending")])
+    block = block.sort_by([("size", "descending"), ("ticket", "ascending"), ("copies", "ascending")])
     random = np.random.default_rng(block["ticket"][0].as_py() % 2**64)
     sizes = block["size"].to_numpy().astype(float)
     chances, certain = np.modf(block["copies"].to_numpy())
@@ -142,24 +141,20 @@ def plan_mix(
         raise ValueError(f"A block must hold at least {2 * LANDING_DOCS} documents.")
     size = F.size(words(text_or_empty())).cast("long")
     sizes = written(keyed(docs).select("doc_id", "row_key", "row.source", size.alias("size")), "sizes")
-    # Numbering the repeats of a row lets them spread over blocks like any other rows.
-    numbered = sizes.groupBy(*sizes.columns).count().withColumn(
-        "repeat", F.explode(F.sequence(F.lit(1), "count"))
-    )
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    undecided = lookup(numbered, source_targets(sizes, weights, budget_share, max_repeats), ["source"])
+    targets = source_targets(sizes, weights, budget_share, max_repeats)
+    undecided = lookup(with_bundles(sizes, "row_key"), targets, ["source"])
     undecided = undecided.withColumns({"copies": rate, "n_blocks": F.ceil(F.col("n_docs") / block_docs)})
 
     decided, is_whole = [], F.col("copies") == F.floor("copies")
     for level in count():
-        ticket = F.xxhash64(F.lit(seed), F.lit(level), "row_key", "repeat")
+        ticket = F.xxhash64(F.lit(seed), F.lit(level), "row_key", "bundle")
         blocks = undecided.withColumns({"ticket": ticket, "block": F.pmod(ticket, "n_blocks")})
         drawn = blocks.groupBy("source", "block").applyInArrow(_draw_block, blocks.schema.toNullable())
         drawn = written(drawn, "flight")
         decided.append(drawn.where(is_whole))
-        undecided = drawn.where(~is_whole).withColumn(
-            "n_blocks", F.ceil(F.col("n_blocks") * LANDING_DOCS / block_docs)
-        )
+        fewer_blocks = F.ceil(F.col("n_blocks") * LANDING_DOCS / block_docs)
+        undecided = drawn.where(~is_whole).withColumn("n_blocks", fewer_blocks)
         if undecided.isEmpty():
             break
     copies = F.col("copies").cast("int")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.llm import batches
+from talkgauge.llm.corpus import with_bundles
 from talkgauge.llm.encoding import Encoder
 from talkgauge.sources.workspace import written
 
@@ -160,8 +161,9 @@ def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     weight = F.sum(F.col("n_ids") + _DOC_WEIGHT).alias("weight")
     cells = encoded.groupBy("cell").agg(weight).toArrow().sort_by("cell")
     cells = cells.append_column("before", pa.array(batches.offsets_of(cells["weight"].to_numpy())[:-1]))
-    placed = encoded.join(F.broadcast(encoded.sparkSession.createDataFrame(cells)), "cell")
-    shard = F.floor((F.col("before") + F.pmod("ticket", "weight")) / shard_tokens)
+    stretches = F.broadcast(encoded.sparkSession.createDataFrame(cells))
+    placed = with_bundles(encoded, "ticket").join(stretches, "cell")
+    shard = F.floor((F.col("before") + F.pmod(F.xxhash64("ticket", "bundle"), "weight")) / shard_tokens)
     return placed.select(shard.alias("shard"), "doc_id", "ticket", "ids")
 
 

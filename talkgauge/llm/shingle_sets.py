@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.llm import batches
-from talkgauge.llm.corpus import keyed, settled, text_or_empty
+from talkgauge.llm.corpus import keyed, settled, text_or_empty, with_bundles
 
 BLOCK_BYTES = 2**22
 
@@ -117,10 +117,11 @@ def ordered_sets(
     """
     (weight,) = docs.agg(F.sum(F.octet_length(text_or_empty()) + batches.ROW_WEIGHT)).first()
     n_blocks = ceil((weight or 1) / block_bytes)
+    rows = with_bundles(keyed(docs).drop("row"), "row_key")
 
     def blocks():
-        block = F.pmod(F.xxhash64("row_key"), F.lit(n_blocks)).alias("block")
-        return keyed(docs).select(block, "doc_id", "row_key", "text").groupBy("block")
+        block = F.pmod(F.xxhash64("row_key", "bundle"), F.lit(n_blocks)).alias("block")
+        return rows.select(block, "doc_id", "row_key", "text").groupBy("block")
 
     def ask(block: pa.Table) -> pa.Table:
         return _parcels(block["block"][0].as_py(), _shingled(block["text"], width), n_blocks)
