@@ -141,9 +141,8 @@ def _judged(docs: DataFrame, host: Column | str, rules: Rules, carry: str) -> Da
     """The ``carry`` columns as a struct ``row``, beside its measures, failures and host verdict."""
     host = F.col(host) if isinstance(host, str) else host
     rows = docs.select(F.struct(carry).alias("row"), host.alias("host"), "text")
-    measured = with_fence(rows, "measures", text_measures(text_or_empty())).select(
-        "row", "host", "measures.*"
-    )
+    rows = with_fence(rows, "measures", text_measures(text_or_empty()))
+    measured = rows.select("row", "host", "measures.*")
     judged = written(measured, "measures").withColumns(_failures(rules))
     joined = lookup(judged, host_verdicts(judged, rules), ["host"], "left").fillna({"host_blocked": False})
     return joined.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_blocked"))

@@ -77,9 +77,8 @@ def _connect(tile: pa.Table, threshold: Fraction) -> pa.Table:
         if len(others):
             joined = label[np.append(verified(member, others), member)]
             label[np.isin(label, joined)] = joined.min()
-    return tile.select(["site", "set_id", "anchor", "weight"]).append_column(
-        "label", labels.dictionary.take(label)
-    )
+    seats = tile.select(["site", "set_id", "anchor", "weight"])
+    return seats.append_column("label", labels.dictionary.take(label))
 
 
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -91,9 +90,9 @@ def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     private_share = F.floor(255 * (1 - F.col("n_shared") / F.col("size")))
     centrality = F.shiftleft(private_share, 54) + F.shiftrightunsigned(F.xxhash64("group_id"), 10)
     buckets = postings.groupBy("shingle").agg(
-        F.sum("n_members").alias("n_holders"), F.min("size").alias("smallest"), F.min(centrality).alias(
-            "site"
-        )
+        F.sum("n_members").alias("n_holders"),
+        F.min("size").alias("smallest"),
+        F.min(centrality).alias("site"),
     )
     matched = lookup(postings, buckets.where(F.col("n_holders") > 1), ["shingle"])
     has_room = _suffices(F.col("n_shared") - F.col("position"), F.col("size") + F.col("smallest"), threshold)

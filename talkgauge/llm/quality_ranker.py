@@ -151,13 +151,8 @@ def fit_ranker(
     """
     chosen = preferences.select("better", "worse").dropna().orderBy(F.xxhash64("better", "worse"))
     pairs = chosen.limit(max_pairs).toArrow()
-    named = pa.table(
-        {
-            "doc_id": pa.chunked_array(
-                pairs["better"].chunks + pairs["worse"].chunks, pairs["better"].type
-            ).unique()
-        }
-    )
+    both_sides = pa.concat_arrays([side.combine_chunks() for side in pairs.columns])
+    named = pa.table({"doc_id": both_sides.unique()})
     sample = docs.select("doc_id", "text").join(
         F.broadcast(docs.sparkSession.createDataFrame(named)), "doc_id"
     )

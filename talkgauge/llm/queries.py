@@ -105,9 +105,8 @@ def host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures and whether it is kept. Its source stands for its host."""
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     reasons = F.array_join("failed_rules", ",").alias("failed_rules"), "host", "host_rate", "host_blocked"
-    return judge_by_host(read_documents(spark, data_dir)).select(
-        "doc_id", *measures, "base_failed", "kept", *reasons
-    )
+    judged = judge_by_host(read_documents(spark, data_dir))
+    return judged.select("doc_id", *measures, "base_failed", "kept", *reasons)
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,9 +128,8 @@ def _beyond(known: Column, random: Column) -> Column:
             ordered, lambda s, no: s["is_random"] & ~s["end"].eqNullSafe(F.get(ordered, no - 1)["end"])
         )
 
-    return bind(
-        F.sort_array(F.concat(tagged(known, False), tagged(random, True))), widest_of_their_end
-    )["span"]
+    by_end = F.sort_array(F.concat(tagged(known, False), tagged(random, True)))
+    return bind(by_end, widest_of_their_end)["span"]
 
 
 def scan_secrets(

@@ -63,9 +63,8 @@ def _kinds_at(
     flat = spans.flatten()
     shift = np.repeat(text_starts[:-1], spans.value_lengths().fill_null(0).to_numpy())
     first, end = (np.searchsorted(places, shift + flat.field(edge).to_numpy()) for edge in ("start", "end"))
-    numbers = pc.index_in(
-        flat.field("kind"), value_set=pa.array(kinds, pa.string())
-    ).fill_null(-1).to_numpy() + 1
+    places_in_kinds = pc.index_in(flat.field("kind"), value_set=pa.array(kinds, pa.string()))
+    numbers = places_in_kinds.fill_null(-1).to_numpy() + 1
     found = np.zeros(len(places), np.int64)
     found[batches.ranges(first, end - first)] = np.repeat(numbers, end - first)
     return found
@@ -81,9 +80,8 @@ def token_graph(
     points = np.frombuffer(("\n".join(strings) + "\n").encode("utf-32-le"), np.uint32)
     classes, folded = alphabet.classes.take(points, mode="clip"), alphabet.folded.take(points, mode="clip")
     starts, lengths = batches.runs(classes > 0)
-    ends, doc, opening = starts + lengths, batches.owners(
-        batches.counts_within(starts, n_points)
-    ), classes[starts]
+    ends, opening = starts + lengths, classes[starts]
+    doc = batches.owners(batches.counts_within(starts, n_points))
     inside = _kinds_at(starts, known, text_starts, known_kinds)
 
     stem_lengths = np.minimum(lengths, np.where(opening == _DIGIT, _LAST_DIGITS, _STEM_LETTERS))
@@ -228,9 +226,8 @@ def fit_skip_chain(
             np.bincount(slots.ravel(), np.tile(row, len(slots)), len(hashes) + 1)
             for row in nodes - expected_nodes
         ]
-        for weights, surplus, (mean, square) in zip(
-            parameters, (by_slot, (pairs - expected_pairs) @ edge_types), moments
-        ):
+        surpluses = by_slot, (pairs - expected_pairs) @ edge_types
+        for weights, surplus, (mean, square) in zip(parameters, surpluses, moments):
             gradient = surplus - penalty * np.sign(weights)
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)

@@ -83,9 +83,8 @@ def _with_best_rule(urls: DataFrame, possible: Column, listed: DataFrame, univer
         flags = is_listed(cascade, high.flatten().to_numpy(), low.flatten().to_numpy())
         return pa.ListArray.from_arrays(offsets_of(high.value_lengths().to_numpy()), flags)
 
-    probed = with_fence(urls, "possible", possible).withColumn(
-        "flags", are_listed("possible.high", "possible.low")
-    )
+    probed = with_fence(urls, "possible", possible)
+    probed = probed.withColumn("flags", are_listed("possible.high", "possible.low"))
     fitting = F.filter("possible", lambda _, no: F.col("flags")[no])
     return probed.withColumn("best", F.greatest("best", F.array_max(fitting))).drop("possible", "flags")
 
@@ -119,7 +118,6 @@ def judge_urls(
         urls = _with_best_rule(written(urls, "urls") if no else urls, possible, part, universe_size)
 
     row = F.col("row").withField("host", F.col("host")).withField("path", F.col("path"))
-    row = row.withField("rule", F.col("best.rule")).withField(
-        "verdict", F.coalesce("best.verdict", F.lit(default))
-    )
+    row = row.withField("rule", F.col("best.rule"))
+    row = row.withField("verdict", F.coalesce("best.verdict", F.lit(default)))
     return urls.select(row.alias("row")).select("row.*")

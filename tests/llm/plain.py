@@ -43,9 +43,7 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 def components(texts: list[str | None], width: int, threshold: Fraction) -> list[int]:
     sets, labels = [shingles(text, width) for text in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if labels[a] != labels[b] and sets[a] and len(sets[a] & sets[b]) >= threshold * len(
-            sets[a] | sets[b]
-        ):
+        if labels[a] != labels[b] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) > 0:
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
     return labels
@@ -90,9 +88,8 @@ def _digits(match: re.Match) -> list[int]:
 
 def _is_card(match: re.Match) -> bool:
     digits = _digits(match)[::-1]
-    return 14 <= len(digits) <= 19 and (
-        sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
-    ) % 10 == 0
+    total = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 14 <= len(digits) <= 19 and total % 10 == 0
 
 
 SECRETS = {

@@ -45,9 +45,8 @@ def test_odd_rows_keep_exactly_one_row_per_text(spark):
 
 
 def test_repeated_rows_all_count(spark):
-    rows = find_exact_duplicates(odd_documents(spark), carry=["size"]).where(
-        "keep_id = 4 AND group_size > 1"
-    ).collect()
+    found = find_exact_duplicates(odd_documents(spark), carry=["size"])
+    rows = found.where("keep_id = 4 AND group_size > 1").collect()
     assert_same_rows(
         map(tuple, rows), [(4, 4, 3, True, "size"), (4, 4, 3, False, "size"), (None, 4, 3, False, "size")]
     )

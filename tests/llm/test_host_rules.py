@@ -43,9 +43,8 @@ def test_repeated_windows_match_brute_force(spark):
     random = Random(3)
     texts = [" ".join(random.choices("ab", k=random.randrange(60))) for _ in range(300)]
     texts += ["a " * n for n in (7, 8, 9)] + [f"{prose(1, 40_000)} {prose(1, 20_000)}"]
-    assert [
-        row.m.n_repeat_words for row in measures(spark, texts).collect()
-    ] == list(map(plain.repeat_words, texts))
+    found = [row.m.n_repeat_words for row in measures(spark, texts).collect()]
+    assert found == list(map(plain.repeat_words, texts))
 
 
 def test_measuring_needs_no_python(spark):

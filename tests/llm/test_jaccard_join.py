@@ -67,9 +67,9 @@ def test_a_large_family_collapses_into_few_groups_with_a_few_links_per_set(spark
 
     n_links, find_components = [], jaccard_join.connected_components
     monkeypatch.setattr(
-        jaccard_join, "connected_components", lambda links: n_links.append(
-            links.count()
-        ) or find_components(links)
+        jaccard_join,
+        "connected_components",
+        lambda links: n_links.append(links.count()) or find_components(links),
     )
     assert {row.component_id for row in find_near_duplicates(docs).collect()} == {0}
     assert n_links[0] < 3 * len({row.set_id for row in sets})

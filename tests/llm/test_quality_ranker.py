@@ -42,9 +42,8 @@ def test_the_sample_of_labels_is_bounded_and_skips_unusable_ones(spark):
     pairs = preferences_from_labels(labels).collect()
     assert {pair.better for pair in pairs} == set(range(1, 100, 2))
     assert {pair.worse for pair in pairs} == set(range(0, 100, 2))
-    assert len(
-        {doc_id for pair in preferences_from_labels(labels, max_docs=10).collect() for doc_id in pair}
-    ) == 10
+    few = preferences_from_labels(labels, max_docs=10).collect()
+    assert len({doc_id for pair in few for doc_id in pair}) == 10
 
 
 def test_odd_rows(spark):

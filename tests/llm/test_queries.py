@@ -34,9 +34,8 @@ def test_a_query_matches_its_sql(spark, medium_dir, name):
 def test_host_rules_match_their_sql_and_keep_good_documents(spark, medium_dir):
     judged = queries.host_rules(spark, medium_dir)
     assert_matches_sql(judged.select(judged.columns[:7]), medium_dir, queries_sql.RULE_MEASURES)
-    labelled = judged.where("NOT base_failed").join(
-        spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id"
-    )
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    labelled = judged.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97 and kept[0] < 0.3
 
@@ -79,13 +78,11 @@ def test_packing_holds_every_id_once_with_little_padding(spark, medium_dir, text
 
 def test_quality_ranking_is_accurate_on_held_out_rows_and_blind_to_their_labels(spark, medium_dir, tmp_path):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    truth, rows = dict(
-        labels.select("doc_id", "quality").collect()
-    ), queries.quality_ranking(spark, medium_dir).collect()
+    truth = dict(labels.select("doc_id", "quality").collect())
+    rows = queries.quality_ranking(spark, medium_dir).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
-    assert np.mean(
-        [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
-    ) > 0.96
+    unseen = [row for row in rows if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in unseen]) > 0.96
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -120,16 +117,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir):
     assert set(mixed) <= set(distinct) and set(Counter(mixed).values()) == {1, 2}
     n_words = [sum(len(plain.words(row.text)) for row in rows) for rows in (distinct, mixed)]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], rel=0.02)
-    assert sum(piece.length for piece in pieces) == sum(
-        len(ids) + 1 for ids in token_ids(row.text for row in mixed)
-    )
+    n_tokens = sum(len(ids) + 1 for ids in token_ids(row.text for row in mixed))
+    assert sum(piece.length for piece in pieces) == n_tokens
     assert sorted(corpus_pipeline.run(spark, small_dir).collect()) == sorted(pieces)
 
 
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path):
-    frame(
-        spark, [(None, 1), (4, None)], "doc_id long, quality int"
-    ).write.parquet(f"{tmp_path}/labels.parquet")
+    unusable = frame(spark, [(None, 1), (4, None)], "doc_id long, quality int")
+    unusable.write.parquet(f"{tmp_path}/labels.parquet")
     docs = odd_documents(spark).withColumns(
         {"removed_lines": F.lit("own"), "n_chars": F.lit(None).cast("long")}
     )

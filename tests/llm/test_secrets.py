@@ -59,9 +59,8 @@ def test_incremental_entropy_matches_counting_each_window_anew(spark):
         for _ in range(200)
     ]
     found = documents(spark, texts).orderBy("doc_id").select(peak_entropy(F.col("text"), 20)).collect()
-    assert [row[0] for row in found] == pytest.approx(
-        [plain.peak_entropy(text, 20) for text in texts], abs=1e-9
-    )
+    expected = [plain.peak_entropy(text, 20) for text in texts]
+    assert [row[0] for row in found] == pytest.approx(expected, abs=1e-9)
 
 
 def test_each_class_has_its_own_threshold_and_padding_hides_nothing(spark):
@@ -108,9 +107,8 @@ def test_a_very_long_text_with_very_many_secrets(spark):
 
 def test_redaction_merges_overlapping_spans(spark):
     texts = [f"🙂 token={'0a' * 16} and {RANDOM_KEY}!", RANDOM_KEY, "clean", None]
-    rows = scan_secrets(documents(spark, texts)).orderBy("doc_id").select(
-        redacted(F.col("text"), F.col("spans"))
-    )
+    found = scan_secrets(documents(spark, texts)).orderBy("doc_id")
+    rows = found.select(redacted(F.col("text"), F.col("spans")))
     assert "Python" not in physical_plan(rows)
     assert [row[0] for row in rows.collect()] == [
         "🙂 [assign] and [entropy_base64]!",
