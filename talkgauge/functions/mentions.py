@@ -90,9 +90,8 @@ def mention_spellings(text: Column, tokens: Column, tags: Column) -> Column:
             return F.transform(runs, lambda run: run_text(padded, run))
 
         singles = F.transform(runs, lambda run: tokens[run["first"]])
-        return F.when(runs["first"] == runs["last"], singles).otherwise(
-            bind(T.padded_tokens(text), from_text)
-        )
+        spelled = bind(T.padded_tokens(text), from_text)
+        return F.when(runs["first"] == runs["last"], singles).otherwise(spelled)
 
     return bind(tag_runs(tags), spell)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from talkgauge.functions.arrays import bind
 
@@ -26,52 +26,38 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _seal(text: Column) -> Column:
-    """A mark that the text cannot hold itself, because it is made from the text."""
-    return F.hex(F.xxhash64(text))
-
-
-def _parsed(text: Column, fields: str) -> Column:
+def _parsed(text: Column, seal: Column, fields: str) -> Column:
     """The fields of a text that is exactly one valid object, and ``_seal``.
 
     ``from_json`` alone ignores whatever follows the first value. Parsing the text between two
-    sealed objects makes it read to the end, and shows up a text that closes the envelope itself.
+    objects makes it read to the end. Their ``seal`` is a hash of the text, which the text cannot
+    hold itself, so one that closes the envelope early shows up.
     """
-    sealed = F.concat(F.lit('{"_seal":"'), _seal(text), F.lit('"}'))
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}")),
-        f"values ARRAY<STRUCT<{fields}, _seal STRING>>, unreadable STRING",
-        _STRICT,
-    )
+    parts = '{"values":[{"_seal":"', seal, '"},', text, ',{"_seal":"', seal, '"}]}'
+    schema = f"values ARRAY<STRUCT<{fields}, _seal STRING>>, unreadable STRING"
 
     def only_value(parsed: Column) -> Column:
         before, value, after = (F.get(parsed["values"], no) for no in range(3))
-        is_sealed = (before["_seal"] == after["_seal"]) & (after["_seal"] == _seal(text))
+        is_sealed = (before["_seal"] == seal) & (after["_seal"] == seal)
         return F.when(parsed["unreadable"].isNull() & is_sealed, value)
 
-    return bind(envelope, only_value)
+    return bind(F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT), only_value)
 
 
-def _parsed_with_care(text: Column, declared: StructType) -> Column:
-    """Like :func:`_parsed`, but each VARIANT by itself, and long numbers spelled as they were sent."""
-    opening, closing = F.concat(F.lit("<"), _seal(text)), F.concat(_seal(text), F.lit(">"))
-    quoted = F.regexp_replace(
-        text, _UP_TO_LONG_NUMBER, F.concat(F.lit('$1"'), opening, F.lit("<$2>"), closing, F.lit('"'))
-    )
-    marks = F.concat(F.lit('"?'), opening, F.lit("<|>"), closing, F.lit('"?'))
+def _parsed_with_care(text: Column, seal: Column, declared: StructType) -> Column:
+    """Like :func:`_parsed`, but each VARIANT by itself, and long numbers passed through as sealed strings."""
+    quoted = F.regexp_replace(text, _UP_TO_LONG_NUMBER, F.format_string('$1"%1$s<$2>%1$s"', seal))
+    marks = F.format_string('"?%1$s<|>%1$s"?', seal)
 
     def rebuilt(strings: Column) -> Column:
-        values = (
-            F.regexp_replace(strings[field.name], marks, "")
-            if field.dataType == StringType()
-            else _parsed(text, f"`{field.name}` VARIANT")[field.name]
-            for field in declared
-        )
-        named = (value.alias(name) for value, name in zip(values, declared.names, strict=True))
-        return F.when(strings.isNotNull(), F.struct(*named, strings["_seal"].alias("_seal")))
+        def value(field: StructField) -> Column:
+            if field.dataType == StringType():
+                return F.regexp_replace(strings[field.name], marks, "").alias(field.name)
+            return _parsed(text, seal, f"`{field.name}` VARIANT")[field.name].alias(field.name)
+
+        return F.when(strings.isNotNull(), F.struct(*map(value, declared), seal.alias("_seal")))
 
-    as_strings = ", ".join(f"`{name}` STRING" for name in declared.names)
-    return bind(bind(quoted, lambda bound: _parsed(bound, as_strings)), rebuilt)
+    return bind(_parsed(quoted, seal, ", ".join(f"`{name}` STRING" for name in declared.names)), rebuilt)
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -86,18 +72,16 @@ def json_object(text: Column, fields: str) -> Column:
     """
     declared = StructType.fromDDL(fields)
 
-    def of(bound: Column) -> Column:
+    def of(bound: Column, seal: Column) -> Column:
         def checked(value: Column) -> Column:
-            strings = F.array(*(value[field.name] for field in declared if field.dataType == StringType()))
-            may_hold_number = F.exists(
-                strings, lambda string: F.lit('-0123456789[{"').contains(F.left(string, F.lit(1)))
-            )
-            needs_care = value.isNull() | (may_hold_number & bound.rlike(_LONG_NUMBER))
-            return F.when(needs_care, _parsed_with_care(bound, declared)).otherwise(value)
+            strings = (value[field.name] for field in declared if field.dataType == StringType())
+            openings = F.concat_ws("", *(F.substring(string, 1, 1) for string in strings))
+            needs_care = value.isNull() | (openings.rlike(r'[-\d\[{"]') & bound.rlike(_LONG_NUMBER))
+            return F.when(needs_care, _parsed_with_care(bound, seal, declared)).otherwise(value)
 
-        return bind(bind(_parsed(bound, fields), checked), lambda value: value.dropFields("_seal"))
+        return bind(bind(_parsed(bound, seal, fields), checked), lambda value: value.dropFields("_seal"))
 
-    return bind(text, of)
+    return bind(text, lambda bound: bind(F.hex(F.xxhash64(bound)), lambda seal: of(bound, seal)))
 
 
 def json_at(value: Column, path: str) -> Column:

@@ -59,9 +59,8 @@ def choose_smoothing(examples: DataFrame) -> tuple[float, float]:
     """The smoothing that is most accurate on a quarter of the videos after learning from the others."""
     is_trial = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     weights = F.transform(F.lit(list(map(list, SMOOTHINGS))), lambda each: _weight(each[0], each[1]))
-    lexicons = _term_counts(_distinct_texts(examples.where(~is_trial))).select(
-        "term", weights.alias("weights")
-    )
+    counts = _term_counts(_distinct_texts(examples.where(~is_trial)))
+    lexicons = counts.select("term", weights.alias("weights"))
     trials = _distinct_texts(examples.where(is_trial))
     uses = trials.select(
         F.xxhash64("text").alias("example"), "label", F.explode(terms(F.col("text"))).alias("term")
@@ -69,9 +68,8 @@ def choose_smoothing(examples: DataFrame) -> tuple[float, float]:
     numbers = range(len(SMOOTHINGS))
     scores = F.array(*(F.sum(F.col("weights")[no]) for no in numbers)).alias("scores")
     scored = lookup(uses, lexicons, ["term"]).groupBy("example", "label").agg(scores)
-    n_right = scored.agg(
-        *(F.count_if(label_of(F.col("scores")[no]) == F.col("label")) for no in numbers)
-    ).first()
+    is_right = [label_of(F.col("scores")[no]) == F.col("label") for no in numbers]
+    n_right = scored.agg(*map(F.count_if, is_right)).first()
     return SMOOTHINGS[max(numbers, key=n_right.__getitem__)]
 
 

@@ -113,6 +113,5 @@ def topic_mixes(
     shares = F.coalesce("amounts", F.array_repeat(F.lit(None).cast("double"), n_topics))
     rows = texts.select("doc_id").join(mixes, "doc_id", "left")
     rows = rows.select("doc_id", F.posexplode(shares).alias("topic_no", "share"))
-    return rows.join(
-        F.broadcast(_leading_words(model, n_words)), "topic_no", "left"
-    ).select(*rows.columns, "leading_words")
+    described = rows.join(F.broadcast(_leading_words(model, n_words)), "topic_no", "left")
+    return described.select(*rows.columns, "leading_words")

@@ -108,7 +108,7 @@ class TermDictionary:
         keyed = rows.withColumn("_terms", terms).withColumn("_key", F.sha2(F.to_json("_terms"), 256))
         entry = F.struct("term", self._value.name)
         known = (
-            keyed.select("_key", F.explode("_terms").alias("term"))
+            keyed.select("_key", F.explode(F.array_distinct("_terms")).alias("term"))
             .join(self.entries, "term")
             .groupBy("_key")
             .agg(F.map_from_entries(F.collect_set(entry)).alias("_known"))

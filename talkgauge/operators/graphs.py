@@ -50,9 +50,8 @@ def placed_graph(links: DataFrame) -> DataFrame:
     arcs = both_ways(checkpoint(links.select("a", "b", F.col("weight").cast("double"))))
     nodes = arcs.groupBy("neighbour").agg(F.sum("weight").alias("strength"), F.count("*").alias("n_links"))
     hubs = nodes.where(_n_slices() > 1).select("neighbour", _n_slices().alias("n_slices"))
-    sliced = lookup(arcs, hubs, ["neighbour"], "left").withColumn(
-        "slice", F.pmod(F.xxhash64("node"), "n_slices")
-    )
+    own_slice = F.pmod(F.xxhash64("node"), "n_slices")
+    sliced = lookup(arcs, hubs, ["neighbour"], "left").withColumn("slice", own_slice)
     # A node reads its own state through its loop, so that a step uses the previous state only once.
     loops = nodes.withColumn("node", F.col("neighbour"))
     graph = stacked(sliced.drop("n_slices"), loops).fillna({"slice": 0})

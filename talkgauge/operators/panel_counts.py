@@ -139,9 +139,7 @@ def _timeline(totals: DataFrame, fetch: Fetch) -> DataFrame:
 def _medians(tags: DataFrame, fetch: Fetch) -> DataFrame:
     """Per total of a tag, its ``median_chunk``: the mean of the positions at the two middle ranks."""
     n, rank, block = F.col("n_placed"), F.col("rank"), F.col("block")
-    lowest, highest = tags.agg(
-        F.coalesce(F.min("first"), F.lit(0)), F.coalesce(F.max("last"), F.lit(0))
-    ).first()
+    lowest, highest = (place or 0 for place in tags.agg(F.min("first"), F.max("last")).first())
     middle = F.explode(F.array(floor_div(n - 1, 2), floor_div(n, 2))).alias("rank")
     sought = tags.where(n > 0).select("doc_id", "kind", "item", middle, F.lit(0).cast("long").alias("parent"))
     for unit in _UNITS["tag"]:
@@ -151,9 +149,8 @@ def _medians(tags: DataFrame, fetch: Fetch) -> DataFrame:
         before = F.sum(n).over(Window.partitionBy(*FAMILY).orderBy(block)) - n
         blocks = fetch(sought, FAMILY).withColumn("before", before)
         within = blocks.join(sought, FAMILY).withColumn("rank", rank - F.col("before"))
-        sought = within.where((rank >= 0) & (rank < n)).select(
-            "doc_id", "kind", "item", rank, block.alias("parent")
-        )
+        holding = within.where((rank >= 0) & (rank < n))
+        sought = holding.select("doc_id", "kind", "item", rank, block.alias("parent"))
     return sought.groupBy("doc_id", "item").agg(F.avg("parent").alias("median_chunk"))
 
 

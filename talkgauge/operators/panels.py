@@ -268,9 +268,8 @@ def dashboard(
         partial(checkpoint, label_histogram(in_time_range(sentiment, start, end), by)),
         partial(checkpoint, tag_histogram(in_time_range(mentions, start, end), by)),
     )
-    positions = without_nulls(tags, "chunk_no").groupBy(*by, "chunk_no").agg(
-        F.sum("count").alias("n_mentions")
-    )
+    n_mentions = F.sum("count").alias("n_mentions")
+    positions = without_nulls(tags, "chunk_no").groupBy(*by, "chunk_no").agg(n_mentions)
     videos = without_nulls(summaries, *by).select(*by)
     parts = stacked(labels, positions.withColumn("n_positions", F.lit(1)), videos if by else videos.limit(0))
     counts = summed(parts, by, [*R.LABEL_COUNTS, "n_mentions", "n_positions"])

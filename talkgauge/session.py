@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and refreshes checkpoint often. Spark removes each one once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A dashboard refresh compiles more classes than Spark's default of 100 keeps between batches.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM's own Unicode case mappings are faster than ICU's and need no start-up time. They follow

@@ -52,9 +52,8 @@ def stream_calls(spark: SparkSession, folder: str) -> DataFrame:
     files.make_folder(spark, folder)
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A split has fewer lines than twice its bytes, so the ids of two splits cannot meet.
-    first_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + 2 * F.col(
-        "_metadata.file_block_start"
-    )
+    file_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
+    first_id = file_id + 2 * F.col("_metadata.file_block_start")
     lines = reader.text(folder, recursiveFileLookup=True).select(
         first_id.alias("event_id"),
         json_integer(json_object(F.col("value"), "doc_id VARIANT")["doc_id"], "bigint").alias("doc_id"),

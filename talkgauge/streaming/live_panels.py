@@ -11,7 +11,7 @@ from talkgauge.operators import panel_counts
 from talkgauge.operators.frames import PER_VIDEO, stacked
 from talkgauge.operators.panels import DASHBOARD_START
 from talkgauge.sources.result_store import Results
-from talkgauge.sources.stores import KeyedTable, MergeTable, id_range, time_range
+from talkgauge.sources.stores import KeyedTable, MergeTable, id_range
 from talkgauge.streaming.live import LiveTable
 
 PANEL_ROW = "panel STRING, item STRING, bucket_start BIGINT, n BIGINT, measure DOUBLE"
@@ -28,6 +28,17 @@ _RESULT_COLUMNS = {
 _TICK = "refresh"
 
 
+def _one_row(spark: SparkSession, **values) -> DataFrame:
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
+def _still_waiting(rows: DataFrame) -> DataFrame:
+    """The time of the last refresh, and the rows that are stamped later."""
+    last = rows.where(F.col("kind") == _TICK).groupBy("kind").agg(F.max("ts").alias("ts"))
+    return stacked(rows.where(F.col("ts") > last.select("ts").scalar()), last)
+
+
 class VideoPanels(LiveTable):
     """Every video's dashboard panels, from ``since`` up to ``until`` or the ``clock``'s time.
 
@@ -51,9 +62,7 @@ class VideoPanels(LiveTable):
         self.counts = MergeTable(
             spark, f"{folder}/counts", panel_counts.COUNTERS, panel_counts.add_up, [videos, family]
         )
-        self.waiting = MergeTable(
-            spark, f"{folder}/waiting", results, self._with_last_tick, [time_range("ts")]
-        )
+        self.waiting = MergeTable(spark, f"{folder}/waiting", results, _still_waiting)
         self.since, self.until, self.clock = since, until, clock
 
     def prepare(self, sentiment: DataFrame, mentions: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -81,9 +90,7 @@ class VideoPanels(LiveTable):
     def _due(self, batch: DataFrame, load_id: str) -> DataFrame:
         """The rows that start to count with this refresh. Its time is stored, so a replay finds the same."""
         ts, is_tick, now = F.col("ts"), F.col("kind") == _TICK, self.clock()
-        tick = batch.sparkSession.range(1, numPartitions=1).select(
-            F.lit(_TICK).alias("kind"), F.lit(now).alias("ts")
-        )
+        tick = _one_row(batch.sparkSession, kind=_TICK, ts=now)
         self.waiting.add(stacked(batch.where(ts > now), tick), load_id)
         waited = self.waiting.read(with_latest=False)
         ticks = stacked(waited.withColumn("earlier", ts), self.waiting.read_latest()).where(is_tick)
@@ -91,11 +98,6 @@ class VideoPanels(LiveTable):
         before, reached = (F.timestamp_micros(F.lit(time).cast("long")) for time in times)
         return stacked(batch, waited.where(~is_tick & (ts > before))).where(ts <= reached)
 
-    @staticmethod
-    def _with_last_tick(rows: DataFrame) -> DataFrame:
-        is_tick = F.col("kind") == _TICK
-        return stacked(rows.where(~is_tick), rows.where(is_tick).groupBy("kind").agg(F.max("ts").alias("ts")))
-
     @staticmethod
     def _unnested(videos: DataFrame) -> DataFrame:
         return videos.select("doc_id", F.inline("panel_rows"))
@@ -111,5 +113,5 @@ class PooledPanels(VideoPanels):
         return super().read().drop("doc_id")
 
     def _due(self, batch: DataFrame, load_id: str) -> DataFrame:
-        pool = batch.sparkSession.range(1, numPartitions=1).toDF("doc_id").withColumn("kind", F.lit(_TICK))
+        pool = _one_row(batch.sparkSession, kind=_TICK, doc_id=0)
         return stacked(super()._due(batch, load_id), pool)

@@ -56,8 +56,7 @@ class Sink:
 
         def store(batch: DataFrame, load_id: str) -> None:
             rows = enrich(batch)
-            AppendTable(
-                batch.sparkSession, self.target, rows.schema.toDDL(), self.storage
-            ).append(rows, load_id)
+            table = AppendTable(batch.sparkSession, self.target, rows.schema.toDDL(), self.storage)
+            table.append(rows, load_id)
 
         return run.start_batches(stream, store)

@@ -72,18 +72,16 @@ def test_model_sizes_have_subtotals_and_a_total(answer):
 
 
 def test_a_tag_takes_the_mood_of_each_of_its_chunks_once(answer):
-    found = mentions(1, 0, "Rome", "Rome", "rome") + mentions(1, 1, "Rome") + mentions(
-        2, 0, "Rome", "x" * 257
-    )
+    found = mentions(1, 0, "Rome", "Rome", "rome") + mentions(1, 1, "Rome")
+    found += mentions(2, 0, "Rome", "x" * 257)
     rows = [labelled(1, 0, "positive"), labelled(1, 0, "negative"), *[labelled(1, 1, "positive")] * 2]
     expected = [("Rome", 3, 2, 0, 1, 1, 1 / 3), ("rome", 1, 1, 0, 1, 0, 0.0)]
     assert_same_rows(answer(tags.tag_sentiment, entity_index=found, sentiment_index=rows), expected)
 
 
 def test_a_tag_of_every_video_distinguishes_none(answer):
-    found = mentions(
-        1, 0, "all", "all", "all", "own", "own"
-    ) + mentions(2, 0, "all") + mentions(None, 0, "own")
+    found = mentions(1, 0, "all", "all", "all", "own", "own")
+    found += mentions(2, 0, "all") + mentions(None, 0, "own")
     expected = [(1, "own", 1, 2, 1, 2 * log(2)), (1, "all", 2, 3, 2, 0.0), (2, "all", 1, 1, 2, 0.0)]
     assert_same_rows(answer(tags.video_distinctive_tags, entity_index=found), expected)
 

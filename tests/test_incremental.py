@@ -63,9 +63,9 @@ def test_rows_read_rows_written_and_kept_parts_do_not_follow_the_history(
     configure(MANY_SMALL_JOBS)
     live, fetched = kind(spark, str(tmp_path)), []
     monkeypatch.setattr(
-        MergeTable, "_in_cells", lambda *args, choose=MergeTable._in_cells: fetched.append(
-            choose(*args)
-        ) or fetched[-1]
+        MergeTable,
+        "_in_cells",
+        lambda *args, choose=MergeTable._in_cells: fetched.append(choose(*args)) or fetched[-1],
     )
 
     def data_files() -> set[Path]:
