@@ -5,26 +5,36 @@ the same words over and over, so the tokenizer is asked only about words that th
 met yet, which is about ten times faster. Any other tokenizer is given the whole texts.
 """
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from talkgauge.llm import batches
 
 REMEMBERED_WORDS = 2**20
 
-_CALL_BYTES = 2**20
-_PROBE = " The Word,  and\tone's 2nd\nLINE.. "
+_CALL_BYTES, _LINE_BYTES = 2**20, 2**16
+_PLAIN_WORD = "^[a-zß-öø-ÿа-я]+$"
+_PROBE = " Été süß слово The Word,  and\tone's 2nd\nLINE.. "
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without adding special tokens."""
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+        # Spark gives a task one core, on which the tokenizer's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model_alone.pre_tokenizer = Sequence(
+            [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self._added = [
             token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()
         ]
@@ -36,9 +46,8 @@ class Encoder:
         self.ends_word = np.ones(max(vocabulary.values()) + 1, bool)
         self.ends_word[[no for token, no in vocabulary.items() if not token.endswith(suffix)]] = False
         probe = pa.array([_PROBE])
-        self._by_word = bool(suffix) and np.array_equal(
-            self._encode_by_word(probe)[0], self._ask(probe).flatten()
-        )
+        expected = self._ask(probe).flatten()
+        self._by_word = bool(suffix) and np.array_equal(self._encode_by_word(probe)[0], expected)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their count per text. Null is empty."""
@@ -55,6 +64,13 @@ class Encoder:
             answers.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
         return pa.concat_arrays(answers)
 
+    def _ask_plain(self, words: pa.Array) -> pa.Array:
+        """The same for lower-case words, which need no normalising and have one word-end token each."""
+        lines = (" ".join(words[part].to_pylist()) for part in batches.slices(words, _LINE_BYTES))
+        encodings = (self._model_alone.encode_batch_fast([line])[0] for line in lines)
+        ids = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in encodings])
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1), ids)
+
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of the texts, in as few spellings as is safe, and their count per text.
 
@@ -81,10 +97,13 @@ class Encoder:
         place = np.full(len(coded.dictionary), -1, np.int32)
         place[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
         new = np.flatnonzero(place < 0)
+        is_plain = pc.match_substring_regex(coded.dictionary.take(new), _PLAIN_WORD).to_numpy(False)
+        new, n_plain = np.append(new[is_plain], new[~is_plain]), is_plain.sum()
         place[new] = len(self._words) + np.arange(len(new))
 
         new_words = coded.dictionary.take(new)
-        known_ids = pa.concat_arrays([self._ids, self._ask(new_words)])
+        answers = self._ask_plain(new_words[:n_plain]), self._ask(new_words[n_plain:])
+        known_ids = pa.concat_arrays([self._ids, *answers])
         self._words = pa.concat_arrays([self._words, new_words])[: self._capacity]
         self._ids = known_ids[: self._capacity]
         ids = known_ids.take(place).take(coded.indices)

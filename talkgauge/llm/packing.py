@@ -33,6 +33,8 @@ _K1, _B = 1.2, 0.75
 _N_CELLS = 2**14
 _N_TERM_BUCKETS = 2**17
 _DOC_WEIGHT = 64
+_LONG_LIST_SHARE = 0.1
+_LOW_BITS = 2**31 - 1
 _ENCODE_BYTES = 2**23
 
 
@@ -55,31 +57,50 @@ class _Vocabulary:
 
 
 class Bm25Index:
-    """An inverted index over the documents of one shard. ``idf`` holds a value per term bucket."""
+    """An inverted index over the documents of one shard. ``idf`` holds a value per term bucket.
+
+    Each term has a list of documents with its impact on their scores. The few long lists are kept
+    as full rows instead, which are much cheaper to add up.
+    """
 
     def __init__(self, terms: np.ndarray, n_terms: np.ndarray, idf: np.ndarray, mean_terms: float):
-        self._terms, self._doc_starts = terms, batches.offsets_of(n_terms)
         postings, frequency = batches.tally(terms.astype(np.int64) << 31 | batches.owners(n_terms))
-        posted, self._docs = postings >> 31, postings & (2**31 - 1)
-        damping = _K1 * (1 - _B + _B * n_terms / mean_terms)
-        self._impacts = idf[posted % len(idf)] * frequency * (_K1 + 1) / (frequency + damping[self._docs])
+        posted, self._docs = postings >> 31, postings & _LOW_BITS
         self._starts = np.flatnonzero(np.diff(posted, prepend=-1))
-        self._lengths = np.diff(self._starts, append=len(posted))
-        self._lexicon = posted[self._starts].astype(terms.dtype)
+        lengths = np.diff(self._starts, append=len(posted))
+        lists, damping = batches.owners(lengths), _K1 * (1 - _B + _B * n_terms / mean_terms)
+        saturation = frequency * (_K1 + 1) / (frequency + damping[self._docs])
+        self._impacts = idf[posted[self._starts] % len(idf)][lists] * saturation
+
+        self._lists_by_doc = np.sort(self._docs << 31 | lists) & _LOW_BITS
+        self._doc_starts = batches.offsets_of(np.bincount(self._docs, minlength=len(n_terms)))
+        is_long = lengths >= _LONG_LIST_SHARE * len(n_terms)
+        self._short_lengths, self._row_of = lengths * ~is_long, np.cumsum(is_long) - 1
+        self._rows, in_row = np.zeros((is_long.sum(), len(n_terms))), np.flatnonzero(is_long[lists])
+        self._rows[self._row_of[lists[in_row]], self._docs[in_row]] = self._impacts[in_row]
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for the query made of all distinct words of the ``seed``."""
-        query, _ = batches.tally(self._terms[self._doc_starts[seed] : self._doc_starts[seed + 1]])
-        lists = np.searchsorted(self._lexicon, query)
-        postings = batches.ranges(self._starts[lists], self._lengths[lists])
-        return np.bincount(self._docs[postings], self._impacts[postings], len(self._doc_starts) - 1)
+        lists = self._lists_by_doc[self._doc_starts[seed] : self._doc_starts[seed + 1]]
+        lengths = self._short_lengths[lists]
+        from_long = self._rows[self._row_of[lists[lengths == 0]]].sum(axis=0)
+        postings = batches.ranges(self._starts[lists], lengths)
+        return from_long + np.bincount(self._docs[postings], self._impacts[postings], len(from_long))
 
 
-def _ranked_neighbours(index: Bm25Index, seed: int, unused: np.ndarray, tickets: np.ndarray) -> np.ndarray:
-    """The other unused documents, best first. Repeats come last, as a text beside itself teaches nothing."""
-    others = unused[unused != seed]
+def _seed_and_neighbours(index: Bm25Index, seed: int, left: np.ndarray, tickets: np.ndarray) -> Iterator[int]:
+    """The seed, then the documents with ids ``left``, best first. It searches only if more is asked for.
+
+    Repeats of a row come last, because a text beside its own copy teaches a model nothing.
+    """
+    yield seed
+    others = np.flatnonzero(left)
     is_repeat = (tickets[others] == tickets[seed]) | (np.diff(tickets[others], prepend=tickets[seed]) == 0)
-    return others[np.lexsort((-index.scores(seed)[others], is_repeat))]
+    scores = np.where(is_repeat, -1, index.scores(seed)[others])
+    for _ in others:
+        best = scores.argmax()
+        scores[best] = -np.inf
+        yield others[best]
 
 
 def fill_sequences(
@@ -93,10 +114,8 @@ def fill_sequences(
     for first_unused in range(len(lengths)):
         seed = first_unused
         while left[seed]:
-            chosen, offset = [seed], 0
-            if left[seed] < window:
-                chosen = np.append(seed, _ranked_neighbours(index, seed, np.flatnonzero(left), tickets))
-            for doc in chosen:
+            offset = 0
+            for doc in _seed_and_neighbours(index, seed, left, tickets):
                 length = min(left[doc], window - offset)
                 yield doc, lengths[doc] - left[doc], length, sequence, offset
                 left[doc] -= length
