@@ -17,8 +17,10 @@ from talkgauge.llm import batches
 
 REMEMBERED_WORDS = 2**20
 
-_CALL_BYTES, _LINE_BYTES = 2**20, 2**16
-_PLAIN_WORD = "^[a-zß-öø-ÿа-я]+$"
+# Steps work on pieces that fit into a processor's cache.
+_CALL_BYTES, _SPLIT_BYTES, _LINE_BYTES = 2**20, 2**17, 2**16
+_FIRST_MARK_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
+_PLAIN_WORD = "^[ \n][a-zß-öø-ÿа-я]+$"
 _PROBE = " Été süß слово The Word,  and\tone's 2nd\nLINE.. "
 
 
@@ -66,33 +68,33 @@ class Encoder:
 
     def _ask_plain(self, words: pa.Array) -> pa.Array:
         """The same for lower-case words, which need no normalising and have one word-end token each."""
-        lines = (" ".join(words[part].to_pylist()) for part in batches.slices(words, _LINE_BYTES))
-        encodings = (self._model_alone.encode_batch_fast([line])[0] for line in lines)
+        lines = (batches.from_binary(words[part], np.uint8)[0] for part in batches.slices(words, _LINE_BYTES))
+        encodings = (self._model_alone.encode_batch_fast([line.tobytes().decode()])[0] for line in lines)
         ids = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in encodings])
         return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1), ids)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of the texts, in as few spellings as is safe, and their count per text.
+        """The words of the texts, each with the space before it, and their count per text.
 
-        Such a tokenizer also folds case and cuts punctuation off, which is done here for plain
-        ASCII. A letter before a combining mark is left alone, and so are texts near an added token.
+        Such a tokenizer also folds case and cuts punctuation off. Doing so here for plain ASCII saves
+        spellings. A letter before a combining mark is left alone, and so are texts near an added token.
         """
         data, n_bytes = batches.text_bytes(texts)
-        in_word = batches.is_word_byte(data)
-        is_start = in_word & ~np.roll(in_word, 1)
-        is_capital = (data >= ord("A")) & (data <= ord("Z")) & (np.roll(data, -1) < 128)
-        folded = data | is_capital.view(np.uint8) << 5
+        is_start = ~batches.is_word_byte(data)
+        is_start[batches.offsets_of(n_bytes)[:-1]] = True
+        is_capital = (data >= ord("A")) & (data <= ord("Z")) & (np.roll(data, -1) < _FIRST_MARK_BYTE)
+        folded = data + is_capital.view(np.uint8) * (ord("a") - ord("A"))
         if not any(map(folded.tobytes().__contains__, self._added)):
-            after_letter = np.roll((folded >= ord("a")) & (folded <= ord("z")), 1)
-            data, is_start = folded, is_start | after_letter & ((data == ord(".")) | (data == ord(",")))
-        letters = data[in_word]
-        lengths = np.diff(np.flatnonzero(is_start[in_word]), append=len(letters))
-        n_words = np.add.reduceat(is_start, batches.offsets_of(n_bytes)[:-1], dtype=np.int32)
-        return batches.to_binary(letters, lengths).view(pa.string()), n_words
+            is_letter = (folded >= ord("a")) & (folded <= ord("z"))
+            ends_letters = np.roll(is_letter, 1) & ((data < ord("A")) | (data > ord("z")) & (data < 127))
+            data, is_start = folded, is_start | ends_letters
+        starts = np.flatnonzero(is_start)
+        words = batches.to_binary(data, np.diff(starts, append=len(data))).view(pa.string())
+        return words, batches.counts_within(starts, n_bytes)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, n_words = self._split(texts)
-        coded = words.dictionary_encode()
+        words, n_words = zip(*(self._split(texts[part]) for part in batches.slices(texts, _SPLIT_BYTES)))
+        coded, n_words = pa.concat_arrays(words).dictionary_encode(), np.concatenate(n_words)
         met = pc.index_in(self._words, value_set=coded.dictionary)
         place = np.full(len(coded.dictionary), -1, np.int32)
         place[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()

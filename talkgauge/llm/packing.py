@@ -35,7 +35,7 @@ _N_TERM_BUCKETS = 2**17
 _DOC_WEIGHT = 64
 _LONG_LIST_SHARE = 0.1
 _LOW_BITS = 2**31 - 1
-_ENCODE_BYTES = 2**23
+_ENCODE_BYTES = 2**24
 
 
 @dataclass(frozen=True)
@@ -49,11 +49,12 @@ class _Vocabulary:
         return np.min_scalar_type(len(self.ends_word) - 1)
 
     def terms(self, ids: np.ndarray, n_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A 32-bit hash of the tokens of each word, and the count of words per document."""
-        ends = np.flatnonzero(self.ends_word.take(ids))
-        token_hashes = batches.scrambled(np.arange(len(self.ends_word))).astype(np.uint32)
-        totals = np.cumsum(token_hashes.take(ids), dtype=np.uint32)[ends]
-        return np.diff(totals, prepend=np.uint32(0)), batches.counts_within(ends, n_ids)
+        """A 31-bit hash of the tokens of each word, and the count of words per document."""
+        hashes = batches.scrambled(np.arange(len(self.ends_word))).astype(np.uint32)
+        tokens = (hashes << 1 | self.ends_word)[ids]
+        ends = np.flatnonzero((tokens & 1).astype(bool))
+        totals = np.cumsum(tokens, dtype=np.uint32, out=tokens)[ends]
+        return np.diff(totals, prepend=np.uint32(0)) >> 1, batches.counts_within(ends, n_ids)
 
 
 class Bm25Index:
@@ -76,7 +77,8 @@ class Bm25Index:
         self._doc_starts = batches.offsets_of(np.bincount(self._docs, minlength=len(n_terms)))
         is_long = lengths >= _LONG_LIST_SHARE * len(n_terms)
         self._short_lengths, self._row_of = lengths * ~is_long, np.cumsum(is_long) - 1
-        self._rows, in_row = np.zeros((is_long.sum(), len(n_terms))), np.flatnonzero(is_long[lists])
+        self._rows = np.zeros((is_long.sum(), len(n_terms)), np.float32)
+        in_row = np.flatnonzero(is_long[lists])
         self._rows[self._row_of[lists[in_row]], self._docs[in_row]] = self._impacts[in_row]
 
     def scores(self, seed: int) -> np.ndarray:

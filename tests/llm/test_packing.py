@@ -46,7 +46,7 @@ def sequence_lengths(pieces, window: int) -> list[int]:
 def test_the_encoder_agrees_with_the_tokenizer(name):
     random = Random(11)
     parts = [
-        *"aAIJsStT.,'!1 \n\t\x0b\x1c\x85\u00a0\u2003\u030c\u0307\u0301éÉßñяЯΣ»🙂\0",
+        *"aAIJsStT.,'!|$1 \n\t\x0b\x1c\x85\u00a0\u2003\u030c\u0307\u0301éÉßñяЯΣ»🙂\0",
         "'re",
         "The ",
         "word",
