@@ -26,25 +26,31 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _parsed(text: Column, seal: Column, fields: str) -> Column:
-    """The fields of a text that is exactly one valid object, and ``_seal``.
+def _envelope(text: Column, seal: Column) -> Column:
+    """The text between two sealed objects.
 
-    ``from_json`` alone ignores whatever follows the first value. Parsing the text between two
-    objects makes it read to the end. Their ``seal`` is a hash of the text, which the text cannot
-    hold itself, so one that closes the envelope early shows up.
+    ``from_json`` alone ignores whatever follows the first value; here it must read to the end. The
+    ``seal`` is a hash of the text, so a text that closes the envelope early cannot forge it.
     """
-    parts = '{"values":[{"_seal":"', seal, '"},', text, ',{"_seal":"', seal, '"}]}'
-    schema = f"values ARRAY<STRUCT<{fields}, _seal STRING>>, unreadable STRING"
+    return F.concat(*map(F.lit, ('{"values":[{"_seal":"', seal, '"},', text, ',{"_seal":"', seal, '"}]}')))
+
+
+def _opened(envelope: Column, fields: str) -> Column:
+    return F.from_json(envelope, f"values ARRAY<STRUCT<{fields}, _seal STRING>>, unreadable STRING", _STRICT)
+
+
+def _parsed(envelope: Column, seal: Column, fields: str) -> Column:
+    """The fields, and ``_seal``, of an enveloped text that is exactly one valid object."""
 
     def only_value(parsed: Column) -> Column:
-        before, value, after = (F.get(parsed["values"], no) for no in range(3))
-        is_sealed = (before["_seal"] == seal) & (after["_seal"] == seal)
-        return F.when(parsed["unreadable"].isNull() & is_sealed, value)
+        seals = parsed["values"]["_seal"]
+        is_sealed = (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
+        return F.when(parsed["unreadable"].isNull() & is_sealed, parsed["values"][1])
 
-    return bind(F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT), only_value)
+    return bind(_opened(envelope, fields), only_value)
 
 
-def _parsed_with_care(text: Column, seal: Column, declared: StructType) -> Column:
+def _parsed_with_care(text: Column, envelope: Column, seal: Column, declared: StructType) -> Column:
     """Like :func:`_parsed`, but each VARIANT by itself, and long numbers passed through as sealed strings."""
     quoted = F.regexp_replace(text, _UP_TO_LONG_NUMBER, F.format_string('$1"%1$s<$2>%1$s"', seal))
     marks = F.format_string('"?%1$s<|>%1$s"?', seal)
@@ -52,12 +58,14 @@ def _parsed_with_care(text: Column, seal: Column, declared: StructType) -> Colum
     def rebuilt(strings: Column) -> Column:
         def value(field: StructField) -> Column:
             if field.dataType == StringType():
-                return F.regexp_replace(strings[field.name], marks, "").alias(field.name)
-            return _parsed(text, seal, f"`{field.name}` VARIANT")[field.name].alias(field.name)
+                return F.regexp_replace(strings[field.name], marks, "")
+            return F.get(_opened(envelope, f"`{field.name}` VARIANT")["values"], 1)[field.name]
 
-        return F.when(strings.isNotNull(), F.struct(*map(value, declared), seal.alias("_seal")))
+        values = (value(field).alias(field.name) for field in declared)
+        return F.when(strings.isNotNull(), F.struct(*values, seal.alias("_seal")))
 
-    return bind(_parsed(quoted, seal, ", ".join(f"`{name}` STRING" for name in declared.names)), rebuilt)
+    as_strings = ", ".join(f"`{name}` STRING" for name in declared.names)
+    return bind(_parsed(_envelope(quoted, seal), seal, as_strings), rebuilt)
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -73,13 +81,15 @@ def json_object(text: Column, fields: str) -> Column:
     declared = StructType.fromDDL(fields)
 
     def of(bound: Column, seal: Column) -> Column:
+        envelope = _envelope(bound, seal)
+
         def checked(value: Column) -> Column:
             strings = (value[field.name] for field in declared if field.dataType == StringType())
             openings = F.concat_ws("", *(F.substring(string, 1, 1) for string in strings))
             needs_care = value.isNull() | (openings.rlike(r'[-\d\[{"]') & bound.rlike(_LONG_NUMBER))
-            return F.when(needs_care, _parsed_with_care(bound, seal, declared)).otherwise(value)
+            return F.when(needs_care, _parsed_with_care(bound, envelope, seal, declared)).otherwise(value)
 
-        return bind(bind(_parsed(bound, seal, fields), checked), lambda value: value.dropFields("_seal"))
+        return bind(bind(_parsed(envelope, seal, fields), checked), lambda value: value.dropFields("_seal"))
 
     return bind(text, lambda bound: bind(F.hex(F.xxhash64(bound)), lambda seal: of(bound, seal)))
 
