@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from talkgauge import schemas
-from talkgauge.operators import graphs, groups, tag_network
+from talkgauge.operators import graphs, tag_network
 from talkgauge.plans import summaries, tags
 from talkgauge.plans.shared_sql import video_top_tags
 from talkgauge.plans.tags_sql import TAG_COOCCURRENCE
@@ -40,7 +40,7 @@ def test_tag_centrality_solves_the_page_rank_equations(spark, medium_dir):
 
 def test_page_rank_of_a_hub_and_a_chain_without_broadcasts(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(graphs, "ARCS_PER_SLICE", 8)
     links = [(0, leaf, 1) for leaf in range(1, 200)] + [(no, no + 1, 9) for no in range(199, 230)]
     assert_page_ranks(graphs.page_rank(table(spark, "a INT, b INT, weight INT", links)), links)
 
