@@ -1,4 +1,4 @@
-"""What the corpus operators share on the Spark side: words, row identity and working tables."""
+"""What the corpus operators share on the Spark side: words, row identity, samples, working tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,16 @@ def with_bundles(rows: DataFrame, key: str) -> DataFrame:
     return ordinary.join(crowds, key, "left_anti").unionByName(dealt)
 
 
+def sample_by_hash(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """The at most ``size`` rows with the lowest hashes, in that order, whatever the partitions.
+
+    Nearly all others are filtered out first. A plain limit would gather ``size`` rows from every task.
+    """
+    ticket = F.xxhash64(F.lit(seed), *rows.columns)
+    share = (size + 6 * size**0.5 + 6) / max(rows.count(), 1)
+    return rows.where(ticket / 2.0**64 + 0.5 <= share).orderBy(ticket).limit(size)
+
+
 def settled(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that led to them at once.
 

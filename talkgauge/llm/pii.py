@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions.arrays import bind
 from talkgauge.llm import batches
-from talkgauge.llm.corpus import text_or_empty
+from talkgauge.llm.corpus import sample_by_hash, text_or_empty
 from talkgauge.llm.skip_chain import Alphabet, SkipChainModel, fit_skip_chain, token_graph
 from talkgauge.llm.spans import SPANS, Detector, in_text_order
 from talkgauge.operators.frames import with_fence
@@ -73,8 +73,8 @@ def train_pii_tagger(
     Without annotations of your own, take ``pii_examples.planted_examples``.
     """
     usable = examples.where(F.length("text").between(1, max_characters))
-    described = usable.select("text", F.col("spans").cast(SPANS), pattern_spans(F.col("text")).alias("known"))
-    sample = described.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
+    chosen = sample_by_hash(usable.select("text", F.col("spans").cast(SPANS)), max_examples)
+    sample = chosen.withColumn("known", pattern_spans(F.col("text"))).toArrow()
     texts, gold, known = (column.combine_chunks() for column in sample.columns)
     return fit_skip_chain(token_graph(texts, known, PATTERN_KINDS, Alphabet.basic()), gold)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkgauge.llm.corpus import sample_by_hash
 from talkgauge.llm.pii import pattern_spans
 from talkgauge.llm.spans import SPANS
 
@@ -121,14 +122,11 @@ def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int =
     Passages in which the patterns find personal data are left out, as they would teach it as harmless.
     A small corpus lends its passages several times; an empty one gives examples without a passage.
     """
-    ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
-    start = 1 + F.pmod(ticket, F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))).cast("int")
-    passages = docs.where(F.col("text") != "").select(
-        ticket.alias("ticket"), F.substring("text", start, PASSAGE_CHARACTERS).alias("passage")
-    )
-    drawn = passages.orderBy("ticket", "passage").limit(n_examples)
-    clean = drawn.where(F.size(pattern_spans(F.col("passage"))) == 0)
-    sample = [row.passage for row in sorted(clean.collect())] or [""]
+    drawn = sample_by_hash(docs.select("doc_id", "text"), n_examples, seed)
+    room = F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))
+    passage = F.substring("text", 1 + F.pmod(F.hash("doc_id", "text"), room), PASSAGE_CHARACTERS)
+    clean = drawn.where((passage != "") & (F.size(pattern_spans(passage)) == 0))
+    sample = sorted(row[0] for row in clean.select(passage).collect()) or [""]
     random = Random(seed)
     examples = pa.Table.from_pylist([_example(random, sample[no % len(sample)]) for no in range(n_examples)])
     return docs.sparkSession.createDataFrame(examples, f"text string, spans {SPANS}")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.llm import batches
+from talkgauge.llm.corpus import sample_by_hash
 from talkgauge.operators.groups import lookup
 
 MAX_LABELLED_DOCS = 10_000
@@ -114,8 +115,8 @@ def preferences_from_labels(
     agreed, random = _agreed_labels(labels), np.random.default_rng(0)
 
     def sample(quality: int) -> pa.ChunkedArray:
-        ids = agreed.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id")
-        return ids.limit(max_docs // 2).toArrow()["doc_id"]
+        ids = agreed.where(F.col("quality") == quality).select("doc_id")
+        return sample_by_hash(ids, max_docs // 2).toArrow()["doc_id"]
 
     sides = {"better": sample(1), "worse": sample(0)}
     n_pairs = min(n_pairs, len(sides["better"]) * len(sides["worse"]))
@@ -149,8 +150,7 @@ def fit_ranker(
     Pairs that name no document are ignored, and an id with several texts is represented by one of
     them, the same on every run. Without any pair, all documents tie.
     """
-    chosen = preferences.select("better", "worse").dropna().orderBy(F.xxhash64("better", "worse"))
-    pairs = chosen.limit(max_pairs).toArrow()
+    pairs = sample_by_hash(preferences.select("better", "worse").dropna(), max_pairs).toArrow()
     both_sides = pa.concat_arrays([side.combine_chunks() for side in pairs.columns])
     named = pa.table({"doc_id": both_sides.unique()})
     sample = docs.select("doc_id", "text").join(

@@ -1,8 +1,10 @@
-"""Row identity, and rows that are repeated very often."""
+"""Row identity, rows that are repeated very often, and samples."""
 
 from collections import Counter
 
-from talkgauge.llm.corpus import BUNDLE_ROWS, keyed, with_bundles
+from pyspark.sql import functions as F
+
+from talkgauge.llm.corpus import BUNDLE_ROWS, keyed, sample_by_hash, with_bundles
 from talkgauge.llm.jaccard_join import find_near_duplicates
 from tests.llm.corpora import frame, odd_documents, odd_rows, prose
 from tests.support import assert_same_rows
@@ -22,3 +24,10 @@ def test_a_row_that_is_most_of_the_table_is_dealt_into_bundles_and_none_is_lost(
 
     found = find_near_duplicates(docs, block_bytes=50_000).select("doc_id", "component_id", "component_size")
     assert Counter(found.collect()) == {(None, 1, 1064): 1000, (1, 1, 1064): BUNDLE_ROWS, (2, 2, 1): 1}
+
+
+def test_a_sample_holds_the_rows_with_the_lowest_hashes(spark):
+    rows = spark.range(50_000, numPartitions=7)
+    lowest = rows.orderBy(F.xxhash64(F.lit(0), "id")).limit(300).collect()
+    assert sample_by_hash(rows, 300).collect() == lowest
+    assert sample_by_hash(spark.range(5), 300).count() == 5
