@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from talkgauge.functions import chat
 from talkgauge.models.hooks import ModelHook, error_text
-from talkgauge.operators.frames import with_fence
+from talkgauge.operators.frames import with_fence, without_nulls
 from talkgauge.operators.groups import lookup
 from talkgauge.workers import send_with_tasks
 
@@ -126,7 +126,7 @@ class RecordedService:
     def answer(self, requests: DataFrame) -> DataFrame:
         """Only the replies for the requested videos are parsed."""
         succeeded = self.replies.where(chat.call_succeeded(F.col("http_status")))
-        asked = succeeded.join(requests.select("doc_id").distinct(), "doc_id", "left_semi")
+        asked = lookup(without_nulls(succeeded, "doc_id"), requests.select("doc_id").distinct(), ["doc_id"])
         has_content = chat.reply_content(chat.parsed_reply(F.col("body"))).isNotNull()
         usable = with_fence(asked, "has_content", has_content).where("has_content")
         earliest = F.min(F.struct("received_at", "reply_id", "http_status", "body")).alias("earliest")

@@ -7,9 +7,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkgauge.operators.frames import without_nulls
 from talkgauge.operators.groups import lookup
 
 MAX_INLINE_TERMS = 100_000
+MAX_INLINE_ENTRY_BYTES = 1024
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 _TERMS_PER_SLOT = 4
@@ -26,16 +28,18 @@ def with_embedding(
     """
     row_bytes = F.octet_length("term") + 4 * F.array_size("embedding") + _ROW_OVERHEAD_BYTES
     size = word_vectors.agg(F.sum(row_bytes)).first()[0] or 0
-    strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
-    return rows.join(word_vectors.select("term", "embedding").hint(strategy), "term", "left")
+    vectors = without_nulls(word_vectors, "term").select("term", "embedding")
+    if size <= max_broadcast_bytes:
+        return rows.join(F.broadcast(vectors), "term", "left").select(*rows.columns, "embedding")
+    return lookup(rows, vectors.hint("merge"), ["term"], "left")
 
 
 class TermDictionary:
     """A table of two columns: a unique ``term`` and its value.
 
     Up to ``max_inline_terms`` entries travel with the query plan as a constant, so that a lookup
-    stays inside the row: the texts are never shuffled. A larger table is joined instead, which
-    gives the same result.
+    stays inside the row: the texts are never shuffled. A larger table, or one with an entry of over
+    :data:`MAX_INLINE_ENTRY_BYTES`, is joined instead, which gives the same result.
     """
 
     def __init__(self, entries: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
@@ -85,9 +89,10 @@ class TermDictionary:
     @cached_property
     def _slots(self) -> list[dict] | None:
         """The entries in hash slots, because Spark searches a single map from start to end."""
-        hashed = self.entries.select("term", self._value.name, F.hash("term"))
-        entries = hashed.limit(self.max_inline_terms + 1).collect()
-        if len(entries) > self.max_inline_terms:
+        entry = F.struct("term", self._value.name, F.hash("term"))
+        if_small = F.when(F.octet_length(F.to_json(entry)) <= MAX_INLINE_ENTRY_BYTES, entry)
+        entries = [each for (each,) in self.entries.select(if_small).take(self.max_inline_terms + 1)]
+        if len(entries) > self.max_inline_terms or None in entries:
             return None
         slots = [{} for _ in range(2 ** (len(entries) // _TERMS_PER_SLOT).bit_length())]
         for term, value, code in entries:
@@ -107,9 +112,9 @@ class TermDictionary:
         # Rows are keyed by their content, which unlike a generated id survives a task retry.
         keyed = rows.withColumn("_terms", terms).withColumn("_key", F.sha2(F.to_json("_terms"), 256))
         entry = F.struct("term", self._value.name)
+        uses = keyed.select("_key", F.explode(F.array_distinct("_terms")).alias("term"))
         known = (
-            keyed.select("_key", F.explode(F.array_distinct("_terms")).alias("term"))
-            .join(self.entries, "term")
+            lookup(uses, without_nulls(self.entries, "term"), ["term"])
             .groupBy("_key")
             .agg(F.map_from_entries(F.collect_set(entry)).alias("_known"))
         )

@@ -6,10 +6,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from talkgauge.models.chat_services import RecordedService
 from talkgauge.operators import delivery, groups, mood, tag_network, tags
+from talkgauge.operators.dictionary import TermDictionary, with_embedding
 from talkgauge.plans import events_sql, mood_sql, tags_sql
 from talkgauge.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, table
+from tests.support import NOON, assert_matches_sql, assert_same_rows, final_plan, table
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 25])
@@ -63,7 +65,9 @@ def test_long_spans_swallow_what_they_cover(spark, block_size):
     assert_same_rows(groups.merge_spans(parts, ["key"], 3, ["n"], block_size), expected)
 
 
-def test_a_hot_key_of_a_lookup_is_split_over_tasks(spark, configure):
+@pytest.fixture
+def hot_rows(spark, configure):
+    """Rows of which a third have one ``key``, in a session that treats so few rows as many."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -74,11 +78,52 @@ def test_a_hot_key_of_a_lookup_is_split_over_tasks(spark, configure):
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
-    joined = groups.lookup(rows, rows.groupBy("key").agg(F.max("value").alias("most")), ["key"])
+    return spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+
+
+def test_a_hot_key_of_a_lookup_is_split_over_tasks(hot_rows):
+    joined = groups.lookup(hot_rows, hot_rows.groupBy("key").agg(F.max("value").alias("most")), ["key"])
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("value") < F.col("most"))))
 
 
+def test_a_common_term_is_split_when_learned_vectors_are_joined(hot_rows):
+    uses = hot_rows.select(F.hex("key").alias("term"), "value")
+    vectors = uses.groupBy("term").agg(F.array(F.count("*").cast("float")).alias("embedding"))
+    embedded = with_embedding(uses, vectors, max_broadcast_bytes=0)
+    assert "skew=true" in final_plan(embedded.agg(F.max("value"), F.max("embedding")))
+
+
+def test_a_common_term_is_split_when_a_learned_dictionary_is_joined(hot_rows):
+    learned = hot_rows.groupBy(F.hex("key").alias("term")).count()
+    terms = F.array(F.hex("key"), F.hex("value"))
+    translated = TermDictionary(learned, max_inline_terms=0).translate(hot_rows, terms, "counts")
+    assert "skew=true" in final_plan(translated.agg(F.max("counts")))
+
+
+def test_a_video_with_most_of_the_logged_replies_is_split(hot_rows):
+    replies = hot_rows.select(
+        F.col("key").alias("doc_id"),
+        F.col("value").alias("reply_id"),
+        F.lit(NOON).alias("received_at"),
+        F.lit(200).alias("http_status"),
+        F.lit('{"choices": [{"message": {"content": "made up"}}]}').alias("body"),
+    )
+    requests = hot_rows.sparkSession.range(100).select(F.col("id").alias("doc_id"))
+    answered = RecordedService(replies).answer(requests.withColumn("request_json", F.lit("{}")))
+    assert "skew=true" in final_plan(answered)
+
+
+def test_a_dictionary_with_a_huge_entry_is_joined_and_gives_the_same_values(spark):
+    huge, schema = "x" * 100_000, "term STRING, weight INT"
+    ordinary = [("good", 1), (None, 7)]
+    assert TermDictionary(table(spark, schema, ordinary)).is_inline
+
+    dictionary = TermDictionary(table(spark, schema, [*ordinary, (huge, 2)]))
+    rows = table(spark, "terms ARRAY<STRING>", [(["good", huge, "other", None],)])
+    assert not dictionary.is_inline
+    assert dictionary.translate(rows, F.col("terms"), "weights").first().weights == [1, 2, None, None]
+
+
 def test_a_lookup_matches_null_keys(spark):
     rows = table(spark, "key INT", [(None,), (1,), (2,)])
     names = table(spark, "key INT, name STRING", [(None, "none"), (1, "one")])
