@@ -18,6 +18,7 @@ from talkgauge.models import entities, sentences, stages, topics, vectors
 from talkgauge.models.annotators import saved_annotator
 from talkgauge.models.sentiment import fit_sentiment_annotator
 from talkgauge.operators.enrichment import typed_mentions
+from talkgauge.operators.evaluation import is_held_out
 from talkgauge.plans import annotation, learning, streams, streams_sql
 from talkgauge.plans.inputs import gazetteer_annotator, read_chunks
 from talkgauge.sources.tables import read_table
@@ -45,6 +46,18 @@ def test_the_sentiment_classifier_is_accurate(spark, large_dir):
     assert np.mean([row.predicted == row.label for row in rows]) >= 0.8
 
 
+def test_the_labels_of_held_out_videos_change_no_prediction(spark, medium_dir, tmp_path):
+    swapped = F.transform("result", lambda label: F.when(label.isin(*LABELS), LABELS[0]).otherwise(label))
+    stored = read_table(spark, medium_dir, "sentiment_index")
+    altered = stored.withColumn("result", F.when(is_held_out(), swapped).otherwise(F.col("result")))
+    altered.write.parquet(f"{tmp_path}/sentiment_index.parquet")
+
+    def predictions(data_dir):
+        return learning.train_sentiment_classifier(spark, data_dir).drop("label").distinct()
+
+    assert_same_rows(predictions(str(tmp_path)), predictions(medium_dir))
+
+
 def test_a_dominant_label_does_not_make_common_words_polar(spark):
     counts = {("super", "positive"): 400, ("awful", "negative"): 30, ("plain", "neutral"): 30}
     rows = [(no, f"the {word} n{no}", label) for (word, label), n in counts.items() for no in range(n)]
