@@ -10,9 +10,12 @@
 A crowded site is cut into bounded slices, each of which also gets the site's most central member.
 Whatever connects to that anchor needs no further comparison with the like. Only the rest is compared
 with the other slices, tile by tile, so no link is lost and a family of copies costs linear work.
+
+Where the links themselves are wanted, :func:`join_similar` verifies every surviving pair of members.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,48 +42,99 @@ def _suffices(overlap, both_sizes, threshold: Fraction):
     return overlap * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
 
 
-def _connect(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Merge the ``label`` of each member that ``probes`` with those of all members that it links to."""
-    tile = tile.sort_by([("is_anchor", "descending"), ("group_id", "ascending"), ("set_id", "ascending")])
-    hashes, n_shared = batches.from_binary(tile["shared"], np.int64)
-    distinct, codes = np.unique(hashes, return_inverse=True)
-    starts, sizes = batches.offsets_of(n_shared), tile["size"].to_numpy()
-    labels = tile["label"].combine_chunks().dictionary_encode()
-    label = labels.indices.to_numpy().copy()
-    group = tile["group_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-
-    _, leaders = np.unique(group, return_index=True)
-    n_prefix = tile["n_prefix"].to_numpy()[leaders]
-    places, firsts = batches.ranges(starts[leaders], n_prefix), batches.offsets_of(n_prefix)
-    prefix_codes, room = codes[places], np.repeat(starts[leaders + 1], n_prefix) - places
-
-    def partner_groups(own: int) -> np.ndarray:
+class _Tile:
+    """The members that one task compares. The first of each group stands for it in the filter."""
+
+    def __init__(self, members: pa.Table, threshold: Fraction):
+        hashes, self._n_shared = batches.from_binary(members["shared"], np.int64)
+        distinct, self._codes = np.unique(hashes, return_inverse=True)
+        self._threshold, self._n_codes = threshold, len(distinct)
+        self._starts, self.sizes = batches.offsets_of(self._n_shared), members["size"].to_numpy()
+        self._group = members["group_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+
+        _, leaders = np.unique(self._group, return_index=True)
+        n_prefix = members["n_prefix"].to_numpy()[leaders]
+        places = batches.ranges(self._starts[leaders], n_prefix)
+        self._prefix_codes, self._prefix_starts = self._codes[places], batches.offsets_of(n_prefix)
+        self._room = np.repeat(self._starts[leaders + 1], n_prefix) - places
+        self._group_sizes, self._known_partners = self.sizes[leaders], {}
+
+    def _partners(self, group: int) -> np.ndarray:
         """From their first common shingle on, two groups overlap by at most the lesser room left."""
-        own_room, span = np.zeros(len(distinct), np.int64), slice(firsts[own], firsts[own + 1])
-        own_room[prefix_codes[span]] = room[span]
-        bound = np.maximum.reduceat(np.minimum(own_room[prefix_codes], room), firsts[:-1])
-        return _suffices(bound, sizes[leaders] + sizes[leaders[own]], threshold)
-
-    def verified(member: int, others: np.ndarray) -> np.ndarray:
-        is_held = np.zeros(len(distinct), bool)
-        is_held[codes[starts[member] : starts[member + 1]]] = True
-        hits = is_held[codes[batches.ranges(starts[others], n_shared[others])]]
-        overlaps = np.add.reduceat(hits, batches.offsets_of(n_shared[others])[:-1], dtype=np.int64)
-        return others[_suffices(overlaps, sizes[others] + sizes[member], threshold)]
-
-    probing = np.flatnonzero(tile["probes"].to_numpy())
-    partners = {own: partner_groups(own)[group] for own in set(group[probing])}
-    is_open = np.ones(len(tile), bool)
-    for member in probing:
+        if group not in self._known_partners:
+            own_room, own = np.zeros(self._n_codes, np.int64), slice(*self._prefix_starts[group : group + 2])
+            own_room[self._prefix_codes[own]] = self._room[own]
+            lesser_room = np.minimum(own_room[self._prefix_codes], self._room)
+            bound = np.maximum.reduceat(lesser_room, self._prefix_starts[:-1])
+            both_sizes = self._group_sizes + self._group_sizes[group]
+            self._known_partners[group] = _suffices(bound, both_sizes, self._threshold)[self._group]
+        return self._known_partners[group]
+
+    def links(self, member: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the members flagged in ``among`` that link to this one, and their overlaps with it."""
+        others = np.flatnonzero(self._partners(self._group[member]) & among)
+        if not len(others):
+            return others, others
+        is_held, n_shared = np.zeros(self._n_codes, bool), self._n_shared[others]
+        is_held[self._codes[self._starts[member] : self._starts[member + 1]]] = True
+        hits = is_held[self._codes[batches.ranges(self._starts[others], n_shared)]]
+        overlaps = np.add.reduceat(hits, batches.offsets_of(n_shared)[:-1], dtype=np.int64)
+        is_link = _suffices(overlaps, self.sizes[others] + self.sizes[member], self._threshold)
+        return others[is_link], overlaps[is_link]
+
+
+def _connect(members: pa.Table, threshold: Fraction) -> pa.Table:
+    """Merge the ``label`` of each member that ``probes`` with those of all members that it links to."""
+    members = members.sort_by(
+        [("is_anchor", "descending"), ("group_id", "ascending"), ("set_id", "ascending")]
+    )
+    tile, labels = _Tile(members, threshold), members["label"].combine_chunks().dictionary_encode()
+    label, is_open = labels.indices.to_numpy().copy(), np.ones(len(members), bool)
+    for member in np.flatnonzero(members["probes"].to_numpy()):
         is_open[member] = False
-        others = np.flatnonzero(partners[group[member]] & is_open & (label != label[member]))
-        if len(others):
-            joined = label[np.append(verified(member, others), member)]
+        linked, _ = tile.links(member, is_open & (label != label[member]))
+        if len(linked):
+            joined = label[np.append(linked, member)]
             label[np.isin(label, joined)] = joined.min()
-    seats = tile.select(["site", "set_id", "anchor", "weight"])
+    seats = members.select(["site", "set_id", "anchor", "weight"])
     return seats.append_column("label", labels.dictionary.take(label))
 
 
+def _pair_up(members: pa.Table, threshold: Fraction) -> pa.Table:
+    """Every link between a member and one of its ``other_slice``, once, with the lesser ``set_id`` first."""
+    members = members.sort_by("set_id")
+    tile, numbers, found = _Tile(members, threshold), np.arange(len(members)), []
+    own_slice, other_slice = (members[name].to_numpy() for name in ("slice", "other_slice"))
+    for member in numbers:
+        linked, overlaps = tile.links(member, (numbers > member) & (own_slice == other_slice[member]))
+        found.append([np.full(len(linked), member), linked, overlaps])
+    a, b, overlap = np.hstack(found)
+    return pa.table(
+        {
+            "set_a": members["set_id"].take(a),
+            "set_b": members["set_id"].take(b),
+            "overlap": overlap,
+            "similarity": overlap / (tile.sizes[a] + tile.sizes[b] - overlap),
+        }
+    )
+
+
+def _exactly(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    """Each distinct set that could link to another, once."""
+    linkable = sets.where(F.col("set_id").isNotNull())
+    return settled(linkable.drop("doc_id", "row_key").dropDuplicates(["set_id"]), "distinct-sets")
+
+
+def _contents(members: DataFrame) -> DataFrame:
+    return members.select("set_id", "group_id", "size", "shared", F.size("prefix").alias("n_prefix"))
+
+
 def _visits(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``site`` of each prefix shingle through which a ``set_id`` could link, once per site."""
     outline = (F.first(name).alias(name) for name in ("size", "n_shared", "prefix"))
@@ -112,8 +166,7 @@ def _every_slice(n_slices: str) -> Column:
 
 def _links(members: DataFrame, threshold: Fraction, slice_members: int) -> DataFrame:
     """Links between sets ``a`` and ``b`` that connect exactly what all similar pairs would."""
-    contents = members.select("set_id", "group_id", "size", "shared", F.size("prefix").alias("n_prefix"))
-    is_anchor = F.col("set_id") == F.col("anchor")
+    contents, is_anchor = _contents(members), F.col("set_id") == F.col("anchor")
 
     def connect(tile: pa.Table) -> pa.Table:
         return _connect(tile, threshold)
@@ -168,12 +221,9 @@ def find_near_duplicates(
     names a component only if no other does. Every row takes part by itself, so repeated rows link
     to each other, and rows that merely share an id do not. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    exact = _exactly(threshold)
     sets = ordered_sets(docs, shingle_words, exact, block_bytes)
-    linkable = sets.where(F.col("set_id").isNotNull())
-    members = settled(linkable.drop("doc_id", "row_key").dropDuplicates(["set_id"]), "distinct-sets")
+    linkable, members = sets.where(F.col("set_id").isNotNull()), _members(sets)
     components = connected_components(_links(members, exact, slice_members)).toDF("set_id", "component")
 
     place = F.struct(*row_order())
@@ -199,3 +249,66 @@ def drop_near_duplicates(
     """
     found = find_near_duplicates(docs, shingle_words, threshold)
     return fetch_rows(found.select(F.col("keep_key").alias("row_key")).distinct(), docs).select("row.*")
+
+
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus. Rows with equal sets form a *class*, named after its smallest ``doc_id``.
+
+    ``pairs`` has a row per two linked classes: ``class_a``, ``class_b``, their ``overlap`` and their
+    ``similarity``. ``membership`` has a row per input row: ``doc_id``, ``class_id``, and ``n_links``,
+    the number of other rows that it links to. Where ids are missing or repeated, the digests
+    ``set_a``, ``set_b`` and ``set_id`` tell classes apart.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+def _set_pairs(members: DataFrame, threshold: Fraction, slice_members: int) -> DataFrame:
+    """Every two linked sets, once. Each combination of two slices of a site is a tile of its own."""
+
+    def pair_up(tile: pa.Table) -> pa.Table:
+        return _pair_up(tile, threshold)
+
+    visits = _visits(members, threshold)
+    sites = visits.groupBy("site").agg(F.ceil(F.sum("weight") / slice_members).alias("n_slices"))
+    seats = lookup(visits, sites, ["site"]).withColumn("slice", _slice_no("n_slices"))
+    seats = seats.withColumn("other_slice", F.explode(_every_slice("n_slices")))
+    corner = {"low": F.least("slice", "other_slice"), "high": F.greatest("slice", "other_slice")}
+    tiles = seats.withColumns(corner).join(_contents(members), "set_id").groupBy("site", *corner)
+    found = tiles.applyInArrow(pair_up, "set_a binary, set_b binary, overlap long, similarity double")
+    return settled(found.distinct(), "set-pairs")
+
+
+def join_similar(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_bytes: int = BLOCK_BYTES,
+    slice_members: int = SLICE_MEMBERS,
+) -> SimilarityJoin:
+    """The links behind :func:`find_near_duplicates`, with their similarities and each row's count of them.
+
+    Copies are counted and never expanded into pairs. A family of near copies does have a pair for
+    every two different texts; that work is spread over tiles, but components are far cheaper.
+
+    A null, empty or blank text is a class of its own without links. Texts are compared whole, and a
+    similarity exactly at the threshold links. A missing id comes last, repeated rows link to each
+    other, and other columns are ignored. An empty table gives two empty tables.
+    """
+    exact = _exactly(threshold)
+    sets = ordered_sets(docs, shingle_words, exact, block_bytes)
+    rows = sets.where(F.col("set_id").isNotNull()).select("doc_id", "set_id")
+    classes = rows.groupBy("set_id").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_rows"))
+    pairs = _set_pairs(_members(sets), exact, slice_members)
+    for end in "ab":
+        pairs = lookup(pairs, classes.toDF(f"set_{end}", f"class_{end}", f"n_{end}"), [f"set_{end}"])
+
+    partners = (pairs.select(f"set_{x}", f"n_{y}").toDF("set_id", "n_rows") for x, y in ("ab", "ba"))
+    totals = F.min("class_id").alias("class_id"), (F.sum("n_rows") - 1).alias("n_links")
+    linked = lookup(rows, stacked(classes, *partners).groupBy("set_id").agg(*totals), ["set_id"])
+    alone = sets.where(F.col("set_id").isNull()).select("doc_id", F.col("doc_id").alias("class_id"))
+    return SimilarityJoin(
+        pairs.select("class_a", "class_b", "overlap", "similarity", "set_a", "set_b"),
+        stacked(linked, alone).fillna({"n_links": 0}).select("doc_id", "class_id", "n_links", "set_id"),
+    )

@@ -1,12 +1,14 @@
 """The grouped prefix join."""
 
+from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from talkgauge.llm import jaccard_join
-from talkgauge.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from talkgauge.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, join_similar
 from talkgauge.llm.shingle_sets import ordered_sets
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -52,6 +54,35 @@ def test_components_match_brute_force(spark, width, threshold, slice_members):
     assert_same_rows([row[:3] for row in found.collect()], expected)
 
 
+@pytest.mark.parametrize(("width", "threshold", "slice_members"), [(4, "0.85", 5), (2, "0.5", 96)])
+def test_pairs_and_link_counts_match_brute_force(spark, width, threshold, slice_members):
+    texts = families(width)
+    sets = [plain.shingles(text, width) for text in texts]
+    classes = [sets.index(own) if own else no for no, own in enumerate(sets)]
+    pairs, n_links = set(), Counter()
+    for a, b in combinations(range(len(texts)), 2):
+        overlap, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if overlap and Fraction(overlap, union) >= Fraction(threshold):
+            n_links.update((a, b))
+            pairs.add((*sorted((classes[a], classes[b])), overlap, overlap / union))
+
+    found = join_similar(documents(spark, texts), width, float(threshold), 40_000, slice_members)
+    assert_same_rows(
+        [(*sorted(row[:2]), *row[2:4]) for row in found.pairs.collect()],
+        [pair for pair in pairs if pair[0] != pair[1]],
+    )
+    expected = [(no, class_id, n_links[no]) for no, class_id in enumerate(classes)]
+    assert_same_rows(found.membership.drop("set_id"), expected)
+
+
+def test_pairs_of_odd_rows_and_of_an_empty_table(spark):
+    pairs, membership = join_similar(odd_documents(spark))
+    copies = {odd_rows()[3][1]: (4, 2), "one": (-(2**63), 1)}
+    expected = [(doc_id, *copies.get(text, (doc_id, 0))) for doc_id, text, _ in odd_rows()]
+    assert_same_rows(membership.drop("set_id"), expected)
+    assert pairs.isEmpty() and all(part.isEmpty() for part in join_similar(no_documents(spark)))
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{no}" for no in range(100)]
     texts = [" ".join(words), " ".join(words[:85]), " ".join(words[16:])]
