@@ -45,22 +45,40 @@ def fetch_rows(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     return chosen.join(keyed(docs).select("row_key", "row").dropDuplicates(["row_key"]), "row_key")
 
 
+def _n_times(n_rows: Column) -> Column:
+    return F.explode(F.sequence(F.lit(1), n_rows))
+
+
+def _dealt_out(crowds: DataFrame, key: str) -> DataFrame:
+    """Each row ``n_repeats`` times, in numbered bundles that are spread over tasks before they are filled."""
+    n_rows = F.col("n_repeats")
+    firsts = F.explode(F.sequence(F.lit(0), n_rows - 1, F.lit(BUNDLE_ROWS)))
+    bundles = crowds.withColumn("bundle", firsts).repartition(key, "bundle")
+    return bundles.select("*", _n_times(F.least(n_rows - F.col("bundle"), F.lit(BUNDLE_ROWS))))
+
+
+def repeat_rows(counts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The row of ``docs`` that each ``row_key`` of ``counts`` names, ``n_repeats`` times."""
+    n_rows = F.col("n_repeats")
+    few = fetch_rows(counts.where(n_rows.between(1, BUNDLE_ROWS)), docs)
+    rows, crowds = few.select("row", _n_times(n_rows)).select("row"), counts.where(n_rows > BUNDLE_ROWS)
+    if not crowds.isEmpty():
+        rows = rows.unionByName(_dealt_out(fetch_rows(crowds, docs), "row_key").select("row"))
+    return rows.select("row.*")
+
+
 def with_bundles(rows: DataFrame, key: str) -> DataFrame:
     """Add ``bundle``, which parts the repeats of a row into groups of at most :data:`BUNDLE_ROWS`.
 
     Rows with one ``key`` are equal, so no hash of their content could spread them over tasks. The
     rare row with more repeats than that is reduced to a count and then dealt out again.
     """
-    n_rows, bundle = F.col("n_repeats"), F.col("bundle")
     counts = rows.groupBy(key).agg(F.count("*").alias("n_repeats"))
-    crowds = written(counts.where(n_rows > BUNDLE_ROWS), "crowds")
+    crowds = written(counts.where(F.col("n_repeats") > BUNDLE_ROWS), "crowds")
     ordinary = rows.withColumn("bundle", F.lit(0).cast("long"))
     if crowds.isEmpty():
         return ordinary
-    firsts = F.explode(F.sequence(F.lit(0), n_rows - 1, F.lit(BUNDLE_ROWS)))
-    bundles = lookup(rows, crowds, [key]).dropDuplicates([key]).withColumn("bundle", firsts)
-    repeats = F.explode(F.sequence(F.lit(1), F.least(n_rows - bundle, F.lit(BUNDLE_ROWS))))
-    dealt = bundles.repartition(key, "bundle").select("*", repeats).select(ordinary.columns)
+    dealt = _dealt_out(lookup(rows, crowds, [key]).dropDuplicates([key]), key).select(ordinary.columns)
     return ordinary.join(crowds, key, "left_anti").unionByName(dealt)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkgauge.llm.corpus import fetch_rows, keyed, text_or_empty, with_bundles, words
+from talkgauge.llm.corpus import keyed, repeat_rows, text_or_empty, with_bundles, words
 from talkgauge.operators.frames import stacked
 from talkgauge.operators.groups import lookup
 from talkgauge.sources.workspace import written
@@ -166,5 +166,4 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as their ``plan`` takes it, with all its columns."""
-    chosen = fetch_rows(plan.where(F.col("copies") > 0).select("row_key", "copies"), docs)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return repeat_rows(plan.groupBy("row_key").agg(F.sum("copies").alias("n_repeats")), docs)

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from talkgauge.llm.mixing import apply_mix, cycled_weights, flight, plan_mix
 from tests.llm import plain
@@ -67,6 +68,17 @@ def test_a_budget_beyond_all_caps_and_a_source_without_weight(spark):
     assert {row.doc_id: row.taken for row in plan_mix(docs, weights, 10, 3).collect()} == {1: 6, 2: 9, 3: 0}
 
 
+def test_a_row_that_is_most_of_the_mix_is_written_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(1, "the same row", "x")] * 1500 + [(2, "another", "x")]
+    docs = frame(spark, rows, SCHEMA)
+    mixed = apply_mix(docs, plan_mix(docs, cycled_weights(docs, (1,)), 2, 2))
+    placed = mixed.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in placed], rows * 2)
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 3
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     plan = plan_mix(docs, cycled_weights(docs, (3, 1, 2)), 1.5, 2)
