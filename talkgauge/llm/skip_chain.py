@@ -2,10 +2,11 @@
 
 The variables are the capitalised words, the numbers, and the tokens inside spans that patterns have
 found; all other tokens are fixed as outside any entity. *Chain* edges join neighbouring variables.
-*Skip* edges join each variable to the next similar one in its text, however far away: a word with the
-same first letters in any case, or a number with the same last digits. Edges of one type share their
-potentials. The edges form loops, so marginals come from loopy belief propagation, which carries what
-one mention's context reveals to all the others.
+*Skip* edges join all similar variables of a text through one shared node, however many and far apart:
+words with the same first letters in any case, or numbers with the same last digits. The node tells each
+mention the strongest evidence among the others, not their sum, so no number of bare repeats dilutes or
+outvotes a cue. Edges of one type share their potentials. The edges form loops, so marginals come from
+loopy belief propagation, which runs on each text until it has settled.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,10 @@ import pyarrow.compute as pc
 
 from talkgauge.llm import batches
 
-SWEEPS = 10
+# A text has settled when a sweep moves none of its messages by more than this, in log odds.
+# A gradient step needs less precision than a label.
+_TOLERANCE, _GRADIENT_TOLERANCE = 1e-3, 0.05
+_TURNS_PER_HALVING = 5
 
 _LOWER, _CAPITAL, _DIGIT = 1, 2, 3
 _STEM_LETTERS, _LAST_DIGITS = 6, 4
@@ -43,8 +47,18 @@ class Alphabet(NamedTuple):
         return cls(np.array(classes, np.uint8), np.array([ord(c.lower()[0]) for c in characters], np.uint16))
 
 
+class Repeats(NamedTuple):
+    """The variables that have a similar one in their text, sorted by the ``stems`` that they share."""
+
+    nodes: np.ndarray = np.zeros(0, np.int64)
+    stems: np.ndarray = np.zeros(0, np.int64)
+
+
 class TokenGraph(NamedTuple):
-    """The variables of a batch of texts, with their hashed ``features``, and the edges among them."""
+    """The variables of a batch of texts, with their hashed ``features``, and the edges among them.
+
+    ``edge_types`` holds the types of the chain ``edges``, and then of the skip edges of the ``repeats``.
+    """
 
     text_starts: np.ndarray
     starts: np.ndarray
@@ -53,6 +67,7 @@ class TokenGraph(NamedTuple):
     is_chained: np.ndarray
     features: np.ndarray
     edges: np.ndarray
+    repeats: Repeats
     edge_types: np.ndarray
 
 
@@ -118,11 +133,13 @@ def token_graph(
     chain_types = 2 * (is_number[chained - 1].astype(int) + is_number[chained]) + (gap_length[chained] > 1)
     telling = np.flatnonzero(lengths[token] >= np.where(is_number, _LAST_DIGITS, 2))
     telling = telling[np.argsort(in_text[token[telling]], kind="stable")]
-    repeats = np.flatnonzero((np.diff(in_text[token[telling]]) == 0) & (np.diff(token[telling]) > 1))
-    edges = np.hstack([[chained - 1, chained], [telling[repeats], telling[repeats + 1]]])
-    edge_types = np.append(chain_types, _WORD_SKIP + is_number[telling[repeats]])
+    n_mentions = np.unique(in_text[token[telling]], return_counts=True)[1]
+    is_shared = n_mentions > 1
+    repeats = Repeats(telling[np.repeat(is_shared, n_mentions)], batches.owners(n_mentions[is_shared]))
+    edges, is_known = np.stack([chained - 1, chained]), inside[token] > 0
+    edge_types = np.append(chain_types, _WORD_SKIP + is_number[repeats.nodes])
     return TokenGraph(
-        text_starts, starts[token], ends[token], inside[token] > 0, is_chained, features, edges, edge_types
+        text_starts, starts[token], ends[token], is_known, is_chained, features, edges, repeats, edge_types
     )
 
 
@@ -131,27 +148,73 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
+def _strongest_of_others(scores: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """Per label and mention, the highest log odds against label 0 among the other mentions of its stem."""
+    firsts = np.flatnonzero(np.diff(stems, prepend=-1))
+    sizes = np.diff(firsts, append=len(stems))
+
+    def per_stem(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return reduction.reduceat(values, firsts, axis=1).repeat(sizes, axis=1)
+
+    odds = scores - scores[0]
+    best = per_stem(np.maximum, odds)
+    is_sole_best = (odds == best) & (per_stem(np.add, odds == best) == 1)
+    return np.where(is_sole_best, per_stem(np.maximum, np.where(is_sole_best, -np.inf, odds)), best)
+
+
 def propagate(
-    unary: np.ndarray, edges: np.ndarray, potentials: np.ndarray, sweeps: int = SWEEPS
+    unary: np.ndarray,
+    edges: np.ndarray,
+    potentials: np.ndarray,
+    repeats: Repeats = Repeats(),
+    texts: np.ndarray | None = None,
+    tolerance: float = _TOLERANCE,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum-product marginals of the nodes (label, node) and of the edges (label, label, edge).
+    """Marginals of the nodes (label, node) and of the edges (label, label, edge).
 
-    ``unary`` holds log scores and ``potentials`` plain ones. The number of sweeps is fixed, so that
-    a text's result does not depend on the other texts of its batch.
+    ``unary`` holds log scores, and ``potentials`` plain ones for the ``edges`` and then the ``repeats``.
+    A repeat's edge gets the odds of its shared node's label given each label of its own.
+
+    ``texts`` numbers the text of each node. Each is swept until it has settled and then left alone, so its
+    result does not depend on the others. There is no limit on the sweeps: a message that keeps turning
+    back takes ever smaller steps instead, which calms the loops that would swing for ever.
     """
-    belief, (tails, heads) = unary, edges
-    to_heads = to_tails = np.zeros((len(unary), len(tails)))
-    for _ in range(sweeps):
-        from_tails = _softmax(belief.take(tails, axis=1) - to_tails)
-        from_heads = _softmax(belief.take(heads, axis=1) - to_heads)
-        to_heads = np.log(np.einsum("ae,abe->be", from_tails, potentials))
-        to_tails = np.log(np.einsum("be,abe->ae", from_heads, potentials))
-        belief = unary + [
-            np.bincount(heads, forth, unary.shape[1]) + np.bincount(tails, back, unary.shape[1])
-            for forth, back in zip(to_heads, to_tails)
-        ]
-    joint = from_tails[:, None] * potentials * from_heads[None]
-    return _softmax(belief), joint / joint.sum(axis=(0, 1))
+    texts = np.zeros(unary.shape[1], np.int64) if texts is None else texts
+    (tails, heads), n_edges = edges, edges.shape[1]
+    chain, skip = np.split(potentials, [n_edges], axis=2)
+    # Messages run to the heads, to the tails and to the repeats. A sender leaves out what it was told.
+    tables = np.concatenate([chain, chain.swapaxes(0, 1), skip], axis=2)
+    senders, receivers = np.hstack([tails, heads, repeats.nodes]), np.hstack([heads, tails, repeats.nodes])
+    everything = live = np.arange(len(senders))
+    opposite = np.append(np.roll(everything[: 2 * n_edges], n_edges), everything[2 * n_edges :])
+    belief, (messages, headings, turns) = unary.copy(), np.zeros((3, len(unary), len(senders)))
+
+    def evidence(chosen: np.ndarray) -> np.ndarray:
+        scores = belief.take(senders[chosen], axis=1) - messages.take(opposite[chosen], axis=1)
+        shared = slice(np.searchsorted(chosen, 2 * n_edges), None)
+        stems = repeats.stems[chosen[shared] - 2 * n_edges]
+        scores[:, shared] = _strongest_of_others(scores[:, shared], stems)
+        return _softmax(scores)
+
+    while len(live):
+        wanted = np.log(np.einsum("ae,abe->be", evidence(live), tables))
+        gaps = wanted - wanted[0] - messages.take(live, axis=1)
+        is_open = np.abs(gaps) > tolerance
+        turns += is_open & (gaps * headings < 0)
+        np.copyto(headings, gaps, where=is_open)
+        moves, targets = gaps * np.exp2(-np.floor(turns / _TURNS_PER_HALVING)), receivers[live]
+        for label in range(1, len(unary)):
+            np.add.at(messages[label], live, moves[label])
+            np.add.at(belief[label], targets, moves[label])
+        owners = texts[targets]
+        unsettled = np.flatnonzero(np.bincount(owners, np.abs(moves).max(axis=0) > tolerance)[owners])
+        if len(unsettled) < len(live):
+            live, tables = live[unsettled], tables.take(unsettled, axis=2)
+            headings, turns = headings.take(unsettled, axis=1), turns.take(unsettled, axis=1)
+
+    from_tails, from_heads, from_others = np.split(evidence(everything), [n_edges, 2 * n_edges], axis=1)
+    joint, told = from_tails[:, None] * chain * from_heads[None], from_others[:, None] * skip
+    return _softmax(belief), np.dstack([joint / joint.sum(axis=(0, 1)), told / told.sum(axis=0)])
 
 
 @dataclass(frozen=True)
@@ -175,10 +238,14 @@ class SkipChainModel:
             len(self.feature_hashes),
         )
 
-    def marginals(self, graph: TokenGraph, slots: np.ndarray, handicap=0.0) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(
+        self, graph: TokenGraph, slots: np.ndarray, handicap=0.0, tolerance: float = _TOLERANCE
+    ) -> tuple[np.ndarray, np.ndarray]:
         """See :func:`propagate`. The ``handicap`` is added to the scores of labels and nodes."""
         unary = self.feature_weights.take(slots, axis=1).sum(axis=1) + handicap
-        return propagate(unary, graph.edges, np.exp(self.edge_weights).take(graph.edge_types, axis=2))
+        potentials = np.exp(self.edge_weights).take(graph.edge_types, axis=2)
+        texts = np.searchsorted(graph.text_starts, graph.starts, side="right")
+        return propagate(unary, graph.edges, potentials, graph.repeats, texts, tolerance)
 
     def spans(self, graph: TokenGraph) -> pa.Array:
         """Per text, its runs of chained tokens with one likeliest entity label, outside the known spans."""
@@ -221,12 +288,14 @@ def fit_skip_chain(
     parameters = model.feature_weights, model.edge_weights
     moments = [np.zeros((2, *weights.shape)) for weights in parameters]
     for step in range(steps):
-        expected_nodes, expected_pairs = model.marginals(graph, slots, handicap)
+        expected_nodes, expected_pairs = model.marginals(graph, slots, handicap, _GRADIENT_TOLERANCE)
         by_slot = [
             np.bincount(slots.ravel(), np.tile(row, len(slots)), len(hashes) + 1)
             for row in nodes - expected_nodes
         ]
-        surpluses = by_slot, (pairs - expected_pairs) @ edge_types
+        chained, told = np.split(expected_pairs, [pairs.shape[2]], axis=2)
+        by_edge = np.dstack([pairs - chained, told * (nodes - expected_nodes)[:, graph.repeats.nodes]])
+        surpluses = by_slot, by_edge @ edge_types
         for weights, surplus, (mean, square) in zip(parameters, surpluses, moments):
             gradient = surplus - penalty * np.sign(weights)
             mean += 0.2 * (gradient - mean)

@@ -96,6 +96,36 @@ def test_a_known_number_gives_away_its_bare_repeat(spark, tagger):
     assert spellings(spark, tagger, text) == [("phone", "+1 (202) 555-0143"), ("identifier", "555-0143")]
 
 
+@pytest.mark.parametrize("n_repeats", [50, 500, 5000])
+@pytest.mark.parametrize(
+    ("cue", "mention", "kind"),
+    [
+        ("Dr. ", "Velmora", "name"),
+        ("Mrs. ", "Tarsina Velmora", "name"),
+        ("SSN: ", "481-27-9054", "identifier"),
+        ("+1 (202) ", "555-0143", "identifier"),
+    ],
+)
+def test_one_cue_reaches_every_repeat_and_repeats_alone_prove_nothing(
+    spark, tagger, cue, mention, kind, n_repeats
+):
+    rest = f"{mention} today" + f" and then {mention} came up" * n_repeats
+    assert spellings(spark, tagger, f"ask {cue}{rest}")[1:] == [(kind, mention)] * n_repeats
+    assert spellings(spark, tagger, f"ask {rest}") == []
+
+
+def test_a_cue_reaches_earlier_repeats_and_passes_through_a_full_name(spark, tagger):
+    text = "so " + "then Velmora left and " * 500 + "we came to ask Dr. Tarsina Velmora about it"
+    names = ["Velmora"] * 500 + ["Tarsina Velmora"]
+    assert spellings(spark, tagger, text) == [("name", name) for name in names]
+
+
+def test_propagation_reaches_the_end_of_a_long_chain():
+    unary, edges = np.zeros((2, 200)), np.stack([np.arange(199), np.arange(1, 200)])
+    unary[1, 0] = 5
+    assert propagate(unary, edges, np.dstack([np.exp(12 * np.eye(2))] * 199))[0][1].min() > 0.99
+
+
 def test_evidence_never_crosses_documents(spark, tagger):
     docs = documents(spark, ["we met Mr. Velmora today", "we met Velmora today", "ask Mr.", "Velmora left"])
     rows = find_pii(docs.coalesce(1).sortWithinPartitions("doc_id"), tagger).collect()
