@@ -5,9 +5,9 @@ unused documents that rank highest fill the window. The one that overflows is cu
 seeds the next sequence, so only the last sequence of a shard needs padding.
 
 The index is sharded. A min-hash of its words sends a document to a *cell*, where similar documents
-tend to meet. Cells are laid end to end and cut into shards of equal weight, which merges small cells
-and splits a crowded one. Each shard is indexed and packed by one task, with document frequencies
-and the mean length taken from the whole corpus.
+tend to meet, and a second min-hash parts a crowded cell. The parts are laid end to end and cut into
+shards of equal weight. Each shard is indexed and packed by one task, with each term's document
+frequency and the mean length taken from the whole corpus. A seed searches only its own shard.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkgauge.llm import batches
-from talkgauge.llm.corpus import with_bundles
+from talkgauge.llm.corpus import settled, with_bundles
 from talkgauge.llm.encoding import Encoder
 from talkgauge.sources.workspace import written
 
@@ -29,9 +29,10 @@ SHARD_TOKENS = 2**20
 
 # BM25's usual constants for term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
-# These two fix the size of all that is collected or broadcast, whatever the size of the corpus.
-_N_CELLS = 2**14
-_N_TERM_BUCKETS = 2**17
+# What is collected or broadcast has at most a row per cell and this many more per shard.
+_N_CELLS, _PARTS_PER_SHARD = 2**14, 16
+# Frequencies are added up in ranges of terms, one range for this many words of the corpus.
+_WORDS_PER_RANGE = 2**21
 _DOC_WEIGHT = 64
 _LONG_LIST_SHARE = 0.1
 _LOW_BITS = 2**31 - 1
@@ -58,7 +59,7 @@ class _Vocabulary:
 
 
 class Bm25Index:
-    """An inverted index over the documents of one shard. ``idf`` holds a value per term bucket.
+    """An inverted index over the documents of one shard. ``idf`` holds a value per term.
 
     Each term has a list of documents with its impact on their scores. The few long lists are kept
     as full rows instead, which are much cheaper to add up.
@@ -71,7 +72,7 @@ class Bm25Index:
         lengths = np.diff(self._starts, append=len(posted))
         lists, damping = batches.owners(lengths), _K1 * (1 - _B + _B * n_terms / mean_terms)
         saturation = frequency * (_K1 + 1) / (frequency + damping[self._docs])
-        self._impacts = idf[posted[self._starts] % len(idf)][lists] * saturation
+        self._impacts = idf[posted[self._starts]][lists] * saturation
 
         self._lists_by_doc = np.sort(self._docs << 31 | lists) & _LOW_BITS
         self._doc_starts = batches.offsets_of(np.bincount(self._docs, minlength=len(n_terms)))
@@ -128,7 +129,7 @@ def fill_sequences(
 
 
 def _encoded(docs: DataFrame, definition: str, vocabulary: _Vocabulary, end_id: int) -> DataFrame:
-    """Per row: ``doc_id``, a random ``ticket``, its ``cell``, ``n_terms``, ``n_ids`` and packed ``ids``."""
+    """Per row: ``doc_id``, a random ``ticket``, ``cell``, ``subcell``, ``n_terms``, ``n_ids``, ``ids``."""
     # A broadcast lives as long as its worker uses it, so the encoder's memory outlasts a task.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
@@ -140,12 +141,15 @@ def _encoded(docs: DataFrame, definition: str, vocabulary: _Vocabulary, end_id:
                 ids, n_ids = shared.value["encoder"].encode(batch["text"][part])
                 ids, n_ids = np.insert(ids.astype(vocabulary.id_type), np.cumsum(n_ids), end_id), n_ids + 1
                 terms, n_terms = vocabulary.terms(ids, n_ids)
-                min_hash = np.minimum.reduceat(terms, batches.offsets_of(n_terms)[:-1])
+                firsts = batches.offsets_of(n_terms)[:-1]
+                min_hash = np.minimum.reduceat(terms, firsts)
+                second_hash = np.minimum.reduceat(batches.scrambled(terms), firsts)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part],
                         "ticket": batch["ticket"][part],
                         "cell": min_hash.astype(np.int64) % _N_CELLS,
+                        "subcell": second_hash.astype(np.int64),
                         "n_terms": n_terms,
                         "n_ids": n_ids.astype(np.int64),
                         "ids": batches.to_binary(ids, n_ids),
@@ -153,37 +157,55 @@ def _encoded(docs: DataFrame, definition: str, vocabulary: _Vocabulary, end_id:
                 )
 
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("ticket"), "text")
-    schema = f"doc_id {rows.dtypes[0][1]}, ticket long, cell long, n_terms long, n_ids long, ids binary"
+    schema = (
+        f"doc_id {rows.dtypes[0][1]}, ticket long, cell long, subcell long, "
+        "n_terms long, n_ids long, ids binary"
+    )
     return written(rows.mapInArrow(encode, schema), "token-ids")
 
 
-def _inverse_frequencies(encoded: DataFrame, vocabulary: _Vocabulary, n_docs: int) -> np.ndarray:
-    """BM25's weight for each bucket of terms, from the number of documents that hold any of them."""
+def _inverse_frequencies(shards: DataFrame, vocabulary: _Vocabulary, n_docs: int, n_words: int) -> DataFrame:
+    """Per ``shard`` and ``range`` of terms: in ``idf``, BM25's weight of its distinct terms, in order."""
+    n_ranges = n_words // _WORDS_PER_RANGE + 1
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(_N_TERM_BUCKETS, np.int64)
-        for batch in rows:
-            for part in batches.slices(batch["ids"]):
-                terms, n_terms = vocabulary.terms(
-                    *batches.from_binary(batch["ids"][part], vocabulary.id_type)
-                )
-                held, _ = batches.tally(batches.owners(n_terms) * _N_TERM_BUCKETS + terms % _N_TERM_BUCKETS)
-                holders += np.bincount(held % _N_TERM_BUCKETS, minlength=_N_TERM_BUCKETS)
-        yield pa.record_batch({"bucket": np.flatnonzero(holders), "holders": holders[holders > 0]})
+    def count(shard: pa.Table) -> pa.Table:
+        terms, n_terms = vocabulary.terms(*batches.from_binary(shard["ids"], vocabulary.id_type))
+        postings, _ = batches.tally(terms.astype(np.int64) << 31 | batches.owners(n_terms))
+        terms, holders = batches.tally(postings >> 31)
+        ranges, sizes = batches.tally(terms * n_ranges >> 31)
+        return pa.table(
+            {
+                "shard": pa.repeat(shard["shard"][0], len(ranges)),
+                "range": ranges,
+                "terms": batches.to_binary(terms.astype(np.uint32), sizes),
+                "holders": batches.to_binary(holders.astype(np.uint32), sizes),
+            }
+        )
 
-    counts = encoded.select("ids").mapInArrow(count, "bucket long, holders long")
-    totals = counts.groupBy("bucket").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.bincount(totals["bucket"].to_numpy(), totals["holders"].to_numpy(), _N_TERM_BUCKETS)
-    return np.log1p((n_docs - holders + 0.5) / (holders + 0.5))
+    def weigh(parcels: pa.Table) -> pa.Table:
+        terms, sizes = batches.from_binary(parcels["terms"], np.uint32)
+        numbers = np.unique(terms, return_inverse=True)[1]
+        holders = np.bincount(numbers, batches.from_binary(parcels["holders"], np.uint32)[0])
+        idf = np.log1p((n_docs - holders + 0.5) / (holders + 0.5))[numbers]
+        return parcels.select(["shard", "range"]).append_column("idf", batches.to_binary(idf, sizes))
+
+    parcels = shards.select("shard", "ids").groupBy("shard").applyInArrow(
+        count, "shard long, range long, terms binary, holders binary"
+    )
+    weights = parcels.groupBy("range").applyInArrow(weigh, "shard long, range long, idf binary")
+    return settled(weights, "term-weights")
 
 
 def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:
-    """Add the ``shard``: a document's ticket gives it a place within its cell's stretch of all tokens."""
-    weight = F.sum(F.col("n_ids") + _DOC_WEIGHT).alias("weight")
-    cells = encoded.groupBy("cell").agg(weight).toArrow().sort_by("cell")
-    cells = cells.append_column("before", pa.array(batches.offsets_of(cells["weight"].to_numpy())[:-1]))
-    stretches = F.broadcast(encoded.sparkSession.createDataFrame(cells))
-    placed = with_bundles(encoded, "ticket").join(stretches, "cell")
+    """Add the ``shard``: a document's ticket gives it a place within the stretch of its part of its cell."""
+    spark, weight = encoded.sparkSession, F.sum(F.col("n_ids") + _DOC_WEIGHT)
+    cells = encoded.groupBy("cell").agg(F.ceil(weight * _PARTS_PER_SHARD / shard_tokens).alias("n_parts"))
+    parted = encoded.join(F.broadcast(spark.createDataFrame(cells.toArrow())), "cell")
+    parted = parted.withColumn("part", F.pmod("subcell", "n_parts"))
+    parts = parted.groupBy("cell", "part").agg(weight.alias("weight")).toArrow()
+    parts = parts.sort_by([("cell", "ascending"), ("part", "ascending")])
+    parts = parts.append_column("before", pa.array(batches.offsets_of(parts["weight"].to_numpy())[:-1]))
+    placed = with_bundles(parted, "ticket").join(F.broadcast(spark.createDataFrame(parts)), ["cell", "part"])
     shard = F.floor((F.col("before") + F.pmod(F.xxhash64("ticket", "bundle"), "weight")) / shard_tokens)
     return placed.select(shard.alias("shard"), "doc_id", "ticket", "ids")
 
@@ -213,13 +235,16 @@ def pack_documents(
     vocabulary = _Vocabulary(ends_word)
 
     encoded = _encoded(docs, definition, vocabulary, end_id)
-    n_docs, mean_terms = encoded.agg(F.count("*"), F.avg("n_terms")).first()
-    idf = docs.sparkSession.sparkContext.broadcast(_inverse_frequencies(encoded, vocabulary, n_docs))
+    n_docs, n_words, mean_terms = encoded.agg(F.count("*"), F.sum("n_terms"), F.avg("n_terms")).first()
+    shards = _sharded(encoded, shard_tokens)
+    weights = _inverse_frequencies(shards, vocabulary, n_docs, n_words or 0)
 
-    def pack(shard: pa.Table) -> pa.Table:
+    def pack(shard: pa.Table, parcels: pa.Table) -> pa.Table:
         shard = shard.sort_by("ticket")
         ids, n_ids = batches.from_binary(shard["ids"], vocabulary.id_type)
-        index = Bm25Index(*vocabulary.terms(ids, n_ids), idf.value, mean_terms)
+        terms, n_terms = vocabulary.terms(ids, n_ids)
+        idf, _ = batches.from_binary(parcels.sort_by("range")["idf"], np.float64)
+        index = Bm25Index(np.unique(terms, return_inverse=True)[1], n_terms, idf, mean_terms)
         pieces = fill_sequences(index, n_ids, shard["ticket"].to_numpy(), sequence_tokens)
         doc, start, length, sequence, offset = np.array(list(pieces)).T
         firsts = batches.offsets_of(n_ids)[doc] + start
@@ -240,7 +265,7 @@ def pack_documents(
         f"doc_id {encoded.dtypes[0][1]}, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, ids binary"
     )
-    return _sharded(encoded, shard_tokens).groupBy("shard").applyInArrow(pack, schema)
+    return shards.groupBy("shard").cogroup(weights.groupBy("shard")).applyInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from talkgauge.llm import packing
 from talkgauge.llm.encoding import Encoder
 from talkgauge.llm.packing import Bm25Index, assemble_sequences, fill_sequences, pack_documents
 from tests.llm.corpora import documents, no_documents, odd_documents, odd_rows, prose
@@ -124,6 +125,26 @@ def test_a_large_group_of_copies_is_split_into_bounded_shards(spark):
     assert max(tokens.values()) < 25_000
 
 
+def test_every_term_of_a_large_vocabulary_has_its_own_frequency(spark):
+    vocabulary = packing._Vocabulary(np.ones(12_000, bool))
+    docs = [np.arange(0, 12_000, step, dtype=np.uint16) for step in (1, 2, 3)]
+    rows = [(no, np.tile(ids, 2).tobytes()) for no, ids in enumerate(docs)]
+    shards = spark.createDataFrame(rows, "shard long, ids binary")
+    parcels = sorted(packing._inverse_frequencies(shards, vocabulary, 3, 10**7).collect())
+    for no, ids in enumerate(docs):
+        ordered = ids[np.unique(vocabulary.terms(ids, np.array([len(ids)]))[0], return_index=True)[1]]
+        holders = 1 + (ordered % 2 == 0) + (ordered % 3 == 0)
+        idf = np.frombuffer(b"".join(parcel.idf for parcel in parcels if parcel.shard == no))
+        np.testing.assert_allclose(idf, np.log1p((3.5 - holders) / (holders + 0.5)))
+
+
+def test_a_crowded_cell_is_split_by_its_second_min_hash(spark):
+    rows = [(no, no, 0, no % 8, 36, b"") for no in range(800)]
+    schema = "doc_id long, ticket long, cell long, subcell long, n_ids long, ids binary"
+    placed = packing._sharded(spark.createDataFrame(rows, schema), 10_000).collect()
+    assert Counter((row.shard, row.doc_id % 8) for row in placed) == {(no, no): 100 for no in range(8)}
+
+
 def test_odd_rows(spark):
     pieces = pack_documents(odd_documents(spark), vocabulary_file(), END).collect()
     sequence_lengths(pieces, 4096)
