@@ -41,10 +41,11 @@ class CharacterClass:
     min_bits: float
 
 
-# Narrowest first. A random window of 20 characters has about 3.35, 3.75 and 4.05 bits per character.
+# Narrowest first. A random window of 20 characters has about 3.35, 3.75, 3.75 and 4.05 bits per character.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", 3.0),
     CharacterClass("entropy_base32", "A-Z0-9=", 3.5),
+    CharacterClass("entropy_base36", "a-z0-9=", 3.5),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", 3.8),
 )
 

@@ -1,7 +1,7 @@
 """Secret scanning. Every key and password here is made up for the test."""
 
 from random import Random
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +86,23 @@ def test_nearly_all_random_keys_are_found(spark):
     assert sum(map(bool, scanned(spark, keys))) >= 294
 
 
+@pytest.mark.parametrize(
+    ("kind", "alphabet"),
+    [
+        ("entropy_hex", "ABCDEF" + digits),
+        ("entropy_base32", ascii_uppercase + digits),
+        ("entropy_base36", ascii_lowercase + digits),
+        ("entropy_base64", ascii_letters + digits),
+    ],
+)
+def test_recall_per_class_and_key_length(spark, kind, alphabet):
+    random, least = Random(9), {20: 0.85, 24: 0.93, 32: 0.97}
+    keys = ["".join(random.choices(alphabet, k=length)) for length in least for _ in range(1000)]
+    found = [len(key) for key, spans in zip(keys, scanned(spark, keys)) if spans == [(kind, 0, len(key))]]
+    for length, share in least.items():
+        assert found.count(length) >= share * 1000
+
+
 def test_the_allow_list_suppresses_only_entropy_findings(spark):
     harmless = [
         "9b1deb4d-3f7c-4a08-92e6-5c0d7b3dcb6d",
