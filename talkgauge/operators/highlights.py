@@ -1,5 +1,8 @@
 """Sentence centrality within transcripts: TextRank (Mihalcea and Tarau, 2004)."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +17,8 @@ from talkgauge.workers import send_with_tasks
 
 DAMPING = 0.85
 TOLERANCE = 0.001
+# How many sentences and terms are ranked at once. Their working arrays take a few megabytes.
+SLICE_SIZE = 2**16
 
 
 def text_rank(sentence_of: np.ndarray, term_of: np.ndarray, n_sentences: int) -> np.ndarray:
@@ -38,12 +43,24 @@ def text_rank(sentence_of: np.ndarray, term_of: np.ndarray, n_sentences: int) ->
         scores = updated
 
 
-def _rank_batch(transcripts: pa.Array) -> pa.Array:
-    """Rank a batch of transcripts, each a list of sentences' term lists, as one sparse system."""
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def _slices(transcripts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole transcripts, each with under ``SLICE_SIZE`` sentences and terms after its first."""
+    sentence_ends = np.cumsum(_lengths(transcripts))
+    term_ends = np.append(0, np.cumsum(_lengths(transcripts.flatten())))[sentence_ends]
+    cuts = np.flatnonzero(np.diff((sentence_ends + term_ends) // SLICE_SIZE)) + 1
+    return (transcripts[first:end] for first, end in pairwise([0, *cuts.tolist(), len(transcripts)]))
+
+
+def _rank_slice(transcripts: pa.Array) -> pa.Array:
+    """Rank transcripts, each a list of sentences' term lists, as one sparse system."""
     sentences = transcripts.flatten()
-    lengths = pc.list_value_length(transcripts).fill_null(0).to_numpy()
+    lengths = _lengths(transcripts)
     transcript_of = np.repeat(np.arange(len(transcripts)), lengths)
-    sentence_of = np.repeat(np.arange(len(sentences)), pc.list_value_length(sentences).to_numpy())
+    sentence_of = np.repeat(np.arange(len(sentences)), _lengths(sentences))
     words = sentences.flatten().dictionary_encode()
     own_words = transcript_of[sentence_of] * len(words.dictionary) + words.indices.to_numpy()
     _, term_of, uses = np.unique(own_words, return_inverse=True, return_counts=True)
@@ -52,6 +69,11 @@ def _rank_batch(transcripts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), scores)
 
 
+def _rank_batch(transcripts: pa.Array) -> pa.Array:
+    """Rank a batch slice by slice, so that the working arrays do not grow with the batch."""
+    return pa.concat_arrays([_rank_slice(part) for part in _slices(transcripts)])
+
+
 def sentence_centrality(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per sentence: ``sentence_no``, ``sentence`` and ``centrality``.
 

@@ -1,13 +1,15 @@
 """The graph operators against dense linear algebra and exhaustive search."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from talkgauge import schemas
-from talkgauge.operators import graphs, tag_network
+from talkgauge.operators import graphs, highlights, tag_network
 from talkgauge.plans import summaries, tags
 from talkgauge.plans.shared_sql import video_top_tags
 from talkgauge.plans.tags_sql import TAG_COOCCURRENCE
@@ -93,3 +95,43 @@ def test_sentence_centrality_solves_its_equations(spark, request, data):
         for a, b in permutations(range(len(terms)), 2):
             weights[a, b] = len(terms[a] & terms[b])
         assert [row.centrality for row in own] == pytest.approx(solved_ranks(weights), rel=0.001)
+
+
+TERM_LISTS = pa.list_(pa.list_(pa.string()))
+
+
+def random_transcript(n_sentences: int, seed: int) -> list[list[str]]:
+    """Sentences of up to 20 distinct terms, made up for the test."""
+    random = np.random.default_rng(seed)
+    return [[f"term{no}" for no in random.permutation(200)[:n]] for n in random.integers(0, 21, n_sentences)]
+
+
+def solved_centrality(transcript: list[list[str]]) -> np.ndarray:
+    weights = np.zeros((len(transcript), len(transcript)))
+    for a, b in permutations(range(len(transcript)), 2):
+        weights[a, b] = len(set(transcript[a]) & set(transcript[b]))
+    return solved_ranks(weights)
+
+
+def test_ranking_a_large_batch_takes_less_memory_than_the_batch_itself():
+    transcripts = [random_transcript(30, seed) for seed in range(10)]
+    batch = pa.array(transcripts * 1000, TERM_LISTS)
+    tracemalloc.start()
+    try:
+        scores = highlights._rank_batch(batch)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < batch.nbytes / 2
+    expected = np.concatenate([solved_centrality(transcript) for transcript in transcripts] * 1000)
+    np.testing.assert_allclose(scores.flatten(), expected, rtol=0.001)
+
+
+@pytest.mark.parametrize("slice_size", [1, 100, 10_000])
+@pytest.mark.parametrize("lengths", [[], [None, 0], [None, 3, 0, 60, 1, None, 2, 5, 40, 0]])
+def test_slices_of_any_size_keep_transcripts_whole_and_in_order(monkeypatch, slice_size, lengths):
+    monkeypatch.setattr(highlights, "SLICE_SIZE", slice_size)
+    transcripts = [None if n is None else random_transcript(n, seed) for seed, n in enumerate(lengths)]
+    found = highlights._rank_batch(pa.array(transcripts, TERM_LISTS)).to_pylist()
+    for scores, transcript in zip(found, transcripts, strict=True):
+        assert scores == pytest.approx(solved_centrality(transcript or []), rel=0.001)
