stream_dashboard_refresh: stop rereading rows within a refresh

Symptom: Keeping the panels of 647,610 result rows current read 30.9 million rows.
Evidence: Every step scanned all running counters although it needs one sort of them, and each batch and the stored panels were read three times.
Fix: Store counters sorted by unit and kind so Parquet skips the rest, pick the shown rows and the rows stamped ahead once, and look up only earlier totals. Tables already stored stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1984 -> 1688 s, shuffle 6.84 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 1.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6423 -> 5237 s, shuffle 44.14 -> 29.05 GB, spill 1.79 -> 1.79 GB, read 31.80 -> 11.04 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 1082 -> 1082 MB; with hot keys, at 1 GB of input CPU 1887 -> 1743 s, shuffle 6.30 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 1.77 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 274 -> 269 MB.

@@ -26,6 +26,8 @@ COUNTERS = (
 # Blocks are read in families: the thousand that make up a ``parent``, or all of the coarsest unit.
 FAMILY = ["doc_id", "kind", "item", "unit", "parent"]
 COUNTER = [*FAMILY, "block"]
+# Each step of a refresh needs only the totals or the blocks of one kind, so those are stored together.
+SECTION = ["unit", "kind"]
 
 _BLOCKS_PER_PARENT = 1000
 _TOTAL, _COARSEST = 0, _BLOCKS_PER_PARENT**2
@@ -87,31 +89,45 @@ def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind)
 
 
-def _totals(fresh: DataFrame, shown: DataFrame, fetch: Fetch) -> DataFrame:
+def videos_of(rows: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every video with counters, a few times each: all have a total without an item."""
+    return rows.where((F.col("unit") == _TOTAL) & (F.col("item") == "")).select("doc_id")
+
+
+def _carried_over(shown: DataFrame) -> DataFrame:
+    """The few panel rows on which a refresh builds, looked up once for all its steps."""
+    panel, item = F.col("panel"), F.col("item")
+    is_needed = panel.isin("top_tags", "top_summary") | ((panel == "tag_counts") & (item == "n_positions"))
+    return checkpoint(shown.where(is_needed).select("doc_id", panel, item, "n"))
+
+
+def _totals(fresh: DataFrame, shown: DataFrame, fetch_earlier: Fetch) -> DataFrame:
     """The totals of what the batch brought, of what the top lists showed, and of what every video has."""
     fixed = (
         *map(_named, ("sentiment", "entities", "extracts")), *(_named("label", name) for name in R.LABELS)
     )
     listed = F.when(F.col("panel") == "top_tags", "tag").when(F.col("panel") == "top_summary", "extract")
-    brought = fresh.where(F.col("unit") == _TOTAL).select("doc_id", "kind", "item")
+    brought, own = fresh.where(F.col("unit") == _TOTAL), _named(F.col("kind"), F.col("item"))
+    names = F.when(F.col("item") == "", F.array(own, *fixed)).otherwise(F.array(own))
     wanted = stacked(
-        brought,
-        brought.where(F.col("item") == "").select("doc_id", F.inline(F.array(*fixed))),
+        brought.select("doc_id", F.inline(names)),
         shown.select("doc_id", listed.alias("kind"), "item").dropna(),
     )
-    return checkpoint(fetch(wanted.withColumns(dict.fromkeys(FAMILY[-2:], F.lit(0).cast("long"))), FAMILY))
+    earlier = fetch_earlier(wanted.withColumns(dict.fromkeys(FAMILY[-2:], F.lit(0).cast("long"))), FAMILY)
+    return checkpoint(add_up(stacked(brought, earlier)))
 
 
 def _counts(totals: DataFrame, fresh: DataFrame, shown: DataFrame, fetch_earlier: Fetch) -> DataFrame:
     """The label counts and the two tag counters. Only a position that is new raises the second."""
     kind, item = F.col("kind"), F.col("item")
     positions = _of_kind(fresh, "entities").where(F.col("unit") == 1).select(COUNTER)
-    new = positions.join(fetch_earlier(positions, COUNTER), COUNTER, "left_anti")
+    known = fetch_earlier(positions, COUNTER)
     before = shown.where((F.col("panel") == "tag_counts") & (item == "n_positions"))
     labels = (F.when((kind == "label") & (item == name), F.col("n")).alias(f"n_{name}") for name in R.LABELS)
     parts = stacked(
         totals.select("doc_id", *labels, F.when(kind == "entities", F.col("n_placed")).alias("n_mentions")),
-        new.select("doc_id", F.lit(1).alias("n_positions")),
+        positions.select("doc_id", F.lit(1).alias("n_positions")),
+        known.select("doc_id", F.lit(-1).alias("n_positions")),
         before.select("doc_id", F.col("n").alias("n_positions")),
     )
     return panels.summed(parts, PER_VIDEO, parts.columns[1:])
@@ -145,12 +161,14 @@ def _medians(tags: DataFrame, fetch: Fetch) -> DataFrame:
     for unit in _UNITS["tag"]:
         if unit > 1 and 0 <= lowest and highest < unit:
             continue
-        sought = checkpoint(sought.withColumn("unit", F.lit(unit).cast("long")))
+        sought = sought.withColumn("unit", F.lit(unit).cast("long"))
         before = F.sum(n).over(Window.partitionBy(*FAMILY).orderBy(block)) - n
         blocks = fetch(sought, FAMILY).withColumn("before", before)
         within = blocks.join(sought, FAMILY).withColumn("rank", rank - F.col("before"))
         holding = within.where((rank >= 0) & (rank < n))
         sought = holding.select("doc_id", "kind", "item", rank, block.alias("parent"))
+        if unit > 1:
+            sought = checkpoint(sought)
     return sought.groupBy("doc_id", "item").agg(F.avg("parent").alias("median_chunk"))
 
 
@@ -178,7 +196,8 @@ def refreshed_panels(fresh: DataFrame, shown: DataFrame, fetch: Fetch, fetch_ear
 
     ``fetch`` reads stored counters with the fresh ones added, and ``fetch_earlier`` without them.
     """
-    totals = _totals(fresh, shown, fetch)
+    shown = _carried_over(shown)
+    totals = _totals(fresh, shown, fetch_earlier)
     counts = _counts(totals, fresh, shown, fetch_earlier)
     return panels.panel_rows(
         counts, _timeline(totals, fetch), _ranking(totals, fetch), _extract(totals), PER_VIDEO

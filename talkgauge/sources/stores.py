@@ -31,6 +31,8 @@ PARTS_PER_MERGE = 4
 _N_CELLS = 2**20
 _MAX_FILTER_CELLS = 4096
 _ROW_GROUP_BYTES = 2**24
+# Parquet skips whole pages. In a modest load, its default of 20,000 rows would span several sections.
+_SECTION_PAGE_ROWS = 2**11
 _GENERATION = re.compile(r"generation=(\d+)")
 _PART = re.compile(r"loads-(\d{10})-(\d{10})-(.*)")
 
@@ -166,6 +168,9 @@ class MergeTable:
     counter, so a row is rewritten, and a read opens parts, only logarithmically often. Parts are
     sorted by the ``cells`` expressions, which lets Parquet's statistics skip what a batch does not
     touch. A table has one writer, and recognises its latest load, which is the one a stream replays.
+
+    ``sections`` are key columns with few values, none of them null, that tell sorts of rows apart.
+    Parts are sorted by them first, so a read skips the other sorts however many cells it touches.
     """
 
     def __init__(
@@ -175,10 +180,12 @@ class MergeTable:
         schema: str,
         reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         cells: Sequence[Column] = (),
+        sections: Sequence[str] = (),
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self._reduce = lambda rows: _conformed(reduce(rows), schema)
         self._cells = {f"_cell{no}": F.pmod(F.xxhash64(cell), _N_CELLS) for no, cell in enumerate(cells)}
+        self._sections = list(sections)
         self._own_folders: set[str] = set()
 
     def has_load(self, load_id: str) -> bool:
@@ -220,9 +227,12 @@ class MergeTable:
         return sorted(f"{self.path}/{part}" for part in set(self._all_parts()) - set(self._parts()))
 
     def _in_cells(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Filter stored rows by the cells of ``wanted``, unless those are too many to be worth listing."""
+        """Filter stored rows by the sections of ``wanted``, and by its cells unless those are too many."""
         few = (F.slice(F.collect_set(cell), 1, _MAX_FILTER_CELLS + 1) for cell in self._cells.values())
-        for name, touched in zip(self._cells, wanted.agg(*few).first(), strict=True):
+        found = wanted.agg(*few, *(F.collect_set(name).alias(name) for name in self._sections)).first()
+        for name in self._sections:
+            rows = rows.where(F.col(name).isin(found[name]))
+        for name, touched in zip(self._cells, found[: len(self._cells)], strict=True):
             if len(touched) <= _MAX_FILTER_CELLS:
                 rows = rows.where(f"{name} IN ({', '.join(map(str, touched or [-1]))})")
         return rows
@@ -262,12 +272,12 @@ class MergeTable:
         self._write(newest[-1]._replace(first=newest[0].first), rows)
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        if self._cells:
-            rows = rows.withColumns(self._cells).sortWithinPartitions(*self._cells)
-        folder = f"{self.path}/{part}"
-        if files.publish(
-            self.spark, folder, rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet
-        ):
+        if order := [*self._sections, *self._cells]:
+            rows = rows.withColumns(self._cells).sortWithinPartitions(*order)
+        folder, writer = f"{self.path}/{part}", rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        if self._sections:
+            writer = writer.option("parquet.page.row.count.limit", _SECTION_PAGE_ROWS)
+        if files.publish(self.spark, folder, writer.parquet):
             self._own_folders.add(folder)
 
 

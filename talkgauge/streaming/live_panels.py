@@ -12,6 +12,7 @@ from talkgauge.operators.frames import PER_VIDEO, stacked
 from talkgauge.operators.panels import DASHBOARD_START
 from talkgauge.sources.result_store import Results
 from talkgauge.sources.stores import KeyedTable, MergeTable, id_range
+from talkgauge.sources.workspace import checkpoint
 from talkgauge.streaming.live import LiveTable
 
 PANEL_ROW = "panel STRING, item STRING, bucket_start BIGINT, n BIGINT, measure DOUBLE"
@@ -60,7 +61,12 @@ class VideoPanels(LiveTable):
         shown = f"doc_id BIGINT, panel_rows ARRAY<STRUCT<{PANEL_ROW}>>"
         self.table = KeyedTable(spark, f"{folder}/panels", shown, PER_VIDEO, [videos])
         self.counts = MergeTable(
-            spark, f"{folder}/counts", panel_counts.COUNTERS, panel_counts.add_up, [videos, family]
+            spark,
+            f"{folder}/counts",
+            panel_counts.COUNTERS,
+            panel_counts.add_up,
+            [videos, family],
+            panel_counts.SECTION,
         )
         self.waiting = MergeTable(spark, f"{folder}/waiting", results, _still_waiting)
         self.since, self.until, self.clock = since, until, clock
@@ -79,7 +85,7 @@ class VideoPanels(LiveTable):
             return
         self.counts.add(panel_counts.counters(self._due(batch, load_id)), load_id)
         fresh, fetch = self.counts.read_latest(), self.counts.read_matching
-        shown = self._unnested(self.table.read_matching(fresh, PER_VIDEO))
+        shown = self._unnested(self.table.read_matching(panel_counts.videos_of(fresh), PER_VIDEO))
         rows = panel_counts.refreshed_panels(fresh, shown, fetch, partial(fetch, with_latest=False))
         nested = F.collect_list(F.struct(*rows.drop("doc_id").columns)).alias("panel_rows")
         self.table.add(rows.groupBy("doc_id").agg(nested), load_id)
@@ -91,7 +97,8 @@ class VideoPanels(LiveTable):
         """The rows that start to count with this refresh. Its time is stored, so a replay finds the same."""
         ts, is_tick, now = F.col("ts"), F.col("kind") == _TICK, self.clock()
         tick = _one_row(batch.sparkSession, kind=_TICK, ts=now)
-        self.waiting.add(stacked(batch.where(ts > now), tick), load_id)
+        # Reducing a load of this table reads it twice, so its few rows are first picked from the batch.
+        self.waiting.add(stacked(checkpoint(batch.where(ts > now)), tick), load_id)
         waited = self.waiting.read(with_latest=False)
         ticks = stacked(waited.withColumn("earlier", ts), self.waiting.read_latest()).where(is_tick)
         times = ticks.agg(F.unix_micros(F.max("earlier")), F.unix_micros(F.max(ts))).first()

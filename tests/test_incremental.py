@@ -110,3 +110,71 @@ def test_live_panels_equal_the_dashboard_after_every_batch_as_rows_come_due(
         live.update(live.prepare(*map(table, [spark] * 3, RESULT_SCHEMAS.values(), batch)), str(no))
         so_far = map(table, [spark] * 3, RESULT_SCHEMAS.values(), history)
         assert_same_rows(live.read(), panels.dashboard(*so_far, at(), max(times[: no + 1]), by))
+
+
+def many_short_videos(spark, batch_no: int) -> Results:
+    """Ten more chunks of each of 600 videos, with more distinct tags than a filter could list."""
+    chunks = [(video, at(), 10 * batch_no + no, "") for video in range(600) for no in range(10)]
+    return Results(
+        table(spark, schemas.SENTIMENT_RESULTS, [(*chunk, ["neutral"]) for chunk in chunks]),
+        table(spark, schemas.ENTITY_RESULTS, [(*chunk, f"tag {no}") for no, chunk in enumerate(chunks)]),
+        table(spark, schemas.SUMMARY_RESULTS, [(video, at(), "summary") for video in range(600)]),
+    )
+
+
+def rows_scanned(rows) -> int:
+    """How many rows Parquet could not skip, in a query of one scan without adaptive execution."""
+    rows.toArrow()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_the_lookups_of_a_refresh_together_scan_the_counters_less_than_once(
+    spark, tmp_path, monkeypatch, configure
+):
+    configure(MANY_SMALL_JOBS)
+    live, fetched = live_panels.VideoPanels(spark, str(tmp_path)), []
+    live.update(live.prepare(*many_short_videos(spark, 0)), "0")
+    monkeypatch.setattr(
+        live.counts,
+        "_in_cells",
+        lambda *args, choose=live.counts._in_cells: fetched.append(choose(*args)) or fetched[-1],
+    )
+    live.update(live.prepare(*many_short_videos(spark, 1)), "1")
+    stored = sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("counts/*/*.parquet"))
+    assert 0 < sum(map(rows_scanned, fetched)) < stored
+
+
+def test_a_refresh_reads_its_batch_twice_and_the_shown_panels_once(spark, tmp_path, monkeypatch, configure):
+    configure(MANY_SMALL_JOBS)
+    live = live_panels.VideoPanels(spark, str(tmp_path))
+    live.update(live.prepare(*broadcast_results(spark, 0)), "0")
+    batch, lookup = live.prepare(*broadcast_results(spark, 1)), live.table.read_matching
+    n_results, n_videos = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(rows, total):
+        return rows.mapInArrow(lambda parts: (total.add(len(part)) or part for part in parts), rows.schema)
+
+    monkeypatch.setattr(live.table, "read_matching", lambda *args: counted(lookup(*args), n_videos))
+    live.update(counted(batch, n_results), "1")
+    assert (n_results.value, n_videos.value) == (2 * batch.count(), 1)
+
+
+def test_odd_repeated_and_empty_batches_add_to_counters_that_were_stored_without_sections(
+    spark, tmp_path, configure
+):
+    configure(MANY_SMALL_JOBS)
+    chunks = [(video, at(), no, None) for video in (None, 1) for no in (None, -1, 0, 0, 1500)]
+    odd = Results(
+        [(*chunk, labels) for chunk in chunks for labels in (None, [], [None, "positive"])],
+        [(*chunk, tag) for chunk in chunks for tag in (None, "", "n_positions")],
+        [(video, None, text) for video in (None, 1, 2) for text in (None, "", "a", "a")] + [(3, None, None)],
+    )
+    batches = [odd, Results([], [], []), odd, Results([], [], [(1, None, "")] * 3)]
+    for no, batch in enumerate(batches):
+        live = live_panels.VideoPanels(spark, str(tmp_path))
+        if no == 0:
+            live.counts._sections = []
+        live.update(live.prepare(*map(table, [spark] * 3, RESULT_SCHEMAS.values(), batch)), str(no))
+    history = map(table, [spark] * 3, RESULT_SCHEMAS.values(), (sum(rows, []) for rows in zip(*batches)))
+    assert_same_rows(live.read(), panels.dashboard(*history, by=["doc_id"]))
