retrieval_packing: shuffle the token ids once instead of twice

Symptom: Packing 0.51 GB of documents wrote 1,158 MB of shuffle, 2.27 times its input.
Evidence: The token ids were scanned and shuffled by shard once to count terms (488 MB) and again to pack them (491 MB).
Fix: Count and pack in one query over the same columns, so Spark reuses one shuffle, also when rows are heavily repeated. The term weights are no longer stored, and the input's shuffle files are freed once the ids are.
Effect: at 0.6 GB of input CPU 513 -> 482 s, shuffle 1.33 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.20 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2394 -> 2474 s, shuffle 13.19 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 18.32 -> 12.03 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 311 -> 302 s, shuffle 0.39 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.36 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -78,7 +78,9 @@ def with_bundles(rows: DataFrame, key: str) -> DataFrame:
     ordinary = rows.withColumn("bundle", F.lit(0).cast("long"))
     if crowds.isEmpty():
         return ordinary
-    dealt = _dealt_out(lookup(rows, crowds, [key]).dropDuplicates([key]), key).select(ordinary.columns)
+    # Spark can reuse a shuffle that follows this aggregate, but not one that follows dropDuplicates.
+    firsts = (F.first(name).alias(name) for name in [*rows.columns, "n_repeats"] if name != key)
+    dealt = _dealt_out(lookup(rows, crowds, [key]).groupBy(key).agg(*firsts), key).select(ordinary.columns)
     return ordinary.join(crowds, key, "left_anti").unionByName(dealt)
 
 

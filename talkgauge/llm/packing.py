@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from talkgauge.llm import batches
 from talkgauge.llm.corpus import settled, with_bundles
 from talkgauge.llm.encoding import Encoder
-from talkgauge.sources.workspace import written
 
 SEQUENCE_TOKENS = 4096
 SHARD_TOKENS = 2**20
@@ -161,11 +160,15 @@ def _encoded(docs: DataFrame, definition: str, vocabulary: _Vocabulary, end_id:
         f"doc_id {rows.dtypes[0][1]}, ticket long, cell long, subcell long, "
         "n_terms long, n_ids long, ids binary"
     )
-    return written(rows.mapInArrow(encode, schema), "token-ids")
+    return settled(rows.mapInArrow(encode, schema), "token-ids")
 
 
 def _inverse_frequencies(shards: DataFrame, vocabulary: _Vocabulary, n_docs: int, n_words: int) -> DataFrame:
-    """Per ``shard`` and ``range`` of terms: in ``idf``, BM25's weight of its distinct terms, in order."""
+    """Per ``shard`` and ``range`` of terms: in ``idf``, BM25's weight of its distinct terms, in order.
+
+    Spark shuffles the ids once for counting and packing, as long as both group the same columns in
+    the same query. So ``shards`` is not narrowed here, and the weights are not stored.
+    """
     n_ranges = n_words // _WORDS_PER_RANGE + 1
 
     def count(shard: pa.Table) -> pa.Table:
@@ -189,11 +192,10 @@ def _inverse_frequencies(shards: DataFrame, vocabulary: _Vocabulary, n_docs: int
         idf = np.log1p((n_docs - holders + 0.5) / (holders + 0.5))[numbers]
         return parcels.select(["shard", "range"]).append_column("idf", batches.to_binary(idf, sizes))
 
-    parcels = shards.select("shard", "ids").groupBy("shard").applyInArrow(
+    parcels = shards.groupBy("shard").applyInArrow(
         count, "shard long, range long, terms binary, holders binary"
     )
-    weights = parcels.groupBy("range").applyInArrow(weigh, "shard long, range long, idf binary")
-    return settled(weights, "term-weights")
+    return parcels.groupBy("range").applyInArrow(weigh, "shard long, range long, idf binary")
 
 
 def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:

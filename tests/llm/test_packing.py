@@ -14,6 +14,7 @@ from talkgauge.llm import packing
 from talkgauge.llm.encoding import Encoder
 from talkgauge.llm.packing import Bm25Index, assemble_sequences, fill_sequences, pack_documents
 from tests.llm.corpora import documents, no_documents, odd_documents, odd_rows, prose
+from tests.support import physical_plan
 
 END = 2
 
@@ -125,6 +126,18 @@ def test_a_large_group_of_copies_is_split_into_bounded_shards(spark):
     assert max(tokens.values()) < 25_000
 
 
+@pytest.mark.parametrize("n_repeats", [2, 200], ids=["ordinary", "crowded"])
+def test_counting_and_packing_share_one_shuffle_of_the_ids(spark, n_repeats):
+    rows = [(None, "no id"), (1, None), (1, ""), (2, prose(2, 30)), *[(3, prose(3, 30))] * n_repeats]
+    docs = spark.createDataFrame(pa.table(list(zip(*rows)), ["doc_id", "text"]))
+    packed = pack_documents(docs, vocabulary_file(), END, 256, 5_000)
+    found = ((piece.doc_id, token) for piece in packed.collect() for token in unpacked(piece.ids))
+    encoded = zip(rows, token_ids(text for _, text in rows))
+    assert Counter(found) == Counter((row[0], token) for row, ids in encoded for token in [*ids, END])
+    plan = physical_plan(packed).partition("== Initial Plan ==")[0]
+    assert any("ReusedExchange" in line and "ids#" in line for line in plan.splitlines())
+
+
 def test_every_term_of_a_large_vocabulary_has_its_own_frequency(spark):
     vocabulary = packing._Vocabulary(np.ones(12_000, bool))
     docs = [np.arange(0, 12_000, step, dtype=np.uint16) for step in (1, 2, 3)]
